@@ -59,8 +59,9 @@ def run_etl(
     def quarantine_facts(facts: DataFrame, table: Table) -> None:
         if counts["orphan_events"] + counts["orphan_transactions"] <= MAX_BROADCAST_IDS:
             # There are no more unknown ids than orphan facts, so the facts need no shuffle to meet them.
-            unknown = ledger.where("customers IS NULL").selectExpr("customer_id", "false AS is_registered")
-            facts = facts.join(F.broadcast(unknown), "customer_id", "left").fillna({"is_registered": True})
+            unknown = ledger.where("customers IS NULL").selectExpr("customer_id", "true AS is_unknown")
+            is_registered = F.expr("customer_id IS NOT NULL AND is_unknown IS NULL")
+            facts = facts.join(F.broadcast(unknown), "customer_id", "left").withColumn("is_registered", is_registered)
         else:
             facts = with_registration(facts, customers)
         rejected = _with_reasons(gate.broken_rules(facts, table, as_of), table)

@@ -3,6 +3,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from loyalens.ml.model import save_model
+from tests.samples import CHURN_MODEL, SEGMENT_MODEL, VALUE_MODEL
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -34,6 +37,15 @@ def small_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def sample_models(spark, tmp_path_factory):
+    """A model store that holds the three hand-made models."""
+    store = str(tmp_path_factory.mktemp("models"))
+    for name, model in (("churn", CHURN_MODEL), ("value", VALUE_MODEL), ("segment", SEGMENT_MODEL)):
+        save_model(spark, model, store, name)
+    return store
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)
