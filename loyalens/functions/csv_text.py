@@ -11,7 +11,8 @@ from pyspark.sql.types import (
     DateType,
     DecimalType,
     DoubleType,
-    IntegralType,
+    IntegerType,
+    LongType,
     StringType,
     TimestampNTZType,
 )
@@ -39,7 +40,7 @@ def csv_fields(line: Column) -> Column:
 
 def _spelling(data_type: DataType) -> str:
     match data_type:
-        case IntegralType():
+        case LongType():
             return r"-?[0-9]++"
         case DoubleType():
             return r"-?[0-9]++(?:\.[0-9]++)?"
@@ -56,4 +57,8 @@ def read_value(text: Column, data_type: DataType) -> Column:
     """A field as ``data_type``; null if it is empty, misspelled, out of range or no real date."""
     if isinstance(data_type, StringType):
         return F.when(text != "", text)
+    if isinstance(data_type, IntegerType):
+        # A cast that overflows throws internally, which is slow, and ids do so all the time.
+        wide = read_value(text, LongType())
+        return F.when(wide.between(-(2**31), 2**31 - 1), text.cast(data_type))
     return F.when(text.rlike(rf"\A{_spelling(data_type)}\z"), text.try_cast(data_type))

@@ -33,8 +33,8 @@ def json_object(text: Column, numbers: Sequence[str], strings: Sequence[str]) ->
 
 def json_number(member: Column) -> Column:
     """A finite JSON number, or a string that holds exactly one, as a double; otherwise null."""
-    number = member.try_cast("double")
-    return F.when(member.rlike(_JSON_NUMBER) & (F.abs(number) < float("inf")), number)
+    number = F.when(member.rlike(_JSON_NUMBER), member.cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def json_string(member: Column) -> Column:

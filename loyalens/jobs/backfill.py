@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyalens.operators.features import features_over_time
-from loyalens.runtime import materialize, run_together
+from loyalens.runtime import run_together, staged
 from loyalens.schemas import CUSTOMERS, EVENTS, TRANSACTIONS
 from loyalens.sources.stores import BatchTable
 from loyalens.sources.tables import read_tables
@@ -42,8 +42,8 @@ def run_backfill(
 
     for first in range(0, len(pending), dates_per_pass):
         days = pending[first : first + dates_per_pass]
-        features = materialize(features_over_time(*tables, days))
-        run_together(spark, *[partial(store, features, day) for day in days])
+        with staged(features_over_time(*tables, days)) as features:
+            run_together(spark, *[partial(store, features, day) for day in days])
     return pending
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyalens.operators import features, gate
-from loyalens.operators.cleaning import dedupe_by_key, with_run_stamp
+from loyalens.operators.cleaning import unique_customers, unique_facts, with_run_stamp
 from loyalens.operators.joins import with_registration
-from loyalens.runtime import materialize, run_together
+from loyalens.runtime import run_together, staged
 from loyalens.schemas import CUSTOMERS, DEFAULT_AS_OF, EVENTS, MODELING_TABLE, TRANSACTIONS, Table
 from loyalens.sources import files
 from loyalens.sources.csv_files import write_csv
@@ -51,34 +51,24 @@ def run_etl(
     customers, events, transactions, labels = read_tables(
         spark, input_folder, CUSTOMERS, EVENTS, TRANSACTIONS, MODELING_TABLE, multiline=multiline_csv
     )
-    ledger = materialize(_ledger(customers, events, transactions, as_of))
-    counts = gate.ledger_counts(ledger).first().asDict()
-    if not quarantine:
-        gate.enforce(counts)
-
-    def quarantine_facts(facts: DataFrame, table: Table) -> None:
-        if counts["orphan_events"] + counts["orphan_transactions"] <= MAX_BROADCAST_IDS:
-            # There are no more unknown ids than orphan facts, so the facts need no shuffle to meet them.
-            unknown = ledger.where("customers IS NULL").selectExpr("customer_id", "true AS is_unknown")
-            is_registered = F.expr("customer_id IS NOT NULL AND is_unknown IS NULL")
-            facts = facts.join(F.broadcast(unknown), "customer_id", "left").withColumn("is_registered", is_registered)
-        else:
-            facts = with_registration(facts, customers)
-        rejected = _with_reasons(gate.broken_rules(facts, table, as_of), table)
-        write_parquet(rejected, f"{output_folder}/{QUARANTINE}/{table.name}")
-
-    def publish_mart() -> None:
+    with staged(_ledger(customers, events, transactions, as_of)) as ledger:
+        counts = gate.ledger_counts(ledger).first().asDict()
+        if not quarantine:
+            gate.enforce(counts)
         mart = features.with_labels(features.finish_features(ledger.where("customers > 0"), as_of), labels)
-        write_parquet(with_run_stamp(mart, "etl_run_ts", now), f"{output_folder}/{MART}")
-        stored = spark.read.schema(mart.schema).parquet(f"{output_folder}/{MART}")
-        write_csv(stored, f"{output_folder}/{MART_EXPORT}")
-
-    run_together(
-        spark,
-        publish_mart,
-        partial(quarantine_facts, events, EVENTS),
-        partial(quarantine_facts, transactions, TRANSACTIONS),
-    )
+        orphans = counts["orphan_events"] + counts["orphan_transactions"]
+
+        def quarantine_facts(facts: DataFrame, table: Table) -> None:
+            flagged = gate.broken_rules(_with_registration(facts, ledger, orphans), table, as_of)
+            write_parquet(_with_reasons(flagged, table), f"{output_folder}/{QUARANTINE}/{table.name}")
+
+        run_together(
+            spark,
+            partial(write_parquet, with_run_stamp(mart, "etl_run_ts", now), f"{output_folder}/{MART}"),
+            partial(write_csv, mart, f"{output_folder}/{MART_EXPORT}"),
+            partial(quarantine_facts, events, EVENTS),
+            partial(quarantine_facts, transactions, TRANSACTIONS),
+        )
     write_report(spark, counts, f"{output_folder}/{GATE_REPORT}")
     return counts
 
@@ -109,22 +99,31 @@ def _ledger(customers: DataFrame, events: DataFrame, transactions: DataFrame, as
     The gate and the features share this one deduplication of the facts, the job's only large shuffle.
     """
     usage = features.summarise_events(
-        dedupe_by_key(events, EVENTS.key),
+        unique_facts(events, EVENTS),
         as_of,
         events=F.count("*"),
         future_events=F.count_if(gate.is_future(EVENTS, as_of)),
     )
     spend = features.summarise_transactions(
-        dedupe_by_key(transactions, TRANSACTIONS.key),
+        unique_facts(transactions, TRANSACTIONS),
         as_of,
         transactions=F.count("*"),
         negative_transactions=F.count_if(gate.is_negative(TRANSACTIONS)),
         future_transactions=F.count_if(gate.is_future(TRANSACTIONS, as_of)),
     )
-    register = dedupe_by_key(customers, CUSTOMERS.key).withColumn("customers", F.lit(1))
+    register = unique_customers(customers).withColumn("customers", F.lit(1))
     return register.join(usage, "customer_id", "full").join(spend, "customer_id", "full")
 
 
+def _with_registration(facts: DataFrame, ledger: DataFrame, orphan_facts: int) -> DataFrame:
+    """There are no more unknown ids than orphan facts. If those are few, the facts need no shuffle."""
+    if orphan_facts > MAX_BROADCAST_IDS:
+        return with_registration(facts, ledger.where("customers > 0"))
+    unknown = ledger.where("customers IS NULL").selectExpr("customer_id", "true AS is_unknown")
+    is_registered = F.expr("customer_id IS NOT NULL AND is_unknown IS NULL")
+    return facts.join(F.broadcast(unknown), "customer_id", "left").withColumn("is_registered", is_registered)
+
+
 def _with_reasons(flagged: DataFrame, table: Table) -> DataFrame:
     reasons = [F.when(F.col(f"is_{reason}"), reason) for reason in ("orphan", "negative", "future")]
     return flagged.select(*table.columns, F.array_compact(F.array(*reasons)).alias("reasons"))

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +12,8 @@ from loyalens.runtime import collect_bounded, run_together
 from loyalens.schemas import CATEGORY_FEATURES, NUMERIC_FEATURES
 
 # Every category becomes an input of the model, so a column of ids or free text must be refused.
-MAX_CATEGORIES = 5_000
+MAX_CATEGORIES = 1_000
+MAX_SAMPLE_ROWS = 10_000
 
 
 class Input(NamedTuple):
@@ -61,6 +63,12 @@ def encoded(inputs: Sequence[Input]) -> Column:
     return F.expr(f"array({', '.join(each.sql() for each in inputs)})")
 
 
+def as_matrix(sample: DataFrame, inputs: Sequence[Input]) -> np.ndarray:
+    """Fetch the inputs of a small sample of rows."""
+    fetched = collect_bounded(sample.select(encoded(inputs)), MAX_SAMPLE_ROWS, "sampled rows")
+    return np.array([row[0] for row in fetched], float).reshape(-1, len(inputs))
+
+
 def feature_name(inputs: Sequence[Input], input_no: str = "input_no") -> Column:
     return F.lit([each.feature for each in inputs])[F.col(input_no)].alias("feature")
 

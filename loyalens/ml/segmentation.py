@@ -4,24 +4,26 @@ Both work on the standardised numeric features of the rows in which all of them
 """
 
 from collections.abc import Sequence
-from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loyalens.ml.encoding import Input, fit_scaling
+from loyalens.ml.blocks import Statistic, summing
+from loyalens.ml.encoding import Input, as_matrix, encoded, fit_scaling
 from loyalens.ml.model import Model
 from loyalens.ml.scoring import nearest_segment, weighted_sum
-from loyalens.ml.training import DEFAULT_SETTINGS, Settings, as_vectors
+from loyalens.ml.training import DEFAULT_SETTINGS, Settings
 from loyalens.operators.cleaning import measurable_rows
-from loyalens.runtime import run_together
+from loyalens.operators.sampling import sample_n
+from loyalens.runtime import spread
 from loyalens.schemas import NUMERIC_FEATURES
 
-# A start has converged once no centroid moves by more than this many standard deviations.
-CENTROID_TOLERANCE = 0.005
+# A start has converged once its centroids' squared moves, in standard deviations, add up to less than this.
+CENTROID_TOLERANCE = 1e-4
+# First centroids are picked among this many random points. Every iteration then runs over all rows.
+SEED_CANDIDATES = 1_000
 
 
 def with_segments(rows: DataFrame, model: Model) -> DataFrame:
@@ -29,39 +31,71 @@ def with_segments(rows: DataFrame, model: Model) -> DataFrame:
     return measurable_rows(rows).withColumn("segment", nearest_segment(model))
 
 
-def _segment_means(segmented: DataFrame) -> DataFrame:
-    means = [F.avg(name).alias(name) for name in NUMERIC_FEATURES]
+def segment_profiles(segmented: DataFrame, decimals: int = 2) -> DataFrame:
+    """Each segment's size and the means of its unscaled features, rounded half-even."""
+    means = [F.bround(F.avg(name), decimals).alias(name) for name in NUMERIC_FEATURES]
     return segmented.groupBy("segment").agg(F.count("*").alias("customers"), *means)
 
 
-def segment_profiles(segmented: DataFrame, decimals: int = 2) -> DataFrame:
-    """Each segment's size and the means of its unscaled features, rounded half-even."""
-    return _segment_means(segmented).withColumns({name: F.bround(name, decimals) for name in NUMERIC_FEATURES})
+def _seed_candidates(rows: DataFrame, inputs: Sequence[Input], settings: Settings) -> np.ndarray:
+    """Distinct random points; at least one per segment if the table has that many."""
+    candidates = np.unique(as_matrix(sample_n(rows, SEED_CANDIDATES, settings.seed), inputs), axis=0)
+    if len(candidates) >= settings.segments:
+        return candidates
+    points = rows.select(*NUMERIC_FEATURES).distinct()
+    return as_matrix(points.orderBy(*NUMERIC_FEATURES).limit(SEED_CANDIDATES), inputs)
+
+
+def _first_centroids(candidates: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++: of a few draws that favour distant points, keep the one that lowers the cost most."""
+    chosen, distances = [], np.full(len(candidates), np.inf)
+    for _ in range(min(count, len(candidates))):
+        draws = random.choice(candidates, 3, p=distances / distances.sum()) if chosen else random.choice(candidates, 1)
+        outcomes = np.minimum(distances, ((draws[:, None] - candidates) ** 2).sum(axis=2))
+        best = outcomes.sum(axis=1).argmin()
+        chosen.append(draws[best])
+        distances = outcomes[best]
+    return np.array(chosen)
+
+
+def _cluster_sums(starts: np.ndarray) -> Statistic:
+    """For each start and centroid, the column sums of its nearest rows, which end with a constant 1."""
+    # The nearest centroid c is the one with the largest x . c - |c|^2 / 2.
+    planes = np.dstack([starts, -(starts**2).sum(axis=2) / 2])
+    numbers = np.arange(starts.shape[1])[:, None]
+
+    def sums(block: np.ndarray) -> np.ndarray:
+        return np.array([((block @ own.T).argmax(axis=1) == numbers).astype(float) @ block for own in planes])
+
+    return sums
 
 
 def fit_segments(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Model:
-    """The tightest of several k-means starts, which run side by side.
+    """The tightest of several k-means starts. One pass over the rows advances all that have not converged.
 
     Segments are numbered by their members' mean features in table order, so segment 0 was seen most
     recently and the numbers mean much the same from one run to the next.
     """
-    spark, rows = rows.sparkSession, measurable_rows(rows)
-    inputs, size = run_together(spark, partial(fit_scaling, rows), rows.count)
-    vectors = as_vectors(rows, inputs, size)
-
-    def start(number: int) -> tuple[float, list[list[float]]]:
-        fitted = KMeans(
-            k=settings.segments,
-            seed=settings.seed + number,
-            maxIter=settings.kmeans_iterations,
-            tol=CENTROID_TOLERANCE,
-        ).fit(vectors)
-        return fitted.summary.trainingCost, [centroid.tolist() for centroid in fitted.clusterCenters()]
-
-    _, centroids = min(run_together(spark, *[partial(start, n) for n in range(settings.kmeans_starts)]))
-    means = _segment_means(with_segments(rows, Model(inputs, centroids=centroids))).collect()
-    means.sort(key=lambda segment: [segment[name] for name in NUMERIC_FEATURES])
-    return Model(inputs, centroids=[centroids[row.segment] for row in means])
+    rows = measurable_rows(rows)
+    inputs = fit_scaling(rows)
+    candidates, random = _seed_candidates(rows, inputs, settings), np.random.default_rng(settings.seed)
+    centroids = np.array([_first_centroids(candidates, settings.segments, random) for _ in range(settings.kmeans_starts)])
+
+    means, sizes = centroids.copy(), np.zeros((*centroids.shape[:2], 1))
+    moving = np.ones(len(centroids), bool)
+    with summing(spread(rows), F.array_append(encoded(inputs), 1.0), len(inputs) + 1) as total_of:
+        for _ in range(settings.kmeans_iterations):
+            centroids[moving] = means[moving]
+            sums = total_of(_cluster_sums(centroids[moving])).reshape(moving.sum(), -1, len(inputs) + 1)
+            sizes[moving] = members = sums[..., -1:]
+            means[moving] = np.divide(sums[..., :-1], members, out=centroids[moving], where=members > 0)
+            moving = ((means - centroids) ** 2).sum(axis=(1, 2)) > CENTROID_TOLERANCE
+            if not moving.any():
+                break
+
+    # The squared distances to the means are least where the means themselves explain the most.
+    best = (sizes * means**2).sum(axis=(1, 2)).argmax()
+    return Model(inputs, centroids=centroids[best, np.lexsort(means[best].T[::-1])].tolist())
 
 
 def principal_components(rows: DataFrame, inputs: Sequence[Input], count: int = 2) -> list[Column]:

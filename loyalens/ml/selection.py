@@ -45,7 +45,7 @@ class Task:
         return train_test_split(rows, settings.test_share, settings.seed, stratify_by=self.stratify_by)
 
     def fit(self, rows: DataFrame, *learners: str, settings: Settings = DEFAULT_SETTINGS) -> list[Model]:
-        """Fit the named learners side by side on the usable rows, which are encoded once for all of them."""
+        """Fit the named learners side by side on the usable rows, with the same preprocessing."""
         prepared = training.prepare(self.usable_rows(rows), self.label)
         fits = [partial(self.learners[name], prepared, settings) for name in learners]
         return run_together(rows.sparkSession, *fits)

@@ -1,24 +1,31 @@
-"""The churn and revenue learners. MLlib fits each on all training rows, and the result becomes a ``Model``."""
+"""The churn and revenue learners. Each is fitted on all training rows, and the result becomes a ``Model``."""
 
-from collections import defaultdict
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain, repeat
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml import Estimator
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loyalens.ml.blocks import Statistic, summing
 from loyalens.ml.encoding import Input, encoded, fit_inputs
 from loyalens.ml.model import MAX_TREE_NODES, Model
 from loyalens.ml.trees import Tree
-from loyalens.runtime import materialize, new_workspace, run_together
-from loyalens.sources.files import OwnFolders
+from loyalens.runtime import MAX_CONCURRENT_ACTIONS, checkpointed, run_together, scratch_folder
 
-# An iterative fit runs hundreds of short stages, so a task must have enough rows to be worth starting.
-MIN_ROWS_PER_TASK = 3_000
+# Newton's method doubles its correct digits with each step, so after one this small it is exact.
+NEWTON_TOLERANCE = 1e-6
+
+# Every task of a tree learner builds full histograms, so it must have enough rows to be worth starting.
+BOOSTING_ROWS_PER_TASK = 6_000
+FOREST_ROWS_PER_TASK = 30_000
 MAX_ROWS_PER_TASK = 500_000
 
 
@@ -52,7 +59,7 @@ DEFAULT_SETTINGS = Settings()
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded rows, as ``features`` and ``label``, that any number of learners can share."""
+    """Complete rows with a ``label``, and the preprocessing learned from them."""
 
     inputs: list[Input]
     rows: DataFrame
@@ -60,47 +67,68 @@ class TrainingSet:
     label_mean: float
     label_deviation: float
 
+    def vectors(self) -> DataFrame:
+        # Stating the width saves MLlib a job to find it out.
+        width = {"ml_attr": {"num_attrs": len(self.inputs)}}
+        features = array_to_vector(encoded(self.inputs)).alias("features", metadata=width)
+        return self.rows.select("customer_id", features, "label")
 
-def as_vectors(rows: DataFrame, inputs: Sequence[Input], size: int, *others: Column) -> DataFrame:
-    """Encode ``size`` rows into a checkpoint whose layout, and so every seeded fit, is repeatable."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2, min(cores, size // MIN_ROWS_PER_TASK), size // MAX_ROWS_PER_TASK)
-    # Stating the width saves each learner a job to find it out.
-    features = array_to_vector(encoded(inputs)).alias("features", metadata={"ml_attr": {"num_attrs": len(inputs)}})
-    laid_out = rows.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
-    return materialize(laid_out.select(features, *others))
+    def pinned_vectors(self, min_rows_per_task: int) -> DataFrame:
+        """A checkpoint of ``vectors`` in a fixed order, so that seeded draws pick the same rows on a retry."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(2, min(cores, self.size // min_rows_per_task), self.size // MAX_ROWS_PER_TASK)
+        return checkpointed(self.vectors().repartition(tasks, "customer_id").sortWithinPartitions("customer_id"))
 
 
 def prepare(rows: DataFrame, label: str) -> TrainingSet:
-    """Learn the preprocessing from complete, labelled rows and apply it to them."""
+    """Learn the preprocessing from complete, labelled rows."""
     label_summary = rows.agg(F.count("*"), F.avg(label), F.stddev_pop(label))
     inputs, summary = run_together(rows.sparkSession, lambda: fit_inputs(rows), label_summary.first)
-    vectors = as_vectors(rows, inputs, summary[0], F.col(label).cast("double").alias("label"))
-    return TrainingSet(inputs, vectors, *summary)
+    return TrainingSet(inputs, rows.withColumn("label", F.col(label).cast("double")), *summary)
+
+
+def _log_loss_terms(solution: np.ndarray) -> Statistic:
+    """The summed loss, gradient and Hessian of rows that end with a constant 1 and the label."""
+
+    def terms(block: np.ndarray) -> np.ndarray:
+        design, labels = block[:, :-1], block[:, -1]
+        log_odds = design @ solution
+        normaliser = np.logaddexp(0, log_odds)
+        chance = np.exp(log_odds - normaliser)
+        hessian = (design.T * (chance * (1 - chance))) @ design
+        return np.hstack([(normaliser - labels * log_odds).sum(), (chance - labels) @ design, hessian.ravel()])
+
+    return terms
 
 
 def fit_logistic(training: TrainingSet, settings: Settings = DEFAULT_SETTINGS) -> Model:
-    """Minimise the summed log loss plus half the sum of the squared weights."""
-    fitted = LogisticRegression(
-        regParam=1 / training.size,
-        standardization=False,
-        maxIter=settings.logistic_iterations,
-        tol=1e-12,
-        family="binomial",
-    ).fit(training.rows)
-    weights, intercept = fitted.coefficients.toArray().copy(), fitted.intercept
-
-    # Moving a constant from all indicators of a column to the intercept changes no training score. Only
-    # the penalty decides it, too faintly for the optimizer to notice, and is least when they sum to zero.
-    indicators = defaultdict(list)
-    for n, each in enumerate(training.inputs):
-        if each.category is not None:
-            indicators[each.source_column].append(n)
-    for positions in indicators.values():
-        shift = weights[positions].mean()
-        weights[positions] -= shift
-        intercept += float(shift)
-    return Model(training.inputs, intercept, weights.tolist())
+    """Minimise the summed log loss plus half the sum of the squared weights.
+
+    A full set of indicators duplicates the intercept and the penalty is faint, so a quasi-Newton solver
+    such as MLlib's needs hundreds of passes here. Newton's method reaches the optimum in about seven.
+    """
+    if not 0 < training.label_mean < 1:
+        raise ValueError("A churn model needs both customers who left and customers who stayed.")
+    size = len(training.inputs) + 1
+    penalised = np.append(np.ones(size - 1), 0.0)
+    solution, step, least_loss = np.zeros(size), np.zeros(size), math.inf
+    solution[-1] = math.log(training.label_mean / (1 - training.label_mean))
+
+    values = F.concat(encoded(training.inputs), F.expr("array(1D, label)"))
+    with summing(training.rows, values, size + 1) as total_of:
+        for _ in range(settings.logistic_iterations):
+            trial = solution + step
+            (loss,), gradient, hessian = np.split(total_of(_log_loss_terms(trial)), [1, size + 1])
+            loss += penalised @ trial**2 / 2
+            if loss > least_loss and not math.isclose(loss, least_loss):
+                step /= 2
+                continue
+            solution, least_loss = trial, loss
+            step = -np.linalg.solve(hessian.reshape(size, size) + np.diag(penalised), gradient + penalised * trial)
+            if np.abs(step).max() < NEWTON_TOLERANCE:
+                break
+    *weights, intercept = (solution + step).tolist()
+    return Model(training.inputs, intercept, weights)
 
 
 def fit_elastic_net(training: TrainingSet, settings: Settings = DEFAULT_SETTINGS) -> Model:
@@ -114,17 +142,15 @@ def fit_elastic_net(training: TrainingSet, settings: Settings = DEFAULT_SETTINGS
         standardization=False,
         maxIter=10_000,
         tol=1e-12,
-    ).fit(training.rows)
+    ).fit(training.vectors())
     return Model(training.inputs, fitted.intercept, fitted.coefficients.toArray().tolist())
 
 
-def _export_trees(spark: SparkSession, ensemble, scales: Sequence[float], leaf: str = "prediction") -> list[Tree]:
+def _export_trees(spark: SparkSession, ensemble, scales: Iterable[float], leaf: str = "prediction") -> list[Tree]:
     """Read an MLlib ensemble's nodes from its saved form, as PySpark offers no other access to them."""
     if ensemble.totalNumNodes > MAX_TREE_NODES:
         raise ValueError(f"The model has more than {MAX_TREE_NODES} nodes. Use fewer or shallower trees.")
-    folder, own_folders = new_workspace(spark, "ensemble"), OwnFolders(spark)
-    own_folders.claim(folder)
-    try:
+    with scratch_folder(spark, "ensemble") as folder:
         ensemble.write().session(spark).save(folder)
         saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
         nodes = saved.selectExpr(
@@ -136,66 +162,77 @@ def _export_trees(spark: SparkSession, ensemble, scales: Sequence[float], leaf:
             "rightChild AS right_no",
             f"{leaf} AS leaf_value",
         ).toArrow()
-    finally:
-        own_folders.discard(folder)
     nodes = nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
     later_roots = np.flatnonzero(nodes["id"].to_numpy() == 0)[1:]
     trees = map(Tree.from_nodes, *[np.split(nodes[name].to_numpy(), later_roots) for name in Tree._fields])
     return [tree._replace(leaf_value=tree.leaf_value * scale) for tree, scale in zip(trees, scales)]
 
 
-def _forest_params(settings: Settings) -> dict:
-    return {
-        "numTrees": settings.trees,
-        "maxDepth": settings.forest_depth,
-        "maxBins": settings.bins,
-        "seed": settings.seed,
-        "cacheNodeIds": True,
-    }
-
-
-def _boosting_params(settings: Settings) -> dict:
-    return {
-        "maxIter": settings.trees,
-        "maxDepth": settings.boosting_depth,
-        "maxBins": settings.bins,
-        "stepSize": settings.learning_rate,
-        "subsamplingRate": settings.draw_share,
-        "featureSubsetStrategy": str(settings.draw_share),
-        "seed": settings.seed,
-    }
+def _grow_forest(learner: Callable[..., Estimator], vectors: DataFrame, leaf: str, settings: Settings) -> list[Tree]:
+    """Trees whose leaves add up to the forest's mean.
+
+    They are independent of each other. So when the rows fill only some of the cores, the forest is
+    grown in several parts at once, each on all rows.
+    """
+    spark = vectors.sparkSession
+    spare = spark.sparkContext.defaultParallelism // vectors.rdd.getNumPartitions()
+    parts = max(1, min(spare, settings.trees, MAX_CONCURRENT_ACTIONS))
+
+    def grow(part: int) -> list[Tree]:
+        fitted = learner(
+            numTrees=len(range(part, settings.trees, parts)),
+            maxDepth=settings.forest_depth,
+            maxBins=settings.bins,
+            # MLlib adds the partition number to the seed, so the parts' seeds must lie far apart.
+            seed=settings.seed + (part << 32),
+            cacheNodeIds=True,
+        ).fit(vectors)
+        return _export_trees(spark, fitted, repeat(1 / settings.trees), leaf)
+
+    return list(chain(*run_together(spark, *[partial(grow, part) for part in range(parts)])))
+
+
+def _boost(learner: Callable[..., Estimator], training: TrainingSet, scale: float, settings: Settings) -> Model:
+    fitted = learner(
+        maxIter=settings.trees,
+        maxDepth=settings.boosting_depth,
+        maxBins=settings.bins,
+        stepSize=settings.learning_rate,
+        subsamplingRate=settings.draw_share,
+        featureSubsetStrategy=str(settings.draw_share),
+        seed=settings.seed,
+    ).fit(training.pinned_vectors(BOOSTING_ROWS_PER_TASK))
+    scales = [scale * weight for weight in fitted.treeWeights]
+    return Model(training.inputs, trees=_export_trees(training.rows.sparkSession, fitted, scales))
 
 
 def fit_churn_forest(training: TrainingSet, settings: Settings = DEFAULT_SETTINGS) -> Model:
     """A random forest in which both classes carry the same total weight."""
-    class_share = F.when(F.col("label") == 1, training.label_mean).otherwise(1 - training.label_mean)
-    fitted = RandomForestClassifier(
+    learner = partial(
+        RandomForestClassifier,
         minInstancesPerNode=settings.churn_leaf_rows,
         featureSubsetStrategy="sqrt",
         weightCol="weight",
-        **_forest_params(settings),
-    ).fit(training.rows.withColumn("weight", 1 / (2 * class_share)))
+    )
+    class_share = F.when(F.col("label") == 1, training.label_mean).otherwise(1 - training.label_mean)
+    vectors = training.pinned_vectors(FOREST_ROWS_PER_TASK).withColumn("weight", 1 / (2 * class_share))
     churn_share = "nvl(get(impurityStats, 1) / (impurityStats[0] + get(impurityStats, 1)), 0)"
-    trees = _export_trees(training.rows.sparkSession, fitted, [1 / settings.trees] * settings.trees, churn_share)
+    trees = _grow_forest(learner, vectors, churn_share, settings)
     return Model(training.inputs, trees=trees, outputs_probability=True)
 
 
 def fit_value_forest(training: TrainingSet, settings: Settings = DEFAULT_SETTINGS) -> Model:
-    fitted = RandomForestRegressor(
-        minInstancesPerNode=settings.value_leaf_rows, featureSubsetStrategy="all", **_forest_params(settings)
-    ).fit(training.rows)
-    trees = _export_trees(training.rows.sparkSession, fitted, [1 / settings.trees] * settings.trees)
-    return Model(training.inputs, trees=trees)
+    """A random forest on squared error in which every split may use every input."""
+    learner = partial(RandomForestRegressor, minInstancesPerNode=settings.value_leaf_rows, featureSubsetStrategy="all")
+    vectors = training.pinned_vectors(FOREST_ROWS_PER_TASK)
+    return Model(training.inputs, trees=_grow_forest(learner, vectors, "prediction", settings))
 
 
 def fit_churn_boosted(training: TrainingSet, settings: Settings = DEFAULT_SETTINGS) -> Model:
-    learner = GBTClassifier(minInstancesPerNode=settings.churn_leaf_rows, **_boosting_params(settings))
-    fitted = learner.fit(training.rows)
-    # MLlib's margin is half the log-odds.
-    scales = [2 * weight for weight in fitted.treeWeights]
-    return Model(training.inputs, trees=_export_trees(training.rows.sparkSession, fitted, scales))
+    """Gradient boosting on log loss. MLlib's margin is half the log-odds, so it is doubled."""
+    return _boost(partial(GBTClassifier, minInstancesPerNode=settings.churn_leaf_rows), training, 2, settings)
 
 
 def fit_value_boosted(training: TrainingSet, settings: Settings = DEFAULT_SETTINGS) -> Model:
-    fitted = GBTRegressor(lossType="squared", **_boosting_params(settings)).fit(training.rows)
-    return Model(training.inputs, trees=_export_trees(training.rows.sparkSession, fitted, fitted.treeWeights))
+    """Gradient boosting on squared error."""
+    return _boost(GBTRegressor, training, 1, settings)

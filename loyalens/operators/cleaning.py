@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loyalens.functions.numeric import all_finite, quoted
 from loyalens.functions.times import instant, utc_now
-from loyalens.schemas import CATEGORY_FEATURES, NUMERIC_FEATURES
+from loyalens.schemas import CATEGORY_FEATURES, NUMERIC_FEATURES, Table
 
 
 def comparable_row(columns: Sequence[str]) -> Column:
@@ -36,6 +36,16 @@ def unique_customers(customers: DataFrame) -> DataFrame:
     return dedupe_by_key(customers, ["customer_id"])
 
 
+def unique_facts(facts: DataFrame, table: Table) -> DataFrame:
+    """``dedupe_by_key`` for the large fact tables, where ranking is cheaper than aggregating structs.
+
+    Spark applies the rank limit in every task before the shuffle, so a flood of copies is still harmless.
+    """
+    others = [F.asc_nulls_last(name) for name in facts.columns if name not in table.key]
+    rank = F.row_number().over(Window.partitionBy(*table.key).orderBy(*others))
+    return facts.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
 def dedupe_with_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """``dedupe_by_key`` plus each key's number of rows (``copies``) and of distinct rows (``versions``)."""
     versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("_rows"))

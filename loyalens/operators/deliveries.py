@@ -12,6 +12,7 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Strin
 
 from loyalens.functions.csv_text import csv_fields, read_value
 from loyalens.operators.cleaning import evaluated_once
+from loyalens.runtime import spread
 from loyalens.schemas import FEEDS, Table
 
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
@@ -30,7 +31,7 @@ _TYPE_BIT = {name: 1 << n for n, name in enumerate(_INFERABLE)}
 def _split_lines(lines: DataFrame, table: Table) -> DataFrame:
     """The feed's lines with their ``fields``, which are null for headers and malformed lines."""
     fields = F.when(F.col("line_no") > 1, csv_fields(F.col("line_text")))
-    split = evaluated_once(lines.where(F.col("feed") == table.short_name), fields=fields)
+    split = evaluated_once(spread(lines.where(F.col("feed") == table.short_name)), fields=fields)
     return split.withColumn("fields", F.expr(f"IF(size(fields) = {len(table.columns)}, fields, NULL)"))
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from loyalens.functions.behaviour import engagement_score, usage_trend
 from loyalens.functions.numeric import ratio_or_zero, sum_or_zero
-from loyalens.functions.times import Instant, days_since, end_of_day, in_lookback, instant, midnight
-from loyalens.operators.cleaning import dedupe_by_key, unique_customers
+from loyalens.functions.times import Instant, days_since, end_of_day, in_lookback, instant
+from loyalens.operators.cleaning import unique_customers, unique_facts
 from loyalens.schemas import CUSTOMERS, EVENTS, LABELS, NUMERIC_FEATURES, TRANSACTIONS, Table
 
 HISTORY_DAYS = 90
@@ -33,10 +33,9 @@ MART_COLUMNS = (*CUSTOMERS.columns, *EVENT_FEATURES, *TRANSACTION_FEATURES, *LAB
 # A customer without facts has been away for the whole history and has zero of everything else.
 INACTIVE_DEFAULTS = dict.fromkeys(EVENT_FEATURES + TRANSACTION_FEATURES, 0) | {"recency_days": HISTORY_DAYS}
 
-
-def is_payment() -> Column:
-    """False for refunds. A transaction of unknown amount still counts as a payment."""
-    return F.expr("amount IS NULL OR amount >= 0")
+# Everything but refunds. A transaction of unknown amount still counts as a payment.
+IS_PAYMENT = "(amount IS NULL OR amount >= 0)"
+_IN_HISTORY = f"age <= {HISTORY_DAYS}"
 
 
 def recent_facts(facts: DataFrame, table: Table, as_of: datetime, days: int = HISTORY_DAYS) -> DataFrame:
@@ -44,38 +43,45 @@ def recent_facts(facts: DataFrame, table: Table, as_of: datetime, days: int = HI
 
     A repeated id is a copy of the same row, so the filter can go first and reach the scan.
     """
-    recent = facts.where(in_lookback(table.time_column, as_of, days) & F.isnotnull("customer_id"))
-    return dedupe_by_key(recent, table.key)
+    return unique_facts(facts.where(in_lookback(table.time_column, as_of, days) & F.isnotnull("customer_id")), table)
+
+
+def _with_age(facts: DataFrame, table: Table, as_of: Instant) -> DataFrame:
+    """Add ``age``: the calendar days from the fact to ``as_of``, and null if it is later or has no time."""
+    moment = F.col(table.time_column)
+    return facts.withColumn("age", F.when(moment <= instant(as_of), days_since(moment, as_of)))
 
 
 def events_by_type(
     events: DataFrame, /, as_of: Instant, by: Sequence[str] = ("customer_id",), **totals: Column
 ) -> DataFrame:
-    """The latest time and the lookback counts of deduplicated events, per group and ``recent_type``.
+    """Recency and lookback counts of deduplicated events, per group and ``recent_type``.
 
     Grouping by type first lets ``roll_up_types`` count a customer's types without holding the set of
     them. Events outside the history count in nothing but ``totals``, which are further additive aggregates.
     """
-    moment = F.col("event_ts")
-    in_history = in_lookback("event_ts", as_of, HISTORY_DAYS)
     conditions = {
-        "frequency_30d": in_lookback("event_ts", as_of, 30),
-        "events_7d": in_lookback("event_ts", as_of, 7),
-        "events_prev_7d": (moment >= midnight(as_of, 14)) & (moment < midnight(as_of, 7)),
-        "support_events_90d": in_history & (F.col("event_type") == "support"),
+        "frequency_30d": "age <= 30",
+        "events_7d": "age <= 7",
+        "events_prev_7d": "age > 7 AND age <= 14",
+        "support_events_90d": f"{_IN_HISTORY} AND event_type = 'support'",
     }
-    return events.groupBy(*by, F.when(in_history, F.col("event_type")).alias("recent_type")).agg(
-        F.max(F.when(in_history, moment)).alias("latest"),
-        *[F.count_if(condition).alias(name) for name, condition in conditions.items()],
-        *[total.alias(name) for name, total in totals.items()],
+    return (
+        _with_age(events, EVENTS, as_of)
+        .groupBy(*by, F.expr(f"IF({_IN_HISTORY}, event_type, NULL) AS recent_type"))
+        .agg(
+            F.expr(f"min(IF({_IN_HISTORY}, age, NULL)) AS recency_days"),
+            *[F.expr(f"count(IF({condition}, 1, NULL)) AS {name}") for name, condition in conditions.items()],
+            *[total.alias(name) for name, total in totals.items()],
+        )
     )
 
 
-def roll_up_types(per_type: DataFrame, as_of: Instant, by: Sequence[str] = ("customer_id",)) -> DataFrame:
+def roll_up_types(per_type: DataFrame, by: Sequence[str] = ("customer_id",)) -> DataFrame:
     """``EVENT_FEATURES`` and the other totals per group, from the result of ``events_by_type``."""
-    additive = [name for name in per_type.columns if name not in (*by, "recent_type", "latest")]
+    additive = [name for name in per_type.columns if name not in (*by, "recent_type", "recency_days")]
     summary = per_type.groupBy(*by).agg(
-        days_since(F.max("latest"), as_of).alias("recency_days"),
+        F.min("recency_days").alias("recency_days"),
         F.count("recent_type").alias("event_type_breadth"),
         *[F.sum(name).alias(name) for name in additive],
     )
@@ -88,7 +94,7 @@ def summarise_events(
     events: DataFrame, /, as_of: Instant, by: Sequence[str] = ("customer_id",), **totals: Column
 ) -> DataFrame:
     """``EVENT_FEATURES`` and the additive aggregates in ``totals`` per group of deduplicated events."""
-    return roll_up_types(events_by_type(events, as_of, by, **totals), as_of, by)
+    return roll_up_types(events_by_type(events, as_of, by, **totals), by)
 
 
 def summarise_transactions(
@@ -104,18 +110,19 @@ def summarise_transactions(
 
     Amounts are summed as decimals, so the result does not depend on the order of the rows.
     """
-    counted = in_lookback("transaction_ts", as_of, HISTORY_DAYS)
-    if not with_refunds:
-        counted &= is_payment()
-    amount = F.when(counted, F.col("amount"))
-    amount_30d = F.when(F.col("transaction_ts") >= midnight(as_of, 30), amount)
+    counted = _IN_HISTORY if with_refunds else f"{_IN_HISTORY} AND {IS_PAYMENT}"
+    amount = F.expr(f"IF({counted}, amount, NULL)")
     spend = sum_or_zero(amount).cast("double")
-    return transactions.groupBy(*by).agg(
-        sum_or_zero(amount_30d).cast("double").alias("monetary_30d"),
-        spend.alias("monetary_90d"),
-        F.count_if(counted).alias("transactions_90d"),
-        ratio_or_zero(spend, F.count(amount)).alias("avg_order_value_90d"),
-        *[total.alias(name) for name, total in totals.items()],
+    return (
+        _with_age(transactions, TRANSACTIONS, as_of)
+        .groupBy(*by)
+        .agg(
+            sum_or_zero(F.when(F.col("age") <= 30, amount)).cast("double").alias("monetary_30d"),
+            spend.alias("monetary_90d"),
+            F.expr(f"count(IF({counted}, 1, NULL)) AS transactions_90d"),
+            ratio_or_zero(spend, F.count(amount)).alias("avg_order_value_90d"),
+            *[total.alias(name) for name, total in totals.items()],
+        )
     )
 
 

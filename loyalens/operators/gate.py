@@ -72,16 +72,20 @@ def ledger_counts(ledger: DataFrame) -> DataFrame:
 
 
 def _fact_tallies(facts: DataFrame, table: Table, as_of: datetime) -> DataFrame:
-    """What each distinct fact adds to the ledger at each stage of cleaning."""
-    noun, future, negative = table.short_name, is_future(table, as_of), is_negative(table)
-    rules = {noun: F.lit(True), f"future_{noun}": future, f"negative_{noun}": negative}
-    counted = {name: rule for name, rule in rules.items() if name in LEDGER_TALLIES}
-    return dedupe_by_key(facts.drop("event_type"), table.key, copies=F.count("*")).select(
-        "customer_id",
-        *[F.when(rule, F.col("copies")).alias(f"raw_{name}") for name, rule in counted.items()],
-        *[F.when(rule, 1).alias(name) for name, rule in counted.items()],
-        F.when(~future & ~negative, 1).alias(f"sound_{noun}"),
+    """What each customer id's facts add to the ledger at each stage of cleaning."""
+    flagged = facts.select(
+        *table.key, "customer_id", is_future(table, as_of).alias("future"), is_negative(table).alias("negative")
+    )
+    noun = table.short_name
+    rules = {noun: "true", f"future_{noun}": "future", f"negative_{noun}": "negative"}
+    tallies = [f"count(IF(future OR negative, NULL, 1)) AS sound_{noun}"]
+    for name in sorted(rules.keys() & set(LEDGER_TALLIES)):
+        tallies += [f"sum(IF({rules[name]}, copies, 0)) AS raw_{name}", f"count_if({rules[name]}) AS {name}"]
+    # The rows of one id are copies, so any of them speaks for all.
+    distinct = flagged.groupBy(*table.key).agg(
+        F.count("*").alias("copies"), *[F.min(name).alias(name) for name in flagged.columns[1:]]
     )
+    return distinct.groupBy("customer_id").agg(*map(F.expr, tallies))
 
 
 def gate_by_stage(
@@ -92,7 +96,8 @@ def gate_by_stage(
     Cleaning drops the facts that are orphan, negative or future, so the last stage always passes.
     """
     entries = (
-        customers.select("customer_id", F.lit(1).alias("raw_customers"))
+        customers.groupBy("customer_id")
+        .agg(F.count("*").alias("raw_customers"))
         .unionByName(_fact_tallies(events, EVENTS, as_of), allowMissingColumns=True)
         .unionByName(_fact_tallies(transactions, TRANSACTIONS, as_of), allowMissingColumns=True)
     )

@@ -88,9 +88,9 @@ def arm_kpis(
         .groupBy("customer_id")
         .agg(F.sum("events").alias("events"), F.sum("spend").alias("spend"), F.avg(CHURN_LABEL).alias("churn"))
     )
-    members = exposures.select("experiment_id", "variant", "customer_id").distinct()
     return (
-        join_lookup(members, per_customer, "customer_id", "left")
+        join_lookup(exposures.select("experiment_id", "variant", "customer_id"), per_customer, "customer_id", "left")
+        .distinct()
         .groupBy("experiment_id", "variant")
         .agg(
             F.count("*").alias("customers"),

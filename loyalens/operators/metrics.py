@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loyalens.functions.numeric import double_literal, ratio_or_zero
 from loyalens.operators.joins import join_lookup
 from loyalens.operators.ordering import descending_totals
-from loyalens.runtime import materialize
+from loyalens.runtime import checkpointed
 
 HIGH_RISK_THRESHOLD = 0.5
 
@@ -77,7 +77,7 @@ def threshold_curve(pairs: DataFrame, label: str, score: str) -> DataFrame:
 
 
 def approximate_roc_auc(
-    pairs: DataFrame, label: str, score: str, by: Sequence[str], max_error: float = 0.005, bins: int = 4096
+    pairs: DataFrame, label: str, score: str, by: Sequence[str], max_error: float = 0.005, bins: int = 16_384
 ) -> DataFrame:
     """``n``, ``positives`` and a ``roc_auc`` within ``max_error`` per group, for scores in [0, 1].
 
@@ -92,7 +92,7 @@ def approximate_roc_auc(
     so_far = F.sum("positives").over(Window.partitionBy("_group").orderBy(F.desc("bin")))
     worst_error = f"try_divide(sum(IF(is_mixed, positives / 2 * negatives, 0)), {_ALL_PAIRS})"
     is_close = f"coalesce({worst_error}, 0) < {double_literal(max_error)} AS is_close"
-    estimates = materialize(
+    estimates = checkpointed(
         histogram.withColumn("positives_so_far", so_far)
         .groupBy("_group")
         .agg(*map(F.expr, [*_SIZES, _ROC_AUC, is_close]))

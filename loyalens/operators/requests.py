@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loyalens.functions.json_text import json_number, json_object, json_string
 from loyalens.operators.cleaning import dedupe_by_key, evaluated_once
 from loyalens.operators.joins import join_lookup
+from loyalens.runtime import spread
 from loyalens.schemas import CATEGORY_FEATURES, FEATURES, NUMERIC_FEATURES
 
 SCORING_ENDPOINTS = ("churn", "value")
@@ -25,9 +26,9 @@ def validate_bodies(requests: DataFrame) -> DataFrame:
     ``bad_field`` is ``body`` if that is no JSON object, and otherwise the first feature that is missing
     or mistyped. The features of an invalid request are all null. Ranges and categories are not checked.
     """
-    parsed = evaluated_once(requests, _members=json_object(F.col("body"), NUMERIC_FEATURES, CATEGORY_FEATURES))
+    members = json_object(F.col("body"), NUMERIC_FEATURES, CATEGORY_FEATURES)
     values = evaluated_once(
-        parsed,
+        evaluated_once(spread(requests), _members=members),
         **{name: json_number(F.col(f"_members.{name}")) for name in NUMERIC_FEATURES},
         **{name: json_string(F.col(f"_members.{name}")) for name in CATEGORY_FEATURES},
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loyalens.jobs import etl, sql_layer
 from loyalens.operators import gate, quality
 from loyalens.operators.cleaning import dedupe_with_versions
-from loyalens.runtime import materialize, new_workspace
+from loyalens.runtime import checkpointed, new_workspace
 from loyalens.schemas import (
     CUSTOMERS,
     DEFAULT_AS_OF,
@@ -22,7 +22,7 @@ RAW_TABLES = (CUSTOMERS, EVENTS, TRANSACTIONS)
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's counts before and after each step of cleaning. The cleaned input must pass it."""
-    stages = materialize(gate.gate_by_stage(*read_tables(spark, data_dir, *RAW_TABLES), DEFAULT_AS_OF))
+    stages = checkpointed(gate.gate_by_stage(*read_tables(spark, data_dir, *RAW_TABLES), DEFAULT_AS_OF))
     etl.publish_gate(stages, new_workspace(spark, "gate"), "cleaned")
     return stages
 

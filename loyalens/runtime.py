@@ -11,6 +11,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from loyalens.sources.files import OwnFolders
+
 MAX_CONCURRENT_ACTIONS = 10
 
 
@@ -36,12 +38,37 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/loyalens/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Cut the lineage in the shared folder, keeping the partitions and the order of their rows."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, where the result outlives any executor."""
+    folder = folder or new_workspace(rows.sparkSession, "stage")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A ``new_workspace`` that is removed again at the end of the ``with`` block."""
+    folder, own_folders = new_workspace(spark, label), OwnFolders(spark)
+    own_folders.claim(folder)
+    try:
+        yield folder
+    finally:
+        own_folders.discard(folder)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the actions in a ``with`` block."""
+    with scratch_folder(rows.sparkSession, "stage") as folder:
+        yield materialize(rows, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions in a ``with`` block. Lost blocks are recomputed from their lineage."""
@@ -84,10 +111,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, bytes_per_core: int = 16 << 20) -> DataFrame:
-    """Give every core a share of an input that is too small to be split by its files.
+def spread(rows: DataFrame, bytes_per_task: int = 16 << 20) -> DataFrame:
+    """Give every core a share of an input that may be too small to be split by its files.
 
-    Worth a shuffle only ahead of work that is heavy per row. A large input is returned as it is.
+    Worth a shuffle only ahead of work that is heavy per row. A table known to be large is returned as it
+    is. A stream is always spread, because a batch is often a single file.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * bytes_per_core else rows
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if rows.isStreaming:
+        return rows.repartition(max(cores, shuffle_partitions(spark)))
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * bytes_per_task else rows

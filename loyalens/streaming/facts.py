@@ -95,9 +95,9 @@ def track_features(
     published = live_features(spark, output_folder)
 
     usage = events.where(in_lookback("event_ts", as_of, features.HISTORY_DAYS))
-    payments = transactions.where(in_lookback("transaction_ts", as_of, features.HISTORY_DAYS) & features.is_payment())
+    spending = transactions.where(in_lookback("transaction_ts", as_of, features.HISTORY_DAYS))
     facts = (
-        usage.unionByName(payments, allowMissingColumns=True)
+        usage.unionByName(spending.where(features.IS_PAYMENT), allowMissingColumns=True)
         .where("customer_id IS NOT NULL")
         .dropDuplicates(["event_id", "transaction_id"])
     )
@@ -112,7 +112,7 @@ def track_features(
         with cached(changed):
             by_type.upsert(changed)
             touched = changed.select("customer_id").distinct()
-            rolled_up = features.roll_up_types(join_lookup(by_type.read(), touched, "customer_id", "left_semi"), as_of)
+            rolled_up = features.roll_up_types(join_lookup(by_type.read(), touched, "customer_id", "left_semi"))
             published.upsert(rolled_up.withColumns(derived).select("customer_id", *MONITORED_FEATURES))
 
     totals = features.events_by_type(facts, as_of, monetary_30d=spend)

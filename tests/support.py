@@ -44,7 +44,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         for path in Path(folder).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{source}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:

@@ -2,11 +2,11 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from loyalens.ml import segmentation, training
-from loyalens.ml.encoding import fit_inputs
+from loyalens.ml.encoding import encoded, fit_inputs
 from loyalens.ml.selection import CHURN, VALUE, Comparison
 from loyalens.ml.training import Settings
 from loyalens.plans import training as plans
@@ -74,10 +74,9 @@ def test_exported_trees_score_like_mllib_and_find_the_signal(planted, held_out,
     (model,) = task.fit(planted, learner, settings=SMALL_ENSEMBLES)
     assert len(model.trees) == 12 and "never" not in [each.category for each in model.inputs]
 
-    ours = task.predict(model).alias("ours")
     theirs = vector_to_array("probability")[1] if task is CHURN else F.col("prediction")
-    scored = ensembles[0].transform(training.as_vectors(held_out, model.inputs, 1000, ours, F.col(task.label)))
-    scores, expected, labels = np.array(scored.select("ours", theirs, task.label).collect()).T
+    scored = ensembles[0].transform(held_out.withColumn("features", array_to_vector(encoded(model.inputs))))
+    scores, expected, labels = np.array(scored.select(task.predict(model), theirs, task.label).collect()).T
     assert scores == pytest.approx(expected, rel=1e-9)
     if task is VALUE:
         assert 1 - ((scores - labels) ** 2).mean() / labels.var() > 0.85
