@@ -1,9 +1,8 @@
 """The command line: one subcommand per job, and ``query`` for the ready-made analyses."""
 
-import argparse
 import json
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import Any
@@ -11,7 +10,19 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from loyalens.functions.times import end_of_day
-from loyalens.jobs import backfill, etl, experiment, explain, ingest, late_facts, monitor, score, sql_layer, stages, train
+from loyalens.jobs import (
+    backfill,
+    etl,
+    experiment,
+    explain,
+    ingest,
+    late_facts,
+    monitor,
+    score,
+    sql_layer,
+    stages,
+    train,
+)
 from loyalens.ml.training import DEFAULT_SETTINGS, Settings
 from loyalens.operators.gate import QualityGateError
 from loyalens.plans import deployed_models
@@ -200,7 +211,7 @@ def build_parser() -> ArgumentParser:
 
     sub = command("query", _query, _FOLDER)
     sub.add_argument("name", choices=analyses(), metavar="name")
-    sub.formatter_class = argparse.RawDescriptionHelpFormatter
+    sub.formatter_class = RawDescriptionHelpFormatter
     sub.epilog = "\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in analyses().items())
     return parser
 

@@ -15,7 +15,7 @@ from loyalens.ml.attributions import feature_importance, sampled_background
 from loyalens.ml.model import load_model
 from loyalens.operators.cleaning import complete_rows
 from loyalens.operators.sampling import sample_n
-from loyalens.runtime import checkpointed, run_together, spread
+from loyalens.runtime import checkpointed, run_together
 from loyalens.schemas import FEATURES, MODELING_TABLE
 from loyalens.sources.reports import read_report, write_csv_report, write_report
 from loyalens.sources.tables import Source, read_source
@@ -41,7 +41,8 @@ def run_explanation(
     A task that fails is recorded as skipped, with the reason, and does not stop the others.
     """
     rows = complete_rows(read_source(spark, source, MODELING_TABLE)).select("customer_id", *FEATURES)
-    rows = spread(rows) if sample_size is None else checkpointed(sample_n(rows, sample_size))
+    if sample_size is not None:
+        rows = checkpointed(sample_n(rows, sample_size))
 
     def explain(task: str) -> list[dict[str, Any]] | dict[str, str]:
         try:

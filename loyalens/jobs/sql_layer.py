@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loyalens.functions.numeric import quoted
 from loyalens.operators.cleaning import dedupe_by_key
 from loyalens.operators.joins import with_registration
-from loyalens.operators.quality import by_table
+from loyalens.operators.reshaping import stacked
 from loyalens.runtime import run_together
 from loyalens.schemas import CUSTOMERS, EVENTS, EXPERIMENTS, PREDICTIONS, TRANSACTIONS, Table
 from loyalens.sources.tables import read_table, write_parquet
@@ -90,7 +90,7 @@ def load_summary(spark: SparkSession, input_folder: str, output_folder: str, dat
             *[f"nvl(sum(IF(broken_key = '{part}', copies, 0)), 0) AS {n}_rows" for part, n in names.items()]
         )
 
-    return by_table({table.name: tally(table) for table in SQL_TABLES})
+    return stacked("table_name", {table.name: tally(table) for table in SQL_TABLES})
 
 
 def _name(database: str, table: Table) -> str:

@@ -12,10 +12,16 @@ from loyalens.ml.encoding import Input, encoded
 from loyalens.ml.model import Model
 from loyalens.ml.trees import sum_of_leaves
 from loyalens.operators.metrics import HIGH_RISK_THRESHOLD
+from loyalens.runtime import spread
 
 _OVERFLOW_HEADROOM = 2.0**200
 
 
+def spread_for(model: Model, rows: DataFrame) -> DataFrame:
+    """Trees are heavy enough per row to be worth every core even on a small table."""
+    return spread(rows) if model.trees else rows
+
+
 def weighted_sum(inputs: Iterable[Input], weights: Iterable[float]) -> Column:
     return F.expr(" + ".join(f"{double_literal(w)} * {each.sql()}" for each, w in zip(inputs, weights)))
 

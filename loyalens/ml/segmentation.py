@@ -79,7 +79,8 @@ def fit_segments(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Mode
     rows = measurable_rows(rows)
     inputs = fit_scaling(rows)
     candidates, random = _seed_candidates(rows, inputs, settings), np.random.default_rng(settings.seed)
-    centroids = np.array([_first_centroids(candidates, settings.segments, random) for _ in range(settings.kmeans_starts)])
+    starts = range(settings.kmeans_starts)
+    centroids = np.array([_first_centroids(candidates, settings.segments, random) for _ in starts])
 
     means, sizes = centroids.copy(), np.zeros((*centroids.shape[:2], 1))
     moving = np.ones(len(centroids), bool)

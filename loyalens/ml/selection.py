@@ -16,7 +16,7 @@ from loyalens.ml.training import DEFAULT_SETTINGS, Settings, TrainingSet
 from loyalens.operators import metrics
 from loyalens.operators.cleaning import complete_rows
 from loyalens.operators.sampling import train_test_split
-from loyalens.runtime import run_together
+from loyalens.runtime import run_together, spread
 from loyalens.schemas import CHURN_LABEL, VALUE_LABEL
 
 # Scores that differ only by floating-point noise are to count as tied.
@@ -25,7 +25,7 @@ SCORE_DECIMALS = 9
 
 @dataclass(frozen=True)
 class Task:
-    """A prediction problem: its label, its candidate learners in order of preference, and how to judge them."""
+    """A prediction problem: its label, its candidate learners in order of preference, and how to rank them."""
 
     name: str
     family: str
@@ -109,9 +109,9 @@ def _side_by_side(rows: DataFrame, keep: Sequence[str], scores: Mapping[str, Col
 
 
 def compare_candidates(rows: DataFrame, task: Task, settings: Settings = DEFAULT_SETTINGS) -> Comparison:
-    """Fit all of the task's learners, preprocessing included, on one split and judge them on the rest."""
+    """Fit all of the task's learners, preprocessing included, on one split and evaluate them on the rest."""
     split = task.split(task.usable_rows(rows), settings)
-    train, test = split.where("split = 'train'"), split.where("split = 'test'")
+    train, test = split.where("split = 'train'"), spread(split.where("split = 'test'"))
     models = dict(zip(task.learners, task.fit(train, *task.learners, settings=settings)))
     scored = _side_by_side(test, [task.label], {name: task.predict(model) for name, model in models.items()})
     results = {row.model_name: row for row in task.evaluate(scored, task.label, "score", ["model_name"]).collect()}

@@ -73,12 +73,3 @@ def complete_rows(rows: DataFrame) -> DataFrame:
 def with_run_stamp(rows: DataFrame, name: str, now: datetime | None = None) -> DataFrame:
     """Add the run's time as a literal, so that every output and every retried task gets the same one."""
     return rows.withColumn(name, instant(now or utc_now()))
-
-
-def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add expensive columns, such as parsed text, that later filters and projections use many times.
-
-    The optimizer copies a plain column's expression into each filter that it pushes down. It cannot push
-    past a generator, so the columns are produced by one that yields a single row.
-    """
-    return rows.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))

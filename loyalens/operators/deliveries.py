@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, TimestampNTZType
 
 from loyalens.functions.csv_text import csv_fields, read_value
-from loyalens.operators.cleaning import evaluated_once
+from loyalens.operators.reshaping import evaluated_once
 from loyalens.runtime import spread
 from loyalens.schemas import FEEDS, Table
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from loyalens.functions.numeric import double_literal, quoted
 from loyalens.operators.quantiles import approximate_quantiles, exact_quantiles
+from loyalens.operators.reshaping import per_feature
 
 # Added to every share, so that an empty bin has a finite logarithm.
 SHARE_FLOOR = 1e-6
@@ -85,10 +86,9 @@ def bin_counts(rows: DataFrame, edges: Mapping[str, Sequence[float]], by: Sequen
             count_if(bin_{n} != {_INFINITE}) AS finite,
             avg(IF(bin_{n} != {_INFINITE}, value_{n}, NULL)) AS mean,
             cast(array({in_bins}) AS array<bigint>) AS counts
-        ) AS {quoted(name)}"""
+        )"""
 
-    wide = placed.groupBy(*by).agg(*[F.expr(summary(n, name)) for n, name in enumerate(edges)])
-    return wide.unpivot(list(by), None, "feature", "summary").select(*by, "feature", "summary.*")
+    return per_feature(placed, {name: summary(n, name) for n, name in enumerate(edges)}, by)
 
 
 def _describe(rows: DataFrame, edges: Mapping[str, list[float]]) -> Baseline:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from loyalens.functions.numeric import double_literal, sum_or_zero
 from loyalens.functions.times import midnight
 from loyalens.operators.cleaning import unique_customers
+from loyalens.operators.reshaping import per_feature
 from loyalens.schemas import EVENTS, TRANSACTIONS
 
 MONTH_DAYS_BACK = 29
@@ -29,9 +30,10 @@ SHARED_FEATURES = ("recency_days", "frequency_30d", "monetary_30d", "engagement_
 
 def usage_history(events: DataFrame, as_of: datetime) -> DataFrame:
     """Recency, this month's number of events and engagement of every customer id with an event."""
-    distinct = events.selectExpr(
+    facts = events.where("customer_id IS NOT NULL").selectExpr(
         "event_id", "customer_id", "event_ts", "event_type <=> 'feature_use' AS is_feature_use"
-    ).dropDuplicates(list(EVENTS.key))
+    )
+    distinct = facts.dropDuplicates(list(EVENTS.key))
     return distinct.groupBy("customer_id").agg(
         F.extract(F.lit("DAY"), midnight(as_of) - F.max("event_ts")).alias("recency_days"),
         F.count_if(F.col("event_ts") >= midnight(as_of, MONTH_DAYS_BACK)).alias("frequency_30d"),
@@ -43,6 +45,7 @@ def spend_this_month(transactions: DataFrame, as_of: datetime) -> DataFrame:
     """The exact net spend of every customer id with a transaction this month or later."""
     return (
         transactions.where(F.col("transaction_ts") >= midnight(as_of, MONTH_DAYS_BACK))
+        .where("customer_id IS NOT NULL")
         .dropDuplicates(list(TRANSACTIONS.key))
         .groupBy("customer_id")
         .agg(sum_or_zero("amount").alias("monetary_30d"))
@@ -72,13 +75,13 @@ def definition_gaps(mart: DataFrame, history: DataFrame, tolerance: float = 1e-6
     """For each of ``SHARED_FEATURES``: how often and how far the two tables differ on the same customer."""
     both = mart.alias("mart").join(history.alias("history"), "customer_id")
     gaps = both.selectExpr(*[f"abs(double(mart.{n}) - double(history.{n})) AS {n}" for n in SHARED_FEATURES])
-    summaries = [
-        f"""struct(
+    summaries = {
+        name: f"""struct(
             count({name}) AS compared,
             count_if({name} > {double_literal(tolerance)}) AS differing,
             avg({name}) AS mean_abs_gap,
             max({name}) AS max_abs_gap
-        ) AS {name}"""
+        )"""
         for name in SHARED_FEATURES
-    ]
-    return gaps.selectExpr(*summaries).unpivot([], None, "feature", "gap").select("feature", "gap.*")
+    }
+    return per_feature(gaps, summaries)

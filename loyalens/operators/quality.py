@@ -1,8 +1,7 @@
 """Profiles and key checks for any table. Each profile is a single aggregate built from the schema."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +15,6 @@ from loyalens.schemas import LABELS, Table
 LEAKAGE_PREFIXES = ("churn_", "next_30d")
 
 
-def by_table(results: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack results of the same shape, naming each one's source in ``table_name``."""
-    named = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in results.items())
-    return reduce(DataFrame.unionByName, named)
-
-
 def leakage_candidates(columns: Iterable[str]) -> list[str]:
     """Columns that are named like a label, in any case, without being one."""
     others = (name for name in columns if name not in LABELS)
@@ -50,7 +43,7 @@ def non_finite_cells(rows: DataFrame) -> Column:
 
 def negative_values(rows: DataFrame, name: str) -> Column:
     """Aggregate: the values below zero; 0 if there is no such column."""
-    return _count_all([F.col(name) < 0] if name in rows.columns else [])
+    return _count_all([F.col(quoted(name)) < 0] if name in rows.columns else [])
 
 
 def future_dates(rows: DataFrame, name: str, today: date) -> Column:
@@ -89,6 +82,23 @@ def quality_report(rows: DataFrame, today: date, id_column: str = "customer_id")
     )
 
 
+def column_profile(rows: DataFrame) -> DataFrame:
+    """One row per column with its share of ``quality_report``'s findings. Only numbers can be unusable."""
+    leaking = leakage_candidates(rows.columns)
+
+    def findings(field: StructField) -> Column:
+        is_number = isinstance(field.dataType, NumericType)
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.count_if(_is_missing_cell(field)).alias("missing_values"),
+            (F.count_if(~is_finite(field.name)) if is_number else F.lit(None)).alias("unusable_values"),
+            (negative_values(rows, field.name) if is_number else F.lit(None)).alias("negative_values"),
+            F.lit(field.name in leaking).alias("may_leak_label"),
+        )
+
+    return rows.agg(F.array(*map(findings, rows.schema)).alias("columns")).select(F.inline("columns"))
+
+
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     """The key values that occur more than once, how often, and whether their rows disagree."""
     row = comparable_row([name for name in rows.columns if name != key])
@@ -100,6 +110,12 @@ def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def unknown_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each ``customer_id`` that ``rows`` names but the register lacks, with its ``row_count``."""
+    per_customer = rows.dropna(subset="customer_id").groupBy("customer_id").agg(F.count("*").alias("row_count"))
+    return per_customer.join(customers.select("customer_id").distinct(), "customer_id", "left_anti")
+
+
 def constraint_violations(rows: DataFrame, table: Table, customers: DataFrame) -> DataFrame:
     """Counts of broken keys, as ``check_name`` and ``violations``.
 
@@ -114,6 +130,4 @@ def constraint_violations(rows: DataFrame, table: Table, customers: DataFrame) -
     ).unpivot([], None, "check_name", "violations")
     if not table.belongs_to_customer:
         return checks
-    per_customer = rows.dropna(subset="customer_id").groupBy("customer_id").agg(F.count("*").alias("rows"))
-    unknown = per_customer.join(customers.select("customer_id").distinct(), "customer_id", "left_anti")
-    return checks.union(unknown.agg(F.lit("foreign_key"), sum_or_zero("rows")))
+    return checks.union(unknown_customers(rows, customers).agg(F.lit("foreign_key"), sum_or_zero("row_count")))

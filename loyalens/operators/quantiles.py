@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loyalens.functions.numeric import double_literal, finite_or_null, quoted
+from loyalens.operators.reshaping import per_feature
 
 CELLS_PER_DOUBLING = 64
 ZOOM = 16_384
@@ -109,11 +110,10 @@ def approximate_quantiles(
     sketches are merged map-side, so the size of a group does not matter. Without values there are none.
     """
     fractions = ", ".join(double_literal(part / parts) for part in range(1, parts))
-    sketches = [
-        f"struct(count({name}) AS n, coalesce(percentile_approx({name}, array({fractions}),"
-        f" {round(2 / rank_error)}), array()) AS quantiles) AS {name}"
-        for name in map(quoted, columns)
-    ]
+
+    def sketch(name: str) -> str:
+        quantiles = f"percentile_approx({quoted(name)}, array({fractions}), {round(2 / rank_error)})"
+        return f"struct(count({quoted(name)}) AS n, coalesce({quantiles}, array()) AS quantiles)"
+
     values = rows.select(*by, *[finite_or_null(name).alias(name) for name in columns])
-    wide = values.groupBy(*by).agg(*map(F.expr, sketches))
-    return wide.unpivot(list(by), None, "feature", "sketch").select(*by, "feature", "sketch.*")
+    return per_feature(values, {name: sketch(name) for name in columns}, by)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loyalens.functions.json_text import json_number, json_object, json_string
-from loyalens.operators.cleaning import dedupe_by_key, evaluated_once
+from loyalens.operators.cleaning import dedupe_by_key
 from loyalens.operators.joins import join_lookup
+from loyalens.operators.reshaping import evaluated_once
 from loyalens.runtime import spread
 from loyalens.schemas import CATEGORY_FEATURES, FEATURES, NUMERIC_FEATURES
 

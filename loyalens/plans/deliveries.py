@@ -5,16 +5,25 @@ from pyspark.sql import DataFrame, SparkSession
 from loyalens.jobs import ingest
 from loyalens.operators import deliveries
 from loyalens.runtime import new_workspace
-from loyalens.schemas import CUSTOMERS, LANDING_LINES, TRANSACTIONS
+from loyalens.schemas import CUSTOMERS, EVENTS, LANDING_LINES, TRANSACTIONS, Table
 from loyalens.sources.csv_files import read_csv, write_csv
 from loyalens.sources.tables import read_table
 
 
+def _ingested(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    output_folder = new_workspace(spark, "ingest")
+    ingest.ingest_feed(read_table(spark, data_dir, LANDING_LINES), table, output_folder)
+    return ingest.read_line_outcomes(spark, output_folder, table)
+
+
 def csv_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the delivered transaction files and return what became of each data line."""
-    output_folder = new_workspace(spark, "ingest")
-    ingest.ingest_feed(read_table(spark, data_dir, LANDING_LINES), TRANSACTIONS, output_folder)
-    return ingest.read_line_outcomes(spark, output_folder, TRANSACTIONS)
+    return _ingested(spark, data_dir, TRANSACTIONS)
+
+
+def csv_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the delivered event files and return what became of each data line."""
+    return _ingested(spark, data_dir, EVENTS)
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

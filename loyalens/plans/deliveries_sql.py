@@ -3,7 +3,13 @@
 from loyalens.plans.common_sql import UNIQUE_CUSTOMERS
 
 _FEEDS = {
-    "customers": {"customer_id": "BIGINT", "signup_date": "DATE", "plan": "TEXT", "region": "TEXT", "tenure_days": "INT"},
+    "customers": {
+        "customer_id": "BIGINT",
+        "signup_date": "DATE",
+        "plan": "TEXT",
+        "region": "TEXT",
+        "tenure_days": "INT",
+    },
     "events": {"event_id": "BIGINT", "customer_id": "BIGINT", "event_ts": "TIMESTAMP", "event_type": "TEXT"},
     "transactions": {
         "transaction_id": "BIGINT",
@@ -61,6 +67,8 @@ _CELLS = " UNION ALL ".join(
 
 CSV_INGEST_TRANSACTIONS = f"SELECT * FROM {parsed_lines('transactions')}"
 
+CSV_INGEST_EVENTS = f"SELECT * FROM {parsed_lines('events')}"
+
 _NARROWEST_TYPE = " ".join(
     f"WHEN count({_read('cell', data_type)}) = value_count THEN '{data_type.lower()}'"
     for data_type in ("INT", "BIGINT", "DOUBLE", "DATE", "TIMESTAMP")

@@ -22,6 +22,11 @@ def feature_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.read_mart(spark, output_folder)
 
 
+def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart's features for every registered customer, so also for those who have no label yet."""
+    return features.customer_features(*read_tables(spark, data_dir, CUSTOMERS, EVENTS, TRANSACTIONS), DEFAULT_AS_OF)
+
+
 def event_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, lookback counts, breadth, support load and trend of every id with a recent event."""
     return features.event_features(read_table(spark, data_dir, EVENTS), DEFAULT_AS_OF)
@@ -37,6 +42,16 @@ def sql_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.history_features(*read_tables(spark, data_dir, CUSTOMERS, EVENTS, TRANSACTIONS), DEFAULT_AS_OF)
 
 
+def sql_event_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SQL layer's recency, frequency and engagement of every id with an event, registered or not."""
+    return history.usage_history(read_table(spark, data_dir, EVENTS), DEFAULT_AS_OF)
+
+
+def sql_monetary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact net spend of every id with a transaction this month or later, registered or not."""
+    return history.spend_this_month(read_table(spark, data_dir, TRANSACTIONS), DEFAULT_AS_OF)
+
+
 def feature_definition_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the mart and the SQL layer disagree on the five features that they name alike."""
     return history.definition_gaps(etl.mart_view(spark, data_dir), sql_customer_features(spark, data_dir))

@@ -61,18 +61,23 @@ EVENT_FEATURES = f"SELECT * FROM {_usage(UNIQUE_EVENTS, AS_OF)}"
 
 TRANSACTION_FEATURES = f"SELECT * FROM {_spend(UNIQUE_TRANSACTIONS, AS_OF)}"
 
+SQL_EVENT_FEATURES = f"""
+SELECT customer_id, min((epoch_us(DATE '2026-09-30') - epoch_us(event_ts)) // 86400000000)::INT AS recency_days,
+       count(if(event_ts::DATE >= '2026-09-01', 1, NULL)) AS frequency_30d,
+       avg(if(event_type = 'feature_use', 1, 0)) AS engagement_score
+FROM {UNIQUE_EVENTS} WHERE customer_id IS NOT NULL GROUP BY ALL
+"""
+
+SQL_MONETARY = f"""
+SELECT customer_id, sum(coalesce(amount, 0))::DECIMAL(22,2) AS monetary_30d
+FROM {UNIQUE_TRANSACTIONS} WHERE customer_id IS NOT NULL AND transaction_ts::DATE >= '2026-09-01' GROUP BY ALL
+"""
+
 SQL_CUSTOMER_FEATURES = f"""
-WITH e AS {UNIQUE_EVENTS}, t AS {UNIQUE_TRANSACTIONS}
-SELECT customer_id, plan, region, tenure_days,
-       (SELECT coalesce(min((epoch_us(DATE '2026-09-30') - epoch_us(event_ts)) // 86400000000), 30)::INT
-        FROM e WHERE e.customer_id = c.customer_id) AS recency_days,
-       (SELECT count(*) FROM e WHERE e.customer_id = c.customer_id AND event_ts::DATE >= '2026-09-01')
-           AS frequency_30d,
-       (SELECT coalesce(sum(amount), 0)::DECIMAL(22,2)
-        FROM t WHERE t.customer_id = c.customer_id AND transaction_ts::DATE >= '2026-09-01') AS monetary_30d,
-       (SELECT coalesce(avg(if(event_type = 'feature_use', 1, 0)), 0)
-        FROM e WHERE e.customer_id = c.customer_id) AS engagement_score
-FROM {UNIQUE_CUSTOMERS} c
+SELECT c.* EXCLUDE (signup_date), ifnull(recency_days, 30) AS recency_days,
+       ifnull(frequency_30d, 0) AS frequency_30d, ifnull(monetary_30d, 0)::DECIMAL(22,2) AS monetary_30d,
+       ifnull(engagement_score, 0) AS engagement_score
+FROM {UNIQUE_CUSTOMERS} c NATURAL LEFT JOIN ({SQL_EVENT_FEATURES}) NATURAL LEFT JOIN ({SQL_MONETARY})
 """
 
 FEATURE_DEFINITION_GAP = f"WITH m AS ({FEATURE_MART}), s AS ({SQL_CUSTOMER_FEATURES})" + " UNION ALL ".join(

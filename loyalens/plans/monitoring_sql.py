@@ -2,6 +2,7 @@
 
 from loyalens.plans.common_sql import MONITORED, stacked
 from loyalens.plans.features_sql import FEATURE_MART
+from loyalens.plans.preparation_sql import BASELINE_CURRENT_SPLIT
 
 TRAINING_VALUES = stacked("modeling_table", MONITORED)
 
@@ -64,8 +65,7 @@ def drift_tables(baseline: str, current: str) -> str:
 _HALVES = drift_tables(stacked("first_half", MONITORED), stacked("second_half", MONITORED))
 MONITORING_REPORT = f"""
 WITH first_half AS (
-    SELECT * FROM modeling_table
-    QUALIFY row_number() OVER (ORDER BY md5('1:' || customer_id)) <= round_even(count(*) OVER () / 2, 0)
+    SELECT * FROM modeling_table NATURAL JOIN ({BASELINE_CURRENT_SPLIT}) WHERE split = 'baseline'
 ), second_half AS (SELECT * FROM modeling_table ANTI JOIN first_half USING (customer_id)), {_HALVES}
 SELECT 'missing_rates' AS section, feature AS name, missing_rate AS value FROM drift
 UNION ALL SELECT 'psi', feature, psi FROM drift

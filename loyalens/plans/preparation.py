@@ -27,6 +27,12 @@ def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return VALUE.split(labelled).select("customer_id", "split")
 
 
+def baseline_current_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The half of the monitoring report that each customer falls in."""
+    halves = sampling.baseline_current_split(read_table(spark, data_dir, MODELING_TABLE))
+    return halves.select("customer_id", "split")
+
+
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features at mean 0 and variance 1."""
     rows = measurable_rows(read_table(spark, data_dir, MODELING_TABLE))

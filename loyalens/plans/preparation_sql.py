@@ -25,6 +25,13 @@ FROM (
 )
 """
 
+BASELINE_CURRENT_SPLIT = """
+SELECT customer_id,
+       if(row_number() OVER (ORDER BY md5('1:' || customer_id)) <= round_even(count(*) OVER () / 2, 0),
+          'baseline', 'current') AS split
+FROM modeling_table
+"""
+
 _SCALED = ", ".join(
     f"({name} - avg({name}) OVER ()) / coalesce(nullif(stddev_pop({name}) OVER (), 0), 1) AS {name}"
     for name in NUMERIC

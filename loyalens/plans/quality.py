@@ -1,10 +1,14 @@
 """What is wrong with the raw tables, and what is left of them once their keys hold."""
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loyalens.jobs import etl, sql_layer
-from loyalens.operators import gate, quality
+from loyalens.operators import gate, joins, quality
 from loyalens.operators.cleaning import dedupe_with_versions
+from loyalens.operators.reshaping import stacked
 from loyalens.runtime import checkpointed, new_workspace
 from loyalens.schemas import (
     CUSTOMERS,
@@ -14,10 +18,18 @@ from loyalens.schemas import (
     MODELING_TABLE,
     SNAPSHOTS,
     TRANSACTIONS,
+    Table,
 )
 from loyalens.sources.tables import read_table, read_tables
 
 RAW_TABLES = (CUSTOMERS, EVENTS, TRANSACTIONS)
+PROFILED_TABLES = (*RAW_TABLES, MODELING_TABLE, SNAPSHOTS)
+
+
+def _per_table(
+    spark: SparkSession, data_dir: str, tables: Sequence[Table], check: Callable[[DataFrame, Table], DataFrame]
+) -> DataFrame:
+    return stacked("table_name", {t.name: check(read_table(spark, data_dir, t), t) for t in tables})
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,31 +46,39 @@ def gate_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of each raw and modeling table: missing cells, repeated ids, odd numbers, leaking columns."""
-    today = DEFAULT_AS_OF.date()
-    return quality.by_table(
-        {
-            table.name: quality.quality_report(read_table(spark, data_dir, table), today, table.columns[0])
-            for table in (*RAW_TABLES, MODELING_TABLE, SNAPSHOTS)
-        }
-    )
+
+    def profile(rows: DataFrame, table: Table) -> DataFrame:
+        return quality.quality_report(rows, DEFAULT_AS_OF.date(), table.columns[0])
+
+    return _per_table(spark, data_dir, PROFILED_TABLES, profile)
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which columns the missing, unusable and negative values of the profiled tables lie."""
+    return _per_table(spark, data_dir, PROFILED_TABLES, lambda rows, _: quality.column_profile(rows))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that the raw tables hold more than once, and whether their rows disagree."""
-    return quality.by_table(
-        {t.name: quality.duplicate_keys(read_table(spark, data_dir, t), t.key[0]) for t in RAW_TABLES}
-    )
+    return _per_table(spark, data_dir, RAW_TABLES, lambda rows, table: quality.duplicate_keys(rows, *table.key))
 
 
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each declared primary and foreign key is violated."""
+    check = partial(quality.constraint_violations, customers=read_table(spark, data_dir, CUSTOMERS))
+    return _per_table(spark, data_dir, (*RAW_TABLES, EXPERIMENTS), check)
+
+
+def unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that each table names but the register lacks, to be chased upstream."""
     customers = read_table(spark, data_dir, CUSTOMERS)
-    return quality.by_table(
-        {
-            table.name: quality.constraint_violations(read_table(spark, data_dir, table), table, customers)
-            for table in (*RAW_TABLES, EXPERIMENTS)
-        }
-    )
+    tables = (EVENTS, TRANSACTIONS, EXPERIMENTS, MODELING_TABLE)
+    return _per_table(spark, data_dir, tables, lambda rows, _: quality.unknown_customers(rows, customers))
+
+
+def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered event, whole and with its copies, that belongs to no registered customer."""
+    return joins.orphan_rows(*read_tables(spark, data_dir, EVENTS, CUSTOMERS))
 
 
 def dedupe_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,36 +49,53 @@ WHERE {IS_ORPHAN} OR is_negative OR is_future
 """
 
 
-def _profile(table: str, numbers: tuple[str, ...], others: tuple[str, ...], leaking: str = "") -> str:
-    missing = [f"count(*) FILTER (isnan({name}::DOUBLE) IS NOT FALSE)" for name in numbers]
-    missing += [f"count(*) - count({name})" for name in others]
-    unusable = [f"count(*) FILTER (isfinite({name}::DOUBLE) IS NOT TRUE)" for name in numbers]
-    negative = "count(*) FILTER (monetary_30d < 0)" if "monetary_30d" in numbers else "0::BIGINT"
-    future = "count(*) FILTER (signup_date > '2026-09-30')" if "signup_date" in others else "NULL::BIGINT"
-    return f"""
-    SELECT '{table}' AS table_name, count(*) AS row_count, {len(numbers + others)} AS column_count,
-           {" + ".join(missing)} AS missing_cells, count(*) - count(DISTINCT {numbers[0]}) AS duplicate_ids,
-           {" + ".join(unusable)} AS infinite_values, {negative} AS negative_monetary,
-           {future} AS future_signup_dates, '{leaking}' AS target_leakage_candidates
-    FROM {table}
-    """
-
-
+# The numeric and the other columns of each profiled table, its id first.
 _MODELING_NUMBERS = ("customer_id", *NUMERIC, "churn_30d", "next_30d_revenue")
+_PROFILED = {
+    "customers": (("customer_id", "tenure_days"), ("signup_date", "plan", "region")),
+    "customer_events": (("event_id", "customer_id"), ("event_ts", "event_type")),
+    "customer_transactions": (("transaction_id", "customer_id", "amount"), ("transaction_ts",)),
+    "modeling_table": (_MODELING_NUMBERS, ("plan", "region")),
+    "feature_snapshots": (
+        (*_MODELING_NUMBERS, "next_30d_orders"),
+        ("snapshot_date", "plan", "region", "churn_reason"),
+    ),
+}
+_LEAKING = ("churn_reason", "next_30d_orders")
+
+
+def _column(table: str, name: str, is_number: bool) -> str:
+    counts = f"""count(*) FILTER (isnan({name}::DOUBLE) IS NOT FALSE),
+        count(*) FILTER (isfinite({name}::DOUBLE) IS NOT TRUE), count(*) FILTER ({name} < 0)"""
+    if not is_number:
+        counts = f"count(*) - count({name}), NULL, NULL"
+    return f"SELECT '{table}', '{name}', {counts}, {name in _LEAKING} FROM {table}"
+
+
+_COLUMNS = " UNION ALL ".join(
+    _column(table, name, name in numbers)
+    for table, (numbers, others) in _PROFILED.items()
+    for name in numbers + others
+)
+COLUMN_PROFILE = f"""
+SELECT * FROM ({_COLUMNS})
+    c(table_name, column_name, missing_values, unusable_values, negative_values, may_leak_label)
+"""
 
-QUALITY_REPORT = " UNION ALL ".join(
-    [
-        _profile("customers", ("customer_id", "tenure_days"), ("signup_date", "plan", "region")),
-        _profile("customer_events", ("event_id", "customer_id"), ("event_ts", "event_type")),
-        _profile("customer_transactions", ("transaction_id", "customer_id", "amount"), ("transaction_ts",)),
-        _profile("modeling_table", _MODELING_NUMBERS, ("plan", "region")),
-        _profile(
-            "feature_snapshots",
-            (*_MODELING_NUMBERS, "next_30d_orders"),
-            ("snapshot_date", "plan", "region", "churn_reason"),
-            "churn_reason,next_30d_orders",
-        ),
-    ]
+QUALITY_REPORT = f"WITH profile AS MATERIALIZED ({COLUMN_PROFILE})" + " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS row_count, count(*)::INT AS column_count,
+           sum(missing_values)::BIGINT AS missing_cells,
+           (SELECT count(*) - count(DISTINCT {numbers[0]}) FROM {table}) AS duplicate_ids,
+           sum(unusable_values)::BIGINT AS infinite_values,
+           sum(if(column_name = 'monetary_30d', negative_values, 0))::BIGINT AS negative_monetary,
+           if('{table}' = 'customers', (SELECT count(*) FROM customers WHERE signup_date > '2026-09-30'), NULL)
+               AS future_signup_dates,
+           ifnull(string_agg(column_name, ',' ORDER BY column_name) FILTER (may_leak_label), '')
+               AS target_leakage_candidates
+    FROM profile WHERE profile.table_name = '{table}'
+    """
+    for table, (numbers, _) in _PROFILED.items()
 )
 
 DUPLICATE_KEYS = " UNION ALL ".join(
@@ -104,6 +121,14 @@ CONSTRAINT_CHECK = " UNION ALL ".join(
     + [f"SELECT '{table}', 'foreign_key', count(*) FROM {table} WHERE {_IS_UNKNOWN}" for table in list(_KEYS)[1:]]
 )
 
+UNKNOWN_CUSTOMERS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, customer_id, count(*) AS row_count"
+    f" FROM {table} WHERE {_IS_UNKNOWN} GROUP BY ALL"
+    for table in ("customer_events", "customer_transactions", "experiments", "modeling_table")
+)
+
+ORPHAN_ROWS = f"SELECT * FROM customer_events WHERE {IS_ORPHAN}"
+
 DEDUPE_CUSTOMERS = f"""
 SELECT * FROM {UNIQUE_CUSTOMERS}
 JOIN (SELECT customer_id, count(*) AS copies, count(DISTINCT c) AS versions FROM customers c GROUP BY ALL)

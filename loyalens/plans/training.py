@@ -11,7 +11,7 @@ from loyalens.ml.model import load_models, read_coefficients, save_model
 from loyalens.ml.selection import CHURN, VALUE, Task
 from loyalens.ml.training import Settings
 from loyalens.operators.cleaning import complete_rows, measurable_rows
-from loyalens.runtime import materialize, new_workspace, run_together, spread
+from loyalens.runtime import materialize, new_workspace, run_together
 from loyalens.schemas import FEATURES, MODELING_TABLE, SNAPSHOTS
 from loyalens.sources.tables import read_table, read_tables
 
@@ -19,7 +19,7 @@ from loyalens.sources.tables import read_table, read_tables
 def _scored_snapshots(spark: SparkSession, data_dir: str, task: Task, learner: str, name: str) -> DataFrame:
     training, later = read_tables(spark, data_dir, MODELING_TABLE, SNAPSHOTS)
     (model,) = task.fit(training, learner)
-    rows = spread(complete_rows(later)) if model.trees else complete_rows(later)
+    rows = scoring.spread_for(model, complete_rows(later))
     return rows.select(*SNAPSHOTS.key, task.predict(model).alias(name))
 
 

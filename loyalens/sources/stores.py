@@ -14,10 +14,13 @@ from loyalens.sources.tables import write_parquet
 
 
 class BatchTable:
-    """A table that grows by named batches, stored as ``<folder>/<column>=<name>``."""
+    """A table that grows by named batches, stored as ``<folder>/<column>=<name>``.
 
-    def __init__(self, spark: SparkSession, folder: str, column: str = "batch"):
-        self.spark, self.folder, self.column = spark, folder, column
+    Give it a ``schema`` if its batches are partitioned, because an empty one then has no file to tell it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, column: str = "batch", schema: str | None = None):
+        self.spark, self.folder, self.column, self.schema = spark, folder, column, schema
 
     def path_of(self, name: str) -> str:
         if not name or not all(char.isalnum() or char in "-_." for char in name):
@@ -36,21 +39,21 @@ class BatchTable:
     def names(self) -> list[str]:
         return list(filter(self.has, self.started_names()))
 
-    def put(self, name: str, rows: DataFrame) -> None:
+    def put(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store a batch, replacing one of the same name and no other."""
-        write_parquet(rows, self.path_of(name))
+        write_parquet(rows, self.path_of(name), partition_by)
 
-    def add(self, name: str, rows: DataFrame) -> None:
+    def add(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store a batch unless it is there already, so that repeating a run adds nothing."""
         if not self.has(name):
-            self.put(name, rows)
+            self.put(name, rows, partition_by)
 
     def read_named(self, names: Sequence[str] | None = None) -> DataFrame:
         """The given batches, or all finished ones, with their names in ``column``."""
         names = self.names() if names is None else names
         if not names:
             raise files.MissingInputError(f"Nothing has been stored in {self.folder} yet.")
-        return self.spark.read.option("basePath", self.folder).parquet(*map(self.path_of, names))
+        return self.spark.read.load(list(map(self.path_of, names)), "parquet", self.schema, basePath=self.folder)
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         return self.read_named(names).drop(self.column)

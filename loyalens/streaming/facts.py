@@ -14,24 +14,22 @@ from loyalens.functions.times import in_lookback
 from loyalens.operators import features
 from loyalens.operators.gate import is_future
 from loyalens.operators.joins import join_lookup, with_registration
-from loyalens.runtime import cached, run_together
+from loyalens.runtime import cached
 from loyalens.schemas import DEFAULT_AS_OF, EVENTS, MONITORED_FEATURES
 from loyalens.sources.stores import BatchTable, KeyedTable
 from loyalens.streaming.control import start
 
-ACCEPTED_EVENTS = "accepted_events"
-QUARANTINED_EVENTS = "quarantined_events"
+INGESTED_EVENTS = "ingested_events"
 LIVE_FEATURES = "live_features"
 ACTIVITY_BY_TYPE = "live_activity_by_type"
 
 
-def accepted_events(spark: SparkSession, output_folder: str) -> BatchTable:
-    return BatchTable(spark, f"{output_folder}/{ACCEPTED_EVENTS}")
+def ingested_events(spark: SparkSession, output_folder: str) -> BatchTable:
+    """The events that have arrived, divided by ``status``.
 
-
-def quarantined_events(spark: SparkSession, output_folder: str) -> BatchTable:
-    """The events with ``status`` ``orphan`` or, failing that, ``future``."""
-    return BatchTable(spark, f"{output_folder}/{QUARANTINED_EVENTS}")
+    The clean ones are ``accepted``. The others are quarantined as ``orphan`` or, failing that, ``future``.
+    """
+    return BatchTable(spark, f"{output_folder}/{INGESTED_EVENTS}", schema=f"{EVENTS.schema.toDDL()}, status string")
 
 
 def ingest_events(
@@ -46,32 +44,25 @@ def ingest_events(
     The rows of a batch are stored under its number, so a batch that is replayed adds nothing.
     """
     spark = events.sparkSession
-    accepted, quarantined = accepted_events(spark, output_folder), quarantined_events(spark, output_folder)
-    status = F.when(~F.col("is_registered"), "orphan").when(is_future(EVENTS, as_of), "future")
+    table = ingested_events(spark, output_folder)
+    status = F.when(~F.col("is_registered"), "orphan").when(is_future(EVENTS, as_of), "future").otherwise("accepted")
 
     def store(new_events: DataFrame, batch_id: int) -> None:
         with cached(new_events):
+            # Reading the batch commits its state, which a replay needs even if it has nothing left to write.
+            new_events.count()
             judged = with_registration(new_events, customers).select(*EVENTS.columns, status.alias("status"))
-            run_together(
-                spark,
-                lambda: accepted.add(f"{batch_id:010d}", judged.where("status IS NULL").drop("status")),
-                lambda: quarantined.add(f"{batch_id:010d}", judged.where("status IS NOT NULL")),
-                # Even if a replay has nothing left to write, the batch must be read for its state to commit.
-                new_events.count,
-            )
+            table.add(f"{batch_id:010d}", judged, ["status"])
 
     writer = events.dropDuplicates(list(EVENTS.key)).writeStream.foreachBatch(store)
-    return start(spark, writer, output_folder, ACCEPTED_EVENTS, every, large_state=True)
+    return start(spark, writer, output_folder, INGESTED_EVENTS, every, large_state=True)
 
 
 def ingested_by_day(spark: SparkSession, output_folder: str) -> DataFrame:
     """The stored events and their distinct customers, per event date and status."""
-    accepted = accepted_events(spark, output_folder).read().withColumn("status", F.lit("accepted"))
-    return (
-        accepted.unionByName(quarantined_events(spark, output_folder).read())
-        .groupBy(F.col("event_ts").cast("date").alias("event_date"), "status")
-        .agg(F.count("*").alias("events"), F.count_distinct("customer_id").alias("customers"))
-    )
+    stored = ingested_events(spark, output_folder).read()
+    per_day = stored.groupBy(F.col("event_ts").cast("date").alias("event_date"), "status")
+    return per_day.agg(F.count("*").alias("events"), F.count_distinct("customer_id").alias("customers"))
 
 
 def live_features(spark: SparkSession, output_folder: str) -> KeyedTable:

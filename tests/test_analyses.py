@@ -49,8 +49,8 @@ def finite_values(data_dir: str, table: str, group: str = "0") -> dict[tuple, np
 
 
 def is_near_quantile(value: float, values: np.ndarray, q: float) -> bool:
-    n = len(values)
-    return value in values and (values < value).sum() <= (q + 0.001) * n + 1 and (values <= value).sum() >= (q - 0.001) * n - 1
+    n, below, at_or_below = len(values), (values < value).sum(), (values <= value).sum()
+    return value in values and below <= (q + 0.001) * n + 1 and at_or_below >= (q - 0.001) * n - 1
 
 
 def test_approximate_deciles_keep_their_rank_error(spark, data_dir):

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from loyalens.jobs import explain
 from loyalens.ml import attributions, trees
-from loyalens.ml.model import Model, load_model, save_model
+from loyalens.ml.model import Model, load_model, load_models, save_model
 from loyalens.plans import deployed_models, explanation
 from loyalens.plans.common_sql import COMPLETE
 from loyalens.schemas import MODELING_TABLE
@@ -103,6 +103,19 @@ def test_importances_cover_all_customers(spark, data_dir, shuffled_customers):
     assert_rows(explanation.feature_importance(spark, data_dir), expected)
 
 
+def test_the_summary_gives_the_range_and_direction_of_each_input(spark, data_dir, shuffled_customers):
+    churn, value = load_models(spark, deployed_models(spark, data_dir), "churn", "value")
+    summary = explanation.attribution_summary(spark, data_dir).toPandas().set_index(["task", "feature"])
+    directions = summary.loc["churn"].direction[[each.feature for each in churn.inputs]]
+    assert directions.to_numpy() == pytest.approx(np.sign(churn.weights))
+
+    inputs = brute_force.encode(value.inputs, shuffled_customers)
+    for each, column, shares in zip(value.inputs, inputs.T, trees.TreeShapley(value.trees, inputs[:100])(inputs).T):
+        direction = np.corrcoef(column, shares)[0, 1] if shares.any() else np.nan
+        expected = [np.abs(shares).mean(), shares.min(), shares.max(), direction]
+        assert list(summary.loc["value", each.feature]) == pytest.approx(expected, nan_ok=True)
+
+
 def test_the_report_ranks_ten_inputs_on_the_sample(spark, data_dir, shuffled_customers):
     sample = shuffled_customers[:400]
     expected = [row for task in explain.TASKS for row in ranked_importances(spark, data_dir, task, sample)[:10]]

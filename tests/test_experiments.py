@@ -48,7 +48,9 @@ def test_undefined_and_harmful_results_are_held_back(spark):
     rows = arm("one arm", "treatment", 3, 9) + arm("flat", "control", 0, 9) + arm("flat", "treatment", 0, 9)
     rows += arm("harm", "control", 99, 100) + arm("harm", "treatment", 50, 100)
     report = experiments.experiment_report(frame(spark, EXPERIMENTS, rows))
-    found = report.selectExpr("experiment_id", "isnull(p_value)", "significant", f"isnull({SAMPLE_SIZE})", "recommendation")
+    found = report.selectExpr(
+        "experiment_id", "isnull(p_value)", "significant", f"isnull({SAMPLE_SIZE})", "recommendation"
+    )
     expected = [("one arm", True, False, True), ("flat", True, False, False), ("harm", False, True, True)]
     assert_rows(found, [(*row, HOLD_BACK) for row in expected])
 
@@ -93,5 +95,7 @@ def test_lookups_need_stored_results(spark, folder):
     with pytest.raises(MissingInputError, match="no reports"):
         experiment.look_up_results(requests, folder)
     experiment.run_experiments(spark, frame(spark, EXPERIMENTS, WINNER), folder)
-    answers = experiment.look_up_results(requests, folder).select("request_id", "found", "segment_count", "recommendation")
-    assert_rows(answers, [(1, True, 0, ROLL_OUT), (2, False, None, None), (3, False, None, None)])
+    assert_rows(
+        experiment.look_up_results(requests, folder).select("request_id", "found", "segment_count", "recommendation"),
+        [(1, True, 0, ROLL_OUT), (2, False, None, None), (3, False, None, None)],
+    )

@@ -42,7 +42,13 @@ def test_each_start_does_only_the_unfinished_stages(spark, small_data_dir, finis
                FROM experiments""",
         )
     )
-    expected = [(1, "etl", 1, labelled), (2, "train", 1, 57), (3, "experiment", 2, results), (4, "explain", 3, 20), (5, "monitor", 3, 12)]
+    expected = [
+        (1, "etl", 1, labelled),
+        (2, "train", 1, 57),
+        (3, "experiment", 2, results),
+        (4, "explain", 3, 20),
+        (5, "monitor", 3, 12),
+    ]
     assert_rows(stages.run_summary(spark, finished_run), expected)
 
 

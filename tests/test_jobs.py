@@ -97,7 +97,8 @@ def test_backfill_resumes_and_replaces_single_dates(spark, dirty_tables, output)
     backfill.run_backfill(spark, dirty_tables, output, [july, august])
     (stored(august) / "_SUCCESS").unlink()
     july_files = file_names(stored(july))
-    assert backfill.run_backfill(spark, dirty_tables, output, [july, august, september], dates_per_pass=1) == [august, september]
+    built = backfill.run_backfill(spark, dirty_tables, output, [july, august, september], dates_per_pass=1)
+    assert built == [august, september]
 
     deliver(dirty_tables, EVENTS, [(50, 2, "2026-07-30 00:00:00", "login")])
     backfill.run_backfill(spark, dirty_tables, output, [august], replace=True)
@@ -146,8 +147,10 @@ def test_sql_layer_enforces_keys_and_loads_repeatably(spark, dirty_tables, outpu
     assert_rows(sql_layer.load_summary(spark, dirty_tables, output, "layer_test"), expected)
     assert_rows(spark.sql("SELECT * FROM layer_test.experiments"), exposures[1:])
     assert spark.table("layer_test.transactions").schema == TRANSACTIONS.schema
-    rejected = sql_layer.rejected_rows(spark, output, EXPERIMENTS).select("customer_id", "variant", "copies", "broken_key")
-    assert_rows(rejected, [(1, "treatment", 1, "primary_key"), (9, "control", 2, "primary_key"), (9, "control", 1, "foreign_key")])
+    assert_rows(
+        sql_layer.rejected_rows(spark, output, EXPERIMENTS).select("customer_id", "variant", "copies", "broken_key"),
+        [(1, "treatment", 1, "primary_key"), (9, "control", 2, "primary_key"), (9, "control", 1, "foreign_key")],
+    )
 
 
 def test_monitoring_flags_only_the_feature_that_moved(spark, output):

@@ -29,13 +29,19 @@ def test_areas_match_their_definitions_with_many_ties(spark):
 
 def test_one_class_alone_leaves_the_areas_undefined(spark):
     pairs = frame(spark, PAIRS, [("stayed", 0.2, 0), ("left", 0.5, 1)])
-    found = metrics.classification_metrics(pairs, "label", "score", ["grp"]).select("grp", *metrics.CLASSIFICATION_METRICS)
-    assert_rows(found, [("stayed", None, None, 0.0, 0.0, 0.0, 0.04), ("left", None, 1.0, 1.0, 1.0, 1.0, 0.25)])
+    assert_rows(
+        metrics.classification_metrics(pairs, "label", "score", ["grp"]).select("grp", *metrics.CLASSIFICATION_METRICS),
+        [("stayed", None, None, 0.0, 0.0, 0.0, 0.04), ("left", None, 1.0, 1.0, 1.0, 1.0, 0.25)],
+    )
 
 
 def test_tied_scores_enter_the_curve_together(spark):
     pairs = frame(spark, "score double, label int", [(0.9, 0), (0.5, 1), (0.5, 0), (0.0, 1), (-0.0, 1)])
-    expected = [(0.9, 0, 1, 0.0, 0.0, 0.5, 0.0), (0.5, 1, 2, 1 / 3, 1 / 3, 1.0, 1 / 3), (0.0, 3, 2, 0.6, 1.0, 1.0, 0.75)]
+    expected = [
+        (0.9, 0, 1, 0.0, 0.0, 0.5, 0.0),
+        (0.5, 1, 2, 1 / 3, 1 / 3, 1.0, 1 / 3),
+        (0.0, 3, 2, 0.6, 1.0, 1.0, 0.75),
+    ]
     assert_rows(metrics.threshold_curve(pairs, "label", "score"), expected)
     assert metrics.threshold_curve(pairs.where("label > 1"), "label", "score").count() == 0
 

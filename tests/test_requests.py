@@ -68,7 +68,8 @@ def test_segment_lookup_takes_the_latest_stored_segment(spark):
 
 
 def test_among_scores_of_one_time_numbers_beat_nan_and_nan_beats_null(spark):
-    scores = [(1, NAN, 9.0, 1), (1, -INF, 1.0, 1), (2, None, 9.0, 1), (2, NAN, None, 1), (3, 0.5, NAN, None), (3, 0.5, NAN, 0)]
+    scores = [(1, NAN, 9.0, 1), (1, -INF, 1.0, 1), (2, None, 9.0, 1), (2, NAN, None, 1)]
+    scores += [(3, 0.5, NAN, None), (3, 0.5, NAN, 0)]
     log = frame(spark, PREDICTIONS, [(customer, "2026-09-01", *rest) for customer, *rest in scores])
     assert_rows(predictions.latest_predictions(log).drop("scored_at"), scores[1::2])
 

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from loyalens.operators import sampling
-from tests.support import physical_plan, tuples
+from tests.support import assert_rows, physical_plan, tuples
 
 
 def shuffled(ids, seed):
@@ -68,4 +68,4 @@ def test_arms_are_balanced_independent_and_stable(spark):
     assert abs(sum(arms["a", n] == "treatment" for n in range(10_000)) - 5000) < 250
     assert abs(sum(arms["a", n] == arms["b", n] for n in range(10_000)) - 5000) < 250
     few = customers(spark, 20)
-    assert sorted(tuples(sampling.assign_variants(few.union(few), ["b"]))) == [("b", n, arms["b", n]) for n in range(20)]
+    assert_rows(sampling.assign_variants(few.union(few), ["b"]), [("b", n, arms["b", n]) for n in range(20)])

@@ -51,7 +51,8 @@ def test_training_on_the_mart_learns_from_its_training_split_only(spark, data_di
 def test_elastic_net_coefficients_are_those_of_the_exact_optimum(spark, data_dir):
     train = run_sql(data_dir, f"FROM modeling_table WHERE {COMPLETE} AND isfinite(next_30d_revenue)").to_pandas()
     inputs = learned_inputs(spark, train)
-    optimum = brute_force.elastic_net_optimum(brute_force.encode(inputs, train), train.next_30d_revenue.to_numpy(), 0.015, 0.035)
+    labels = train.next_30d_revenue.to_numpy()
+    optimum = brute_force.elastic_net_optimum(brute_force.encode(inputs, train), labels, l1=0.015, l2=0.035)
     expected = dict(zip([*(each.feature for each in inputs), "intercept"], optimum))
     assert dict(plans.value_elastic_net(spark, data_dir).collect()) == pytest.approx(expected, abs=1e-4)
 
