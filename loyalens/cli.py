@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from loyalens.functions.times import end_of_day
 from loyalens.jobs import (
+    answer,
     backfill,
     etl,
     experiment,
@@ -109,6 +110,11 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     score.score_raw_tables(spark, args.input, args.models, args.output, args.run_id, args.as_of)
 
 
+def _answer(spark: SparkSession, args: Namespace) -> None:
+    """Answer a table of churn, value, segment and experiment requests."""
+    answer.answer_requests(spark, args.input, args.run, args.output)
+
+
 def _sql_layer(spark: SparkSession, args: Namespace) -> None:
     """Load the typed and keyed tables into the catalog."""
     sql_layer.load_sql_layer(spark, args.input, args.output, args.database)
@@ -201,6 +207,9 @@ def build_parser() -> ArgumentParser:
     sub = command("score", _score, _FOLDER, as_of, models)
     sub.add_argument("--run-id", required=True, help="a run that is stored already is not added again")
 
+    sub = command("answer", _answer, _TABLE)
+    sub.add_argument("--run", required=True, help="output folder of the train and experiment jobs")
+
     sub = command("sql-layer", _sql_layer, _FOLDER)
     sub.add_argument("--database", default=sql_layer.DATABASE)
 

@@ -22,14 +22,14 @@ from loyalens.ml.selection import CHURN, VALUE, Comparison, Task, compare_candid
 from loyalens.ml.training import DEFAULT_SETTINGS, Settings
 from loyalens.operators.cleaning import with_run_stamp
 from loyalens.runtime import run_together
-from loyalens.schemas import MODELING_TABLE, NUMERIC_FEATURES
+from loyalens.schemas import MODELING_TABLE, NUMERIC_FEATURES, SEGMENTS
 from loyalens.sources.csv_files import write_csv
 from loyalens.sources.reports import read_report, write_report
 from loyalens.sources.stores import BatchTable
 from loyalens.sources.tables import Source, read_source
 
 MODELS = "models"
-SEGMENTS = "segments.csv"
+SEGMENT_EXPORT = "segments.csv"
 RUN_HISTORY = "run_history"
 METRICS_REPORT = "metrics.json"
 METRIC_DECIMALS = 4
@@ -90,6 +90,10 @@ def leaderboard(runs: DataFrame, task: Task) -> DataFrame:
     return own.select("model", "run_name", "train_rows", "test_rows", *scores, "selected")
 
 
+def read_segments(spark: SparkSession, output_folder: str) -> DataFrame:
+    return read_source(spark, f"{output_folder}/{SEGMENT_EXPORT}", SEGMENTS, multiline=False)
+
+
 def read_metrics(spark: SparkSession, output_folder: str) -> DataFrame:
     """The stored report as rows of ``section``, ``name``, ``metric`` and ``value``."""
     sections = read_report(spark, f"{output_folder}/{METRICS_REPORT}", _REPORT_SCHEMA).selectExpr(
@@ -109,7 +113,7 @@ def _publish_segments(rows: DataFrame, output_folder: str, settings: Settings) -
     save_model(rows.sparkSession, model, f"{output_folder}/{MODELS}", "segment")
     segmented = segmentation.with_segments(rows, model)
     components = segmentation.principal_components(segmented, model.inputs)
-    write_csv(segmented.select("customer_id", "segment", *components), f"{output_folder}/{SEGMENTS}")
+    write_csv(segmented.select("customer_id", "segment", *components), f"{output_folder}/{SEGMENT_EXPORT}")
     profiles = sorted(segmentation.segment_profiles(segmented).collect())
     return {str(row.segment): {name: row[name] for name in NUMERIC_FEATURES} for row in profiles}
 

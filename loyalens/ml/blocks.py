@@ -12,10 +12,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from loyalens.runtime import cached
+from loyalens.runtime import cached, task_count
 
-# At most this many partial sums meet in one place.
+# About this many partial sums meet in one place.
 FAN_IN = 32
+MIN_CELLS_PER_TASK = 100_000
+MAX_CELLS_PER_TASK = 16_000_000
 
 Statistic = Callable[[np.ndarray], np.ndarray]
 
@@ -34,8 +36,8 @@ def _add_up(blocks: DataFrame, statistic: Statistic) -> DataFrame:
 
 
 @contextmanager
-def summing(rows: DataFrame, values: Column, width: int) -> Iterator[Callable[[Statistic], np.ndarray]]:
-    """Yield a function that sums a statistic of matrices over all rows, and returns the sum flattened.
+def summing(rows: DataFrame, size: int, values: Column, width: int) -> Iterator[Callable[[Statistic], np.ndarray]]:
+    """Yield a function that sums a statistic of matrices over all ``size`` rows, and returns the sum flattened.
 
     ``values`` is an array of ``width`` doubles. The statistic may refer to NumPy but not to this package,
     which executors need not have.
@@ -45,8 +47,9 @@ def summing(rows: DataFrame, values: Column, width: int) -> Iterator[Callable[[S
         for batch in batches:
             yield pa.record_batch({"block": [batch[0].flatten().to_numpy().tobytes()]})
 
-    with cached(rows.select(values.alias("values")).mapInArrow(pack, "block binary")) as blocks:
-        partitions = blocks.rdd.getNumPartitions()
+    partitions = task_count(rows.sparkSession, size * width, MIN_CELLS_PER_TASK, MAX_CELLS_PER_TASK)
+    packed = rows.repartition(partitions).select(values.alias("values")).mapInArrow(pack, "block binary")
+    with cached(packed) as blocks:
 
         def total_of(statistic: Statistic) -> np.ndarray:
             sums, count = _add_up(blocks, lambda cells: statistic(cells.reshape(-1, width))), partitions

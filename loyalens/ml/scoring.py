@@ -12,7 +12,9 @@ from loyalens.ml.encoding import Input, encoded
 from loyalens.ml.model import Model
 from loyalens.ml.trees import sum_of_leaves
 from loyalens.operators.metrics import HIGH_RISK_THRESHOLD
+from loyalens.operators.requests import SCORING_ENDPOINTS, requests_to, validate_bodies
 from loyalens.runtime import spread
+from loyalens.schemas import ANSWER_SCHEMA
 
 _OVERFLOW_HEADROOM = 2.0**200
 
@@ -100,8 +102,11 @@ def score_customers(rows: DataFrame, churn: Model, value: Model, segment: Model)
     )
 
 
-def answer_requests(validated: DataFrame, churn: Model, value: Model) -> DataFrame:
-    """Add ``status`` and the answer that each valid request's endpoint asks for; the others are null."""
+def answer_scoring_requests(requests: DataFrame, churn: Model, value: Model) -> DataFrame:
+    """One row of ``ANSWER_SCHEMA`` per churn or value request in a table or stream.
+
+    A valid request gets the answer that its endpoint asks for. A rejected one keeps its fault and body.
+    """
 
     def if_asked(endpoint: str, answer: Column) -> Column:
         return F.when(F.col("is_valid") & (F.col("endpoint") == endpoint), answer)
@@ -110,5 +115,7 @@ def answer_requests(validated: DataFrame, churn: Model, value: Model) -> DataFra
         "status": F.expr("IF(is_valid, 'scored', 'rejected')"),
         "churn_probability": if_asked("churn", churn_probability(churn)),
         "predicted_next_30d_revenue": if_asked("value", predicted_value(value)),
+        "body": F.expr("IF(is_valid, NULL, body)"),
     }
-    return validated.withColumns(answers).withColumn("high_risk", is_high_risk())
+    validated = validate_bodies(requests_to(requests, *SCORING_ENDPOINTS))
+    return validated.withColumns(answers).withColumn("high_risk", is_high_risk()).select(ANSWER_SCHEMA.fieldNames())

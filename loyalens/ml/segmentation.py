@@ -17,7 +17,7 @@ from loyalens.ml.scoring import nearest_segment, weighted_sum
 from loyalens.ml.training import DEFAULT_SETTINGS, Settings
 from loyalens.operators.cleaning import measurable_rows
 from loyalens.operators.sampling import sample_n
-from loyalens.runtime import spread
+from loyalens.runtime import run_together
 from loyalens.schemas import NUMERIC_FEATURES
 
 # A start has converged once its centroids' squared moves, in standard deviations, add up to less than this.
@@ -77,14 +77,14 @@ def fit_segments(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Mode
     recently and the numbers mean much the same from one run to the next.
     """
     rows = measurable_rows(rows)
-    inputs = fit_scaling(rows)
+    inputs, size = run_together(rows.sparkSession, lambda: fit_scaling(rows), rows.count)
     candidates, random = _seed_candidates(rows, inputs, settings), np.random.default_rng(settings.seed)
     starts = range(settings.kmeans_starts)
     centroids = np.array([_first_centroids(candidates, settings.segments, random) for _ in starts])
 
     means, sizes = centroids.copy(), np.zeros((*centroids.shape[:2], 1))
     moving = np.ones(len(centroids), bool)
-    with summing(spread(rows), F.array_append(encoded(inputs), 1.0), len(inputs) + 1) as total_of:
+    with summing(rows, size, F.array_append(encoded(inputs), 1.0), len(inputs) + 1) as total_of:
         for _ in range(settings.kmeans_iterations):
             centroids[moving] = means[moving]
             sums = total_of(_cluster_sums(centroids[moving])).reshape(moving.sum(), -1, len(inputs) + 1)

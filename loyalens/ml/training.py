@@ -11,14 +11,14 @@ from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyalens.ml.blocks import Statistic, summing
 from loyalens.ml.encoding import Input, encoded, fit_inputs
 from loyalens.ml.model import MAX_TREE_NODES, Model
 from loyalens.ml.trees import Tree
-from loyalens.runtime import MAX_CONCURRENT_ACTIONS, checkpointed, run_together, scratch_folder
+from loyalens.runtime import MAX_CONCURRENT_ACTIONS, checkpointed, run_together, scratch_folder, task_count
 
 # Newton's method doubles its correct digits with each step, so after one this small it is exact.
 NEWTON_TOLERANCE = 1e-6
@@ -73,10 +73,11 @@ class TrainingSet:
         features = array_to_vector(encoded(self.inputs)).alias("features", metadata=width)
         return self.rows.select("customer_id", features, "label")
 
-    def pinned_vectors(self, min_rows_per_task: int) -> DataFrame:
+    def tasks(self, min_rows_per_task: int) -> int:
+        return task_count(self.rows.sparkSession, self.size, min_rows_per_task, MAX_ROWS_PER_TASK)
+
+    def pinned_vectors(self, tasks: int) -> DataFrame:
         """A checkpoint of ``vectors`` in a fixed order, so that seeded draws pick the same rows on a retry."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(2, min(cores, self.size // min_rows_per_task), self.size // MAX_ROWS_PER_TASK)
         return checkpointed(self.vectors().repartition(tasks, "customer_id").sortWithinPartitions("customer_id"))
 
 
@@ -109,22 +110,22 @@ def fit_logistic(training: TrainingSet, settings: Settings = DEFAULT_SETTINGS) -
     """
     if not 0 < training.label_mean < 1:
         raise ValueError("A churn model needs both customers who left and customers who stayed.")
-    size = len(training.inputs) + 1
-    penalised = np.append(np.ones(size - 1), 0.0)
-    solution, step, least_loss = np.zeros(size), np.zeros(size), math.inf
+    terms = len(training.inputs) + 1
+    penalised = np.append(np.ones(terms - 1), 0.0)
+    solution, step, least_loss = np.zeros(terms), np.zeros(terms), math.inf
     solution[-1] = math.log(training.label_mean / (1 - training.label_mean))
 
     values = F.concat(encoded(training.inputs), F.expr("array(1D, label)"))
-    with summing(training.rows, values, size + 1) as total_of:
+    with summing(training.rows, training.size, values, terms + 1) as total_of:
         for _ in range(settings.logistic_iterations):
             trial = solution + step
-            (loss,), gradient, hessian = np.split(total_of(_log_loss_terms(trial)), [1, size + 1])
+            (loss,), gradient, hessian = np.split(total_of(_log_loss_terms(trial)), [1, terms + 1])
             loss += penalised @ trial**2 / 2
             if loss > least_loss and not math.isclose(loss, least_loss):
                 step /= 2
                 continue
             solution, least_loss = trial, loss
-            step = -np.linalg.solve(hessian.reshape(size, size) + np.diag(penalised), gradient + penalised * trial)
+            step = -np.linalg.solve(hessian.reshape(terms, terms) + np.diag(penalised), gradient + penalised * trial)
             if np.abs(step).max() < NEWTON_TOLERANCE:
                 break
     *weights, intercept = (solution + step).tolist()
@@ -168,15 +169,17 @@ def _export_trees(spark: SparkSession, ensemble, scales: Iterable[float], leaf:
     return [tree._replace(leaf_value=tree.leaf_value * scale) for tree, scale in zip(trees, scales)]
 
 
-def _grow_forest(learner: Callable[..., Estimator], vectors: DataFrame, leaf: str, settings: Settings) -> list[Tree]:
+def _grow_forest(
+    learner: Callable[..., Estimator], training: TrainingSet, weight: Column, leaf: str, settings: Settings
+) -> list[Tree]:
     """Trees whose leaves add up to the forest's mean.
 
     They are independent of each other. So when the rows fill only some of the cores, the forest is
     grown in several parts at once, each on all rows.
     """
-    spark = vectors.sparkSession
-    spare = spark.sparkContext.defaultParallelism // vectors.rdd.getNumPartitions()
-    parts = max(1, min(spare, settings.trees, MAX_CONCURRENT_ACTIONS))
+    spark, tasks = training.rows.sparkSession, training.tasks(FOREST_ROWS_PER_TASK)
+    vectors = training.pinned_vectors(tasks).withColumn("weight", weight)
+    parts = min(math.ceil(spark.sparkContext.defaultParallelism / tasks), settings.trees, MAX_CONCURRENT_ACTIONS)
 
     def grow(part: int) -> list[Tree]:
         fitted = learner(
@@ -185,6 +188,7 @@ def _grow_forest(learner: Callable[..., Estimator], vectors: DataFrame, leaf: st
             maxBins=settings.bins,
             # MLlib adds the partition number to the seed, so the parts' seeds must lie far apart.
             seed=settings.seed + (part << 32),
+            weightCol="weight",
             cacheNodeIds=True,
         ).fit(vectors)
         return _export_trees(spark, fitted, repeat(1 / settings.trees), leaf)
@@ -201,7 +205,7 @@ def _boost(learner: Callable[..., Estimator], training: TrainingSet, scale: floa
         subsamplingRate=settings.draw_share,
         featureSubsetStrategy=str(settings.draw_share),
         seed=settings.seed,
-    ).fit(training.pinned_vectors(BOOSTING_ROWS_PER_TASK))
+    ).fit(training.pinned_vectors(training.tasks(BOOSTING_ROWS_PER_TASK)))
     scales = [scale * weight for weight in fitted.treeWeights]
     return Model(training.inputs, trees=_export_trees(training.rows.sparkSession, fitted, scales))
 
@@ -209,23 +213,18 @@ def _boost(learner: Callable[..., Estimator], training: TrainingSet, scale: floa
 def fit_churn_forest(training: TrainingSet, settings: Settings = DEFAULT_SETTINGS) -> Model:
     """A random forest in which both classes carry the same total weight."""
     learner = partial(
-        RandomForestClassifier,
-        minInstancesPerNode=settings.churn_leaf_rows,
-        featureSubsetStrategy="sqrt",
-        weightCol="weight",
+        RandomForestClassifier, minInstancesPerNode=settings.churn_leaf_rows, featureSubsetStrategy="sqrt"
     )
     class_share = F.when(F.col("label") == 1, training.label_mean).otherwise(1 - training.label_mean)
-    vectors = training.pinned_vectors(FOREST_ROWS_PER_TASK).withColumn("weight", 1 / (2 * class_share))
     churn_share = "nvl(get(impurityStats, 1) / (impurityStats[0] + get(impurityStats, 1)), 0)"
-    trees = _grow_forest(learner, vectors, churn_share, settings)
+    trees = _grow_forest(learner, training, 1 / (2 * class_share), churn_share, settings)
     return Model(training.inputs, trees=trees, outputs_probability=True)
 
 
 def fit_value_forest(training: TrainingSet, settings: Settings = DEFAULT_SETTINGS) -> Model:
     """A random forest on squared error in which every split may use every input."""
     learner = partial(RandomForestRegressor, minInstancesPerNode=settings.value_leaf_rows, featureSubsetStrategy="all")
-    vectors = training.pinned_vectors(FOREST_ROWS_PER_TASK)
-    return Model(training.inputs, trees=_grow_forest(learner, vectors, "prediction", settings))
+    return Model(training.inputs, trees=_grow_forest(learner, training, F.lit(1.0), "prediction", settings))
 
 
 def fit_churn_boosted(training: TrainingSet, settings: Settings = DEFAULT_SETTINGS) -> Model:

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from loyalens.functions.numeric import all_finite, quoted
 from loyalens.functions.times import instant, utc_now
@@ -57,7 +57,15 @@ def normalize_types(rows: DataFrame, schema: StructType) -> DataFrame:
     absent = [name for name in schema.fieldNames() if name not in rows.columns]
     if absent:
         raise ValueError(f"The input lacks the columns {absent}; it has {rows.columns}.")
-    return rows.select([F.col(quoted(f.name)).try_cast(f.dataType).alias(f.name) for f in schema])
+
+    def converted(field: StructField) -> Column:
+        value = F.col(quoted(field.name))
+        if isinstance(field.dataType, IntegralType) and isinstance(rows.schema[field.name].dataType, StringType):
+            # pandas exports an integer column that has missing values as 1.0, 2.0, ...
+            value = F.regexp_replace(value, r"\.0\z", "")
+        return value.try_cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(converted, schema))
 
 
 def measurable_rows(rows: DataFrame) -> DataFrame:

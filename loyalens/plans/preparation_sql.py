@@ -14,7 +14,7 @@ SELECT customer_id,
 FROM modeling_table WHERE isfinite(next_30d_revenue)
 """
 
-# With two labels, the one with the larger remainder is the one whose quota rounds up; label 0 on a tie.
+# With two labels, the one with the larger remainder is the one whose quota is rounded up; label 0 on a tie.
 STRATIFIED_SPLIT = """
 SELECT customer_id, churn_30d,
        if(place <= if(churn_30d = 0, floor(quota + 0.5), ceil(quota - 0.5)), 'test', 'train') AS split

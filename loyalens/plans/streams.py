@@ -14,7 +14,7 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_workspace(spark, "score-stream")
     requests = stream_table(spark, data_dir, REQUESTS)
     scoring.score_requests(requests, deployed_models(spark, data_dir), folder).awaitTermination()
-    return scoring.read_answers(spark, folder).select(*scoring.ANSWER_COLUMNS)
+    return scoring.read_answers(spark, folder).drop("bad_field", "body")
 
 
 def event_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:

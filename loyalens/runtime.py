@@ -1,5 +1,6 @@
 """Small helpers around the Spark session: shared scratch space, reuse of results and concurrent actions."""
 
+import math
 import re
 import tempfile
 import uuid
@@ -111,6 +112,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, size: int, min_per_task: int, max_per_task: int) -> int:
+    """Tasks for a fit that passes over its input many times: one per core, if that is within the limits."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(2, min(cores, size // min_per_task), math.ceil(size / max_per_task))
+
+
 def spread(rows: DataFrame, bytes_per_task: int = 16 << 20) -> DataFrame:
     """Give every core a share of an input that may be too small to be split by its files.
 

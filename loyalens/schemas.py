@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -149,6 +150,13 @@ SNAPSHOTS = Table(
     key=("customer_id", "snapshot_date"),
 )
 
+SEGMENTS = Table(
+    "segments",
+    "segments",
+    struct_of(customer_id=LongType(), segment=IntegerType(), pca1=DoubleType(), pca2=DoubleType()),
+    key=("customer_id",),
+)
+
 PREDICTIONS = Table(
     "prediction_log",
     "predictions",
@@ -175,6 +183,17 @@ REQUESTS = Table(
     key=("request_id",),
 )
 
+ANSWER_SCHEMA = struct_of(
+    request_id=LongType(),
+    endpoint=StringType(),
+    status=StringType(),
+    churn_probability=DoubleType(),
+    high_risk=BooleanType(),
+    predicted_next_30d_revenue=DoubleType(),
+    bad_field=StringType(),
+    body=StringType(),
+)
+
 LANDING_LINES = Table(
     "landing_lines",
     "landing_lines",

@@ -13,7 +13,7 @@ Source = DataFrame | str
 
 
 def read_source(spark: SparkSession, source: Source, table: Table, *, multiline: bool = True) -> DataFrame:
-    """Open a job's input. Files are read to the declared schema, so no pass is spent on inferring one."""
+    """Open a job's input. CSV is converted to the table's types; anything else keeps the types it has."""
     if isinstance(source, DataFrame):
         return source
     if source.startswith("table:"):
@@ -22,7 +22,7 @@ def read_source(spark: SparkSession, source: Source, table: Table, *, multiline:
         raise files.MissingInputError(f"Table {table.name} is missing: there is no {source}.")
     if source.rstrip("/").endswith(".csv"):
         return read_csv(spark, source, table.schema, multiline=multiline)
-    return spark.read.schema(table.schema).parquet(source)
+    return spark.read.parquet(source)
 
 
 def table_path(spark: SparkSession, folder: str, table: Table) -> str:
@@ -36,7 +36,11 @@ def table_path(spark: SparkSession, folder: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, table: Table, *, multiline: bool = True) -> DataFrame:
-    return read_source(spark, table_path(spark, folder, table), table, multiline=multiline)
+    """Read one of the tables in ``folder`` to its declared schema, so that no job is spent on inferring it."""
+    path = table_path(spark, folder, table)
+    if path.endswith(".csv"):
+        return read_csv(spark, path, table.schema, multiline=multiline)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table, multiline: bool = True) -> list[DataFrame]:

@@ -3,8 +3,11 @@
 A copy of a fact can come any time later, so every id that has been seen stays in the state store.
 """
 
+from collections.abc import Iterator
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +18,7 @@ from loyalens.operators import features
 from loyalens.operators.gate import is_future
 from loyalens.operators.joins import join_lookup, with_registration
 from loyalens.runtime import cached
-from loyalens.schemas import DEFAULT_AS_OF, EVENTS, MONITORED_FEATURES
+from loyalens.schemas import DEFAULT_AS_OF, EVENTS, MONITORED_FEATURES, TRANSACTIONS, Table
 from loyalens.sources.stores import BatchTable, KeyedTable
 from loyalens.streaming.control import start
 
@@ -24,6 +27,20 @@ LIVE_FEATURES = "live_features"
 ACTIVITY_BY_TYPE = "live_activity_by_type"
 
 
+def without_nearby_copies(facts: DataFrame, table: Table) -> DataFrame:
+    """Keep each id once per Arrow batch.
+
+    A stream's ``dropDuplicates`` has no map-side step, so a flood of copies would all reach one task.
+    """
+    (key,) = table.key
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return facts.mapInArrow(thin, facts.schema)
+
+
 def ingested_events(spark: SparkSession, output_folder: str) -> BatchTable:
     """The events that have arrived, divided by ``status``.
 
@@ -54,7 +71,7 @@ def ingest_events(
             judged = with_registration(new_events, customers).select(*EVENTS.columns, status.alias("status"))
             table.add(f"{batch_id:010d}", judged, ["status"])
 
-    writer = events.dropDuplicates(list(EVENTS.key)).writeStream.foreachBatch(store)
+    writer = without_nearby_copies(events, EVENTS).dropDuplicates(list(EVENTS.key)).writeStream.foreachBatch(store)
     return start(spark, writer, output_folder, INGESTED_EVENTS, every, large_state=True)
 
 
@@ -88,7 +105,8 @@ def track_features(
     usage = events.where(in_lookback("event_ts", as_of, features.HISTORY_DAYS))
     spending = transactions.where(in_lookback("transaction_ts", as_of, features.HISTORY_DAYS))
     facts = (
-        usage.unionByName(spending.where(features.IS_PAYMENT), allowMissingColumns=True)
+        without_nearby_copies(usage, EVENTS)
+        .unionByName(without_nearby_copies(spending.where(features.IS_PAYMENT), TRANSACTIONS), allowMissingColumns=True)
         .where("customer_id IS NOT NULL")
         .dropDuplicates(["event_id", "transaction_id"])
     )

@@ -4,19 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loyalens.ml.model import load_models
-from loyalens.ml.scoring import answer_requests
-from loyalens.operators.requests import SCORING_ENDPOINTS, requests_to, validate_bodies
+from loyalens.ml.scoring import answer_scoring_requests
+from loyalens.schemas import ANSWER_SCHEMA
 from loyalens.streaming.control import start
 
-ANSWERS = "answers"
-ANSWER_COLUMNS = {
-    "request_id": "bigint",
-    "endpoint": "string",
-    "status": "string",
-    "churn_probability": "double",
-    "high_risk": "boolean",
-    "predicted_next_30d_revenue": "double",
-}
+LIVE_ANSWERS = "live_answers"
 
 
 def score_requests(
@@ -28,14 +20,10 @@ def score_requests(
     each batch appear exactly once.
     """
     spark = requests.sparkSession
-    churn, value = load_models(spark, model_store, "churn", "value")
-    answers = answer_requests(validate_bodies(requests_to(requests, *SCORING_ENDPOINTS)), churn, value)
-    stored = answers.selectExpr(*ANSWER_COLUMNS, "bad_field", "IF(is_valid, NULL, body) AS body")
-    writer = stored.writeStream.format("parquet").option("path", f"{output_folder}/{ANSWERS}")
-    return start(spark, writer, output_folder, ANSWERS, every)
+    answers = answer_scoring_requests(requests, *load_models(spark, model_store, "churn", "value"))
+    writer = answers.writeStream.format("parquet").option("path", f"{output_folder}/{LIVE_ANSWERS}")
+    return start(spark, writer, output_folder, LIVE_ANSWERS, every)
 
 
 def read_answers(spark: SparkSession, output_folder: str) -> DataFrame:
-    columns = ANSWER_COLUMNS | {"bad_field": "string", "body": "string"}
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
-    return spark.read.schema(schema).parquet(f"{output_folder}/{ANSWERS}")
+    return spark.read.schema(ANSWER_SCHEMA).parquet(f"{output_folder}/{LIVE_ANSWERS}")

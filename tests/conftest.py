@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from loyalens.ml.model import save_model
+from tests.odd_tables import build_tables
 from tests.samples import CHURN_MODEL, SEGMENT_MODEL, VALUE_MODEL
 
 
@@ -37,6 +38,17 @@ def small_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def built_dir(spark, tmp_path_factory):
+    return build_tables(spark, str(tmp_path_factory.mktemp("built")))
+
+
+@pytest.fixture(scope="session", params=["data_dir", "built_dir"])
+def tables(request):
+    """The shared tables, and then the small odd ones that the tests build."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def sample_models(spark, tmp_path_factory):
     """A model store that holds the three hand-made models."""

@@ -108,6 +108,22 @@ VALUE_MODEL = Model(
 SEGMENT_MODEL = Model(RAW_INPUTS[:1], centroids=[[0.0], [10.0]])
 
 
+def random_tree(random, width, depth, leaf_chance=0.2):
+    """Thresholds are whole numbers, so rows land on them and paths can contradict themselves."""
+    nodes = []
+
+    def grow(levels_left):
+        position = len(nodes)
+        nodes.append((None, None, None, None, random.normal()))
+        if levels_left and random.random() > leaf_chance:
+            split = random.integers(width), random.integers(-1, 2)
+            nodes[position] = (*split, grow(levels_left - 1), grow(levels_left - 1), None)
+        return position
+
+    grow(depth)
+    return Tree.from_nodes(*zip(*nodes))
+
+
 def request_body(**changes: str | None) -> str:
     """A valid scoring request, with members replaced by the given JSON text or left out for None."""
     members = dict.fromkeys(NUMERIC_FEATURES, "2") | {"plan": '"free"', "region": '"east"'} | changes

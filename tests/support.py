@@ -42,7 +42,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with every Parquet table of the folder as a view."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
-            source = path / "*.parquet" if path.is_dir() else path
+            source = path / "**" / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{source}'")
         return connection.sql(sql).to_arrow_table()
 

@@ -1,4 +1,4 @@
-"""The ready-made analyses against their SQL definitions, on the shared tables."""
+"""The ready-made analyses against their SQL definitions."""
 
 import importlib.util
 from collections import defaultdict
@@ -24,26 +24,22 @@ def sql_of(analysis) -> str | None:
 WITH_SQL = [name for name, analysis in analyses().items() if sql_of(analysis)]
 
 
-def check_against_sql(spark, folder: str, name: str) -> None:
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_analysis_matches_its_sql(spark, tables, name):
     analysis = analyses()[name]
-    result = analysis(spark, folder)
+    result = analysis(spark, tables)
     if name in RUN_STAMPS:
         ((stamp,),) = tuples(result.select(RUN_STAMPS[name]).distinct())
         assert stamp is not None and stamp.tzinfo is None
         result = result.drop(RUN_STAMPS[name])
-    assert_matches_sql(result, folder, sql_of(analysis))
+    assert_matches_sql(result, tables, sql_of(analysis))
     for unscalable in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
         assert unscalable not in physical_plan(result)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_analysis_matches_its_sql(spark, data_dir, name):
-    check_against_sql(spark, data_dir, name)
-
-
-def finite_values(data_dir: str, table: str, group: str = "0") -> dict[tuple, np.ndarray]:
+def finite_values(tables: str, table: str, group: str = "0") -> dict[tuple, np.ndarray]:
     found = defaultdict(list)
-    for grp, feature, x in tuples(run_sql(data_dir, f"FROM {stacked(table, NUMERIC, group)} WHERE isfinite(x)")):
+    for grp, feature, x in tuples(run_sql(tables, f"FROM {stacked(table, NUMERIC, group)} WHERE isfinite(x)")):
         found[grp, feature].append(x)
     return {key: np.array(values) for key, values in found.items()}
 
@@ -53,18 +49,18 @@ def is_near_quantile(value: float, values: np.ndarray, q: float) -> bool:
     return value in values and below <= (q + 0.001) * n + 1 and at_or_below >= (q - 0.001) * n - 1
 
 
-def test_approximate_deciles_keep_their_rank_error(spark, data_dir):
-    values = finite_values(data_dir, "feature_snapshots", "snapshot_date")
-    rows = tuples(monitoring.approx_deciles(spark, data_dir))
+def test_approximate_deciles_keep_their_rank_error(spark, tables):
+    values = finite_values(tables, "feature_snapshots", "snapshot_date")
+    rows = tuples(monitoring.approx_deciles(spark, tables))
     assert {row[:3] for row in rows} == {(*key, decile) for key in values for decile in range(1, 10)}
     for day, feature, decile, n, value in rows:
         assert n == len(values[day, feature])
         assert is_near_quantile(value, values[day, feature], decile / 10)
 
 
-def test_approximate_psi_is_exact_for_its_edges(spark, data_dir):
-    baseline, current = finite_values(data_dir, "modeling_table"), finite_values(data_dir, "feature_snapshots")
-    rows = tuples(monitoring.approx_psi(spark, data_dir))
+def test_approximate_psi_is_exact_for_its_edges(spark, tables):
+    baseline, current = finite_values(tables, "modeling_table"), finite_values(tables, "feature_snapshots")
+    rows = tuples(monitoring.approx_psi(spark, tables))
     assert len(rows) == 5
     for feature, edges, psi in rows:
         old, new = baseline[0, feature], current[0, feature]
@@ -74,14 +70,14 @@ def test_approximate_psi_is_exact_for_its_edges(spark, data_dir):
         assert psi == pytest.approx(((a - e) * np.log(a / e)).sum())
 
 
-def test_approximate_roc_auc_is_within_its_error(spark, data_dir):
-    exact = {row[:4]: row[4] for row in tuples(run_sql(data_dir, evaluation_sql.EXACT_ROC_AUC))}
-    estimated = {row[:4]: row[4] for row in tuples(evaluation.approx_roc_auc(spark, data_dir))}
+def test_approximate_roc_auc_is_within_its_error(spark, tables):
+    exact = {row[:4]: row[4] for row in tuples(run_sql(tables, evaluation_sql.EXACT_ROC_AUC))}
+    estimated = {row[:4]: row[4] for row in tuples(evaluation.approx_roc_auc(spark, tables))}
     assert estimated == pytest.approx(exact, abs=0.005)
 
 
-def test_active_customers_are_within_five_percent(spark, data_dir):
-    exact = {row[:2]: row[2] for row in tuples(run_sql(data_dir, kpis_sql.EXACT_ACTIVE_CUSTOMERS))}
-    estimated = {row[:2]: row[2] for row in tuples(kpis.approx_active_customers(spark, data_dir))}
+def test_active_customers_are_within_five_percent(spark, tables):
+    exact = {row[:2]: row[2] for row in tuples(run_sql(tables, kpis_sql.EXACT_ACTIVE_CUSTOMERS))}
+    estimated = {row[:2]: row[2] for row in tuples(kpis.approx_active_customers(spark, tables))}
     assert len(exact) == 276
     assert estimated == pytest.approx(exact, rel=0.05, abs=2)

@@ -13,26 +13,10 @@ from loyalens.plans.common_sql import COMPLETE
 from loyalens.schemas import MODELING_TABLE
 from loyalens.sources.reports import load_report
 from tests import brute_force
-from tests.samples import CHURN_MODEL, INCOMPLETE_CUSTOMERS, VALUE_MODEL, planted_customers
+from tests.samples import CHURN_MODEL, INCOMPLETE_CUSTOMERS, VALUE_MODEL, planted_customers, random_tree
 from tests.support import assert_rows, frame, run_sql
 
 
-def random_tree(random, width, depth, leaf_chance=0.2):
-    """Thresholds are whole numbers, so rows land on them and paths can contradict themselves."""
-    nodes = []
-
-    def grow(levels_left):
-        position = len(nodes)
-        nodes.append((None, None, None, None, random.normal()))
-        if levels_left and random.random() > leaf_chance:
-            split = random.integers(width), random.integers(-1, 2)
-            nodes[position] = (*split, grow(levels_left - 1), grow(levels_left - 1), None)
-        return position
-
-    grow(depth)
-    return trees.Tree.from_nodes(*zip(*nodes))
-
-
 def assert_matches_brute_force(forest, rows, background):
     model = Model([], trees=forest)
     assert trees.sum_of_leaves(forest, rows) == pytest.approx(brute_force.raw_output(model, rows))
@@ -69,25 +53,25 @@ def test_weights_and_trees_of_one_model_are_explained_together(spark):
 
 
 @pytest.fixture(scope="module")
-def shuffled_customers(data_dir):
-    return run_sql(data_dir, f"FROM modeling_table WHERE {COMPLETE} ORDER BY md5('42:' || customer_id)").to_pandas()
+def shuffled_customers(tables):
+    return run_sql(tables, f"FROM modeling_table WHERE {COMPLETE} ORDER BY md5('42:' || customer_id)").to_pandas()
 
 
-def test_the_deployed_forest_is_explained_exactly(spark, data_dir, shuffled_customers):
-    model = load_model(spark, deployed_models(spark, data_dir), "value")
+def test_the_deployed_forest_is_explained_exactly(spark, tables, shuffled_customers):
+    model = load_model(spark, deployed_models(spark, tables), "value")
     inputs = brute_force.encode(model.inputs, shuffled_customers)
-    wide = explanation.tree_attributions(spark, data_dir).toPandas().pivot(index="customer_id", columns="feature")
+    wide = explanation.tree_attributions(spark, tables).toPandas().pivot(index="customer_id", columns="feature")
     wide, names = wide.loc[shuffled_customers.customer_id], [each.feature for each in model.inputs]
     found, outputs = wide["attribution"][names].to_numpy(), brute_force.raw_output(model, inputs)
 
     assert wide["feature_value"][names].to_numpy() == pytest.approx(inputs)
     assert found.sum(axis=1) == pytest.approx(outputs - outputs[:100].mean(), abs=1e-9)
-    for row in (0, 1234):
+    for row in (0, -1):
         assert found[row] == pytest.approx(brute_force.shapley_values(model, inputs[row], inputs[:100]), abs=1e-9)
 
 
-def ranked_importances(spark, data_dir, name, customers):
-    model = load_model(spark, deployed_models(spark, data_dir), name)
+def ranked_importances(spark, tables, name, customers):
+    model = load_model(spark, deployed_models(spark, tables), name)
     inputs = brute_force.encode(model.inputs, customers)
     if model.trees:
         values = trees.TreeShapley(model.trees, inputs[:100])(inputs)
@@ -97,15 +81,15 @@ def ranked_importances(spark, data_dir, name, customers):
     return [(name, feature, float(-negated), rank) for rank, (negated, feature) in enumerate(ranked, 1)]
 
 
-def test_importances_cover_all_customers(spark, data_dir, shuffled_customers):
+def test_importances_cover_all_customers(spark, tables, shuffled_customers):
     models = ("churn", "churn_challenger")
-    expected = [row for name in models for row in ranked_importances(spark, data_dir, name, shuffled_customers)]
-    assert_rows(explanation.feature_importance(spark, data_dir), expected)
+    expected = [row for name in models for row in ranked_importances(spark, tables, name, shuffled_customers)]
+    assert_rows(explanation.feature_importance(spark, tables), expected)
 
 
-def test_the_summary_gives_the_range_and_direction_of_each_input(spark, data_dir, shuffled_customers):
-    churn, value = load_models(spark, deployed_models(spark, data_dir), "churn", "value")
-    summary = explanation.attribution_summary(spark, data_dir).toPandas().set_index(["task", "feature"])
+def test_the_summary_gives_the_range_and_direction_of_each_input(spark, tables, shuffled_customers):
+    churn, value = load_models(spark, deployed_models(spark, tables), "churn", "value")
+    summary = explanation.attribution_summary(spark, tables).toPandas().set_index(["task", "feature"])
     directions = summary.loc["churn"].direction[[each.feature for each in churn.inputs]]
     assert directions.to_numpy() == pytest.approx(np.sign(churn.weights))
 
@@ -116,10 +100,10 @@ def test_the_summary_gives_the_range_and_direction_of_each_input(spark, data_dir
         assert list(summary.loc["value", each.feature]) == pytest.approx(expected, nan_ok=True)
 
 
-def test_the_report_ranks_ten_inputs_on_the_sample(spark, data_dir, shuffled_customers):
+def test_the_report_ranks_ten_inputs_on_the_sample(spark, tables, shuffled_customers):
     sample = shuffled_customers[:400]
-    expected = [row for task in explain.TASKS for row in ranked_importances(spark, data_dir, task, sample)[:10]]
-    report = explanation.attribution_report(spark, data_dir)
+    expected = [row for task in explain.TASKS for row in ranked_importances(spark, tables, task, sample)[:10]]
+    report = explanation.attribution_report(spark, tables)
     assert_rows(report.select("task", "feature", "mean_abs_shap", "importance_rank"), expected)
 
 

@@ -1,12 +1,12 @@
-import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from loyalens.ml import blocks
 
 
-def test_sums_cover_all_rows_through_several_levels_of_reduction(spark, monkeypatch):
+@pytest.mark.parametrize(("size", "cells_per_task"), [(150_000, 25_000), (5, 1)], ids=["full", "partly empty"])
+def test_sums_cover_all_tasks_through_several_levels_of_reduction(spark, monkeypatch, size, cells_per_task):
     monkeypatch.setattr(blocks, "FAN_IN", 3)
-    # The filter leaves most partitions empty.
-    rows = spark.range(0, 100_000, numPartitions=12).where("id < 25000")
-    with blocks.summing(rows, F.expr("array(double(id), 1D)"), 2) as total_of:
-        assert total_of(lambda block: block.sum(axis=0)).tolist() == [np.arange(25_000).sum(), 25_000]
+    monkeypatch.setattr(blocks, "MAX_CELLS_PER_TASK", cells_per_task)
+    with blocks.summing(spark.range(size), size, F.expr("array(double(id), 1D)"), 2) as total_of:
+        assert total_of(lambda block: block.sum(axis=0)).tolist() == [sum(range(size)), size]

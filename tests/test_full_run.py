@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from loyalens.cli import main
-from loyalens.jobs import experiment, stages, train
+from loyalens.jobs import etl, experiment, monitor, stages, train
 from loyalens.ml.model import load_models
 from loyalens.ml.selection import VALUE
 from loyalens.ml.training import Settings
@@ -62,7 +62,8 @@ def test_training_logs_six_runs_and_reports_the_winners(spark, finished_run):
     assert areas[report["best_classifier"]] == max(areas.values())
     recencies = [report["segments"][name]["recency_days"] for name in "0123"]
     assert recencies == sorted(recencies)
-    assert read_csv(spark, f"{finished_run}/{train.SEGMENTS}").columns == ["customer_id", "segment", "pca1", "pca2"]
+    export = read_csv(spark, f"{finished_run}/{train.SEGMENT_EXPORT}")
+    assert export.columns == ["customer_id", "segment", "pca1", "pca2"]
 
 
 def test_the_saved_winner_is_the_one_that_was_judged(spark, small_data_dir, finished_run):
@@ -78,6 +79,24 @@ def test_the_saved_winner_is_the_one_that_was_judged(spark, small_data_dir, fini
     assert logged.train_rows + logged.test_rows == split.count()
 
 
+def test_every_request_is_answered_from_what_the_run_published(spark, small_data_dir, finished_run, folder):
+    requests = f"{small_data_dir}/api_requests.parquet"
+    with pytest.raises(SystemExit, match="'churn' is missing"):
+        main(["answer", "--input", requests, "--run", folder, "--output", folder])
+    main(["answer", "--input", requests, "--run", finished_run, "--output", folder])
+
+    answers = spark.read.schema("request_id bigint").parquet(f"{folder}/answers/*")
+    assert_rows(answers, run_sql(small_data_dir, "SELECT DISTINCT request_id FROM api_requests"))
+    stored = dict(tuples(train.read_segments(spark, finished_run).select("customer_id", "segment")))
+    looked_up = tuples(spark.read.parquet(f"{folder}/answers/segments"))
+    assert all((found, segment) == (asked in stored, stored.get(asked)) for _, asked, found, segment in looked_up)
+
+
+def test_the_published_mart_can_stand_in_for_the_modeling_table(spark, finished_run, folder):
+    report = monitor.run_monitoring(spark, f"{finished_run}/{etl.MART}", folder)
+    assert set(report["missing_rates"].values()) == {0.0}
+
+
 def test_a_history_that_cannot_be_written_does_not_stop_training(spark, folder, caplog):
     Path(folder, train.RUN_HISTORY).write_text("a file where the folder should be")
     train.select_model(frame(spark, MODELING_TABLE, planted_customers(80)), VALUE, folder, Settings(trees=1))

@@ -73,7 +73,7 @@ def test_gate_passes_empty_tables(spark):
 
 def test_normalizing_types_reorders_columns_and_names_absent_ones(spark):
     schema = "event_type string, event_ts string, customer_id string, event_id string"
-    text = frame(spark, schema, [("a", "x", "2", "1")])
+    text = frame(spark, schema, [("a", "x", "2.0", "1")])
     assert_rows(normalize_types(text, EVENTS.schema), [(1, 2, None, "a")])
     with pytest.raises(ValueError, match="event_ts"):
         normalize_types(text.drop("event_ts"), EVENTS.schema)

@@ -13,14 +13,14 @@ from loyalens.schemas import EVENTS, EXPERIMENTS, PREDICTIONS, REQUESTS, TRANSAC
 from loyalens.sources.files import MissingInputError
 from loyalens.sources.tables import stream_table
 from loyalens.streaming import facts, results, scoring
-from tests.samples import request_body
-from tests.support import assert_matches_sql, assert_rows, deliver
+from tests.samples import CLEAN_EVENTS, DIRTY_EVENTS, request_body
+from tests.support import assert_matches_sql, assert_rows, deliver, frame, physical_plan
 
 # For each stream: the tables that arrive, how to read what it stored, and what that must be.
 STREAMS = {
     "scores": (
         [REQUESTS],
-        lambda *where: scoring.read_answers(*where).select(*scoring.ANSWER_COLUMNS),
+        lambda *where: scoring.read_answers(*where).drop("bad_field", "body"),
         streams_sql.SCORE_STREAM,
     ),
     "events": ([EVENTS], facts.ingested_by_day, streams_sql.EVENT_INGEST_STREAM),
@@ -63,9 +63,19 @@ def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(spark, small_data
         if third == 1:
             forget_last_commit(output)
     assert_matches_sql(read_result(spark, str(output)), small_data_dir, sql)
+
+    (settings,) = output.glob("_checkpoints/*/offsets/0")
+    assert ("RocksDBStateStoreProvider" in settings.read_text()) == (name in ("events", "features", "predictions"))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    events = frame(spark, EVENTS, CLEAN_EVENTS[:1] * 50_000 + DIRTY_EVENTS)
+    thinned = facts.without_nearby_copies(events, EVENTS)
+    assert thinned.count() < 50 and "Exchange" not in physical_plan(thinned)
+    assert_rows(thinned.distinct(), events.distinct())
+
+
 def test_a_running_stream_answers_new_files_even_if_they_are_dated_long_ago(spark, folder, sample_models):
     deliver(folder, REQUESTS, [(1, "2026-10-01", "churn", None, None, request_body())])
     query = scoring.score_requests(stream_table(spark, folder, REQUESTS), sample_models, folder, "100 milliseconds")

@@ -31,30 +31,30 @@ def optimal_probabilities(spark, train, later):
     return 1 / (1 + np.exp(-brute_force.encode(inputs, later) @ weights - intercept))
 
 
-def test_logistic_scores_are_those_of_the_exact_optimum(spark, data_dir):
-    train = run_sql(data_dir, f"FROM modeling_table WHERE {COMPLETE} AND churn_30d IN (0, 1)").to_pandas()
-    later = run_sql(data_dir, f"FROM feature_snapshots WHERE {COMPLETE} ORDER BY 1, 2").to_pandas()
-    scored = plans.churn_logistic(spark, data_dir).orderBy("customer_id", "snapshot_date").toPandas()
+def test_logistic_scores_are_those_of_the_exact_optimum(spark, tables):
+    train = run_sql(tables, f"FROM modeling_table WHERE {COMPLETE} AND churn_30d IN (0, 1)").to_pandas()
+    later = run_sql(tables, f"FROM feature_snapshots WHERE {COMPLETE} ORDER BY 1, 2").to_pandas()
+    scored = plans.churn_logistic(spark, tables).orderBy("customer_id", "snapshot_date").toPandas()
     assert set(later.plan) - set(train.plan)
     assert scored.churn_probability.to_numpy() == pytest.approx(optimal_probabilities(spark, train, later), rel=1e-6)
 
 
-def test_training_on_the_mart_learns_from_its_training_split_only(spark, data_dir):
-    mart = run_sql(data_dir, f"FROM ({FEATURE_MART}) WHERE {COMPLETE} AND churn_30d IN (0, 1) ORDER BY 1").to_pandas()
-    scored = plans.mart_churn_training(spark, data_dir).orderBy("customer_id").toPandas()
+def test_training_on_the_mart_learns_from_its_training_split_only(spark, tables):
+    mart = run_sql(tables, f"FROM ({FEATURE_MART}) WHERE {COMPLETE} AND churn_30d IN (0, 1) ORDER BY 1").to_pandas()
+    scored = plans.mart_churn_training(spark, tables).orderBy("customer_id").toPandas()
     assert list(scored.customer_id) == list(mart.customer_id)
     assert (scored.split == "test").sum() == np.ceil(len(mart) / 4)
     expected = optimal_probabilities(spark, mart[scored.split == "train"], mart)
     assert scored.churn_probability.to_numpy() == pytest.approx(expected, abs=1e-5)
 
 
-def test_elastic_net_coefficients_are_those_of_the_exact_optimum(spark, data_dir):
-    train = run_sql(data_dir, f"FROM modeling_table WHERE {COMPLETE} AND isfinite(next_30d_revenue)").to_pandas()
+def test_elastic_net_coefficients_are_those_of_the_exact_optimum(spark, tables):
+    train = run_sql(tables, f"FROM modeling_table WHERE {COMPLETE} AND isfinite(next_30d_revenue)").to_pandas()
     inputs = learned_inputs(spark, train)
     labels = train.next_30d_revenue.to_numpy()
     optimum = brute_force.elastic_net_optimum(brute_force.encode(inputs, train), labels, l1=0.015, l2=0.035)
     expected = dict(zip([*(each.feature for each in inputs), "intercept"], optimum))
-    assert dict(plans.value_elastic_net(spark, data_dir).collect()) == pytest.approx(expected, abs=1e-4)
+    assert dict(plans.value_elastic_net(spark, tables).collect()) == pytest.approx(expected, abs=1e-4)
 
 
 @pytest.fixture(scope="module")
@@ -75,10 +75,12 @@ def test_exported_trees_score_like_mllib_and_find_the_signal(planted, held_out,
     (model,) = task.fit(planted, learner, settings=SMALL_ENSEMBLES)
     assert len(model.trees) == 12 and "never" not in [each.category for each in model.inputs]
 
-    theirs = vector_to_array("probability")[1] if task is CHURN else F.col("prediction")
-    scored = ensembles[0].transform(held_out.withColumn("features", array_to_vector(encoded(model.inputs))))
-    scores, expected, labels = np.array(scored.select(task.predict(model), theirs, task.label).collect()).T
-    assert scores == pytest.approx(expected, rel=1e-9)
+    scores, labels = np.array(held_out.select(task.predict(model), task.label).collect()).T
+    vectors = held_out.withColumn("features", array_to_vector(encoded(model.inputs)))
+    output = vector_to_array("probability")[1] if task is CHURN else F.col("prediction")
+    parts = [np.ravel(ensemble.transform(vectors).select(output).collect()) for ensemble in ensembles]
+    assert scores == pytest.approx(np.average(parts, 0, [len(each.treeWeights) for each in ensembles]), rel=1e-9)
+    assert len({tree.leaf_value.tobytes() for tree in model.trees}) == 12
     if task is VALUE:
         assert 1 - ((scores - labels) ** 2).mean() / labels.var() > 0.85
     else:
@@ -97,14 +99,14 @@ def test_the_first_candidate_wins_ties_and_undefined_scores():
 
 
 @pytest.fixture(scope="module")
-def standardised(data_dir):
-    rows = run_sql(data_dir, f"FROM modeling_table WHERE {MEASURABLE} ORDER BY 1").to_pandas()
+def standardised(tables):
+    rows = run_sql(tables, f"FROM modeling_table WHERE {MEASURABLE} ORDER BY 1").to_pandas()
     points = rows[list(NUMERIC_FEATURES)].to_numpy(float)
     return (points - points.mean(axis=0)) / points.std(axis=0)
 
 
-def test_segments_are_a_good_kmeans_solution_in_centroid_order(spark, data_dir, standardised):
-    segments = plans.kmeans_segments(spark, data_dir).orderBy("customer_id").toPandas().segment.to_numpy()
+def test_segments_are_a_good_kmeans_solution_in_centroid_order(spark, tables, standardised):
+    segments = plans.kmeans_segments(spark, tables).orderBy("customer_id").toPandas().segment.to_numpy()
     means = brute_force.cluster_means(standardised, segments)
     assert len(means) == 4 and means.tolist() == sorted(means.tolist())
     assert (brute_force.nearest(standardised, means) == segments).mean() >= 0.99
@@ -117,16 +119,16 @@ def test_fewer_distinct_points_than_segments(spark):
     assert all(row.segment == row.recency_days for row in segmentation.with_segments(rows, model).collect())
 
 
-def test_projection_is_onto_the_leading_singular_vectors(spark, data_dir, standardised):
+def test_projection_is_onto_the_leading_singular_vectors(spark, tables, standardised):
     directions = np.linalg.svd(standardised, full_matrices=False).Vh[:2]
     directions *= np.sign([direction[np.abs(direction).argmax()] for direction in directions])[:, None]
-    found = plans.pca_projection(spark, data_dir).orderBy("customer_id").toPandas()[["pca1", "pca2"]]
+    found = plans.pca_projection(spark, tables).orderBy("customer_id").toPandas()[["pca1", "pca2"]]
     assert found.to_numpy() == pytest.approx(standardised @ directions.T, abs=1e-9)
 
 
-def test_loaded_models_score_exactly_like_the_fitted_ones(spark, small_data_dir):
-    scores = plans.model_roundtrip(spark, small_data_dir).toPandas()
-    assert len(scores) == run_sql(small_data_dir, f"FROM feature_snapshots WHERE {COMPLETE}").num_rows
+def test_loaded_models_score_exactly_like_the_fitted_ones(spark, tables):
+    scores = plans.model_roundtrip(spark, tables).toPandas()
+    assert len(scores) == run_sql(tables, f"FROM feature_snapshots WHERE {COMPLETE}").num_rows
     for name in ("churn", "value", "segment"):
         assert (scores[f"{name}_fitted"] == scores[f"{name}_loaded"]).all()
     assert scores.value_loaded.min() >= 0 and set(scores.segment_loaded) == {0, 1, 2, 3}
