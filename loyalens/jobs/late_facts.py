@@ -14,7 +14,7 @@ from loyalens.operators.cleaning import dedupe_by_key
 from loyalens.operators.deliveries import good_rows, parse_feed, rejected_lines
 from loyalens.operators.features import customer_features
 from loyalens.operators.joins import join_lookup
-from loyalens.runtime import cached, run_together
+from loyalens.runtime import run_together, staged
 from loyalens.schemas import CUSTOMERS, DEFAULT_AS_OF, EVENTS, MONITORED_FEATURES, TRANSACTIONS, Table
 from loyalens.sources import files
 from loyalens.sources.stores import BatchTable, KeyedTable
@@ -55,22 +55,19 @@ def publish_features(
 
 def insert_new_facts(lines: DataFrame, input_folder: str, output_folder: str, table: Table) -> None:
     """Store the feed's facts whose ids are new, each from its first line, and quarantine the bad lines."""
-    spark, parsed, (key,) = lines.sparkSession, parse_feed(lines, table), table.key
-    late = late_facts(spark, output_folder, table)
-
-    def insert() -> None:
-        with cached(dedupe_by_key(good_rows(parsed, table), table.key).drop("line_id")) as delivered:
-            # Once counted, a small delivery is known to be small, and the stored ids are not shuffled.
-            if not delivered.count():
-                return
-            stored_ids = stored_facts(spark, input_folder, output_folder, table).select(key)
-            known = join_lookup(stored_ids, delivered.select(key), key, "left_semi").distinct()
-            with cached(delivered.join(known, key, "left_anti")) as new:
-                if new.count():
-                    late.put(f"{len(late.names()):010d}", new)
-
-    quarantine = quarantined_lines(spark, output_folder, table)
-    run_together(spark, insert, lambda: quarantine.upsert(rejected_lines(parsed)))
+    spark, (key,) = lines.sparkSession, table.key
+    late, quarantine = late_facts(spark, output_folder, table), quarantined_lines(spark, output_folder, table)
+    stored_ids = stored_facts(spark, input_folder, output_folder, table).select(key)
+
+    def insert(delivered: DataFrame) -> None:
+        # Asking which stored ids were delivered, not the reverse, spares them a shuffle if the delivery is small.
+        known = join_lookup(stored_ids, delivered.select(key).distinct(), key, "left_semi").distinct()
+        with staged(dedupe_by_key(delivered, table.key).join(known, key, "left_anti").drop("line_id")) as new:
+            if not new.isEmpty():
+                late.put(f"{len(late.names()):010d}", new)
+
+    with staged(parse_feed(lines, table)) as parsed:
+        run_together(spark, lambda: insert(good_rows(parsed, table)), lambda: quarantine.upsert(rejected_lines(parsed)))
 
 
 def refresh_features(

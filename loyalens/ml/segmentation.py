@@ -3,20 +3,20 @@
 Both work on the standardised numeric features of the rows in which all of them are finite.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loyalens.functions.hashing import seeded_uniform
 from loyalens.ml.blocks import Statistic, summing
 from loyalens.ml.encoding import Input, as_matrix, encoded, fit_scaling
 from loyalens.ml.model import Model
 from loyalens.ml.scoring import nearest_segment, weighted_sum
 from loyalens.ml.training import DEFAULT_SETTINGS, Settings
 from loyalens.operators.cleaning import measurable_rows
-from loyalens.operators.sampling import sample_n
 from loyalens.runtime import run_together
 from loyalens.schemas import NUMERIC_FEATURES
 
@@ -37,24 +37,34 @@ def segment_profiles(segmented: DataFrame, decimals: int = 2) -> DataFrame:
     return segmented.groupBy("segment").agg(F.count("*").alias("customers"), *means)
 
 
-def _seed_candidates(rows: DataFrame, inputs: Sequence[Input], settings: Settings) -> np.ndarray:
-    """Distinct random points; at least one per segment if the table has that many."""
-    candidates = np.unique(as_matrix(sample_n(rows, SEED_CANDIDATES, settings.seed), inputs), axis=0)
-    if len(candidates) >= settings.segments:
-        return candidates
-    points = rows.select(*NUMERIC_FEATURES).distinct()
-    return as_matrix(points.orderBy(*NUMERIC_FEATURES).limit(SEED_CANDIDATES), inputs)
+def _seed_candidates(
+    rows: DataFrame, size: int, inputs: Sequence[Input], settings: Settings
+) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct points to pick first centroids from, and about how many rows each stands for.
+
+    The draw favours far-out rows (Bachem et al., KDD 2018), because a handful of them can deserve a
+    segment of their own and a uniform sample would miss them.
+    """
+    importance = F.expr(f"1 + ({' + '.join(f'pow({each.sql()}, 2)' for each in inputs)}) / {len(inputs)}")
+    drawn = rows.orderBy(seeded_uniform("customer_id", settings.seed) / importance, "customer_id")
+    points, copies = np.unique(as_matrix(drawn.limit(SEED_CANDIDATES), inputs), axis=0, return_counts=True)
+    if len(points) < settings.segments:
+        distinct = rows.select(*NUMERIC_FEATURES).distinct().orderBy(*NUMERIC_FEATURES)
+        points, copies = as_matrix(distinct.limit(SEED_CANDIDATES), inputs), 1
+    chance_of_draw = SEED_CANDIDATES * (1 + (points**2).mean(axis=1)) / (2 * size)
+    return points, copies / np.minimum(chance_of_draw, 1)
 
 
-def _first_centroids(candidates: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+def _first_centroids(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++: of a few draws that favour distant points, keep the one that lowers the cost most."""
-    chosen, distances = [], np.full(len(candidates), np.inf)
-    for _ in range(min(count, len(candidates))):
-        draws = random.choice(candidates, 3, p=distances / distances.sum()) if chosen else random.choice(candidates, 1)
-        outcomes = np.minimum(distances, ((draws[:, None] - candidates) ** 2).sum(axis=2))
+    chosen = [random.choice(points, p=weights / weights.sum())]
+    costs = weights * ((points - chosen[0]) ** 2).sum(axis=1)
+    while len(chosen) < min(count, len(points)):
+        draws = random.choice(points, 3, p=costs / costs.sum())
+        outcomes = np.minimum(costs, weights * ((draws[:, None] - points) ** 2).sum(axis=2))
         best = outcomes.sum(axis=1).argmin()
         chosen.append(draws[best])
-        distances = outcomes[best]
+        costs = outcomes[best]
     return np.array(chosen)
 
 
@@ -70,33 +80,36 @@ def _cluster_sums(starts: np.ndarray) -> Statistic:
     return sums
 
 
+def _converge(starts: np.ndarray, total_of: Callable[[Statistic], np.ndarray], iterations: int) -> np.ndarray:
+    """Run Lloyd's algorithm from all starts at once, and return the best one's centroids in order."""
+    centroids, means = starts.copy(), starts.copy()
+    sizes, moving = np.zeros((*starts.shape[:2], 1)), np.ones(len(starts), bool)
+    for _ in range(iterations):
+        centroids[moving] = means[moving]
+        sums = total_of(_cluster_sums(centroids[moving])).reshape(moving.sum(), starts.shape[1], -1)
+        sizes[moving] = members = sums[..., -1:]
+        means[moving] = np.divide(sums[..., :-1], members, out=centroids[moving], where=members > 0)
+        moving = ((means - centroids) ** 2).sum(axis=(1, 2)) > CENTROID_TOLERANCE
+        if not moving.any():
+            break
+    # The squared distances to the means are least where the means themselves explain the most.
+    best = (sizes * means**2).sum(axis=(1, 2)).argmax()
+    return centroids[best, np.lexsort(means[best].T[::-1])]
+
+
 def fit_segments(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Model:
-    """The tightest of several k-means starts. One pass over the rows advances all that have not converged.
+    """The tightest of several k-means starts.
 
+    MLlib would scan the rows for every start separately; here one pass advances all that still move.
     Segments are numbered by their members' mean features in table order, so segment 0 was seen most
     recently and the numbers mean much the same from one run to the next.
     """
     rows = measurable_rows(rows)
     inputs, size = run_together(rows.sparkSession, lambda: fit_scaling(rows), rows.count)
-    candidates, random = _seed_candidates(rows, inputs, settings), np.random.default_rng(settings.seed)
-    starts = range(settings.kmeans_starts)
-    centroids = np.array([_first_centroids(candidates, settings.segments, random) for _ in starts])
-
-    means, sizes = centroids.copy(), np.zeros((*centroids.shape[:2], 1))
-    moving = np.ones(len(centroids), bool)
+    candidates, random = _seed_candidates(rows, size, inputs, settings), np.random.default_rng(settings.seed)
+    starts = [_first_centroids(*candidates, settings.segments, random) for _ in range(settings.kmeans_starts)]
     with summing(rows, size, F.array_append(encoded(inputs), 1.0), len(inputs) + 1) as total_of:
-        for _ in range(settings.kmeans_iterations):
-            centroids[moving] = means[moving]
-            sums = total_of(_cluster_sums(centroids[moving])).reshape(moving.sum(), -1, len(inputs) + 1)
-            sizes[moving] = members = sums[..., -1:]
-            means[moving] = np.divide(sums[..., :-1], members, out=centroids[moving], where=members > 0)
-            moving = ((means - centroids) ** 2).sum(axis=(1, 2)) > CENTROID_TOLERANCE
-            if not moving.any():
-                break
-
-    # The squared distances to the means are least where the means themselves explain the most.
-    best = (sizes * means**2).sum(axis=(1, 2)).argmax()
-    return Model(inputs, centroids=centroids[best, np.lexsort(means[best].T[::-1])].tolist())
+        return Model(inputs, centroids=_converge(np.array(starts), total_of, settings.kmeans_iterations).tolist())
 
 
 def principal_components(rows: DataFrame, inputs: Sequence[Input], count: int = 2) -> list[Column]:

@@ -18,15 +18,16 @@ from loyalens.ml.blocks import Statistic, summing
 from loyalens.ml.encoding import Input, encoded, fit_inputs
 from loyalens.ml.model import MAX_TREE_NODES, Model
 from loyalens.ml.trees import Tree
-from loyalens.runtime import MAX_CONCURRENT_ACTIONS, checkpointed, run_together, scratch_folder, task_count
+from loyalens.runtime import checkpointed, run_together, scratch_folder, task_count
 
 # Newton's method doubles its correct digits with each step, so after one this small it is exact.
 NEWTON_TOLERANCE = 1e-6
 
 # Every task of a tree learner builds full histograms, so it must have enough rows to be worth starting.
 BOOSTING_ROWS_PER_TASK = 6_000
-FOREST_ROWS_PER_TASK = 30_000
+FOREST_ROWS_PER_TASK = 150_000
 MAX_ROWS_PER_TASK = 500_000
+FOREST_PARTS = 8
 
 
 @dataclass(frozen=True)
@@ -73,11 +74,9 @@ class TrainingSet:
         features = array_to_vector(encoded(self.inputs)).alias("features", metadata=width)
         return self.rows.select("customer_id", features, "label")
 
-    def tasks(self, min_rows_per_task: int) -> int:
-        return task_count(self.rows.sparkSession, self.size, min_rows_per_task, MAX_ROWS_PER_TASK)
-
-    def pinned_vectors(self, tasks: int) -> DataFrame:
+    def pinned_vectors(self, min_rows_per_task: int) -> DataFrame:
         """A checkpoint of ``vectors`` in a fixed order, so that seeded draws pick the same rows on a retry."""
+        tasks = task_count(self.rows.sparkSession, self.size, min_rows_per_task, MAX_ROWS_PER_TASK)
         return checkpointed(self.vectors().repartition(tasks, "customer_id").sortWithinPartitions("customer_id"))
 
 
@@ -174,12 +173,11 @@ def _grow_forest(
 ) -> list[Tree]:
     """Trees whose leaves add up to the forest's mean.
 
-    They are independent of each other. So when the rows fill only some of the cores, the forest is
-    grown in several parts at once, each on all rows.
+    They are independent of each other, so the forest is grown in several parts at once, each on all rows.
+    That keeps the cores busy with few partitions, and a part's histograms are small enough to update fast.
     """
-    spark, tasks = training.rows.sparkSession, training.tasks(FOREST_ROWS_PER_TASK)
-    vectors = training.pinned_vectors(tasks).withColumn("weight", weight)
-    parts = min(math.ceil(spark.sparkContext.defaultParallelism / tasks), settings.trees, MAX_CONCURRENT_ACTIONS)
+    spark, parts = training.rows.sparkSession, min(FOREST_PARTS, settings.trees)
+    vectors = training.pinned_vectors(FOREST_ROWS_PER_TASK).withColumn("weight", weight)
 
     def grow(part: int) -> list[Tree]:
         fitted = learner(
@@ -205,7 +203,7 @@ def _boost(learner: Callable[..., Estimator], training: TrainingSet, scale: floa
         subsamplingRate=settings.draw_share,
         featureSubsetStrategy=str(settings.draw_share),
         seed=settings.seed,
-    ).fit(training.pinned_vectors(training.tasks(BOOSTING_ROWS_PER_TASK)))
+    ).fit(training.pinned_vectors(BOOSTING_ROWS_PER_TASK))
     scales = [scale * weight for weight in fitted.treeWeights]
     return Model(training.inputs, trees=_export_trees(training.rows.sparkSession, fitted, scales))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loyalens.functions.behaviour import engagement_score, usage_trend
 from loyalens.functions.numeric import ratio_or_zero, sum_or_zero
-from loyalens.functions.times import Instant, days_since, end_of_day, in_lookback, instant
+from loyalens.functions.times import Instant, days_since, end_of_day, in_lookback, instant, midnight
 from loyalens.operators.cleaning import unique_customers, unique_facts
 from loyalens.schemas import CUSTOMERS, EVENTS, LABELS, NUMERIC_FEATURES, TRANSACTIONS, Table
 
@@ -175,16 +175,20 @@ def features_over_time(
     The facts are scanned and deduplicated once for all dates.
     """
     first, last = end_of_day(min(dates)), end_of_day(max(dates))
-    each_instant = F.explode(F.array(*[instant(end_of_day(day)) for day in sorted(set(dates))]))
     as_of, by = F.col("as_of"), ["as_of", "customer_id"]
+    histories = [
+        F.struct(midnight(moment, HISTORY_DAYS).alias("history_start"), instant(moment).alias("as_of"))
+        for moment in map(end_of_day, sorted(set(dates)))
+    ]
+    each_history = F.inline(F.array(*histories))
 
     def per_instant(facts: DataFrame, table: Table) -> DataFrame:
         span = recent_facts(facts, table, last, HISTORY_DAYS + (last - first).days)
-        return span.withColumn("as_of", each_instant).where(in_lookback(table.time_column, as_of, HISTORY_DAYS))
+        return span.select("*", each_history).where(F.col(table.time_column).between(F.col("history_start"), as_of))
 
     # A customer's least row is the one with the earliest signup, so the minimum stands in for it.
     signed_up = (
-        customers.withColumn("as_of", each_instant)
+        customers.select("*", each_history)
         .groupBy(*by)
         .agg(F.min("signup_date").alias("signup_date"))
         .where("signup_date IS NULL OR signup_date <= date(as_of)")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loyalens.runtime import broadcast_limit, estimated_bytes, shuffle_partitions
+from loyalens.runtime import fits_broadcast, materialize, shuffle_partitions
 
 # A key with at least this share of the rows is split, so there are at most 1 / share of them.
 HOT_KEY_SHARE = 0.002
@@ -39,18 +39,26 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     A lookup within the session's broadcast limit is left to Spark. Beyond it the hot keys are salted,
     because adaptive skew handling does not apply when one side of the join is an aggregate.
     """
-    if estimated_bytes(lookup) <= broadcast_limit(rows.sparkSession):
+    if fits_broadcast(lookup):
         return rows.join(lookup, key, how)
     return salted_join(rows, lookup, key, hot_keys(rows, key), how)
 
 
 def with_registration(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add ``is_registered``: whether the row's ``customer_id`` is in ``customers``. A null id is not."""
-    registered = customers.select("customer_id").distinct().withColumn("is_registered", F.lit(True))
-    joined = join_lookup(rows, registered, "customer_id", "left")
-    return joined.select(*rows.columns, F.isnotnull("is_registered").alias("is_registered"))
+    """Add ``is_registered``: whether the row's ``customer_id`` is in ``customers``. A null id is not.
+
+    When the register is too large to broadcast, the ids that it lacks usually are not. Then those are
+    found from the id column alone and looked up instead, which spares the full rows a shuffle.
+    """
+    listed = customers.select("customer_id").distinct()
+    is_registered = F.isnotnull("_listed")
+    if not fits_broadcast(listed):
+        listed = materialize(rows.select("customer_id").distinct().join(listed, "customer_id", "left_anti"))
+        is_registered = F.isnull("_listed") & F.isnotnull("customer_id")
+    joined = join_lookup(rows, listed.withColumn("_listed", F.lit(True)), "customer_id", "left")
+    return joined.select(*rows.columns, is_registered.alias("is_registered"))
 
 
-def orphan_rows(rows: DataFrame, parents: DataFrame, key: str = "customer_id") -> DataFrame:
-    """The rows whose key is null or does not occur in ``parents``."""
-    return join_lookup(rows, parents.select(key).distinct(), key, "left_anti").select(rows.columns)
+def orphan_rows(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """The rows whose ``customer_id`` is null or not in ``customers``."""
+    return with_registration(rows, customers).where("NOT is_registered").drop("is_registered")

@@ -24,6 +24,7 @@ def descending_totals(rows: DataFrame, order: str, counts: Sequence[str], by: Se
     splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
     ranged = Bucketizer(splits=splits, inputCol=order, outputCol="_range").transform(rows)
 
+    # This window sees one row per range, so it is small even without groups.
     group = Window.partitionBy(*by).orderBy(F.desc("_range"))
     higher = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

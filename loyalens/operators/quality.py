@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StructField
 
 from loyalens.functions.numeric import is_finite, is_missing, quoted, sum_or_zero
 from loyalens.operators.cleaning import comparable_row
@@ -53,6 +53,19 @@ def future_dates(rows: DataFrame, name: str, today: date) -> Column:
     return F.count_if(F.col(name).try_cast("date") > today)
 
 
+def distinct_ids(rows: DataFrame, name: str) -> DataFrame:
+    """One row with the exact number of distinct values as ``ids``; null is one of them.
+
+    Integers are shuffled as bits, 64 neighbours to a word. Ids that were handed out in sequence lie close
+    together in the files, so each task shrinks them many times over first.
+    """
+    value = quoted(name)
+    if not isinstance(rows.schema[name].dataType, IntegralType):
+        return rows.select(value).distinct().agg(F.count("*").alias("ids"))
+    seen = F.expr(f"nvl(bit_count(bit_or(shiftleft(1L, int({value} & 63)))), 1) AS seen")
+    return rows.groupBy(F.expr(f"shiftright({value}, 6)")).agg(seen).agg(sum_or_zero("seen").alias("ids"))
+
+
 def quality_report(rows: DataFrame, today: date, id_column: str = "customer_id") -> DataFrame:
     """One row that profiles a table. ``duplicate_ids`` counts surplus rows, and is null without the column.
 
@@ -67,8 +80,7 @@ def quality_report(rows: DataFrame, today: date, id_column: str = "customer_id")
         F.lit(None).cast("long").alias("ids"),
     )
     if id_column in rows.columns:
-        ids = rows.select(quoted(id_column)).distinct().agg(F.count("*").alias("ids"))
-        both = parts.unionByName(ids, allowMissingColumns=True)
+        both = parts.unionByName(distinct_ids(rows, id_column), allowMissingColumns=True)
         parts = both.selectExpr(*[f"max({name}) AS {name}" for name in both.columns])
     return parts.select(
         "row_count",

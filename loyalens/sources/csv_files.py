@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loyalens.operators.cleaning import normalize_types
+from loyalens.sources import files
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -13,7 +14,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
     Null is written as nothing and empty text as ``""``.
     """
-    rows.write.mode("overwrite").options(
+    files.replacing(rows).options(
         header=True,
         encoding="UTF-8",
         escape='"',

@@ -1,6 +1,6 @@
 """Markers and small documents on whichever Hadoop file system a path names."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 class MissingInputError(FileNotFoundError):
@@ -50,6 +50,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces the whole of an earlier output and marks its end, whatever the session says."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` has finished."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -37,8 +37,7 @@ def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_records(records: DataFrame, folder: str) -> None:
     """Replace a folder of JSON lines, keeping null members."""
-    writer = records.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.json(folder, ignoreNullFields=False)
+    files.replacing(records).json(folder, ignoreNullFields=False)
 
 
 def read_records(spark: SparkSession, folder: str, schema: str) -> DataFrame:

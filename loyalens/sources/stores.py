@@ -62,8 +62,8 @@ class BatchTable:
 class KeyedTable:
     """A table with one row per key: a full version, and the changed rows written since.
 
-    An upsert writes only its own rows. After ``max_changes`` of them the next one writes a new full
-    version, which bounds the work of a read.
+    An upsert writes only its own rows. Once there are more than ``max_changes`` of them they are folded
+    into a new full version, which bounds the work of a read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], max_changes: int = 20):
@@ -80,7 +80,9 @@ class KeyedTable:
         if len(live) == 1:
             return full
         newest = F.max_by(F.struct(*full.columns), "version").alias("row")
-        return self._merged(full, self._versions.read_named(live[1:]).groupBy(self.key).agg(newest).select("row.*"))
+        changed = self._versions.read_named(live[1:]).groupBy(self.key).agg(newest).select("row.*")
+        same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in self.key))
+        return full.alias("old").join(changed.alias("new"), same_key, "left_anti").unionByName(changed)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. The state before it is kept for readers that are still on it."""
@@ -93,17 +95,9 @@ class KeyedTable:
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace rows. ``changes`` has at most one per key; applying it twice does no harm."""
         live = self._live_versions()
-        if not live:
-            self.replace(changes)
-        elif len(live) > self.max_changes:
-            self.replace(self._merged(self.read(), changes))
-        else:
-            self._commit(live, "changes", changes)
-
-    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        same_key = F.expr(" AND ".join(f"stored.{name} <=> changed.{name}" for name in self.key))
-        untouched = stored.alias("stored").join(changes.select(self.key).alias("changed"), same_key, "left_anti")
-        return untouched.unionByName(changes)
+        self._commit(live, "changes" if live else "full", changes)
+        if len(live) > self.max_changes:
+            self.replace(self.read())
 
     def _live_versions(self) -> list[str]:
         live = []

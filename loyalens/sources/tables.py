@@ -63,5 +63,4 @@ def stream_table(
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a Parquet table. Its ``_SUCCESS`` marker appears once all of it is there."""
-    writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.partitionBy(*partition_by).parquet(folder)
+    files.replacing(rows).partitionBy(*partition_by).parquet(folder)

@@ -1,8 +1,12 @@
 """Starting a stream with its checkpoint, trigger and state store."""
 
+from threading import Lock
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from loyalens.runtime import session_settings, shuffle_partitions
+
 # For state that grows with the data: kept on disk rather than the heap, and checkpointed as its changes.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -11,6 +15,16 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SMALL_STATE_PARTITIONS = 8
+_STARTING = Lock()
+
+
+def _state_settings(spark: SparkSession, large_state: bool) -> dict[str, str]:
+    """Large state gets its store unless the session has chosen one; small state gets few partitions."""
+    if large_state:
+        return {key: value for key, value in _LARGE_STATE.items() if spark.conf.get(key, None) is None}
+    # Every state partition writes a file per batch, however few keys it holds.
+    return {"spark.sql.shuffle.partitions": str(min(shuffle_partitions(spark), _SMALL_STATE_PARTITIONS))}
 
 
 def start(
@@ -25,15 +39,9 @@ def start(
     """Start a stream that resumes from ``<output_folder>/_checkpoints/<name>``.
 
     It looks for input at the interval ``every``, such as ``"1 minute"``. With None it works off what has
-    arrived and then stops. A state store that the session has configured is left as it is.
+    arrived and then stops. ``large_state`` says that it keeps state per customer or per fact.
     """
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    unset = [key for key in _LARGE_STATE if large_state and spark.conf.get(key, None) is None]
     # A stream copies the session's settings as it starts, so they can be taken back right afterwards.
-    for key in unset:
-        spark.conf.set(key, _LARGE_STATE[key])
-    try:
+    with _STARTING, session_settings(spark, _state_settings(spark, large_state)):
         return writer.option("checkpointLocation", f"{output_folder}/_checkpoints/{name}").start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -1,7 +1,6 @@
 """Building small tables, and comparing results."""
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -82,13 +81,3 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def session_setting(spark, key: str, value):
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key) if previous is None else spark.conf.set(key, previous)

@@ -8,10 +8,11 @@ from loyalens.functions.behaviour import engagement_score, lifecycle_tag
 from loyalens.functions.times import end_of_day, instant
 from loyalens.jobs.etl import mart_view
 from loyalens.operators import features, history, kpis
+from loyalens.runtime import session_settings
 from loyalens.schemas import CUSTOMERS, DEFAULT_AS_OF, EVENTS, NUMERIC_FEATURES, TRANSACTIONS
 from loyalens.sources.tables import read_table, read_tables
 from tests.samples import EXPECTED_MART, deliver_raw_tables
-from tests.support import NAN, assert_rows, frame, physical_plan, session_setting, tuples
+from tests.support import NAN, assert_rows, frame, physical_plan, tuples
 
 
 @pytest.mark.parametrize("dirty", [False, True])
@@ -48,11 +49,16 @@ def test_refunds_count_only_on_request_and_unknown_amounts_never_in_the_mean(spa
 
 def test_lookback_reaches_the_scan(spark, folder):
     events = read_table(spark, deliver_raw_tables(folder), EVENTS)
-    with session_setting(spark, "spark.sql.maxMetadataStringLength", 1000):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = physical_plan(features.event_features(events, DEFAULT_AS_OF))
     assert "GreaterThanOrEqual(event_ts,2026-07-02T00:00)" in plan
 
 
+def test_copies_of_a_fact_are_dropped_before_the_shuffle(spark, folder):
+    events = read_table(spark, deliver_raw_tables(folder), EVENTS)
+    assert "row_number(), 1, Partial" in physical_plan(features.event_features(events, DEFAULT_AS_OF))
+
+
 def test_features_over_time_equal_one_build_per_date(spark, folder):
     tables = read_tables(spark, deliver_raw_tables(folder, dirty=True), CUSTOMERS, EVENTS, TRANSACTIONS)
     days = [date(2025, 12, 31), date(2026, 7, 1), date(2026, 9, 22), date(2026, 10, 1)]

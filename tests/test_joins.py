@@ -2,12 +2,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from loyalens.operators.joins import hot_keys, join_lookup, orphan_rows, with_registration
-from tests.support import assert_rows, frame, physical_plan, session_setting, tuples
+from loyalens.runtime import session_settings
+from tests.support import assert_rows, frame, physical_plan, tuples
 
 
 @pytest.fixture
 def without_broadcasts(spark):
-    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 
 
@@ -28,7 +29,7 @@ def test_salted_join_returns_what_a_plain_join_does(spark, without_broadcasts, s
 
 def test_salting_keeps_a_hot_key_off_any_one_task(spark, without_broadcasts, skewed):
     assert 7 in hot_keys(skewed, "customer_id")
-    with session_setting(spark, "spark.sql.adaptive.enabled", False):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
         joined = join_lookup(skewed, spark.range(30_000).toDF("customer_id"), "customer_id", "left")
         sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
     assert max(sizes) < 0.2 * sum(sizes)
@@ -39,8 +40,12 @@ def test_a_small_lookup_is_broadcast(spark, skewed):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
-def test_repeated_parents_do_not_multiply_rows_and_null_is_an_orphan(spark, without_broadcasts):
-    rows = frame(spark, "id int, customer_id bigint", [(1, 1), (2, 2), (3, None)])
-    parents = frame(spark, "customer_id bigint", [(1,), (1,), (None,)])
-    assert_rows(with_registration(rows, parents), [(1, 1, True), (2, 2, False), (3, None, False)])
-    assert_rows(orphan_rows(rows, parents), [(2, 2), (3, None)])
+@pytest.mark.parametrize("limit", [-1, "20k", "10m"], ids=["neither fits", "unknown ids fit", "register fits"])
+def test_repeated_customers_do_not_multiply_rows_and_null_is_an_orphan(spark, limit):
+    rows = frame(spark, "id int, customer_id bigint", [(1, 1), (2, -2), (3, None)])
+    customers = spark.range(50_000).selectExpr("nullif(id DIV 2, 0) AS customer_id")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        flagged = with_registration(rows, customers)
+        assert ("BroadcastHashJoin" in physical_plan(flagged)) == (limit != -1)
+        assert_rows(flagged, [(1, 1, True), (2, -2, False), (3, None, False)])
+        assert_rows(orphan_rows(rows, customers), [(2, -2), (3, None)])

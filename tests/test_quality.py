@@ -30,6 +30,12 @@ def test_profile_of_no_rows_and_of_null_ids(spark):
     assert quality.quality_report(nulls, TODAY).first().duplicate_ids == 1
 
 
+@pytest.mark.parametrize("data_type", ["bigint", "string"])
+def test_distinct_ids_are_exact_across_word_boundaries_and_signs(spark, data_type):
+    ids = [*range(-70, 130), -(2**63), 2**63 - 1, None]
+    assert_rows(quality.distinct_ids(frame(spark, f"id {data_type}", [(n,) for n in ids * 2]), "id"), [(len(ids),)])
+
+
 def test_leakage_candidates_ignore_case_but_spare_only_the_exact_labels():
     columns = ["churn_30d", "Churn_30d", "churn_flag", "next_30d_orders", "next_30d_revenue", "churned"]
     assert quality.leakage_candidates(columns) == ["Churn_30d", "churn_flag", "next_30d_orders"]

@@ -91,7 +91,8 @@ def test_upserts_keep_one_row_per_key_across_compactions(spark, folder):
         table.upsert(pairs(spark, *changes.items()))
         expected |= changes
         assert_rows(table.read(), list(expected.items()))
-    assert len(list(Path(folder).iterdir())) == 5
+    kept = [name.lstrip("0") for name in BatchTable(spark, folder, "version").names()]
+    assert kept == ["4-full", "5-changes", "6-changes", "7-changes", "8-full", "9-changes"]
 
 
 def test_a_stopped_merge_leaves_the_old_table(spark, folder):

@@ -1,6 +1,7 @@
 """Streams must end with the batch result, whatever the order of arrival and wherever they are stopped."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +12,7 @@ from loyalens.cli import main
 from loyalens.plans import streams_sql
 from loyalens.schemas import EVENTS, EXPERIMENTS, PREDICTIONS, REQUESTS, TRANSACTIONS
 from loyalens.sources.files import MissingInputError
+from loyalens.sources.stores import KeyedTable
 from loyalens.sources.tables import stream_table
 from loyalens.streaming import facts, results, scoring
 from tests.samples import CLEAN_EVENTS, DIRTY_EVENTS, request_body
@@ -69,6 +71,18 @@ def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(spark, small_data
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_stream_compacts_its_table_as_it_runs(spark, folder, monkeypatch):
+    monkeypatch.setattr(results, "KeyedTable", partial(KeyedTable, max_changes=1))
+    for day in (3, 1, 5, 2, 4):
+        deliver(folder, PREDICTIONS, [(customer, f"2026-09-0{day}", 0.5, 1.0, day) for customer in (0, day)])
+    log = stream_table(spark, folder, PREDICTIONS, max_bytes_per_batch=1)
+    results.track_predictions(log, folder).awaitTermination()
+    stored = results.latest_predictions(spark, folder).read().select("customer_id", "segment")
+    assert_rows(stored, [(0, 5), *[(day, day) for day in range(1, 6)]])
+    versions = sorted(path.name.removeprefix("version=000000000") for path in Path(folder).glob("latest_*/version=*"))
+    assert versions == ["3-full", "4-changes", "5-changes", "6-full"]
+
+
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
     events = frame(spark, EVENTS, CLEAN_EVENTS[:1] * 50_000 + DIRTY_EVENTS)
     thinned = facts.without_nearby_copies(events, EVENTS)

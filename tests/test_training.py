@@ -15,7 +15,7 @@ from loyalens.plans.features_sql import FEATURE_MART
 from loyalens.schemas import MODELING_TABLE, NUMERIC_FEATURES
 from tests import brute_force
 from tests.samples import INCOMPLETE_CUSTOMERS, planted_customers
-from tests.support import frame, run_sql
+from tests.support import frame, run_sql, tuples
 
 # Enough trees to find the planted signal. The production size is covered by the slow tests.
 SMALL_ENSEMBLES = Settings(trees=12, learning_rate=0.2)
@@ -113,6 +113,13 @@ def test_segments_are_a_good_kmeans_solution_in_centroid_order(spark, tables, st
     assert ((standardised - means[segments]) ** 2).sum() <= 1.01 * brute_force.best_kmeans_cost(standardised, 4, 20)
 
 
+def test_one_extreme_account_among_many_gets_a_segment_of_its_own(spark):
+    ordinary = [f"rand({n}) AS {name}" for n, name in enumerate(NUMERIC_FEATURES[1:])]
+    rows = spark.range(50_000).selectExpr("id AS customer_id", "IF(id = 777, 1e6, 0) AS recency_days", *ordinary)
+    model = segmentation.fit_segments(rows, Settings(kmeans_iterations=3))
+    assert tuples(segmentation.with_segments(rows, model).where("segment = 3").select("customer_id")) == [(777,)]
+
+
 def test_fewer_distinct_points_than_segments(spark):
     rows = frame(spark, MODELING_TABLE, [(n, n % 2, 1, 1.0, 1.0, 1.0, 1, None, None, None, None) for n in range(6)])
     model = segmentation.fit_segments(rows, Settings(kmeans_starts=2))
