@@ -1,6 +1,6 @@
 """Tests and arithmetic for numbers that may be null, NaN or infinite."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,14 @@ def double_literal(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def sum_sql(terms: Sequence[str]) -> str:
+    """SQL that adds the terms in pairs. A flat chain of hundreds is too deep for Spark's parser."""
+    if len(terms) == 1:
+        return f"({terms[0]})"
+    middle = len(terms) // 2
+    return f"({sum_sql(terms[:middle])} + {sum_sql(terms[middle:])})"
+
+
 def _finite_sql(name: str) -> str:
     # Spark sorts NaN above infinity, so one comparison rules out both.
     return f"({quoted(name)} IS NOT NULL AND abs(double({quoted(name)})) < double('inf'))"

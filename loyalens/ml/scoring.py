@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loyalens.functions.numeric import double_literal
+from loyalens.functions.numeric import double_literal, sum_sql
 from loyalens.ml.encoding import Input, encoded
 from loyalens.ml.model import Model
 from loyalens.ml.trees import sum_of_leaves
@@ -25,7 +25,7 @@ def spread_for(model: Model, rows: DataFrame) -> DataFrame:
 
 
 def weighted_sum(inputs: Iterable[Input], weights: Iterable[float]) -> Column:
-    return F.expr(" + ".join(f"{double_literal(w)} * {each.sql()}" for each, w in zip(inputs, weights)))
+    return F.expr(sum_sql([f"{double_literal(w)} * {each.sql()}" for each, w in zip(inputs, weights)]))
 
 
 def _linear_part(model: Model) -> Column:
@@ -86,7 +86,7 @@ def nearest_segment(model: Model) -> Column:
 
     def squared_distance(centroid: Iterable[float]) -> str:
         gaps = [f"({each.sql()} - {double_literal(at)})" for each, at in zip(model.inputs, centroid)]
-        return " + ".join(f"pow({gap}, 2)" for gap in gaps)
+        return sum_sql([f"pow({gap}, 2)" for gap in gaps])
 
     options = [f"struct({squared_distance(c)} AS distance, {n} AS n)" for n, c in enumerate(model.centroids)]
     return F.expr(f"array_min(array({', '.join(options)})).n")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loyalens.functions.hashing import seeded_uniform
+from loyalens.functions.numeric import sum_sql
 from loyalens.ml.blocks import Statistic, summing
 from loyalens.ml.encoding import Input, as_matrix, encoded, fit_scaling
 from loyalens.ml.model import Model
@@ -45,7 +46,7 @@ def _seed_candidates(
     The draw favours far-out rows (Bachem et al., KDD 2018), because a handful of them can deserve a
     segment of their own and a uniform sample would miss them.
     """
-    importance = F.expr(f"1 + ({' + '.join(f'pow({each.sql()}, 2)' for each in inputs)}) / {len(inputs)}")
+    importance = F.expr(f"1 + {sum_sql([f'pow({each.sql()}, 2)' for each in inputs])} / {len(inputs)}")
     drawn = rows.orderBy(seeded_uniform("customer_id", settings.seed) / importance, "customer_id")
     points, copies = np.unique(as_matrix(drawn.limit(SEED_CANDIDATES), inputs), axis=0, return_counts=True)
     if len(points) < settings.segments:

@@ -51,6 +51,13 @@ def test_probabilities_stay_in_range_when_inputs_overflow(spark):
     assert_rows(found, [(1e308, 1.0), (0.9e308, 0.0), (-1e300, 0.0), (None, None)])
 
 
+def test_a_model_with_the_most_categories_allowed_can_be_scored(spark):
+    numbers = range(encoding.MAX_CATEGORIES)
+    model = Model([Input(f"cat__plan_{n}", "plan", str(n)) for n in numbers], 0.5, [float(n) for n in numbers])
+    rows = frame(spark, "plan string", [("987",), ("unseen",)])
+    assert_rows(rows.select(scoring.raw_output(model)), [(987.5,), (0.5,)])
+
+
 def test_a_missing_feature_gives_no_forecast(spark):
     rows = frame(spark, MODELING_TABLE, INCOMPLETE_CUSTOMERS[:2])
     assert_rows(rows.select(scoring.predicted_value(VALUE_MODEL)), [(None,), (None,)])
