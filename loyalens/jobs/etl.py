@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loyalens.operators import features, gate
 from loyalens.operators.cleaning import unique_customers, unique_facts, with_run_stamp
-from loyalens.operators.joins import with_registration
+from loyalens.operators.joins import salted_join
 from loyalens.runtime import run_together, staged
 from loyalens.schemas import CUSTOMERS, DEFAULT_AS_OF, EVENTS, MODELING_TABLE, TRANSACTIONS, Table
 from loyalens.sources import files
@@ -52,14 +52,15 @@ def run_etl(
         spark, input_folder, CUSTOMERS, EVENTS, TRANSACTIONS, MODELING_TABLE, multiline=multiline_csv
     )
     with staged(_ledger(customers, events, transactions, as_of)) as ledger:
-        counts = gate.ledger_counts(ledger).first().asDict()
+        unknown_ids = ledger.where("customers IS NULL").select("customer_id")
+        totals, unknown_count = run_together(spark, gate.ledger_counts(ledger).first, unknown_ids.count)
+        counts = totals.asDict()
         if not quarantine:
             gate.enforce(counts)
         mart = features.with_labels(features.finish_features(ledger.where("customers > 0"), as_of), labels)
-        orphans = counts["orphan_events"] + counts["orphan_transactions"]
 
         def quarantine_facts(facts: DataFrame, table: Table) -> None:
-            flagged = gate.broken_rules(_with_registration(facts, ledger, orphans), table, as_of)
+            flagged = gate.broken_rules(_with_registration(facts, unknown_ids, unknown_count), table, as_of)
             write_parquet(_with_reasons(flagged, table), f"{output_folder}/{QUARANTINE}/{table.name}")
 
         run_together(
@@ -115,13 +116,14 @@ def _ledger(customers: DataFrame, events: DataFrame, transactions: DataFrame, as
     return register.join(usage, "customer_id", "full").join(spend, "customer_id", "full")
 
 
-def _with_registration(facts: DataFrame, ledger: DataFrame, orphan_facts: int) -> DataFrame:
-    """There are no more unknown ids than orphan facts. If those are few, the facts need no shuffle."""
-    if orphan_facts > MAX_BROADCAST_IDS:
-        return with_registration(facts, ledger.where("customers > 0"))
-    unknown = ledger.where("customers IS NULL").selectExpr("customer_id", "true AS is_unknown")
-    is_registered = F.expr("customer_id IS NOT NULL AND is_unknown IS NULL")
-    return facts.join(F.broadcast(unknown), "customer_id", "left").withColumn("is_registered", is_registered)
+def _with_registration(facts: DataFrame, unknown_ids: DataFrame, unknown_count: int) -> DataFrame:
+    """Add ``is_registered``. The ids that the register lacks are usually few, and then no fact is shuffled."""
+    unknown = unknown_ids.withColumn("is_unknown", F.lit(True))
+    if unknown_count <= MAX_BROADCAST_IDS:
+        joined = facts.join(F.broadcast(unknown), "customer_id", "left")
+    else:
+        joined = salted_join(facts, unknown, "customer_id", "left")
+    return joined.withColumn("is_registered", F.expr("customer_id IS NOT NULL AND is_unknown IS NULL"))
 
 
 def _with_reasons(flagged: DataFrame, table: Table) -> DataFrame:

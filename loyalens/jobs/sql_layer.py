@@ -16,6 +16,7 @@ from loyalens.operators.joins import with_registration
 from loyalens.operators.reshaping import stacked
 from loyalens.runtime import run_together
 from loyalens.schemas import CUSTOMERS, EVENTS, EXPERIMENTS, PREDICTIONS, TRANSACTIONS, Table
+from loyalens.sources import files
 from loyalens.sources.tables import read_table, write_parquet
 
 SQL_TABLES = (CUSTOMERS, EVENTS, TRANSACTIONS, EXPERIMENTS, PREDICTIONS)
@@ -54,6 +55,8 @@ def check_keys(rows: DataFrame, table: Table, customers: DataFrame) -> DataFrame
 def load_sql_layer(spark: SparkSession, input_folder: str, output_folder: str, database: str = DATABASE) -> None:
     """Load the input as ``<database>.customers``, ``.events`` and so on, replacing the last load."""
     customers = read_table(spark, input_folder, CUSTOMERS)
+    # The catalog would take a relative path to lie in the warehouse.
+    output_folder = files.qualified(spark, output_folder)
     spark.sql(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
         {"name": quoted(database), "folder": f"{output_folder}/{TABLES_FOLDER}"},

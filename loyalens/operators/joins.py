@@ -16,14 +16,14 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return probe.freqItems([key], HOT_KEY_SHARE).first()[0]
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: list, how: str = "inner") -> DataFrame:
-    """Shuffle join that scatters the rows of ``hot`` and null keys, and repeats their lookup rows to match.
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Shuffle join that scatters the rows of hot and null keys, and repeats their lookup rows to match.
 
     The salt is the number of the input partition. Unlike a hash of the row it also scatters exact copies,
     and unlike a random number it is the same when a lost task runs again.
     """
     fanout = 4 * shuffle_partitions(rows.sparkSession)
-    is_hot = F.col(key).isin(hot)
+    is_hot = F.col(key).isin(hot_keys(rows, key))
     row_salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % fanout).otherwise(0)
     lookup_salts = F.sequence(F.lit(0), F.when(is_hot, fanout - 1).otherwise(0))
     return (
@@ -41,7 +41,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     """
     if fits_broadcast(lookup):
         return rows.join(lookup, key, how)
-    return salted_join(rows, lookup, key, hot_keys(rows, key), how)
+    return salted_join(rows, lookup, key, how)
 
 
 def with_registration(rows: DataFrame, customers: DataFrame) -> DataFrame:

@@ -10,3 +10,6 @@ def test_sums_cover_all_tasks_through_several_levels_of_reduction(spark, monkeyp
     monkeypatch.setattr(blocks, "MAX_CELLS_PER_TASK", cells_per_task)
     with blocks.summing(spark.range(size), size, F.expr("array(double(id), 1D)"), 2) as total_of:
         assert total_of(lambda block: block.sum(axis=0)).tolist() == [sum(range(size)), size]
+        # What a lost executor had cached is computed again.
+        spark.catalog.clearCache()
+        assert total_of(lambda block: block.sum(axis=0)).tolist() == [sum(range(size)), size]

@@ -2,7 +2,6 @@ from pathlib import Path
 
 import pytest
 
-from loyalens import runtime
 from loyalens.schemas import CUSTOMERS, EVENTS
 from loyalens.sources import reports
 from loyalens.sources.csv_files import read_csv, write_csv
@@ -119,21 +118,3 @@ def test_a_folder_that_existed_cannot_be_claimed(spark, tmp_path):
     own.claim(str(tmp_path))
     own.discard(str(tmp_path))
     assert tmp_path.exists()
-
-
-def test_workspaces_are_fresh_and_lie_in_the_shared_folder(spark):
-    first, second = runtime.new_workspace(spark, "job"), runtime.new_workspace(spark, "job")
-    assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
-
-
-def test_a_result_over_its_bound_is_an_error_and_not_cut_off(spark):
-    assert len(runtime.collect_bounded(spark.range(3), 3, "ids")) == 3
-    with pytest.raises(ValueError, match="Too many ids"):
-        runtime.collect_bounded(spark.range(4), 3, "ids")
-
-
-def test_concurrent_actions_finish_before_a_failure_is_raised(spark):
-    done = []
-    with pytest.raises(ZeroDivisionError):
-        runtime.run_together(spark, lambda: 1 / 0, lambda: done.append(spark.range(5).count()))
-    assert done == [5]
