@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loyalens.operators import features, gate
 from loyalens.operators.cleaning import unique_customers, unique_facts, with_run_stamp
-from loyalens.operators.joins import salted_join
+from loyalens.operators.joins import join_per_customer, salted_join
 from loyalens.runtime import run_together, staged
 from loyalens.schemas import CUSTOMERS, DEFAULT_AS_OF, EVENTS, MODELING_TABLE, TRANSACTIONS, Table
 from loyalens.sources import files
@@ -97,7 +97,7 @@ def publish_gate(stages: DataFrame, output_folder: str, stage: str = "deduplicat
 def _ledger(customers: DataFrame, events: DataFrame, transactions: DataFrame, as_of: datetime) -> DataFrame:
     """Every customer id in any table, with its register row, its activity and the gate's tallies.
 
-    The gate and the features share this one deduplication of the facts, the job's only large shuffle.
+    The gate and the features share this one deduplication and aggregation of the facts.
     """
     usage = features.summarise_events(
         unique_facts(events, EVENTS),
@@ -113,7 +113,7 @@ def _ledger(customers: DataFrame, events: DataFrame, transactions: DataFrame, as
         future_transactions=F.count_if(gate.is_future(TRANSACTIONS, as_of)),
     )
     register = unique_customers(customers).withColumn("customers", F.lit(1))
-    return register.join(usage, "customer_id", "full").join(spend, "customer_id", "full")
+    return join_per_customer(register, usage, spend, how="full")
 
 
 def _with_registration(facts: DataFrame, unknown_ids: DataFrame, unknown_count: int) -> DataFrame:

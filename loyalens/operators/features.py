@@ -14,6 +14,7 @@ from loyalens.functions.behaviour import engagement_score, usage_trend
 from loyalens.functions.numeric import ratio_or_zero, sum_or_zero
 from loyalens.functions.times import Instant, days_since, end_of_day, in_lookback, instant, midnight
 from loyalens.operators.cleaning import unique_customers, unique_facts
+from loyalens.operators.joins import join_per_customer
 from loyalens.schemas import CUSTOMERS, EVENTS, LABELS, NUMERIC_FEATURES, TRANSACTIONS, Table
 
 HISTORY_DAYS = 90
@@ -154,17 +155,13 @@ def customer_features(
     customers: DataFrame, events: DataFrame, transactions: DataFrame, as_of: datetime
 ) -> DataFrame:
     """All features of every registered customer, from raw tables. Refunds and later facts do not count."""
-    joined = (
-        unique_customers(customers)
-        .join(event_features(events, as_of), "customer_id", "left")
-        .join(transaction_features(transactions, as_of), "customer_id", "left")
-    )
-    return finish_features(joined, as_of)
+    usage, spend = event_features(events, as_of), transaction_features(transactions, as_of)
+    return finish_features(join_per_customer(unique_customers(customers), usage, spend), as_of)
 
 
 def with_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
     """The mart: ``MART_COLUMNS`` of the customers that have a row in ``labels``."""
-    return features.join(labels.select("customer_id", *LABELS), "customer_id").select(*MART_COLUMNS)
+    return join_per_customer(features, labels.select("customer_id", *LABELS), how="inner").select(*MART_COLUMNS)
 
 
 def features_over_time(
@@ -193,9 +190,8 @@ def features_over_time(
         .agg(F.min("signup_date").alias("signup_date"))
         .where("signup_date IS NULL OR signup_date <= date(as_of)")
     )
-    joined = signed_up.join(summarise_events(per_instant(events, EVENTS), as_of, by), by, "left").join(
-        summarise_transactions(per_instant(transactions, TRANSACTIONS), as_of, by), by, "left"
-    )
-    return finish_features(joined, as_of).select(
+    usage = summarise_events(per_instant(events, EVENTS), as_of, by)
+    spend = summarise_transactions(per_instant(transactions, TRANSACTIONS), as_of, by)
+    return finish_features(join_per_customer(signed_up, usage, spend, on=by), as_of).select(
         as_of.cast("date").alias("as_of_date"), "customer_id", *NUMERIC_FEATURES
     )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from loyalens.functions.numeric import double_literal, sum_or_zero
 from loyalens.functions.times import midnight
 from loyalens.operators.cleaning import unique_customers
+from loyalens.operators.joins import join_per_customer
 from loyalens.operators.reshaping import per_feature
 from loyalens.schemas import EVENTS, TRANSACTIONS
 
@@ -56,24 +57,20 @@ def history_features(
     customers: DataFrame, events: DataFrame, transactions: DataFrame, as_of: datetime
 ) -> DataFrame:
     """One row per registered customer, labelled or not."""
-    return (
-        unique_customers(customers)
-        .join(usage_history(events, as_of), "customer_id", "left")
-        .join(spend_this_month(transactions, as_of), "customer_id", "left")
-        .selectExpr(
-            "customer_id",
-            "plan",
-            "region",
-            "tenure_days",
-            f"nvl(recency_days, {RECENCY_WITHOUT_EVENTS}) AS recency_days",
-            *[f"nvl({name}, 0) AS {name}" for name in ("frequency_30d", "monetary_30d", "engagement_score")],
-        )
+    usage, spend = usage_history(events, as_of), spend_this_month(transactions, as_of)
+    return join_per_customer(unique_customers(customers), usage, spend).selectExpr(
+        "customer_id",
+        "plan",
+        "region",
+        "tenure_days",
+        f"nvl(recency_days, {RECENCY_WITHOUT_EVENTS}) AS recency_days",
+        *[f"nvl({name}, 0) AS {name}" for name in ("frequency_30d", "monetary_30d", "engagement_score")],
     )
 
 
 def definition_gaps(mart: DataFrame, history: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """For each of ``SHARED_FEATURES``: how often and how far the two tables differ on the same customer."""
-    both = mart.alias("mart").join(history.alias("history"), "customer_id")
+    both = join_per_customer(mart.alias("mart"), history.alias("history"), how="inner")
     gaps = both.selectExpr(*[f"abs(double(mart.{n}) - double(history.{n})) AS {n}" for n in SHARED_FEATURES])
     summaries = {
         name: f"""struct(

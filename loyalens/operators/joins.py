@@ -1,4 +1,7 @@
-"""Joins from many rows per key to one row per key that stay balanced when a key is hot."""
+"""Joins that stay balanced when one key holds much of a table."""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +13,17 @@ HOT_KEY_SHARE = 0.002
 _PROBE_FRACTION = 0.01
 
 
+def join_per_customer(
+    first: DataFrame, *others: DataFrame, how: str = "left", on: Sequence[str] = ("customer_id",)
+) -> DataFrame:
+    """Inner or outer join of tables that each have one row per customer, so that no key is hot.
+
+    All of them grow with the data, and those that are aggregates are already partitioned by the key. A
+    merge join uses that. Left alone, Spark would broadcast them on the size of their compressed sources.
+    """
+    return reduce(lambda joined, other: joined.join(other.hint("merge"), list(on), how), others, first)
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """Keys that may be hot, estimated from a sample. A wrong guess costs balance, never rows."""
     probe = rows.select(key).dropna().sample(_PROBE_FRACTION, seed=0)
@@ -19,12 +33,13 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Shuffle join that scatters the rows of hot and null keys, and repeats their lookup rows to match.
 
-    The salt is the number of the input partition. Unlike a hash of the row it also scatters exact copies,
-    and unlike a random number it is the same when a lost task runs again.
+    The salt hashes the row with the number of its input partition, so that exact copies are scattered too.
+    Unlike a random number, it is the same when a lost task runs again.
     """
     fanout = 4 * shuffle_partitions(rows.sparkSession)
     is_hot = F.col(key).isin(hot_keys(rows, key))
-    row_salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % fanout).otherwise(0)
+    scattered = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), fanout)
+    row_salt = F.when(is_hot | F.isnull(key), scattered).otherwise(0)
     lookup_salts = F.sequence(F.lit(0), F.when(is_hot, fanout - 1).otherwise(0))
     return (
         rows.withColumn("_salt", row_salt)
@@ -44,6 +59,14 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return salted_join(rows, lookup, key, how)
 
 
+def unknown_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each ``customer_id`` that ``rows`` names but the register lacks, with its ``row_count``."""
+    named = rows.where("customer_id IS NOT NULL").groupBy("customer_id").agg(F.count("*").alias("row_count"))
+    registered = customers.select("customer_id").distinct().withColumn("_listed", F.lit(True))
+    # Spark may move an anti join below the aggregate, where a hot id still has all its rows.
+    return join_per_customer(named, registered).where("_listed IS NULL").drop("_listed")
+
+
 def with_registration(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Add ``is_registered``: whether the row's ``customer_id`` is in ``customers``. A null id is not.
 
@@ -53,7 +76,7 @@ def with_registration(rows: DataFrame, customers: DataFrame) -> DataFrame:
     listed = customers.select("customer_id").distinct()
     is_registered = F.isnotnull("_listed")
     if not fits_broadcast(listed):
-        listed = materialize(rows.select("customer_id").distinct().join(listed, "customer_id", "left_anti"))
+        listed = materialize(unknown_customers(rows, customers).select("customer_id"))
         is_registered = F.isnull("_listed") & F.isnotnull("customer_id")
     joined = join_lookup(rows, listed.withColumn("_listed", F.lit(True)), "customer_id", "left")
     return joined.select(*rows.columns, is_registered.alias("is_registered"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loyalens.functions.numeric import finite_or_null, sum_or_zero
 from loyalens.functions.times import end_of_day, in_lookback
 from loyalens.operators.cleaning import unique_customers
-from loyalens.operators.joins import join_lookup
+from loyalens.operators.joins import join_lookup, join_per_customer
 from loyalens.schemas import CHURN_LABEL, EVENTS, LABELS, TRANSACTIONS, VALUE_LABEL
 
 KPI_DAYS = 30
@@ -61,18 +61,13 @@ def cohort_kpis(
 ) -> DataFrame:
     """How active, how valuable and how likely to leave each signup month and plan is."""
     active = _recent_events(events, as_of).select("customer_id").distinct().withColumn("active", F.lit(1))
-    return (
-        _with_cohort(customers)
-        .join(active, "customer_id", "left")
-        .join(_recent_spend(transactions, as_of), "customer_id", "left")
-        .join(outcomes.select("customer_id", *LABELS), "customer_id", "left")
-        .groupBy("signup_cohort", "plan")
-        .agg(
-            F.count("*").alias("customers"),
-            _per_customer("active").alias("active_share"),
-            _per_customer("spend").alias("spend_per_customer"),
-            *_outcome_means(),
-        )
+    spend, labels = _recent_spend(transactions, as_of), outcomes.select("customer_id", *LABELS)
+    joined = join_per_customer(_with_cohort(customers), active, spend, labels)
+    return joined.groupBy("signup_cohort", "plan").agg(
+        F.count("*").alias("customers"),
+        _per_customer("active").alias("active_share"),
+        _per_customer("spend").alias("spend_per_customer"),
+        *_outcome_means(),
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loyalens.functions.numeric import is_finite
 from loyalens.operators.cleaning import unique_customers
-from loyalens.operators.joins import join_lookup
+from loyalens.operators.joins import join_lookup, join_per_customer
 from loyalens.operators.metrics import HIGH_RISK_THRESHOLD
 from loyalens.schemas import CHURN_LABEL, VALUE_LABEL
 
@@ -19,13 +19,15 @@ def with_scoring_day(log: DataFrame) -> DataFrame:
 def churn_pairs(log: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Every stored probability beside the customer's known churn outcome."""
     known = outcomes.where(F.col(CHURN_LABEL).isin(0, 1)).select("customer_id", CHURN_LABEL, "plan", "region")
-    return join_lookup(with_scoring_day(log).where(_HAS_PROBABILITY), known, "customer_id")
+    scores = with_scoring_day(log).select("customer_id", "scored_on", "churn_probability")
+    return join_lookup(scores.where(_HAS_PROBABILITY), known, "customer_id")
 
 
 def value_pairs(log: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Every stored revenue prediction beside the customer's known revenue."""
     known = outcomes.where(is_finite(VALUE_LABEL)).select("customer_id", VALUE_LABEL)
-    return join_lookup(with_scoring_day(log).where(is_finite("predicted_value")), known, "customer_id")
+    scores = with_scoring_day(log).select("customer_id", "scored_on", "predicted_value")
+    return join_lookup(scores.where(is_finite("predicted_value")), known, "customer_id")
 
 
 def latest_predictions(log: DataFrame) -> DataFrame:
@@ -70,10 +72,10 @@ def retention_targets(log: DataFrame, customers: DataFrame, per_region: int = 10
         .select("customer_id", "score.*")
     )
     most_at_stake = Window.partitionBy("region").orderBy(F.desc("revenue_at_risk"), "customer_id")
+    high_risk = current.where(F.col("churn_probability") >= HIGH_RISK_THRESHOLD)
     return (
-        current.where(F.col("churn_probability") >= HIGH_RISK_THRESHOLD)
+        join_per_customer(high_risk, unique_customers(customers), how="inner")
         .withColumn("revenue_at_risk", F.expr("churn_probability * greatest(predicted_value, 0)"))
-        .join(unique_customers(customers), "customer_id")
         .withColumn("target_rank", F.row_number().over(most_at_stake))
         .where(F.col("target_rank") <= per_region)
         .select("customer_id", "region", "target_rank", "churn_probability", "revenue_at_risk")

@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType,
 
 from loyalens.functions.numeric import is_finite, is_missing, quoted, sum_or_zero
 from loyalens.operators.cleaning import comparable_row
+from loyalens.operators.joins import unknown_customers
 from loyalens.schemas import LABELS, Table
 
 # A column whose name starts like a label's probably holds something known only after the outcome.
@@ -122,12 +123,6 @@ def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def unknown_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each ``customer_id`` that ``rows`` names but the register lacks, with its ``row_count``."""
-    per_customer = rows.dropna(subset="customer_id").groupBy("customer_id").agg(F.count("*").alias("row_count"))
-    return per_customer.join(customers.select("customer_id").distinct(), "customer_id", "left_anti")
-
-
 def constraint_violations(rows: DataFrame, table: Table, customers: DataFrame) -> DataFrame:
     """Counts of broken keys, as ``check_name`` and ``violations``.
 

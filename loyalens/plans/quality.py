@@ -73,7 +73,7 @@ def unknown_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that each table names but the register lacks, to be chased upstream."""
     customers = read_table(spark, data_dir, CUSTOMERS)
     tables = (EVENTS, TRANSACTIONS, EXPERIMENTS, MODELING_TABLE)
-    return _per_table(spark, data_dir, tables, lambda rows, _: quality.unknown_customers(rows, customers))
+    return _per_table(spark, data_dir, tables, lambda rows, _: joins.unknown_customers(rows, customers))
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from loyalens.operators.joins import hot_keys, join_lookup, orphan_rows, with_registration
+from loyalens.operators.joins import hot_keys, join_lookup, orphan_rows, unknown_customers, with_registration
 from loyalens.runtime import session_settings
 from tests.support import assert_rows, frame, physical_plan, tuples
 
@@ -27,7 +27,10 @@ def test_salted_join_returns_what_a_plain_join_does(spark, without_broadcasts, s
     assert_rows(joined, skewed.join(lookup, "customer_id", how))
 
 
-def test_salting_keeps_a_hot_key_off_any_one_task(spark, without_broadcasts, skewed):
+@pytest.mark.parametrize("in_one_partition", [False, True])
+def test_salting_keeps_a_hot_key_off_any_one_task(spark, without_broadcasts, skewed, in_one_partition):
+    if in_one_partition:
+        skewed = spark.range(0, 30_000, numPartitions=1).selectExpr("IF(id % 3 = 0, 7, id) AS customer_id", "id")
     assert 7 in hot_keys(skewed, "customer_id")
     with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
         joined = join_lookup(skewed, spark.range(30_000).toDF("customer_id"), "customer_id", "left")
@@ -35,6 +38,13 @@ def test_salting_keeps_a_hot_key_off_any_one_task(spark, without_broadcasts, ske
     assert max(sizes) < 0.2 * sum(sizes)
 
 
+def test_unknown_customers_are_counted_before_they_are_joined(spark, skewed):
+    unknown = unknown_customers(skewed, spark.range(8, 30_000).toDF("customer_id"))
+    plan = physical_plan(unknown)
+    assert plan.index("SortMergeJoin") < plan.index("count(1)") and "Broadcast" not in plan
+    assert_rows(unknown, [(2, 1), (4, 1), (5, 1), (7, 10_000)])
+
+
 def test_a_small_lookup_is_broadcast(spark, skewed):
     plan = physical_plan(join_lookup(skewed, spark.range(9).toDF("customer_id"), "customer_id"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
