@@ -33,7 +33,7 @@ def _unquote(field: Column) -> Column:
 def csv_fields(line: Column) -> Column:
     """The unquoted fields of one RFC 4180 record, or null if the line is not one."""
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
+    return F.when(~line.rlike(r'["\r\n]'), F.split(line, ",")).when(
         line.rlike(_RECORD), F.transform(with_quotes, _unquote)
     )
 

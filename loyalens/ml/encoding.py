@@ -64,9 +64,15 @@ def encoded(inputs: Sequence[Input]) -> Column:
 
 
 def as_matrix(sample: DataFrame, inputs: Sequence[Input]) -> np.ndarray:
-    """Fetch the inputs of a small sample of rows."""
-    fetched = collect_bounded(sample.select(encoded(inputs)), MAX_SAMPLE_ROWS, "sampled rows")
-    return np.array([row[0] for row in fetched], float).reshape(-1, len(inputs))
+    """Fetch the inputs of a small sample of rows.
+
+    They are gathered by an aggregate, so that a top-n is merged on an executor rather than fetched from
+    every task.
+    """
+    (fetched,) = sample.limit(MAX_SAMPLE_ROWS + 1).agg(F.collect_list(encoded(inputs))).first()
+    if len(fetched) > MAX_SAMPLE_ROWS:
+        raise ValueError(f"Too many sampled rows: the limit is {MAX_SAMPLE_ROWS}.")
+    return np.array(fetched, float).reshape(-1, len(inputs))
 
 
 def feature_name(inputs: Sequence[Input], input_no: str = "input_no") -> Column:

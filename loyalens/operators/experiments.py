@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loyalens.functions.normal import normal_cdf, two_sided_tail
 from loyalens.operators.joins import join_lookup
 
+# Significance level and planned power of the two-sided test.
 ALPHA = 0.05
 POWER = 0.8
 # The customary two-decimal factor of a 95% interval.
@@ -22,8 +23,10 @@ INTERVAL_FACTOR = 1.96
 PLANNED_LIFT = 0.03
 RATE_CEILING = 0.99
 
+# The two recommendations, as reports spell them.
 ROLL_OUT = "ROLL OUT"
 HOLD_BACK = "DO NOT ROLL OUT YET"
+
 NO_SEGMENT = -1
 
 EFFECT_COLUMNS = (

@@ -17,6 +17,7 @@ from loyalens.operators.cleaning import unique_customers, unique_facts
 from loyalens.operators.joins import join_per_customer
 from loyalens.schemas import CUSTOMERS, EVENTS, LABELS, NUMERIC_FEATURES, TRANSACTIONS, Table
 
+# The longest lookback. Older facts count in no feature.
 HISTORY_DAYS = 90
 
 EVENT_FEATURES = (

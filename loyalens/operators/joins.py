@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loyalens.runtime import fits_broadcast, materialize, shuffle_partitions
+from loyalens.runtime import fits_broadcast, in_one_wave, materialize, shuffle_partitions
 
 # A key with at least this share of the rows is split, so there are at most 1 / share of them.
 HOT_KEY_SHARE = 0.002
@@ -27,7 +27,7 @@ def join_per_customer(
 def hot_keys(rows: DataFrame, key: str) -> list:
     """Keys that may be hot, estimated from a sample. A wrong guess costs balance, never rows."""
     probe = rows.select(key).dropna().sample(_PROBE_FRACTION, seed=0)
-    return probe.freqItems([key], HOT_KEY_SHARE).first()[0]
+    return in_one_wave(probe).freqItems([key], HOT_KEY_SHARE).first()[0]
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

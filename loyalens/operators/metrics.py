@@ -10,6 +10,7 @@ from loyalens.operators.joins import join_lookup
 from loyalens.operators.ordering import descending_totals
 from loyalens.runtime import checkpointed
 
+# A churn probability of at least this flags a customer as high risk.
 HIGH_RISK_THRESHOLD = 0.5
 
 CLASSIFICATION_METRICS = ("roc_auc", "pr_auc", "f1", "precision", "recall", "brier")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from loyalens.runtime import materialize, shuffle_partitions
 
+_PROBES_PER_RANGE = 100
+
 
 def descending_totals(rows: DataFrame, order: str, counts: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add ``<count>_so_far``, summed from the highest ``order`` down to the row, and ``<count>_in_all``.
@@ -16,11 +18,12 @@ def descending_totals(rows: DataFrame, order: str, counts: Sequence[str], by: Se
 
     The values are cut into ranges of similar size. Each range gets one extra leading row that carries
     the sum of all higher ranges, so a window over the range alone yields totals over the group. The cut
-    points are approximate, which affects only the balance of the tasks.
+    points come from a sample, which affects only the balance of the tasks.
     """
     rows = materialize(rows)
     ranges = 4 * shuffle_partitions(rows.sparkSession)
-    cuts = rows.approxQuantile(order, [n / ranges for n in range(1, ranges)], 0.25 / ranges)
+    probe = rows.sample(min(1.0, _PROBES_PER_RANGE * ranges / max(rows.count(), 1)), seed=0)
+    cuts = probe.approxQuantile(order, [n / ranges for n in range(1, ranges)], 0.25 / ranges)
     splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
     ranged = Bucketizer(splits=splits, inputCol=order, outputCol="_range").transform(rows)
 

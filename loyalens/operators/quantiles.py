@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loyalens.functions.numeric import double_literal, finite_or_null, quoted
 from loyalens.operators.reshaping import per_feature
+from loyalens.runtime import in_one_wave
 
 CELLS_PER_DOUBLING = 64
 ZOOM = 16_384
@@ -116,4 +117,4 @@ def approximate_quantiles(
         return f"struct(count({quoted(name)}) AS n, coalesce({quantiles}, array()) AS quantiles)"
 
     values = rows.select(*by, *[finite_or_null(name).alias(name) for name in columns])
-    return per_feature(values, {name: sketch(name) for name in columns}, by)
+    return per_feature(in_one_wave(values), {name: sketch(name) for name in columns}, by)

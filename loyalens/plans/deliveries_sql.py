@@ -35,7 +35,7 @@ def _read(text: str, data_type: str) -> str:
 
 def _split(feed: str) -> str:
     """The feed's lines with the unquoted ``raw_<column>`` of each field; null on headers and malformed lines."""
-    record = "^" + ",".join(['("(?:[^"]|"")*"|[^",]*)'] * len(_FEEDS[feed])) + "$"
+    record = "^" + ",".join([r'("(?:[^"]|"")*"|[^",\r\n]*)'] * len(_FEEDS[feed])) + "$"
     fields = [
         f"""if(line_no > 1 AND regexp_matches(line_text, '{record}'), replace(
             regexp_replace(regexp_extract(line_text, '{record}', {n}), '(?s)^"(.*)"$', '\\1'), '""', '"'

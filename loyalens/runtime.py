@@ -135,6 +135,16 @@ def task_count(spark: SparkSession, size: int, min_per_task: int, max_per_task:
     return max(2, min(cores, size // min_per_task), math.ceil(size / max_per_task))
 
 
+def _full_width(spark: SparkSession) -> int:
+    # The number of cores alone is too low while executors are still being allocated.
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
+def in_one_wave(rows: DataFrame) -> DataFrame:
+    """Read with about one task per core. A sketch is merged in one place, once for every task that built it."""
+    return rows.coalesce(_full_width(rows.sparkSession))
+
+
 def spread(rows: DataFrame, bytes_per_task: int = 16 << 20) -> DataFrame:
     """Give every core a share of an input that may be too small to be split by its files.
 
@@ -144,5 +154,5 @@ def spread(rows: DataFrame, bytes_per_task: int = 16 << 20) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if rows.isStreaming:
-        return rows.repartition(max(cores, shuffle_partitions(spark)))
+        return rows.repartition(_full_width(spark))
     return rows.repartition(cores) if estimated_bytes(rows) < cores * bytes_per_task else rows

@@ -52,6 +52,8 @@ def stream_table(
 ) -> DataFrame:
     """Read the table's Parquet files as they appear, taking a backlog in batches of bounded size."""
     path = table_path(spark, folder, table)
+    if path.endswith(".csv"):
+        raise ValueError(f"Only Parquet can be streamed, and {path} is CSV.")
     if not files.is_folder(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         parent, _, name = path.rpartition("/")

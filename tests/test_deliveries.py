@@ -31,6 +31,7 @@ TRANSACTION_LINES = {
     "": MALFORMED,
     "1,2,3": MALFORMED,
     "1,2,,,": MALFORMED,
+    "1,2\n,,": MALFORMED,
     '1,2",,': MALFORMED,
     '1,"2,,': MALFORMED,
     '1,"2"x,,': MALFORMED,

@@ -44,6 +44,13 @@ def test_encoding_refuses_no_rows_and_endless_categories(spark):
         encoding.fit_indicators(spark.range(encoding.MAX_CATEGORIES + 1).selectExpr("string(id) AS plan"), ["plan"])
 
 
+def test_only_a_small_sample_can_be_fetched_as_a_matrix(spark):
+    inputs = [Input("id", "id", None, 1.0, 2.0)]
+    assert encoding.as_matrix(spark.range(100).orderBy("id").limit(2), inputs).tolist() == [[-0.5], [0.0]]
+    with pytest.raises(ValueError, match="Too many sampled rows"):
+        encoding.as_matrix(spark.range(encoding.MAX_SAMPLE_ROWS + 1), inputs)
+
+
 def test_probabilities_stay_in_range_when_inputs_overflow(spark):
     inputs = [Input("a", "a", None, 0.0, 0.25), Input("b", "b", None, 0.0, 0.25)]
     rows = frame(spark, "a double, b double", [(1e308, 0.9e308), (0.9e308, 1e308), (-1e300, 0.0), (None, 0.0)])
