@@ -7,6 +7,7 @@ is cached and adds up the results, so all that it moves is one array of fixed si
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +21,16 @@ MIN_CELLS_PER_TASK = 100_000
 MAX_CELLS_PER_TASK = 16_000_000
 
 Statistic = Callable[[np.ndarray], np.ndarray]
+Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def _add_up(blocks: DataFrame, statistic: Statistic) -> DataFrame:
+def _add_up(blocks: DataFrame, statistic: Statistic, merge: Merge) -> DataFrame:
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
             for block in batch[0]:
-                part = statistic(np.frombuffer(block.as_buffer()))
-                total = part if total is None else total + part
+                part = np.ravel(statistic(np.frombuffer(block.as_buffer())))
+                total = part if total is None else merge(total, part)
         if total is not None:
             yield pa.record_batch({"block": [np.asarray(total, float).tobytes()]})
 
@@ -36,26 +38,28 @@ def _add_up(blocks: DataFrame, statistic: Statistic) -> DataFrame:
 
 
 @contextmanager
-def summing(rows: DataFrame, size: int, values: Column, width: int) -> Iterator[Callable[[Statistic], np.ndarray]]:
+def summing(rows: DataFrame, size: int, values: Column, width: int) -> Iterator[Callable[..., np.ndarray]]:
     """Yield a function that sums a statistic of matrices over all ``size`` rows, and returns the sum flattened.
 
-    ``values`` is an array of ``width`` doubles. The statistic may refer to NumPy but not to this package,
-    which executors need not have.
+    ``values`` is an array of ``width`` doubles. The function's second argument can replace addition by
+    another way to merge two flat results. Both may refer to NumPy but not to this package, which executors
+    need not have.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"block": [batch[0].flatten().to_numpy().tobytes()]})
 
-    partitions = task_count(rows.sparkSession, size * width, MIN_CELLS_PER_TASK, MAX_CELLS_PER_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = task_count(size * width, MIN_CELLS_PER_TASK, MAX_CELLS_PER_TASK, cores)
     packed = rows.repartition(partitions).select(values.alias("values")).mapInArrow(pack, "block binary")
     with cached(packed) as blocks:
 
-        def total_of(statistic: Statistic) -> np.ndarray:
-            sums, count = _add_up(blocks, lambda cells: statistic(cells.reshape(-1, width))), partitions
+        def total_of(statistic: Statistic, merge: Merge = np.add) -> np.ndarray:
+            sums, count = _add_up(blocks, lambda cells: statistic(cells.reshape(-1, width)), merge), partitions
             while count > FAN_IN:
                 count = math.ceil(count / FAN_IN)
-                sums = _add_up(sums.repartition(count), np.asarray)
-            return sum(np.frombuffer(row.block) for row in sums.collect())
+                sums = _add_up(sums.repartition(count), np.asarray, merge)
+            return reduce(merge, (np.frombuffer(row.block) for row in sums.collect()))
 
         yield total_of

@@ -1,19 +1,30 @@
-"""Model inputs: standardised numeric features and category indicators, learned once and then frozen."""
+"""Model inputs: standardised numeric features and category indicators, learned once and then frozen.
 
+A category is found by one lookup per column, so expressions stay small however many values a column has.
+"""
+
+import json
+import math
+import zlib
 from collections.abc import Sequence
-from typing import NamedTuple
+from itertools import groupby
+from typing import Any, NamedTuple
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loyalens.functions.numeric import double_literal, quoted
+from loyalens.functions.numeric import double_literal, quoted, sum_sql
 from loyalens.runtime import collect_bounded, run_together
-from loyalens.schemas import CATEGORY_FEATURES, NUMERIC_FEATURES
+from loyalens.schemas import CATEGORY_FEATURES, NUMERIC_FEATURES, struct_of
+
+# Every category becomes an input of the model, so by default a column of ids or free text is refused.
+DEFAULT_MAX_CATEGORIES = 1_000_000
 
-# Every category becomes an input of the model, so a column of ids or free text must be refused.
-MAX_CATEGORIES = 1_000
-MAX_SAMPLE_ROWS = 10_000
+# Spark searches a map from its start, so the categories of a column are hashed into maps of about this size.
+_CATEGORIES_PER_MAP = 16
 
 
 class Input(NamedTuple):
@@ -25,63 +36,147 @@ class Input(NamedTuple):
     center: float | None = None
     spread: float | None = None
 
-    def sql(self) -> str:
+    def scaled_sql(self) -> str:
         source = quoted(self.source_column)
-        if self.category is None:
-            return f"((double({source}) - {double_literal(self.center)}) / {double_literal(self.spread)})"
-        # Categories come from the data. As hex digits they need no escaping under any parser setting.
-        return f"double({source} = string(X'{self.category.encode().hex()}'))"
+        return f"((double({source}) - {double_literal(self.center)}) / {double_literal(self.spread)})"
 
 
-def fit_scaling(rows: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES) -> list[Input]:
-    """Centre finite columns and divide them by their population deviation, or by 1 if they are constant."""
-    moments = [
+def constant_sql(value: Any, data_type: str) -> str:
+    """SQL for a list of any length, which is folded into one literal. As hex digits, text needs no escaping."""
+    return f"from_json(string(X'{json.dumps(value).encode().hex()}'), '{data_type}')"
+
+
+class _Feature(NamedTuple):
+    """The inputs that one column gives, from number ``first`` on: one scaled value or a run of indicators."""
+
+    first: int
+    inputs: list[Input]
+
+    @property
+    def is_numeric(self) -> bool:
+        return self.inputs[0].category is None
+
+    def look_up(self, values: Sequence[float], data_type: str, unseen: float) -> str:
+        """SQL for the one of ``values`` that belongs to the row's category; null if the row has none."""
+        source = quoted(self.inputs[0].source_column)
+        maps = [{} for _ in range(math.ceil(len(self.inputs) / _CATEGORIES_PER_MAP))]
+        for each, value in zip(self.inputs, values):
+            maps[zlib.crc32(each.category.encode()) % len(maps)][each.category] = value
+        own_map = f"int(crc32({source}) % {len(maps)})" if len(maps) > 1 else 0
+        found = f"{constant_sql(maps, f'array<map<string, {data_type}>>')}[{own_map}][{source}]"
+        return f"IF({source} IS NULL, NULL, nvl({found}, {unseen}))"
+
+    def place(self) -> str:
+        """SQL for the position of the row's indicator in the run, which is past its end for an unseen value."""
+        return self.look_up(range(len(self.inputs)), "int", len(self.inputs))
+
+    def dense(self) -> str:
+        if self.is_numeric:
+            return f"array({self.inputs[0].scaled_sql()})"
+        size = len(self.inputs)
+        ruler = constant_sql([0] * size + [1] + [0] * size, "array<double>")
+        return f"nvl(slice({ruler}, {size + 1} - {self.place()}, {size}), array_repeat(double(NULL), {size}))"
+
+    def sparse(self) -> tuple[str, str]:
+        if self.is_numeric:
+            return str(self.first), self.inputs[0].scaled_sql()
+        place, size = self.place(), len(self.inputs)
+        return f"{self.first} + least({place}, {size - 1})", f"double({place} < {size})"
+
+
+def _features(inputs: Sequence[Input]) -> list[_Feature]:
+    runs = groupby(range(len(inputs)), lambda n: n if inputs[n].category is None else inputs[n].source_column)
+    return [_Feature(run[0], [inputs[n] for n in run]) for run in (list(numbers) for _, numbers in runs)]
+
+
+def moments(columns: Sequence[str] = NUMERIC_FEATURES) -> Column:
+    """The aggregate from which ``scaling_from`` makes inputs, for callers that have more to learn in the same scan."""
+    pairs = [
         f"IF(min({name}) < max({name}), array(avg({name}), stddev_pop({name})), array(min({name}), 1D))"
         for name in map(quoted, columns)
     ]
-    fitted = rows.selectExpr(*moments).first()
+    return F.expr(f"array({', '.join(pairs)})")
+
+
+def scaling_from(fitted: Sequence[Sequence[float]], columns: Sequence[str] = NUMERIC_FEATURES) -> list[Input]:
     if any(center is None for center, _ in fitted):
         raise ValueError("There are no usable rows to learn from.")
     return [Input(f"num__{name}", name, None, *moment) for name, moment in zip(columns, fitted)]
 
 
-def fit_indicators(rows: DataFrame, columns: Sequence[str] = CATEGORY_FEATURES) -> list[Input]:
+def fit_scaling(rows: DataFrame, columns: Sequence[str] = NUMERIC_FEATURES) -> list[Input]:
+    """Centre finite columns and divide them by their population deviation, or by 1 if they are constant."""
+    return scaling_from(rows.agg(moments(columns)).first()[0], columns)
+
+
+def fit_indicators(
+    rows: DataFrame, columns: Sequence[str] = CATEGORY_FEATURES, max_categories: int = DEFAULT_MAX_CATEGORIES
+) -> list[Input]:
     """One indicator per value of each column, sorted by code point. An unseen value sets none of them."""
     values = rows.unpivot([], list(columns), "name", "value").dropna().distinct()
-    seen = sorted(collect_bounded(values, MAX_CATEGORIES, f"distinct values in {', '.join(columns)}"))
+    seen = sorted(collect_bounded(values, max_categories, f"distinct values in {', '.join(columns)}"))
     return [Input(f"cat__{name}_{value}", name, value) for name in columns for of, value in seen if of == name]
 
 
-def fit_inputs(rows: DataFrame) -> list[Input]:
+def fit_inputs(rows: DataFrame, max_categories: int = DEFAULT_MAX_CATEGORIES) -> list[Input]:
     """The inputs of a churn or revenue model, learned from complete rows: numbers, then indicators."""
-    scaled, indicators = run_together(rows.sparkSession, lambda: fit_scaling(rows), lambda: fit_indicators(rows))
+    scaled, indicators = run_together(
+        rows.sparkSession, lambda: fit_scaling(rows), lambda: fit_indicators(rows, max_categories=max_categories)
+    )
     return scaled + indicators
 
 
 def encoded(inputs: Sequence[Input]) -> Column:
     """A row's inputs as an array of doubles."""
-    return F.expr(f"array({', '.join(each.sql() for each in inputs)})")
+    return F.expr(f"concat({', '.join(feature.dense() for feature in _features(inputs))})")
+
+
+def sparsely_encoded(inputs: Sequence[Input]) -> list[Column]:
+    """Arrays of input numbers and of their values, with one entry per source column. All other inputs are 0."""
+    entries = [feature.sparse() for feature in _features(inputs)]
+    return [F.expr(f"array({', '.join(part)})") for part in zip(*entries)]
+
+
+def as_vector(inputs: Sequence[Input]) -> Column:
+    """A complete row's inputs as an MLlib vector, which is sparse if most of them are always 0."""
+    if len(inputs) <= 4 * len(_features(inputs)):
+        return array_to_vector(encoded(inputs))
+    numbers, values = sparsely_encoded(inputs)
+    # No built-in function makes a sparse vector, but the JSON reader accepts its stored form.
+    stored = {"type": F.lit(0), "size": F.lit(len(inputs)), "indices": numbers, "values": values}
+    vector = F.struct(*[value.alias(name) for name, value in stored.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), struct_of(vector=VectorUDT()))["vector"]
+
+
+def weighted_sum(inputs: Sequence[Input], weights: Sequence[float]) -> Column:
+    terms = [
+        f"{double_literal(weights[feature.first])} * {feature.inputs[0].scaled_sql()}"
+        if feature.is_numeric
+        else feature.look_up(weights[feature.first :], "double", 0)
+        for feature in _features(inputs)
+    ]
+    return F.expr(sum_sql(terms))
 
 
-def as_matrix(sample: DataFrame, inputs: Sequence[Input]) -> np.ndarray:
-    """Fetch the inputs of a small sample of rows.
+def as_matrix(sample: DataFrame, inputs: Sequence[Input], max_rows: int) -> np.ndarray:
+    """Fetch the inputs of a sample of at most ``max_rows`` rows.
 
     They are gathered by an aggregate, so that a top-n is merged on an executor rather than fetched from
     every task.
     """
-    (fetched,) = sample.limit(MAX_SAMPLE_ROWS + 1).agg(F.collect_list(encoded(inputs))).first()
-    if len(fetched) > MAX_SAMPLE_ROWS:
-        raise ValueError(f"Too many sampled rows: the limit is {MAX_SAMPLE_ROWS}.")
+    (fetched,) = sample.limit(max_rows + 1).agg(F.collect_list(encoded(inputs))).first()
+    if len(fetched) > max_rows:
+        raise ValueError(f"Too many sampled rows: the limit is {max_rows}.")
     return np.array(fetched, float).reshape(-1, len(inputs))
 
 
 def feature_name(inputs: Sequence[Input], input_no: str = "input_no") -> Column:
-    return F.lit([each.feature for each in inputs])[F.col(input_no)].alias("feature")
+    return F.expr(f"{constant_sql([each.feature for each in inputs], 'array<string>')}[{input_no}] AS feature")
 
 
 def encode_wide(rows: DataFrame, inputs: Sequence[Input], keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns and one column per scaled input, under the name of its source."""
-    return rows.selectExpr(*keep, *[f"{each.sql()} AS {quoted(each.source_column)}" for each in inputs])
+    return rows.selectExpr(*keep, *[f"{each.scaled_sql()} AS {quoted(each.source_column)}" for each in inputs])
 
 
 def encode_long(rows: DataFrame, inputs: Sequence[Input], keep: Sequence[str]) -> DataFrame:

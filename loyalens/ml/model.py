@@ -1,28 +1,26 @@
 """The one form that every model takes, and the Parquet store that holds it.
 
 A freshly trained model and a deployed one are the same thing here, so each can be saved, scored and
-explained by the same code. The stored form is plain data that any Parquet reader can open.
+explained by the same code. The stored form is plain data that any Parquet reader can open. A model is one row,
+followed by further rows with more of its trees, so that no value grows with the size of a forest.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, StringType
 
 from loyalens.ml.encoding import Input
 from loyalens.ml.trees import Tree
-from loyalens.runtime import collect_bounded
 from loyalens.schemas import Table, struct_of
 from loyalens.sources import files
 from loyalens.sources.tables import write_parquet
 
-# A model travels to every task, at 40 bytes per node.
-MAX_TREE_NODES = 5_000_000
-
 _INPUT = struct_of(
     feature=StringType(),
     source_column=StringType(),
@@ -45,8 +43,9 @@ MODEL_SCHEMA = struct_of(
     trees=ArrayType(ArrayType(_NODE)),
     centroids=ArrayType(ArrayType(DoubleType())),
     outputs_probability=BooleanType(),
+    tree_no=IntegerType(),
 )
-SAVED_MODELS = Table("saved_models", "models", MODEL_SCHEMA, key=("model_name",))
+SAVED_MODELS = Table("saved_models", "models", MODEL_SCHEMA, key=("model_name", "tree_no"))
 
 
 @dataclass(frozen=True, eq=False)
@@ -66,9 +65,13 @@ class Model:
     outputs_probability: bool = False
 
 
-def _stored_nodes(tree: Tree) -> list[tuple]:
-    nodes = zip(*(column.tolist() for column in tree))
-    return [(None, None, None, None, value) if split[0] < 0 else (*split, None) for *split, value in nodes]
+def _tree_row(name: str, tree_no: int, tree: Tree, schema: pa.Schema) -> pa.Table:
+    is_leaf = tree.input_no < 0
+    fields = [pa.array(column, mask=is_leaf) for column in tree[:-1]] + [pa.array(tree.leaf_value, mask=~is_leaf)]
+    nodes = pa.ListArray.from_arrays([0, len(is_leaf)], pa.StructArray.from_arrays(fields, Tree._fields))
+    trees = pa.ListArray.from_arrays([0, 1], nodes).cast(schema.field("trees").type)
+    row = pa.Table.from_pylist([{"model_name": name, "tree_no": tree_no}], schema)
+    return row.set_column(schema.get_field_index("trees"), schema.field("trees"), trees)
 
 
 def save_model(spark: SparkSession, model: Model, store: str, name: str) -> None:
@@ -80,24 +83,34 @@ def save_model(spark: SparkSession, model: Model, store: str, name: str) -> None
         "inputs": [each._asdict() for each in model.inputs],
         "intercept": model.intercept,
         "weights": list(model.weights),
-        "trees": [_stored_nodes(tree) for tree in model.trees],
+        "trees": [],
         "centroids": [list(centroid) for centroid in model.centroids],
         "outputs_probability": model.outputs_probability,
     }
-    table = pa.Table.from_pylist([record], to_arrow_schema(MODEL_SCHEMA))
+    schema = to_arrow_schema(MODEL_SCHEMA)
+    tree_rows = [_tree_row(name, tree_no, tree, schema) for tree_no, tree in enumerate(model.trees)]
+    table = pa.concat_tables([pa.Table.from_pylist([record], schema), *tree_rows])
     write_parquet(spark.createDataFrame(table, MODEL_SCHEMA), f"{store}/{name}")
 
 
-def _from_row(row: Row) -> Model:
-    if row.trees is None:
-        raise ValueError(f"Model {row.model_name!r} has more than {MAX_TREE_NODES} tree nodes.")
+def _from_rows(rows: pa.Table, name: str, store: str) -> Model:
+    heads = rows.drop_columns("trees").filter(pc.is_null(rows["tree_no"])).to_pylist()
+    if not heads:
+        raise files.MissingInputError(f"Model {name!r} is missing from {store}. Train or deploy it first.")
+    if len(heads) > 1:
+        raise ValueError(f"{store} holds several models named {name!r}.")
+    (head,) = heads
+    trees = [
+        Tree.from_nodes(*[nodes.values.field(field).to_numpy(zero_copy_only=False) for field in Tree._fields])
+        for nodes in pc.list_flatten(rows.sort_by("tree_no", null_placement="at_start")["trees"])
+    ]
     return Model(
-        inputs=[Input(*each) for each in row.inputs],
-        intercept=row.intercept,
-        weights=row.weights,
-        trees=[Tree.from_nodes(*columns) for columns in row.trees],
-        centroids=row.centroids,
-        outputs_probability=bool(row.outputs_probability),
+        inputs=[Input(**each) for each in head["inputs"]],
+        intercept=head["intercept"],
+        weights=head["weights"],
+        trees=trees,
+        centroids=head["centroids"],
+        outputs_probability=bool(head["outputs_probability"]),
     )
 
 
@@ -110,15 +123,8 @@ def _stored(spark: SparkSession, store: str, names: Sequence[str]) -> DataFrame:
 
 def load_models(spark: SparkSession, store: str, *names: str) -> list[Model]:
     """Load models by name from a folder that ``save_model`` wrote to, or from one table that holds several."""
-    node_count = "aggregate(trees, 0L, (total, nodes) -> total + size(nodes))"
-    by_column = f"transform(trees, nodes -> struct({', '.join(f'nodes.{name}' for name in Tree._fields)}))"
-    trees = F.expr(f"IF({node_count} <= {MAX_TREE_NODES}, {by_column}, NULL)")
-    wanted = _stored(spark, store, names).withColumn("trees", trees)
-    found = {row.model_name: row for row in collect_bounded(wanted, len(names), f"models named {names}")}
-    for name in names:
-        if name not in found:
-            raise files.MissingInputError(f"Model {name!r} is missing from {store}. Train or deploy it first.")
-    return [_from_row(found[name]) for name in names]
+    rows = _stored(spark, store, names).toArrow()
+    return [_from_rows(rows.filter(pc.equal(rows["model_name"], name)), name, store) for name in names]
 
 
 def load_model(spark: SparkSession, store: str, name: str) -> Model:

@@ -1,6 +1,7 @@
 """Models as column expressions. Scoring needs no join or shuffle, so tables and streams score alike."""
 
 from collections.abc import Iterable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loyalens.functions.numeric import double_literal, sum_sql
-from loyalens.ml.encoding import Input, encoded
+from loyalens.ml.encoding import sparsely_encoded, weighted_sum
 from loyalens.ml.model import Model
-from loyalens.ml.trees import sum_of_leaves
+from loyalens.ml.trees import on_complete_rows, sum_of_leaves
 from loyalens.operators.metrics import HIGH_RISK_THRESHOLD
 from loyalens.operators.requests import SCORING_ENDPOINTS, requests_to, validate_bodies
 from loyalens.runtime import spread
@@ -24,10 +25,6 @@ def spread_for(model: Model, rows: DataFrame) -> DataFrame:
     return spread(rows) if model.trees else rows
 
 
-def weighted_sum(inputs: Iterable[Input], weights: Iterable[float]) -> Column:
-    return F.expr(sum_sql([f"{double_literal(w)} * {each.sql()}" for each, w in zip(inputs, weights)]))
-
-
 def _linear_part(model: Model) -> Column:
     # Huge inputs can overflow to opposite infinities. Then the sum is taken again on a smaller scale.
     shrunk = [
@@ -38,34 +35,35 @@ def _linear_part(model: Model) -> Column:
     return F.nanvl(weighted_sum(model.inputs, model.weights), rescued)
 
 
-def _tree_part(model: Model) -> Column:
+def _tree_part(model: Model, only_if: Column) -> Column:
     """Walked in NumPy: as nested conditions, even a small forest is too large for the JVM to compile."""
-    trees, width = model.trees, len(model.inputs)
+    walk, width = partial(sum_of_leaves, model.trees), len(model.inputs)
 
     @F.arrow_udf("double")
-    def leaf_total(batch: pa.Array) -> pa.Array:
-        inputs = batch.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-        return pa.array(sum_of_leaves(trees, inputs), mask=np.isnan(inputs).any(axis=1))
+    def leaf_total(numbers: pa.Array, values: pa.Array) -> pa.Array:
+        return pa.array(on_complete_rows(walk, numbers, values, width), from_pandas=True)
 
-    return leaf_total(encoded(model.inputs))
+    # Spark calls a Python function for every row, even under a condition, so the condition goes inside.
+    numbers, values = sparsely_encoded(model.inputs)
+    return leaf_total(numbers, F.when(only_if, values))
 
 
-def raw_output(model: Model) -> Column:
-    """The model's raw output for the row's features; null if one of them is."""
+def raw_output(model: Model, only_if: Column | bool = True) -> Column:
+    """The model's raw output for the row's features. It is null if one of them is, or unless ``only_if`` holds."""
     output = F.lit(model.intercept)
     if model.weights:
         output += _linear_part(model)
     if model.trees:
-        output += _tree_part(model)
-    return output
+        output += _tree_part(model, F.lit(only_if))
+    return F.when(F.lit(only_if), output)
 
 
 def _at_least(value: Column, floor: float) -> Column:
     return F.when(value < floor, floor).otherwise(value)
 
 
-def churn_probability(model: Model) -> Column:
-    output = raw_output(model)
+def churn_probability(model: Model, only_if: Column | bool = True) -> Column:
+    output = raw_output(model, only_if)
     if model.outputs_probability:
         # The trees' shares can add up to a hair over 1.
         return F.when(output > 1, 1.0).otherwise(output)
@@ -76,16 +74,16 @@ def is_high_risk(probability: str = "churn_probability") -> Column:
     return F.col(probability) >= HIGH_RISK_THRESHOLD
 
 
-def predicted_value(model: Model) -> Column:
+def predicted_value(model: Model, only_if: Column | bool = True) -> Column:
     """Next month's revenue, never below zero."""
-    return _at_least(raw_output(model), 0.0)
+    return _at_least(raw_output(model, only_if), 0.0)
 
 
 def nearest_segment(model: Model) -> Column:
     """The position of the nearest centroid, the lowest on ties, for rows whose numeric features are finite."""
 
     def squared_distance(centroid: Iterable[float]) -> str:
-        gaps = [f"({each.sql()} - {double_literal(at)})" for each, at in zip(model.inputs, centroid)]
+        gaps = [f"({each.scaled_sql()} - {double_literal(at)})" for each, at in zip(model.inputs, centroid)]
         return sum_sql([f"pow({gap}, 2)" for gap in gaps])
 
     options = [f"struct({squared_distance(c)} AS distance, {n} AS n)" for n, c in enumerate(model.centroids)]
@@ -108,13 +106,13 @@ def answer_scoring_requests(requests: DataFrame, churn: Model, value: Model) ->
     A valid request gets the answer that its endpoint asks for. A rejected one keeps its fault and body.
     """
 
-    def if_asked(endpoint: str, answer: Column) -> Column:
-        return F.when(F.col("is_valid") & (F.col("endpoint") == endpoint), answer)
+    def asks_for(endpoint: str) -> Column:
+        return F.col("is_valid") & (F.col("endpoint") == endpoint)
 
     answers = {
         "status": F.expr("IF(is_valid, 'scored', 'rejected')"),
-        "churn_probability": if_asked("churn", churn_probability(churn)),
-        "predicted_next_30d_revenue": if_asked("value", predicted_value(value)),
+        "churn_probability": churn_probability(churn, asks_for("churn")),
+        "predicted_next_30d_revenue": predicted_value(value, asks_for("value")),
         "body": F.expr("IF(is_valid, NULL, body)"),
     }
     validated = validate_bodies(requests_to(requests, *SCORING_ENDPOINTS))

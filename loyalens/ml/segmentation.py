@@ -4,27 +4,30 @@ Both work on the standardised numeric features of the rows in which all of them
 """
 
 from collections.abc import Callable, Sequence
+from functools import cmp_to_key
 from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loyalens.functions.hashing import seeded_uniform
-from loyalens.functions.numeric import sum_sql
 from loyalens.ml.blocks import Statistic, summing
-from loyalens.ml.encoding import Input, as_matrix, encoded, fit_scaling
+from loyalens.ml.encoding import Input, encoded, moments, scaling_from, weighted_sum
 from loyalens.ml.model import Model
-from loyalens.ml.scoring import nearest_segment, weighted_sum
+from loyalens.ml.scoring import nearest_segment
 from loyalens.ml.training import DEFAULT_SETTINGS, Settings
 from loyalens.operators.cleaning import measurable_rows
-from loyalens.runtime import run_together
 from loyalens.schemas import NUMERIC_FEATURES
 
 # A start has converged once its centroids' squared moves, in standard deviations, add up to less than this.
 CENTROID_TOLERANCE = 1e-4
-# First centroids are picked among this many random points. Every iteration then runs over all rows.
-SEED_CANDIDATES = 1_000
+# Means that are closer than this, in standard deviations, differ only by rounding.
+TIE_TOLERANCE = 1e-9
+# Each further first centroid is the best of this many draws.
+SEEDING_DRAWS = 3
+
+# A pass over all rows. A row is its inputs, a constant 1, and a hash.
+Pass = Callable[..., np.ndarray]
 
 
 def with_segments(rows: DataFrame, model: Model) -> DataFrame:
@@ -38,51 +41,78 @@ def segment_profiles(segmented: DataFrame, decimals: int = 2) -> DataFrame:
     return segmented.groupBy("segment").agg(F.count("*").alias("customers"), *means)
 
 
-def _seed_candidates(
-    rows: DataFrame, size: int, inputs: Sequence[Input], settings: Settings
-) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct points to pick first centroids from, and about how many rows each stands for.
+def _draw_rows(total_of: Pass, centroid_sets: np.ndarray, salts: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """The cost of each set of centroids, and for each of its salts a row drawn by squared distance to the set.
 
-    The draw favours far-out rows (Bachem et al., KDD 2018), because a handful of them can deserve a
-    segment of their own and a uniform sample would miss them.
+    Every row gets an exponential clock from its hash and the salt, and the highest distance per clock wins, which
+    is an exact draw from all rows in any layout. Without salts the farthest row wins.
+    """
+    count, _, width = centroid_sets.shape
+
+    def race(block: np.ndarray) -> np.ndarray:
+        points, hashes = block[:, :width], block[:, -1].astype(np.int64).view(np.uint64)
+        distinct, numbers = np.unique(centroid_sets.reshape(-1, width), axis=0, return_inverse=True)
+        distances = np.array([((points - centroid) ** 2).sum(axis=1) for centroid in distinct])
+        results = []
+        for set_no, own in enumerate(numbers.reshape(centroid_sets.shape[:2])):
+            nearest = distances[own].min(axis=0) if len(own) else np.ones(len(points))
+            speeds = nearest[None]
+            if salts is not None:
+                bits = hashes * salts[set_no, :, None]
+                bits = (bits ^ (bits >> 32)) * salts[set_no, :, None]
+                speeds = nearest / -np.log(((bits >> 12) + 0.5) / 2**52)
+            costs = np.full(len(speeds), nearest.sum())
+            results.append(np.column_stack([costs, speeds.max(axis=1), points[speeds.argmax(axis=1)]]))
+        return np.array(results)
+
+    def merge(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        first, second = first.reshape(-1, width + 2), second.reshape(-1, width + 2)
+        winners = np.where(first[:, 1:2] >= second[:, 1:2], first, second)
+        return np.column_stack([first[:, 0] + second[:, 0], winners[:, 1:]]).ravel()
+
+    results = total_of(race, merge).reshape(count, -1, width + 2)
+    return results[:, 0, 0], results[..., 2:]
+
+
+def _first_centroids(total_of: Pass, width: int, settings: Settings) -> np.ndarray:
+    """Greedy k-means++ over all rows, for all starts in the same passes.
+
+    One pass prices the drawn options for a centroid, and draws the options for the next one under each of them.
     """
-    importance = F.expr(f"1 + {sum_sql([f'pow({each.sql()}, 2)' for each in inputs])} / {len(inputs)}")
-    drawn = rows.orderBy(seeded_uniform("customer_id", settings.seed) / importance, "customer_id")
-    points, copies = np.unique(as_matrix(drawn.limit(SEED_CANDIDATES), inputs), axis=0, return_counts=True)
-    if len(points) < settings.segments:
-        distinct = rows.select(*NUMERIC_FEATURES).distinct().orderBy(*NUMERIC_FEATURES)
-        points, copies = as_matrix(distinct.limit(SEED_CANDIDATES), inputs), 1
-    chance_of_draw = SEED_CANDIDATES * (1 + (points**2).mean(axis=1)) / (2 * size)
-    return points, copies / np.minimum(chance_of_draw, 1)
-
-
-def _first_centroids(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: of a few draws that favour distant points, keep the one that lowers the cost most."""
-    chosen = [random.choice(points, p=weights / weights.sum())]
-    costs = weights * ((points - chosen[0]) ** 2).sum(axis=1)
-    while len(chosen) < min(count, len(points)):
-        draws = random.choice(points, 3, p=costs / costs.sum())
-        outcomes = np.minimum(costs, weights * ((draws[:, None] - points) ** 2).sum(axis=2))
-        best = outcomes.sum(axis=1).argmin()
-        chosen.append(draws[best])
-        costs = outcomes[best]
-    return np.array(chosen)
+    random, starts = np.random.default_rng(settings.seed), settings.kmeans_starts
+    options = np.zeros((starts, 0, width))
+    while True:
+        salts = random.integers(2**64, size=(len(options), SEEDING_DRAWS if options.size else 1), dtype=np.uint64) | 1
+        costs, draws = _draw_rows(total_of, options, salts)
+        best = costs.reshape(starts, -1).argmin(axis=1) + np.arange(0, len(options), len(options) // starts)
+        if options.shape[1] == settings.segments or not costs.any():
+            return options[best]
+        chosen = np.repeat(options[best], draws.shape[1], axis=0)
+        options = np.hstack([chosen, draws[best].reshape(-1, 1, width)])
 
 
 def _cluster_sums(starts: np.ndarray) -> Statistic:
-    """For each start and centroid, the column sums of its nearest rows, which end with a constant 1."""
+    """For each start and centroid, the column sums of its nearest rows, followed by their number."""
     # The nearest centroid c is the one with the largest x . c - |c|^2 / 2.
     planes = np.dstack([starts, -(starts**2).sum(axis=2) / 2])
     numbers = np.arange(starts.shape[1])[:, None]
 
     def sums(block: np.ndarray) -> np.ndarray:
-        return np.array([((block @ own.T).argmax(axis=1) == numbers).astype(float) @ block for own in planes])
+        rows = block[:, :-1]
+        return np.array([((rows @ own.T).argmax(axis=1) == numbers).astype(float) @ rows for own in planes])
 
     return sums
 
 
-def _converge(starts: np.ndarray, total_of: Callable[[Statistic], np.ndarray], iterations: int) -> np.ndarray:
-    """Run Lloyd's algorithm from all starts at once, and return the best one's centroids in order."""
+def _compare_means(first: np.ndarray, second: np.ndarray) -> float:
+    return next((gap for gap in first - second if abs(gap) > TIE_TOLERANCE), 0)
+
+
+def _converge(starts: np.ndarray, total_of: Pass, iterations: int) -> np.ndarray:
+    """Run Lloyd's algorithm from all starts at once, and return the best one's centroids in order.
+
+    A centroid that has lost all its rows moves to the row that is farthest from any centroid.
+    """
     centroids, means = starts.copy(), starts.copy()
     sizes, moving = np.zeros((*starts.shape[:2], 1)), np.ones(len(starts), bool)
     for _ in range(iterations):
@@ -91,11 +121,16 @@ def _converge(starts: np.ndarray, total_of: Callable[[Statistic], np.ndarray], i
         sizes[moving] = members = sums[..., -1:]
         means[moving] = np.divide(sums[..., :-1], members, out=centroids[moving], where=members > 0)
         moving = ((means - centroids) ** 2).sum(axis=(1, 2)) > CENTROID_TOLERANCE
+        emptied = np.flatnonzero((sizes == 0).any(axis=(1, 2)))
+        if len(emptied):
+            _, farthest = _draw_rows(total_of, means[emptied], None)
+            means[emptied, sizes[emptied, :, 0].argmin(axis=1)], moving[emptied] = farthest[:, 0], True
         if not moving.any():
             break
     # The squared distances to the means are least where the means themselves explain the most.
     best = (sizes * means**2).sum(axis=(1, 2)).argmax()
-    return centroids[best, np.lexsort(means[best].T[::-1])]
+    in_order = cmp_to_key(_compare_means)
+    return centroids[best, sorted(range(starts.shape[1]), key=lambda number: in_order(means[best, number]))]
 
 
 def fit_segments(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Model:
@@ -106,11 +141,12 @@ def fit_segments(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Mode
     recently and the numbers mean much the same from one run to the next.
     """
     rows = measurable_rows(rows)
-    inputs, size = run_together(rows.sparkSession, lambda: fit_scaling(rows), rows.count)
-    candidates, random = _seed_candidates(rows, size, inputs, settings), np.random.default_rng(settings.seed)
-    starts = [_first_centroids(*candidates, settings.segments, random) for _ in range(settings.kmeans_starts)]
-    with summing(rows, size, F.array_append(encoded(inputs), 1.0), len(inputs) + 1) as total_of:
-        return Model(inputs, centroids=_converge(np.array(starts), total_of, settings.kmeans_iterations).tolist())
+    fitted, size = rows.agg(moments(), F.count("*")).first()
+    inputs = scaling_from(fitted)
+    row_hash = F.shiftright(F.xxhash64("customer_id", *NUMERIC_FEATURES), 11).cast("double")
+    with summing(rows, size, F.concat(encoded(inputs), F.array(F.lit(1.0), row_hash)), len(inputs) + 2) as total_of:
+        starts = _first_centroids(total_of, len(inputs), settings)
+        return Model(inputs, centroids=_converge(starts, total_of, settings.kmeans_iterations).tolist())
 
 
 def principal_components(rows: DataFrame, inputs: Sequence[Input], count: int = 2) -> list[Column]:
@@ -119,7 +155,7 @@ def principal_components(rows: DataFrame, inputs: Sequence[Input], count: int =
     The covariances take one aggregate. Each direction is turned so that its largest loading is positive.
     """
     pairs = list(combinations_with_replacement(range(len(inputs)), 2))
-    scaled = rows.selectExpr(*[f"{each.sql()} AS z{n}" for n, each in enumerate(inputs)])
+    scaled = rows.selectExpr(*[f"{each.scaled_sql()} AS z{n}" for n, each in enumerate(inputs)])
     covariance = np.zeros((len(inputs), len(inputs)))
     covariance[tuple(zip(*pairs))] = scaled.selectExpr(*[f"avg(z{i} * z{j})" for i, j in pairs]).first()
 

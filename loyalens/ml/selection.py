@@ -46,7 +46,7 @@ class Task:
 
     def fit(self, rows: DataFrame, *learners: str, settings: Settings = DEFAULT_SETTINGS) -> list[Model]:
         """Fit the named learners side by side on the usable rows, with the same preprocessing."""
-        prepared = training.prepare(self.usable_rows(rows), self.label)
+        prepared = training.prepare(self.usable_rows(rows), self.label, settings)
         fits = [partial(self.learners[name], prepared, settings) for name in learners]
         return run_together(rows.sparkSession, *fits)
 

@@ -2,32 +2,40 @@
 
 import math
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain, repeat
 
 import numpy as np
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loyalens.functions.hashing import seeded_uniform
+from loyalens.ml import encoding
 from loyalens.ml.blocks import Statistic, summing
-from loyalens.ml.encoding import Input, encoded, fit_inputs
-from loyalens.ml.model import MAX_TREE_NODES, Model
+from loyalens.ml.encoding import Input
+from loyalens.ml.model import Model
 from loyalens.ml.trees import Tree
 from loyalens.runtime import checkpointed, run_together, scratch_folder, task_count
 
 # Newton's method doubles its correct digits with each step, so after one this small it is exact.
 NEWTON_TOLERANCE = 1e-6
+# Every task sums a square matrix of the inputs, which stops paying beyond this many.
+NEWTON_MAX_INPUTS = 256
 
 # Every task of a tree learner builds full histograms, so it must have enough rows to be worth starting.
 BOOSTING_ROWS_PER_TASK = 6_000
 FOREST_ROWS_PER_TASK = 150_000
 MAX_ROWS_PER_TASK = 500_000
+# MLlib draws rows per partition, so these are constants: the number of cores must not choose the model.
+PREFERRED_TASKS = 16
 FOREST_PARTS = 8
+MLLIB_MAX_DEPTH = 30
+# The histograms that a task of a forest holds at a time.
+FOREST_HISTOGRAM_MB = 32
 
 
 @dataclass(frozen=True)
@@ -42,8 +50,12 @@ class Settings:
     trees: int = 250
     # Split candidates per numeric input.
     bins: int = 64
-    # Bounds the size of a forest whatever the number of rows. Each level doubles its cost.
-    forest_depth: int = 8
+    max_categories: int = encoding.DEFAULT_MAX_CATEGORIES
+    # A forest's trees grow until their leaves are too small to split.
+    forest_depth: int = MLLIB_MAX_DEPTH
+    # Each of them draws as many rows as there are from all labelled rows, but at most this many. A full-grown
+    # tree has about one node for every three rows, so this bounds the model, which MLlib ships at every level.
+    forest_rows: int = 5_000
     churn_leaf_rows: int = 4
     value_leaf_rows: int = 3
     boosting_depth: int = 4
@@ -71,19 +83,24 @@ class TrainingSet:
     def vectors(self) -> DataFrame:
         # Stating the width saves MLlib a job to find it out.
         width = {"ml_attr": {"num_attrs": len(self.inputs)}}
-        features = array_to_vector(encoded(self.inputs)).alias("features", metadata=width)
+        features = encoding.as_vector(self.inputs).alias("features", metadata=width)
         return self.rows.select("customer_id", features, "label")
 
     def pinned_vectors(self, min_rows_per_task: int) -> DataFrame:
-        """A checkpoint of ``vectors`` in a fixed order, so that seeded draws pick the same rows on a retry."""
-        tasks = task_count(self.rows.sparkSession, self.size, min_rows_per_task, MAX_ROWS_PER_TASK)
-        return checkpointed(self.vectors().repartition(tasks, "customer_id").sortWithinPartitions("customer_id"))
+        """A checkpoint of ``vectors`` in a layout that depends on the rows alone, as seeded draws then do."""
+        tasks = task_count(self.size, min_rows_per_task, MAX_ROWS_PER_TASK, PREFERRED_TASKS)
+        dealt = self.vectors().repartition(tasks, "customer_id")
+        return checkpointed(dealt.sortWithinPartitions("customer_id", "label", "features"))
 
 
-def prepare(rows: DataFrame, label: str) -> TrainingSet:
+def prepare(rows: DataFrame, label: str, settings: Settings = DEFAULT_SETTINGS) -> TrainingSet:
     """Learn the preprocessing from complete, labelled rows."""
-    label_summary = rows.agg(F.count("*"), F.avg(label), F.stddev_pop(label))
-    inputs, summary = run_together(rows.sparkSession, lambda: fit_inputs(rows), label_summary.first)
+    (moments, *summary), indicators = run_together(
+        rows.sparkSession,
+        rows.agg(encoding.moments(), F.count("*"), F.avg(label), F.stddev_pop(label)).first,
+        lambda: encoding.fit_indicators(rows, max_categories=settings.max_categories),
+    )
+    inputs = encoding.scaling_from(moments) + indicators
     return TrainingSet(inputs, rows.withColumn("label", F.col(label).cast("double")), *summary)
 
 
@@ -105,16 +122,22 @@ def fit_logistic(training: TrainingSet, settings: Settings = DEFAULT_SETTINGS) -
     """Minimise the summed log loss plus half the sum of the squared weights.
 
     A full set of indicators duplicates the intercept and the penalty is faint, so a quasi-Newton solver
-    such as MLlib's needs hundreds of passes here. Newton's method reaches the optimum in about seven.
+    such as MLlib's needs hundreds of passes here. Newton's method reaches the optimum in about seven. A
+    wide model is left to MLlib all the same, on sparse vectors.
     """
     if not 0 < training.label_mean < 1:
         raise ValueError("A churn model needs both customers who left and customers who stayed.")
+    if len(training.inputs) > NEWTON_MAX_INPUTS:
+        fitted = LogisticRegression(
+            regParam=1 / training.size, standardization=False, maxIter=settings.logistic_iterations, tol=1e-10
+        ).fit(training.vectors())
+        return Model(training.inputs, fitted.intercept, fitted.coefficients.toArray().tolist())
     terms = len(training.inputs) + 1
     penalised = np.append(np.ones(terms - 1), 0.0)
     solution, step, least_loss = np.zeros(terms), np.zeros(terms), math.inf
     solution[-1] = math.log(training.label_mean / (1 - training.label_mean))
 
-    values = F.concat(encoded(training.inputs), F.expr("array(1D, label)"))
+    values = F.concat(encoding.encoded(training.inputs), F.expr("array(1D, label)"))
     with summing(training.rows, training.size, values, terms + 1) as total_of:
         for _ in range(settings.logistic_iterations):
             trial = solution + step
@@ -148,8 +171,6 @@ def fit_elastic_net(training: TrainingSet, settings: Settings = DEFAULT_SETTINGS
 
 def _export_trees(spark: SparkSession, ensemble, scales: Iterable[float], leaf: str = "prediction") -> list[Tree]:
     """Read an MLlib ensemble's nodes from its saved form, as PySpark offers no other access to them."""
-    if ensemble.totalNumNodes > MAX_TREE_NODES:
-        raise ValueError(f"The model has more than {MAX_TREE_NODES} nodes. Use fewer or shallower trees.")
     with scratch_folder(spark, "ensemble") as folder:
         ensemble.write().session(spark).save(folder)
         saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
@@ -173,10 +194,14 @@ def _grow_forest(
 ) -> list[Tree]:
     """Trees whose leaves add up to the forest's mean.
 
-    They are independent of each other, so the forest is grown in several parts at once, each on all rows.
+    They are independent of each other, so the forest is grown in several parts at once.
     That keeps the cores busy with few partitions, and a part's histograms are small enough to update fast.
     """
     spark, parts = training.rows.sparkSession, min(FOREST_PARTS, settings.trees)
+    if training.size > (draws := settings.trees * settings.forest_rows):
+        # Most rows would be drawn by no tree, yet be read again at every level.
+        in_pool = seeded_uniform("customer_id", f"forest-{settings.seed}") < draws / training.size
+        training = replace(training, rows=training.rows.where(in_pool), size=draws)
     vectors = training.pinned_vectors(FOREST_ROWS_PER_TASK).withColumn("weight", weight)
 
     def grow(part: int) -> list[Tree]:
@@ -184,6 +209,9 @@ def _grow_forest(
             numTrees=len(range(part, settings.trees, parts)),
             maxDepth=settings.forest_depth,
             maxBins=settings.bins,
+            maxMemoryInMB=FOREST_HISTOGRAM_MB,
+            bootstrap=True,
+            subsamplingRate=min(1.0, settings.forest_rows / training.size),
             # MLlib adds the partition number to the seed, so the parts' seeds must lie far apart.
             seed=settings.seed + (part << 32),
             weightCol="weight",
@@ -195,11 +223,13 @@ def _grow_forest(
 
 
 def _boost(learner: Callable[..., Estimator], training: TrainingSet, scale: float, settings: Settings) -> Model:
+    """MLlib's first tree is fitted to the labels at full weight, and takes the place of a constant start."""
     fitted = learner(
         maxIter=settings.trees,
         maxDepth=settings.boosting_depth,
         maxBins=settings.bins,
-        stepSize=settings.learning_rate,
+        # MLlib's losses are twice the usual ones, and so are the gradients that its trees are fitted to.
+        stepSize=settings.learning_rate / 2,
         subsamplingRate=settings.draw_share,
         featureSubsetStrategy=str(settings.draw_share),
         seed=settings.seed,
@@ -227,7 +257,7 @@ def fit_value_forest(training: TrainingSet, settings: Settings = DEFAULT_SETTING
 
 def fit_churn_boosted(training: TrainingSet, settings: Settings = DEFAULT_SETTINGS) -> Model:
     """Gradient boosting on log loss. MLlib's margin is half the log-odds, so it is doubled."""
-    return _boost(partial(GBTClassifier, minInstancesPerNode=settings.churn_leaf_rows), training, 2, settings)
+    return _boost(GBTClassifier, training, 2, settings)
 
 
 def fit_value_boosted(training: TrainingSet, settings: Settings = DEFAULT_SETTINGS) -> Model:

@@ -1,11 +1,12 @@
 """Tree ensembles applied to one Arrow batch at a time: their output and its exact Shapley values.
 
-This is the only code that runs in Python workers. It needs nothing but NumPy and is shipped with the
-tasks, so executors do not need the package installed.
+This module needs nothing but NumPy and is shipped with the tasks, so executors do not need the package
+installed.
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from math import factorial
 from typing import NamedTuple
 
@@ -19,6 +20,9 @@ MAX_TABULATED_INPUTS = 10
 # Sizes of intermediate arrays, in elements: the test outcomes of a chunk of rows, and a block of leaves.
 _CHUNK_ELEMENTS = 1 << 25
 _BLOCK_ELEMENTS = 1 << 18
+_DENSE_ELEMENTS = 1 << 22
+# Trees are explained in groups of about this many nodes.
+_GROUP_NODES = 1 << 17
 
 
 class Tree(NamedTuple):
@@ -40,20 +44,39 @@ class Tree(NamedTuple):
 
         itself = np.arange(len(is_leaf))
         return cls(
-            on_splits(input_no, -1).astype(np.intp),
+            on_splits(input_no, -1).astype(np.int32),
             on_splits(threshold, 0.0),
-            on_splits(left_no, itself).astype(np.intp),
-            on_splits(right_no, itself).astype(np.intp),
+            on_splits(left_no, itself).astype(np.int32),
+            on_splits(right_no, itself).astype(np.int32),
             np.where(is_leaf, np.asarray(leaf_value, float), 0.0),
         )
 
 
+def on_complete_rows(
+    function: Callable[[np.ndarray], np.ndarray], numbers, values, width: int, result_shape: tuple[int, ...] = ()
+) -> np.ndarray:
+    """Apply a function of dense inputs to Arrow lists of sparse ones. A row with a null is skipped, and gets NaN."""
+    results = np.full((len(values), *result_shape), np.nan)
+    rows = np.flatnonzero(values.is_valid().to_numpy(zero_copy_only=False))
+    if len(rows):
+        numbers, values = (
+            each.take(rows).flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+            for each in (numbers, values)
+        )
+        complete = np.flatnonzero(~np.isnan(values).any(axis=1))
+        for chunk in (complete[part] for part in _slices(len(complete), _DENSE_ELEMENTS // width)):
+            inputs = np.zeros((len(chunk), width))
+            np.put_along_axis(inputs, numbers[chunk], values[chunk], axis=1)
+            results[rows[chunk]] = function(inputs)
+    return results
+
+
 def sum_of_leaves(trees: Sequence[Tree], inputs: np.ndarray) -> np.ndarray:
     """For each row of ``inputs``, the sum of the leaf values that it reaches."""
     cells, row_start = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
     total = np.zeros(len(inputs))
     for tree in trees:
-        children = np.column_stack([tree.left_no, tree.right_no]).ravel()
+        children = np.column_stack([tree.left_no, tree.right_no]).ravel().astype(np.intp)
         node = np.zeros(len(inputs), np.intp)
         while (tested := tree.input_no[node]).max(initial=-1) >= 0:
             node = children[2 * node + (cells[row_start + tested] > tree.threshold[node])]
@@ -61,20 +84,43 @@ def sum_of_leaves(trees: Sequence[Tree], inputs: np.ndarray) -> np.ndarray:
     return total
 
 
-def _leaf_boxes(trees: Sequence[Tree], width: int) -> list[np.ndarray]:
-    """``lower``, ``upper`` and ``value`` of all leaves. A row reaches one if lower < inputs <= upper."""
-    leaves = []
-    for tree in trees:
-        node, lower, upper = np.zeros(1, np.intp), np.full((1, width), -np.inf), np.full((1, width), np.inf)
-        while len(node):
-            splits = tree.input_no[node] >= 0
-            leaves.append((lower[~splits], upper[~splits], tree.leaf_value[node[~splits]]))
-            node, lower, upper = node[splits], lower[splits], upper[splits]
-            tested, threshold = tree.input_no[node, None] == np.arange(width), tree.threshold[node, None]
-            lower = np.vstack([lower, np.where(tested, np.maximum(lower, threshold), lower)])
-            upper = np.vstack([np.where(tested, np.minimum(upper, threshold), upper), upper])
-            node = np.concatenate([tree.left_no[node], tree.right_no[node]])
-    return [np.concatenate(part) for part in zip(*leaves)]
+def _leaf_tests(tree: Tree) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The value of each leaf, its number of tests, and all tests as rows of input, lower and upper bound.
+
+    A row reaches a leaf if lower < input <= upper holds for every input that is tested on the way to it.
+    """
+    node, paths, steps, values = np.zeros(1, np.intp), np.zeros((1, 0, 3)), [], []
+    while len(node):
+        ends = tree.input_no[node] < 0
+        numbers = np.repeat(sum(map(len, values)) + np.arange(ends.sum()), paths.shape[1])
+        steps.append(np.column_stack([numbers, paths[ends].reshape(-1, 3)]))
+        values.append(tree.leaf_value[node[ends]])
+        node, paths = node[~ends], paths[~ends]
+        tested, threshold, unbounded = tree.input_no[node], tree.threshold[node], np.full(len(node), np.inf)
+        turns = np.hstack([[tested, -unbounded, threshold], [tested, threshold, unbounded]]).T
+        paths = np.hstack([np.vstack([paths, paths]), turns[:, None]])
+        node = np.concatenate([tree.left_no[node], tree.right_no[node]])
+
+    steps, values = np.vstack(steps), np.concatenate(values)
+    leaf, tested, lower, upper = steps[np.lexsort(steps.T[1::-1])].T
+    firsts = np.flatnonzero((np.diff(leaf, prepend=-1) != 0) | (np.diff(tested, prepend=-1) != 0))
+    tests = np.column_stack([tested[firsts], np.maximum.reduceat(lower, firsts), np.minimum.reduceat(upper, firsts)])
+    return values, np.bincount(leaf[firsts].astype(np.intp), minlength=len(values)), tests
+
+
+def _distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What ``np.unique`` gives along the first axis, several times faster."""
+    keys = np.zeros(len(rows), np.int64)
+    for column in rows.T:
+        distinct = np.unique(column)
+        keys = keys * len(distinct) + np.searchsorted(distinct, column)
+    _, firsts, numbers = np.unique(keys, return_index=True, return_inverse=True)
+    return rows[firsts], numbers
+
+
+def _groups(trees: Sequence[Tree]) -> Iterator[Sequence[Tree]]:
+    largest = max(len(tree.input_no) for tree in trees)
+    return (trees[group] for group in _slices(len(trees), _GROUP_NODES // largest))
 
 
 def _shapley_weights(size: int) -> np.ndarray:
@@ -92,41 +138,47 @@ class TreeShapley:
     the inputs on which the background row fails share a gain, and those on which the row fails a loss. All
     that matters about a row is thus which tests it fails. Each leaf is averaged over the background once
     per such pattern, and explaining a row takes one lookup per leaf, however large the background is.
+
+    The leaves' tests are many times the size of the trees, so a task derives them for one group at a time.
     """
 
     def __init__(self, trees: Sequence[Tree], background: np.ndarray):
-        self.background = background
-        lower, upper, value = _leaf_boxes(trees, background.shape[1])
-        tested = (lower > -np.inf) | (upper < np.inf)
-        every_test = np.column_stack([np.nonzero(tested)[1], lower[tested], upper[tested]])
-        self.tests, test_no = np.unique(every_test, axis=0, return_inverse=True)
-        sizes = tested.sum(axis=1)
-        self.leaves_by_size = [
-            (test_no.ravel()[np.repeat(sizes == size, sizes)].reshape(-1, size), value[sizes == size])
-            for size in np.unique(sizes[sizes > 0])
-        ]
+        self.trees, self.background = trees, background
 
     def __call__(self, inputs: np.ndarray) -> np.ndarray:
         attributions = np.zeros(inputs.shape)
-        background_fails = self._failed_tests(self.background)
-        input_of_test = np.eye(inputs.shape[1])[self.tests[:, 0].astype(np.intp)]
-        for rows in _slices(len(inputs), _CHUNK_ELEMENTS // max(len(self.tests), 1)):
-            fails = self._failed_tests(inputs[rows])
-            for test_no, value in self.leaves_by_size:
-                size = test_no.shape[1]
-                shares_of = _tabulated_shares(size) if size <= MAX_TABULATED_INPUTS else _direct_shares
-                for block in _slices(len(value), _BLOCK_ELEMENTS // (size * max(fails.shape[1], 256))):
-                    shares = shares_of(fails[test_no[block]], background_fails[test_no[block]])
-                    payout = input_of_test[test_no[block]] * value[block, None, None]
-                    attributions[rows] += np.tensordot(shares, payout, 2)
+        sharing = cache(lambda size: _tabulated_shares(size) if size <= MAX_TABULATED_INPUTS else _direct_shares)
+        for group in _groups(self.trees):
+            values, sizes, every_test = map(np.concatenate, zip(*map(_leaf_tests, group)))
+            tests, test_no = _distinct_rows(every_test)
+            background_fails = _failed_tests(tests, self.background)
+            for rows in _slices(len(inputs), _CHUNK_ELEMENTS // max(len(tests), 1)):
+                fails = _failed_tests(tests, inputs[rows])
+                for own_tests, own_values in _leaf_blocks(values, sizes, test_no, fails.shape[1]):
+                    shares = sharing(own_tests.shape[1])(fails[own_tests], background_fails[own_tests])
+                    tested = tests[own_tests, 0].astype(np.intp)
+                    paid = np.unique(tested)
+                    payout = (tested[..., None] == paid) * own_values[:, None, None]
+                    attributions[rows, paid] += np.tensordot(shares, payout, 2)
         return attributions
 
-    def _failed_tests(self, inputs: np.ndarray) -> np.ndarray:
-        fails = np.empty((len(self.tests), len(inputs)), bool)
-        for input_no, values in enumerate(np.nan_to_num(inputs).T.copy()):
-            own = self.tests[:, 0] == input_no
-            fails[own] = (values <= self.tests[own, 1:2]) | (values > self.tests[own, 2:3])
-        return fails
+
+def _leaf_blocks(
+    values: np.ndarray, sizes: np.ndarray, test_no: np.ndarray, rows: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The test numbers and values of a few leaves at a time that have equally many tests."""
+    for size in np.unique(sizes[sizes > 0]):
+        own_tests, own_values = test_no[np.repeat(sizes == size, sizes)].reshape(-1, size), values[sizes == size]
+        for block in _slices(len(own_values), _BLOCK_ELEMENTS // (size * max(rows, 256))):
+            yield own_tests[block], own_values[block]
+
+
+def _failed_tests(tests: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    fails = np.empty((len(tests), len(inputs)), bool)
+    for input_no in np.unique(tests[:, 0]):
+        own, values = tests[:, 0] == input_no, np.nan_to_num(inputs[:, int(input_no)])
+        fails[own] = (values <= tests[own, 1:2]) | (values > tests[own, 2:3])
+    return fails
 
 
 def _slices(length: int, step: int) -> list[slice]:
@@ -137,19 +189,27 @@ def _slices(length: int, step: int) -> list[slice]:
 def _direct_shares(fails: np.ndarray, background_fails: np.ndarray) -> np.ndarray:
     """From (leaf, test, row) outcomes to each test's (row, leaf, test) share of the leaf's value."""
     weights = _shapley_weights(fails.shape[1])
-    shares, own_count = np.zeros(fails.shape), fails.sum(axis=1, keepdims=True)
-    for other in np.split(background_fails, background_fails.shape[2], axis=2):
-        reachable, other_count = ~(fails & other).any(axis=1, keepdims=True), other.sum(axis=1, keepdims=True)
-        shares += reachable * (other * weights[other_count, own_count] - fails * weights[own_count, other_count])
-    return shares.transpose(2, 0, 1) / background_fails.shape[2]
+    own, other = fails.transpose(0, 2, 1).astype(float), background_fails.astype(float)
+    own_count, other_count = fails.sum(axis=1)[:, :, None], background_fails.sum(axis=1)[:, None]
+    reachable = own @ other == 0
+    gains = (reachable * weights[other_count, own_count]) @ other.transpose(0, 2, 1)
+    losses = (reachable * weights[own_count, other_count]).sum(axis=2, keepdims=True) * own
+    return (gains - losses).transpose(1, 0, 2) / background_fails.shape[2]
 
 
 def _tabulated_shares(size: int):
-    """``_direct_shares`` for leaves of ``size`` tests, by way of a table over all patterns of failures."""
+    """``_direct_shares`` for leaves of ``size`` tests, by way of a table over all patterns of failures.
+
+    The background rows that fail a test are those compatible with a pattern, less those still compatible once
+    the pattern fails that test too. So two sums per pattern give the shares of all tests. Harmonic numbers as
+    the weights of rows that fail nothing make the same difference yield the loss of a test that has failed.
+    """
     patterns = np.arange(1 << size)
-    bits = (patterns[:, None] >> np.arange(size)) & 1
-    count = bits.sum(axis=1)
-    gain = ((patterns[:, None] & patterns) == 0) * _shapley_weights(size)[count[:, None], count]
+    also_failing = patterns[:, None] | 1 << np.arange(size)
+    count, compatible = np.bitwise_count(patterns).astype(np.intp), (patterns[:, None] & patterns) == 0
+    weights = _shapley_weights(size)
+    weights[0, 1:] = -np.cumsum(1 / np.arange(1, size + 1))
+    as_it_is, one_fewer = (compatible * weights[count[:, None], count - fewer] for fewer in (0, 1))
 
     def table_rows(fails: np.ndarray) -> np.ndarray:
         pattern = sum(fails[:, test].astype(np.uint16) << test for test in range(size))
@@ -158,7 +218,7 @@ def _tabulated_shares(size: int):
     def shares_of(fails: np.ndarray, background_fails: np.ndarray) -> np.ndarray:
         seen = np.bincount(table_rows(background_fails).ravel(), minlength=len(fails) << size)
         frequency = seen.reshape(len(fails), -1) / background_fails.shape[2]
-        table = gain.T @ (frequency[:, :, None] * bits) - (frequency @ gain.T)[:, :, None] * bits
+        table = (frequency @ as_it_is)[:, :, None] - (frequency @ one_fewer).take(also_failing, axis=1)
         return table.reshape(-1, size).take(table_rows(fails), axis=0)
 
     return shares_of

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loyalens.functions.hashing import DIGEST_LENGTH, seeded_digest, seeded_uniform
 from loyalens.runtime import collect_bounded
 
-MAX_STRATA = 50
+DEFAULT_MAX_STRATA = 50
 _PREFIX_STEP = 3
 _PREFIXES_PER_STEP = 16**_PREFIX_STEP
 _ABOVE_ALL_DIGESTS = "g"
@@ -34,13 +34,13 @@ def _per_stratum(stratum: Column, texts: Mapping[Any, str]) -> Column:
     return reduce(add_case, texts, F.lit(None).cast("string"))
 
 
-def _prefix_counts(digests: DataFrame, length: int) -> dict[Any, list[tuple[str, int]]]:
+def _prefix_counts(digests: DataFrame, length: int, max_strata: int) -> dict[Any, list[tuple[str, int]]]:
     counted = digests.groupBy("stratum", F.substring("digest", 1, length)).count()
     found = defaultdict(list)
-    for stratum, prefix, count in collect_bounded(counted, MAX_STRATA * _PREFIXES_PER_STEP, "stratum prefixes"):
+    for stratum, prefix, count in collect_bounded(counted, max_strata * _PREFIXES_PER_STEP, "stratum prefixes"):
         found[stratum].append((prefix, count))
-    if len(found) > MAX_STRATA:
-        raise ValueError(f"Too many strata: the limit is {MAX_STRATA}.")
+    if len(found) > max_strata:
+        raise ValueError(f"Too many strata: the limit is {max_strata}.")
     return {stratum: sorted(found[stratum]) for stratum in sorted(found, key=str)}
 
 
@@ -62,18 +62,24 @@ def _locate(counts: Sequence[tuple[str, int]], wanted: int) -> tuple[str, int, i
 
 
 def among_first(
-    rows: DataFrame, size_of: Callable[[int], int], seed: int | str, key: str, stratify_by: str | None = None
+    rows: DataFrame,
+    size_of: Callable[[int], int],
+    seed: int | str,
+    key: str,
+    stratify_by: str | None = None,
+    max_strata: int = DEFAULT_MAX_STRATA,
 ) -> Column:
     """A condition that holds for the ``size_of(row count)`` rows with the least digests.
 
     With ``stratify_by``, each of its values contributes in proportion. Rows that share a key stay
-    together, so the size is exact if keys are unique.
+    together, so the size is exact if keys are unique. Counts are fetched for every stratum, so more than
+    ``max_strata`` of them is an error.
     """
     stratum = F.col(stratify_by) if stratify_by else F.lit("all")
     digests = rows.select(stratum.alias("stratum"), seeded_digest(key, seed).alias("digest"))
 
     length = _PREFIX_STEP
-    counts = _prefix_counts(digests, length)
+    counts = _prefix_counts(digests, length, max_strata)
     sizes = {value: sum(count for _, count in prefixes) for value, prefixes in counts.items()}
     wanted = _apportion(sizes, size_of(sum(sizes.values())))
     cuts = {}
@@ -87,7 +93,7 @@ def among_first(
             return seeded_digest(key, seed) < _per_stratum(stratum, cuts)
         length = DIGEST_LENGTH if max(straddling.values()) <= _PREFIXES_PER_STEP else length + _PREFIX_STEP
         open_prefix = _per_stratum(F.col("stratum"), {value: cuts[value] for value in straddling})
-        counts = _prefix_counts(digests.where(F.col("digest").startswith(open_prefix)), length)
+        counts = _prefix_counts(digests.where(F.col("digest").startswith(open_prefix)), length, max_strata)
 
 
 def train_test_split(
@@ -96,10 +102,11 @@ def train_test_split(
     seed: int = 42,
     key: str = "customer_id",
     stratify_by: str | None = None,
+    max_strata: int = DEFAULT_MAX_STRATA,
 ) -> DataFrame:
     """Add ``split``: ``test`` for ``test_share`` of the rows, rounded up, and ``train`` for the others."""
     # The purpose is part of the seed, so that the test set is unrelated to a sample with the same seed.
-    held_out = among_first(rows, lambda n: math.ceil(n * test_share), f"split-{seed}", key, stratify_by)
+    held_out = among_first(rows, lambda n: math.ceil(n * test_share), f"split-{seed}", key, stratify_by, max_strata)
     return rows.withColumn("split", F.when(held_out, "test").otherwise("train"))
 
 

@@ -47,15 +47,15 @@ def raw_outputs(rows: str, key: str, model: str) -> str:
             FROM {model_inputs(rows, key, model)} GROUP BY ALL
         ), nodes AS MATERIALIZED (
             SELECT tree_no, generate_subscripts(tree, 1) - 1 AS node_no, unnest(tree) AS node
-            FROM (SELECT generate_subscripts(trees, 1) AS tree_no, unnest(trees) AS tree
-                  FROM saved_models WHERE model_name = '{model}')
+            FROM (SELECT row_number() OVER () AS tree_no, tree
+                  FROM (SELECT unnest(trees) AS tree FROM saved_models WHERE model_name = '{model}'))
         ), visited AS (
             SELECT {key}, zs, tree_no, node FROM encoded, nodes WHERE node_no = 0
             UNION ALL
             SELECT {key}, zs, v.tree_no, n.node FROM visited v JOIN nodes n ON n.tree_no = v.tree_no
              AND n.node_no = if(zs[v.node.input_no + 1] <= v.node.threshold, v.node.left_no, v.node.right_no)
         )
-        SELECT {key}, sum(part) + (SELECT intercept FROM saved_models WHERE model_name = '{model}') AS raw
+        SELECT {key}, sum(part) + (SELECT sum(intercept) FROM saved_models WHERE model_name = '{model}') AS raw
         FROM (SELECT {key}, linear AS part FROM encoded UNION ALL SELECT {key}, node.leaf_value FROM visited)
         GROUP BY {key}
     )"""

@@ -9,7 +9,6 @@ from loyalens.ml import scoring, segmentation
 from loyalens.ml.encoding import fit_scaling
 from loyalens.ml.model import load_models, read_coefficients, save_model
 from loyalens.ml.selection import CHURN, VALUE, Task
-from loyalens.ml.training import Settings
 from loyalens.operators.cleaning import complete_rows, measurable_rows
 from loyalens.runtime import materialize, new_workspace, run_together
 from loyalens.schemas import FEATURES, MODELING_TABLE, SNAPSHOTS
@@ -94,8 +93,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lambda: CHURN.fit(training, "logistic")[0],
         lambda: VALUE.fit(training, "elastic_net")[0],
-        # Any converged clustering shows whether saving keeps it, so there is no search for the best.
-        lambda: segmentation.fit_segments(training, Settings(kmeans_starts=1)),
+        lambda: segmentation.fit_segments(training),
     )
     store = new_workspace(spark, "models")
     run_together(spark, *[partial(save_model, spark, model, store, name) for name, model in zip(scorers, fitted)])

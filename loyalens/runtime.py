@@ -129,30 +129,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def task_count(spark: SparkSession, size: int, min_per_task: int, max_per_task: int) -> int:
-    """Tasks for a fit that passes over its input many times: one per core, if that is within the limits."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(2, min(cores, size // min_per_task), math.ceil(size / max_per_task))
-
-
-def _full_width(spark: SparkSession) -> int:
-    # The number of cores alone is too low while executors are still being allocated.
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+def task_count(size: int, min_per_task: int, max_per_task: int, preferred: int) -> int:
+    """Tasks for a fit that passes over its input many times: ``preferred``, if that is within the limits."""
+    return max(1, min(preferred, size // min_per_task), math.ceil(size / max_per_task))
 
 
 def in_one_wave(rows: DataFrame) -> DataFrame:
     """Read with about one task per core. A sketch is merged in one place, once for every task that built it."""
-    return rows.coalesce(_full_width(rows.sparkSession))
+    spark = rows.sparkSession
+    # The number of cores alone is too low while executors are still being allocated.
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
 
 
 def spread(rows: DataFrame, bytes_per_task: int = 16 << 20) -> DataFrame:
     """Give every core a share of an input that may be too small to be split by its files.
 
     Worth a shuffle only ahead of work that is heavy per row. A table known to be large is returned as it
-    is. A stream is always spread, because a batch is often a single file.
+    is, and so is a stream, whose batches can have any size.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if rows.isStreaming:
-        return rows.repartition(_full_width(spark))
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * bytes_per_task else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = not rows.isStreaming and estimated_bytes(rows) < cores * bytes_per_task
+    return rows.repartition(cores) if is_small else rows

@@ -36,6 +36,7 @@ def test_long_paths_and_small_chunks_give_the_same_values(monkeypatch):
     monkeypatch.setattr(trees, "MAX_TABULATED_INPUTS", 2)
     monkeypatch.setattr(trees, "_CHUNK_ELEMENTS", 100)
     monkeypatch.setattr(trees, "_BLOCK_ELEMENTS", 2000)
+    monkeypatch.setattr(trees, "_GROUP_NODES", 1)
     random = np.random.default_rng(5)
     rows, background = random.normal(size=(7, 6)), random.normal(size=(5, 6))
     assert_matches_brute_force([random_tree(random, 6, 6, leaf_chance=0.05) for _ in range(2)], rows, background)

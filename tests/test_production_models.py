@@ -1,18 +1,47 @@
-"""Ensembles of the production size, judged on the later snapshots. These take minutes."""
+"""Ensembles of the production size, judged on the later snapshots."""
+
+from functools import partial
 
 import numpy as np
 import pytest
 
 from loyalens.ml.encoding import fit_inputs
+from loyalens.ml.selection import CHURN, VALUE
 from loyalens.operators.cleaning import complete_rows
 from loyalens.plans import explanation, training
 from loyalens.plans.common_sql import COMPLETE
+from loyalens.runtime import run_together
 from loyalens.schemas import MODELING_TABLE
 from loyalens.sources.tables import read_table
 from tests import brute_force
 from tests.support import run_sql, tuples
 
-pytestmark = pytest.mark.slow
+
+def fitted_once(learner):
+    """Here the number of training rows tells the whole table from its training split."""
+    models = {}
+
+    def fit(rows, settings):
+        if (rows.size, settings) not in models:
+            models[rows.size, settings] = learner(rows, settings)
+        return models[rows.size, settings]
+
+    return fit
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    """The analyses that fit every model, run at once. Later ones in this module reuse their fits."""
+    analyses = (
+        *(training.churn_random_forest, training.churn_boosted, training.select_churn_model),
+        *(training.value_random_forest, training.value_boosted, training.select_value_model),
+    )
+    with pytest.MonkeyPatch.context() as patch:
+        for task in (CHURN, VALUE):
+            for name, learner in task.learners.items():
+                patch.setitem(task.learners, name, fitted_once(learner))
+        tables = run_together(spark, *[partial(analysis, spark, data_dir) for analysis in analyses])
+        yield {analysis: table.toPandas() for analysis, table in zip(analyses, tables)}
 
 
 def labelled(spark, data_dir, label, scores):
@@ -26,17 +55,18 @@ def labelled(spark, data_dir, label, scores):
 
 
 @pytest.mark.parametrize(("analysis", "slack"), [(training.churn_random_forest, 0.05), (training.churn_boosted, 0.07)])
-def test_churn_ensembles_rank_nearly_as_well_as_the_logistic_model(spark, data_dir, analysis, slack):
-    (train, seen), (later, unseen) = labelled(spark, data_dir, "churn_30d", analysis(spark, data_dir).toPandas())
+def test_churn_ensembles_rank_nearly_as_well_as_the_logistic_model(spark, data_dir, results, analysis, slack):
+    (train, seen), (later, unseen) = labelled(spark, data_dir, "churn_30d", results[analysis])
     log_odds = unseen @ brute_force.logistic_optimum(seen[:, :-1], train.churn_30d.to_numpy())
     scores, labels = later.churn_probability.to_numpy(), later.churn_30d.to_numpy()
     assert 0 <= scores.min() and scores.max() <= 1
     assert brute_force.roc_auc(scores, labels) >= brute_force.roc_auc(log_odds, labels) - slack
+    assert (scores.mean() > train.churn_30d.mean() + 0.04) == (analysis is training.churn_random_forest)
 
 
 @pytest.mark.parametrize("analysis", [training.value_random_forest, training.value_boosted])
-def test_revenue_ensembles_explain_nearly_as_much_as_least_squares(spark, data_dir, analysis):
-    scores = analysis(spark, data_dir).toPandas()
+def test_revenue_ensembles_explain_nearly_as_much_as_least_squares(spark, data_dir, results, analysis):
+    scores = results[analysis]
     (train, seen), (later, unseen) = labelled(spark, data_dir, "next_30d_revenue", scores)
     linear = unseen @ np.linalg.lstsq(seen, train.next_30d_revenue)[0]
 
@@ -44,17 +74,44 @@ def test_revenue_ensembles_explain_nearly_as_much_as_least_squares(spark, data_d
         return 1 - ((predictions - later.next_30d_revenue) ** 2).mean() / later.next_30d_revenue.var(ddof=0)
 
     assert r2(later.predicted_revenue) >= r2(linear) - 0.07
+    if analysis is training.value_random_forest:
+        assert scores.predicted_revenue.between(train.next_30d_revenue.min(), train.next_30d_revenue.max()).all()
+
+
+def test_churn_candidates_come_near_a_logistic_fit_on_all_rows(spark, data_dir, results):
+    (rows, inputs), _ = labelled(spark, data_dir, "churn_30d", results[training.churn_boosted])
+    labels, board = rows.churn_30d.to_numpy(), results[training.select_churn_model]
+    reachable = brute_force.roc_auc(inputs @ brute_force.logistic_optimum(inputs[:, :-1], labels), labels)
+    assert list(board.roc_auc) == pytest.approx([reachable] * 3, abs=0.12)
+    assert list(board.roc_auc[board.selected]) == [board.roc_auc.max()]
+
+
+def test_revenue_candidates_come_near_least_squares_on_all_rows(spark, data_dir, results):
+    (rows, inputs), _ = labelled(spark, data_dir, "next_30d_revenue", results[training.value_boosted])
+    labels, board = rows.next_30d_revenue.to_numpy(), results[training.select_value_model]
+    reachable = 1 - ((inputs @ np.linalg.lstsq(inputs, labels)[0] - labels) ** 2).mean() / labels.var()
+    assert list(board.r2) == pytest.approx([reachable] * 3, abs=0.12)
+    assert list(board.rmse[board.selected]) == [board.rmse.min()]
+
+
+def test_the_training_report_names_the_winners_of_the_comparisons(spark, data_dir, results):
+    report = training.train_all_models(spark, data_dir).toPandas()
+    winners = report[(report.metric == "selected") & (report.value == 1)].sort_values("section")
+    boards = results[training.select_churn_model], results[training.select_value_model]
+    assert len(report) == 57 and list(winners.name) == [board.model[board.selected].item() for board in boards]
 
 
-def test_attributions_of_trained_ensembles_are_measured_from_the_background(spark, small_data_dir):
-    customers = run_sql(small_data_dir, f"FROM modeling_table WHERE {COMPLETE} ORDER BY md5('42:' || customer_id)")
-    explained = explanation.trained_model_attributions(spark, small_data_dir).toPandas()
+@pytest.mark.usefixtures("results")
+def test_attributions_of_trained_ensembles_are_measured_from_the_background(spark, data_dir):
+    customers = run_sql(data_dir, f"FROM modeling_table WHERE {COMPLETE} ORDER BY md5('42:' || customer_id)")
+    explained = explanation.trained_model_attributions(spark, data_dir).toPandas()
     totals = explained.pivot_table("attribution", "customer_id", ["task", "model"], "sum")
     assert totals.shape == (len(customers), 4) and (totals.std() > 0).all()
     assert totals.loc[customers["customer_id"][:100].to_pylist()].mean().to_numpy() == pytest.approx(0, abs=1e-9)
 
 
-def test_the_full_run_finishes_in_its_second_start(spark, small_data_dir):
-    summary = sorted(tuples(training.full_run(spark, small_data_dir)))
+@pytest.mark.usefixtures("results")
+def test_the_full_run_finishes_in_its_second_start(spark, data_dir):
+    summary = sorted(tuples(training.full_run(spark, data_dir)))
     assert [row[2] for row in summary] == [1, 1, 1, 2, 2]
     assert [summary[stage][3] for stage in (1, 3, 4)] == [57, 20, 12]

@@ -2,13 +2,16 @@ import math
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.ml.linalg import SparseVector
+from pyspark.sql import functions as F
 
 from loyalens.jobs import score
 from loyalens.ml import encoding, scoring
-from loyalens.ml import model as model_store
 from loyalens.ml.encoding import Input
 from loyalens.ml.model import Model, load_model, save_model
+from loyalens.ml.trees import on_complete_rows
 from loyalens.schemas import CUSTOMERS, MODELING_TABLE, PREDICTIONS
 from loyalens.sources.files import MissingInputError
 from tests.samples import CHURN_MODEL, INCOMPLETE_CUSTOMERS, SEGMENT_MODEL, VALUE_MODEL, deliver_raw_tables
@@ -41,14 +44,14 @@ def test_encoding_refuses_no_rows_and_endless_categories(spark):
     with pytest.raises(ValueError, match="no usable rows"):
         encoding.fit_inputs(frame(spark, MODELING_TABLE, []))
     with pytest.raises(ValueError, match="Too many distinct values in plan"):
-        encoding.fit_indicators(spark.range(encoding.MAX_CATEGORIES + 1).selectExpr("string(id) AS plan"), ["plan"])
+        encoding.fit_indicators(spark.range(1_001).selectExpr("string(id) AS plan"), ["plan"], max_categories=1_000)
 
 
 def test_only_a_small_sample_can_be_fetched_as_a_matrix(spark):
     inputs = [Input("id", "id", None, 1.0, 2.0)]
-    assert encoding.as_matrix(spark.range(100).orderBy("id").limit(2), inputs).tolist() == [[-0.5], [0.0]]
+    assert encoding.as_matrix(spark.range(100).orderBy("id").limit(2), inputs, 2).tolist() == [[-0.5], [0.0]]
     with pytest.raises(ValueError, match="Too many sampled rows"):
-        encoding.as_matrix(spark.range(encoding.MAX_SAMPLE_ROWS + 1), inputs)
+        encoding.as_matrix(spark.range(10_001), inputs, 10_000)
 
 
 def test_probabilities_stay_in_range_when_inputs_overflow(spark):
@@ -58,11 +61,21 @@ def test_probabilities_stay_in_range_when_inputs_overflow(spark):
     assert_rows(found, [(1e308, 1.0), (0.9e308, 0.0), (-1e300, 0.0), (None, None)])
 
 
-def test_a_model_with_the_most_categories_allowed_can_be_scored(spark):
-    numbers = range(encoding.MAX_CATEGORIES)
-    model = Model([Input(f"cat__plan_{n}", "plan", str(n)) for n in numbers], 0.5, [float(n) for n in numbers])
-    rows = frame(spark, "plan string", [("987",), ("unseen",)])
-    assert_rows(rows.select(scoring.raw_output(model)), [(987.5,), (0.5,)])
+def test_thousands_of_categories_are_encoded_and_scored_with_none_dropped(spark):
+    rows = spark.range(5_001).selectExpr("id", "format_string('%04d', id) AS plan")
+    inputs = encoding.fit_indicators(rows.where("id < 5000"), ["plan"])
+    model = Model(inputs, 0.5, [float(n) for n in range(5_000)])
+    dense = encoding.encoded(inputs)
+    found = rows.select("id", F.size(dense), F.array_position(dense, 1.0) - 1, scoring.raw_output(model))
+    assert_rows(found, [*((n, 5_000, n, n + 0.5) for n in range(5_000)), (5_000, 5_000, -1, 0.5)])
+    assert rows.where("id = 987").select(encoding.as_vector(inputs)).first()[0] == SparseVector(5_000, {987: 1.0})
+
+
+def test_trees_are_walked_only_for_the_rows_that_ask_for_them():
+    walked = []
+    numbers, values = pa.array([[0, 2]] * 3), pa.array([None, [5.0, 1.0], [None, 1.0]])
+    totals = on_complete_rows(lambda inputs: walked.extend(inputs.tolist()) or inputs.sum(axis=1), numbers, values, 3)
+    assert walked == [[5.0, 0.0, 1.0]] and totals == pytest.approx([math.nan, 6.0, math.nan], nan_ok=True)
 
 
 def test_a_missing_feature_gives_no_forecast(spark):
@@ -76,7 +89,7 @@ def test_saved_models_score_like_the_originals(spark, sample_models):
     assert_rows(scoring.score_customers(rows, *score.load_scoring_models(spark, sample_models)), SCORES)
 
 
-def test_saving_replaces_a_model_and_loading_checks_name_and_size(spark, folder, monkeypatch):
+def test_saving_replaces_a_model_and_loading_checks_its_name(spark, folder):
     save_model(spark, CHURN_MODEL, folder, "value")
     save_model(spark, VALUE_MODEL, folder, "value")
     assert load_model(spark, folder, "value").intercept == VALUE_MODEL.intercept
@@ -85,8 +98,8 @@ def test_saving_replaces_a_model_and_loading_checks_name_and_size(spark, folder,
             load_model(spark, store, "churn")
     with pytest.raises(ValueError, match="cannot name a model"):
         save_model(spark, CHURN_MODEL, folder, "..")
-    monkeypatch.setattr(model_store, "MAX_TREE_NODES", 2)
-    with pytest.raises(ValueError, match="more than 2 tree nodes"):
+    save_model(spark, VALUE_MODEL, f"{folder}/nested", "value")
+    with pytest.raises(ValueError, match="several models named"):
         load_model(spark, folder, "value")
 
 

@@ -2,11 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from loyalens.ml import segmentation, training
+from loyalens.ml import attributions, segmentation, training
 from loyalens.ml.encoding import encoded, fit_inputs
+from loyalens.ml.model import load_model, save_model
 from loyalens.ml.selection import CHURN, VALUE, Comparison
 from loyalens.ml.training import Settings
 from loyalens.plans import training as plans
@@ -17,8 +19,8 @@ from tests import brute_force
 from tests.samples import INCOMPLETE_CUSTOMERS, planted_customers
 from tests.support import frame, run_sql, tuples
 
-# Enough trees to find the planted signal. The production size is covered by the slow tests.
-SMALL_ENSEMBLES = Settings(trees=12, learning_rate=0.2)
+# Enough trees to find the planted signal. The production size has tests of its own.
+SMALL_ENSEMBLES = Settings(trees=12, forest_depth=8, learning_rate=0.2)
 
 
 def learned_inputs(spark, rows):
@@ -88,6 +90,62 @@ def test_exported_trees_score_like_mllib_and_find_the_signal(planted, held_out,
         assert (scores.mean() > labels.mean() + 0.04) == (learner == "random_forest")
 
 
+def depth_of(tree, node=0):
+    if tree.input_no[node] < 0:
+        return 0
+    return 1 + max(depth_of(tree, tree.left_no[node]), depth_of(tree, tree.right_no[node]))
+
+
+def test_leaf_size_stops_a_forest_that_can_then_be_saved_scored_and_explained(spark, planted, held_out, folder):
+    (grown,) = VALUE.fit(planted, "random_forest", settings=Settings(trees=3))
+    assert all(12 < depth_of(tree) < training.MLLIB_MAX_DEPTH for tree in grown.trees)
+    assert all(2000 / 12 < (tree.input_no < 0).sum() <= 2000 / 3 for tree in grown.trees)
+
+    save_model(spark, grown, folder, "value")
+    assert spark.read.parquet(f"{folder}/value").agg(F.max(F.size("trees"))).first()[0] == 1
+    model, rows = load_model(spark, folder, "value"), held_out.where("customer_id < 50")
+    background = attributions.sampled_background(rows, model, size=10)
+    explained = rows.select(VALUE.predict(model), attributions.attributions(model, background))
+    scores, shares = map(np.array, zip(*tuples(explained)))
+    assert scores == pytest.approx(brute_force.raw_output(grown, brute_force.encode(grown.inputs, rows.toPandas())))
+    assert shares.sum(axis=1) == pytest.approx(scores - brute_force.raw_output(grown, background).mean())
+
+
+def test_the_rows_per_tree_bound_the_size_of_a_forest(planted):
+    (model,) = VALUE.fit(planted, "random_forest", settings=Settings(trees=2, forest_rows=200))
+    assert all(200 / 12 < (tree.input_no < 0).sum() <= 250 / 3 for tree in model.trees)
+
+
+def test_a_boosting_step_is_the_learning_rate_times_the_mean_residual(planted):
+    (model,) = VALUE.fit(planted, "boosted", settings=Settings(trees=2, draw_share=1.0))
+    rows = VALUE.usable_rows(planted).toPandas()
+    start, steps = (brute_force.tree_output(tree, brute_force.encode(model.inputs, rows)) for tree in model.trees)
+    residuals = (rows.next_30d_revenue - start).groupby(steps).mean()
+    assert len(residuals) > 8 and residuals.index.to_numpy() == pytest.approx(0.05 * residuals.to_numpy())
+
+
+@pytest.mark.parametrize("learner", ["random_forest", "boosted"])
+def test_cores_and_input_layout_do_not_choose_the_model(planted, monkeypatch, learner):
+    monkeypatch.setattr(training, "BOOSTING_ROWS_PER_TASK", 500)
+    monkeypatch.setattr(training, "FOREST_ROWS_PER_TASK", 500)
+    rows, outputs = VALUE.usable_rows(planted).toPandas(), []
+    for cores in (2, 5):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        settings = Settings(trees=3, forest_depth=3, boosting_depth=2)
+        (model,) = VALUE.fit(planted.repartition(cores), learner, settings=settings)
+        outputs.append(brute_force.raw_output(model, brute_force.encode(model.inputs, rows)))
+    assert outputs[0] == pytest.approx(outputs[1])
+
+
+def test_linear_models_of_many_categories_reach_the_optimum(planted):
+    rows = CHURN.usable_rows(planted).withColumn("region", F.expr("string(customer_id % 300)"))
+    (model,) = CHURN.fit(rows, "logistic")
+    table = rows.toPandas()
+    optimum = brute_force.logistic_optimum(brute_force.encode(model.inputs, table), table.churn_30d.to_numpy())
+    assert len(model.inputs) > training.NEWTON_MAX_INPUTS
+    assert [*model.weights, model.intercept] == pytest.approx(optimum, abs=2e-3)
+
+
 def test_the_first_candidate_wins_ties_and_undefined_scores():
     def winner(task, metric, *values):
         scores = {name: {metric: value} for name, value in zip("abc", values)}
@@ -126,6 +184,34 @@ def test_fewer_distinct_points_than_segments(spark):
     assert all(row.segment == row.recency_days for row in segmentation.with_segments(rows, model).collect())
 
 
+def test_segments_that_tie_on_a_feature_are_ordered_by_the_next(spark):
+    constants = [f"1 AS {name}" for name in NUMERIC_FEATURES[2:]]
+    clustered = "IF(id % 11 = 0, 77, 0) AS recency_days", "id % 7 DIV 3 * 10 * sign(id % 11) AS frequency_30d"
+    model = segmentation.fit_segments(spark.range(9_999).selectExpr("id AS customer_id", *clustered, *constants))
+    features = [[at * each.spread + each.center for at, each in zip(own, model.inputs[:2])] for own in model.centroids]
+    assert np.array(features) == pytest.approx(np.array([[0, 0], [0, 10], [0, 20], [77, 0]]), abs=1e-9)
+
+
+def passes_over(points):
+    """What ``summing`` yields, over two blocks in this process."""
+    hashes = np.random.default_rng(0).integers(-(2**52), 2**52, len(points))
+    blocks = np.array_split(np.column_stack([points, np.ones(len(points)), hashes]), 2)
+    return lambda statistic, merge=np.add: merge(*(statistic(block).ravel() for block in blocks))
+
+
+def test_seeds_are_drawn_from_all_rows_in_proportion_to_squared_distance():
+    points = np.arange(5_000.0)[:, None]
+    salts = np.random.default_rng(1).integers(2**64, size=(1, 4_000), dtype=np.uint64) | 1
+    (cost,), draws = segmentation._draw_rows(passes_over(points), np.zeros((1, 1, 1)), salts)
+    assert cost == (points**2).sum() and len(np.unique(draws)) > 2_000
+    assert np.quantile(draws, [1 / 8, 27 / 64]) == pytest.approx([2_500, 3_750], rel=0.04)
+
+
+def test_an_emptied_cluster_starts_again_from_the_farthest_row():
+    points, stranded = np.array([[0.0], [1.0], [10.0], [11.0], [30.0]]), np.array([[[0.0], [10.0], [-99.0]]])
+    assert segmentation._converge(stranded, passes_over(points), 10).ravel().tolist() == [0.5, 10.5, 30.0]
+
+
 def test_projection_is_onto_the_leading_singular_vectors(spark, tables, standardised):
     directions = np.linalg.svd(standardised, full_matrices=False).Vh[:2]
     directions *= np.sign([direction[np.abs(direction).argmax()] for direction in directions])[:, None]
