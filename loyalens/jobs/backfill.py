@@ -11,7 +11,7 @@ from loyalens.operators.features import features_over_time
 from loyalens.runtime import run_together, staged
 from loyalens.schemas import CUSTOMERS, EVENTS, TRANSACTIONS
 from loyalens.sources.stores import BatchTable
-from loyalens.sources.tables import read_tables
+from loyalens.sources.tables import parsing_csv_once, read_tables
 
 FEATURE_HISTORY = "feature_history"
 
@@ -20,6 +20,7 @@ def _history(spark: SparkSession, output_folder: str) -> BatchTable:
     return BatchTable(spark, f"{output_folder}/{FEATURE_HISTORY}", "as_of_date")
 
 
+@parsing_csv_once
 def run_backfill(
     spark: SparkSession,
     input_folder: str,

@@ -4,34 +4,38 @@ Its output folder holds:
 
 - ``customer_features/``: the mart as Parquet
 - ``customer_features.csv/``: the same without ``etl_run_ts``
-- ``quarantine/<table>/``: the facts that broke a rule, with their ``reasons``
+- ``quarantine/<table>/``: the rows that broke a rule, with their ``reasons`` and any ``unreadable`` values
 - ``data_quality.json``: the gate's counts for the deduplicated input, written last
 """
 
+from dataclasses import replace
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loyalens.operators import features, gate
 from loyalens.operators.cleaning import unique_customers, unique_facts, with_run_stamp
-from loyalens.operators.joins import join_per_customer, salted_join
+from loyalens.operators.joins import MAX_BROADCAST_IDS, join_per_customer, salted_join
 from loyalens.runtime import run_together, staged
-from loyalens.schemas import CUSTOMERS, DEFAULT_AS_OF, EVENTS, MODELING_TABLE, TRANSACTIONS, Table
+from loyalens.schemas import CUSTOMERS, DEFAULT_AS_OF, EVENTS, LABELS, MODELING_TABLE, TRANSACTIONS, Table
 from loyalens.sources import files
 from loyalens.sources.csv_files import write_csv
 from loyalens.sources.reports import write_report
-from loyalens.sources.tables import read_tables, write_parquet
+from loyalens.sources.tables import UNREADABLE, parsing_csv_once, read_as_delivered, read_tables, write_parquet
 
 MART = "customer_features"
 MART_EXPORT = "customer_features.csv"
 QUARANTINE = "quarantine"
 GATE_REPORT = "data_quality.json"
 
-MAX_BROADCAST_IDS = 2_000_000
+_LABELS_ONLY = replace(MODELING_TABLE, schema=StructType([MODELING_TABLE.schema[n] for n in ("customer_id", *LABELS)]))
+INPUTS = (CUSTOMERS, EVENTS, TRANSACTIONS, _LABELS_ONLY)
 
 
+@parsing_csv_once
 def run_etl(
     spark: SparkSession,
     input_folder: str,
@@ -39,37 +43,42 @@ def run_etl(
     as_of: datetime = DEFAULT_AS_OF,
     *,
     quarantine: bool = True,
-    multiline_csv: bool = True,
     now: datetime | None = None,
 ) -> dict[str, int]:
     """Publish one row of features per labelled customer, and return the gate's counts.
 
     The input folder holds customers, events, transactions and the modeling table (for its labels), each
-    as Parquet or CSV. Repeated rows are always repaired. Facts that break a rule are quarantined; with
-    ``quarantine`` off they raise ``QualityGateError`` before anything is published.
+    as Parquet or CSV. Repeated rows are always repaired. Facts that break a rule are quarantined, and so is
+    every row that has an unreadable value or no key. With ``quarantine`` off any of them raises
+    ``QualityGateError`` before anything is published. Facts are scanned again only if some broke a rule.
     """
-    customers, events, transactions, labels = read_tables(
-        spark, input_folder, CUSTOMERS, EVENTS, TRANSACTIONS, MODELING_TABLE, multiline=multiline_csv
-    )
+    usable, unusable = zip(*[_screen(read_as_delivered(spark, input_folder, table), table) for table in INPUTS])
+    customers, events, transactions, labels = usable
     with staged(_ledger(customers, events, transactions, as_of)) as ledger:
         unknown_ids = ledger.where("customers IS NULL").select("customer_id")
-        totals, unknown_count = run_together(spark, gate.ledger_counts(ledger).first, unknown_ids.count)
-        counts = totals.asDict()
+        totals, set_aside, unknown_count = run_together(
+            spark, gate.ledger_counts(ledger).first, _unusable_counts(unusable).first, unknown_ids.count
+        )
+        counts = totals.asDict() | set_aside.asDict()
+        counts["passed"] = counts.pop("passed") and not any(set_aside)
         if not quarantine:
             gate.enforce(counts)
-        mart = features.with_labels(features.finish_features(ledger.where("customers > 0"), as_of), labels)
-
-        def quarantine_facts(facts: DataFrame, table: Table) -> None:
-            flagged = gate.broken_rules(_with_registration(facts, unknown_ids, unknown_count), table, as_of)
-            write_parquet(_with_reasons(flagged, table), f"{output_folder}/{QUARANTINE}/{table.name}")
-
-        run_together(
-            spark,
-            partial(write_parquet, with_run_stamp(mart, "etl_run_ts", now), f"{output_folder}/{MART}"),
-            partial(write_csv, mart, f"{output_folder}/{MART_EXPORT}"),
-            partial(quarantine_facts, events, EVENTS),
-            partial(quarantine_facts, transactions, TRANSACTIONS),
-        )
+
+        def publish_mart() -> None:
+            mart = features.with_labels(features.finish_features(ledger.where("customers > 0"), as_of), labels)
+            write_parquet(with_run_stamp(mart, "etl_run_ts", now), f"{output_folder}/{MART}")
+            written = spark.read.schema(mart.schema).parquet(f"{output_folder}/{MART}")
+            write_csv(written, f"{output_folder}/{MART_EXPORT}")
+
+        def publish_quarantine(table: Table, rows: DataFrame, rejected: DataFrame) -> None:
+            rejected = rejected.where(F.lit(any(set_aside)))
+            if any(counts[name] for name in gate.VIOLATIONS if name.endswith(f"_{table.short_name}")):
+                flagged = gate.broken_rules(_with_registration(rows, unknown_ids, unknown_count), table, as_of)
+                rejected = rejected.unionByName(_with_reasons(flagged, table), allowMissingColumns=True)
+            write_parquet(rejected, f"{output_folder}/{QUARANTINE}/{table.name}")
+
+        quarantines = [partial(publish_quarantine, *each) for each in zip(INPUTS, usable, unusable)]
+        run_together(spark, publish_mart, *quarantines)
     write_report(spark, counts, f"{output_folder}/{GATE_REPORT}")
     return counts
 
@@ -94,6 +103,23 @@ def publish_gate(stages: DataFrame, output_folder: str, stage: str = "deduplicat
     return counts
 
 
+def _screen(delivered: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
+    """The rows that have their key and lost no value, and all others with their ``reasons``."""
+    (key,) = table.key
+    is_usable = F.isnotnull(key) & F.isnull(UNREADABLE)
+    reason = F.when(F.isnotnull(UNREADABLE), "bad_value").otherwise("no_key")
+    return (
+        delivered.where(is_usable).drop(UNREADABLE),
+        delivered.where(~is_usable).select(*table.columns, F.array(reason).alias("reasons"), UNREADABLE),
+    )
+
+
+def _unusable_counts(unusable: tuple[DataFrame, ...]) -> DataFrame:
+    """Parquet records how many nulls a column has, so for sound input this reads only the files' footers."""
+    reasons = reduce(DataFrame.union, (rows.selectExpr("reasons[0] || '_rows' AS reason") for rows in unusable))
+    return reasons.select(*[F.count_if(F.col("reason") == name).alias(name) for name in gate.UNUSABLE])
+
+
 def _ledger(customers: DataFrame, events: DataFrame, transactions: DataFrame, as_of: datetime) -> DataFrame:
     """Every customer id in any table, with its register row, its activity and the gate's tallies.
 

@@ -18,7 +18,7 @@ from loyalens.operators.sampling import sample_n
 from loyalens.runtime import checkpointed, run_together
 from loyalens.schemas import FEATURES, MODELING_TABLE
 from loyalens.sources.reports import read_report, write_csv_report, write_report
-from loyalens.sources.tables import Source, read_source
+from loyalens.sources.tables import Source, parsing_csv_once, read_source
 
 REPORT = "shap_report.json"
 TASKS = ("churn", "value")
@@ -28,6 +28,7 @@ TOP_INPUTS = 10
 log = logging.getLogger(__name__)
 
 
+@parsing_csv_once
 def run_explanation(
     spark: SparkSession,
     source: Source,

@@ -8,12 +8,13 @@ from loyalens.operators.sampling import baseline_current_split
 from loyalens.runtime import run_together
 from loyalens.schemas import MODELING_TABLE, MONITORED_FEATURES
 from loyalens.sources.reports import read_report, write_report
-from loyalens.sources.tables import Source, read_source
+from loyalens.sources.tables import Source, parsing_csv_once, read_source
 
 REPORT = "monitoring_report.json"
 SECTIONS = ("missing_rates", "psi", "business")
 
 
+@parsing_csv_once
 def run_monitoring(
     spark: SparkSession, source: Source, output_folder: str, current_source: Source | None = None
 ) -> dict[str, dict[str, float | None]]:

@@ -13,7 +13,7 @@ from loyalens.operators.requests import SCORING_ENDPOINTS, each_request_once, re
 from loyalens.runtime import run_together
 from loyalens.schemas import CUSTOMERS, DEFAULT_AS_OF, EVENTS, FEATURES, PREDICTIONS, TRANSACTIONS
 from loyalens.sources.stores import BatchTable
-from loyalens.sources.tables import read_tables, write_parquet
+from loyalens.sources.tables import parsing_csv_once, read_tables, write_parquet
 
 PREDICTIONS_TABLE = "predictions"
 UNSCORED = "unscored_customers"
@@ -46,6 +46,7 @@ def append_scores(
     predictions_table(features.sparkSession, output_folder).add(run_id, scores.select(PREDICTIONS.columns))
 
 
+@parsing_csv_once
 def score_raw_tables(
     spark: SparkSession,
     input_folder: str,

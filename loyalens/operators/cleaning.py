@@ -52,8 +52,12 @@ def dedupe_with_versions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return dedupe_by_key(versions, key, copies=F.sum("_rows"), versions=F.count("*")).drop("_rows")
 
 
-def normalize_types(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The columns of ``schema`` in its order and types. A value that cannot be converted becomes null."""
+def normalize_types(rows: DataFrame, schema: StructType, report_as: str | None = None) -> DataFrame:
+    """The columns of ``schema`` in its order and types. A value that cannot be converted becomes null.
+
+    ``report_as`` names a further column: a map from each column that lost a value so to that value as text, or
+    null if none did. Empty text is a missing value, not a lost one.
+    """
     absent = [name for name in schema.fieldNames() if name not in rows.columns]
     if absent:
         raise ValueError(f"The input lacks the columns {absent}; it has {rows.columns}.")
@@ -65,7 +69,15 @@ def normalize_types(rows: DataFrame, schema: StructType) -> DataFrame:
             value = F.regexp_replace(value, r"\.0\z", "")
         return value.try_cast(field.dataType).alias(field.name)
 
-    return rows.select(*map(converted, schema))
+    def loss(field: StructField) -> Column:
+        text = F.col(quoted(field.name)).cast("string")
+        return F.when(F.isnull(converted(field)) & (text != ""), F.struct(F.lit(field.name), text))
+
+    if report_as is None:
+        return rows.select(*map(converted, schema))
+    losses = [loss(field) for field in schema]
+    report = F.when(F.isnotnull(F.coalesce(*losses)), F.map_from_entries(F.array_compact(F.array(*losses))))
+    return rows.select(*map(converted, schema), report.alias(report_as))
 
 
 def measurable_rows(rows: DataFrame) -> DataFrame:

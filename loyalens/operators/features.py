@@ -41,11 +41,12 @@ _IN_HISTORY = f"age <= {HISTORY_DAYS}"
 
 
 def recent_facts(facts: DataFrame, table: Table, as_of: datetime, days: int = HISTORY_DAYS) -> DataFrame:
-    """The facts in the lookback that name a customer, each id once.
+    """The facts in the lookback that have an id and name a customer, each id once.
 
     A repeated id is a copy of the same row, so the filter can go first and reach the scan.
     """
-    return unique_facts(facts.where(in_lookback(table.time_column, as_of, days) & F.isnotnull("customer_id")), table)
+    named = " AND ".join(f"{name} IS NOT NULL" for name in (*table.key, "customer_id"))
+    return unique_facts(facts.where(in_lookback(table.time_column, as_of, days)).where(named), table)
 
 
 def _with_age(facts: DataFrame, table: Table, as_of: Instant) -> DataFrame:

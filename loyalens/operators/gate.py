@@ -24,6 +24,8 @@ VIOLATIONS = (
     "future_events",
     "future_transactions",
 )
+# Rows that cannot even enter a ledger: those with a value that does not fit its type, and others without their key.
+UNUSABLE = ("bad_value_rows", "no_key_rows")
 # What a ledger counts for each customer id. Null stands for none.
 LEDGER_TALLIES = (*SIZES, "negative_transactions", "future_events", "future_transactions")
 
@@ -36,7 +38,7 @@ class QualityGateError(ValueError):
         super().__init__(self.counts)
 
     def __str__(self) -> str:
-        found = ", ".join(f"{name}={self.counts[name]}" for name in SIZES + VIOLATIONS)
+        found = ", ".join(f"{name}={count}" for name, count in self.counts.items() if name != "passed")
         return f"The input did not pass the quality gate: {found}"
 
 
@@ -120,7 +122,7 @@ def gate_by_stage(
 
 def enforce(counts: Mapping[str, int]) -> None:
     """Raise ``QualityGateError`` if any violation was counted."""
-    if any(counts[name] > 0 for name in VIOLATIONS):
+    if any(counts.get(name) for name in VIOLATIONS + UNUSABLE):
         raise QualityGateError(counts)
 
 

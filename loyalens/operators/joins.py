@@ -11,6 +11,7 @@ from loyalens.runtime import fits_broadcast, in_one_wave, materialize, shuffle_p
 # A key with at least this share of the rows is split, so there are at most 1 / share of them.
 HOT_KEY_SHARE = 0.002
 _PROBE_FRACTION = 0.01
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def join_per_customer(
@@ -82,6 +83,27 @@ def with_registration(rows: DataFrame, customers: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, is_registered.alias("is_registered"))
 
 
+def batch_with_registration(
+    batch: DataFrame, registered_ids: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS
+) -> DataFrame:
+    """``with_registration`` for a cached batch that is small beside the distinct ``registered_ids``.
+
+    The batch's ids are counted and, within the limit, broadcast over a scan of the register, so that neither
+    is shuffled. A larger batch takes a salted join.
+    """
+    named = batch.select("customer_id").distinct()
+    count, lowest, highest = named.agg(F.count("*"), F.min("customer_id"), F.max("customer_id")).first()
+    is_small = count <= max_broadcast_ids
+    in_range = registered_ids.where(F.col("customer_id").between(lowest, highest))
+    known = in_range.join(F.broadcast(named) if is_small else named, "customer_id", "left_semi")
+    known = known.withColumn("_listed", F.lit(True))
+    if is_small:
+        joined = batch.join(F.broadcast(known), "customer_id", "left")
+    else:
+        joined = salted_join(batch, known, "customer_id", "left")
+    return joined.select(*batch.columns, F.isnotnull("_listed").alias("is_registered"))
+
+
 def orphan_rows(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """The rows whose ``customer_id`` is null or not in ``customers``."""
     return with_registration(rows, customers).where("NOT is_registered").drop("is_registered")

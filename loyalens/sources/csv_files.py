@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 from loyalens.operators.cleaning import normalize_types
 from loyalens.sources import files
 
+# The session setting that is "true" if no value in any CSV input spans lines, so that files can be split.
+SPLIT_SETTING = "spark.loyalens.csv.split"
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace an export with UTF-8 files that each have a header.
@@ -25,16 +28,23 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, *, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    *,
+    multiline: bool | None = None,
+    report_as: str | None = None,
 ) -> DataFrame:
     """Read a file or folder to ``schema``, or with inferred types if there is none.
 
-    Columns are matched by their header names, and a value that does not fit its type becomes null. A
-    file whose header differs from the others' is an error.
+    Columns are matched by their header names. A value that does not fit its type becomes null, and is listed
+    in the column ``report_as``. A file whose header differs from the others' is an error.
 
-    ``multiline`` allows line breaks inside quotes, but then one task reads each whole file. Switch it
-    off for very large files that have none.
+    ``multiline`` allows line breaks inside quotes, but then one task reads each whole file. It is on unless
+    ``SPLIT_SETTING`` is.
     """
+    if multiline is None:
+        multiline = spark.conf.get(SPLIT_SETTING, "false") != "true"
     reader = spark.read.options(
         header=True,
         encoding="UTF-8",
@@ -46,4 +56,4 @@ def read_csv(
     )
     if schema is None:
         return reader.csv(path, inferSchema=True)
-    return normalize_types(reader.csv(path), schema)
+    return normalize_types(reader.csv(path), schema, report_as)

@@ -1,5 +1,7 @@
 """Markers and small documents on whichever Hadoop file system a path names."""
 
+from typing import ClassVar
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
@@ -36,6 +38,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Text that changes when the file, or the set of files in the folder, does. No content is read."""
+    file_system, location = _locate(spark, path)
+    status, content = file_system.getFileStatus(location), file_system.getContentSummary(location)
+    return f"{status.getPath()} {status.getModificationTime()} {content.getFileCount()} {content.getLength()}"
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
@@ -68,11 +77,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 class OwnFolders:
-    """The folders that this run has created, which are the only ones it may remove again."""
+    """The folders that this process has created, which are the only ones it may remove again."""
+
+    _created: ClassVar[set[str]] = set()
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._created: set[str] = set()
 
     def claim(self, folder: str) -> None:
         """Call before writing ``folder``. One that is already there belongs to another run."""

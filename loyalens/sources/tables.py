@@ -1,9 +1,12 @@
 """Declared tables as batch or streaming DataFrames, and the Parquet sink."""
 
 from collections.abc import Sequence
+from contextlib import ContextDecorator, ExitStack
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loyalens.runtime import staged
 from loyalens.schemas import Table
 from loyalens.sources import files
 from loyalens.sources.csv_files import read_csv
@@ -11,8 +14,47 @@ from loyalens.sources.csv_files import read_csv
 # A DataFrame, a path to Parquet data or to CSV data (ending in .csv), or "table:<catalog name>".
 Source = DataFrame | str
 
+# The column of ``read_as_delivered`` that holds the values which could not be read to their types.
+UNREADABLE = "unreadable"
 
-def read_source(spark: SparkSession, source: Source, table: Table, *, multiline: bool = True) -> DataFrame:
+
+class _ParsedCopies(ContextDecorator):
+    """While any job is inside this context, each CSV input is parsed once into Parquet in the shared folder.
+
+    The copies are removed when the outermost job leaves, so no result may still be waiting to read them.
+    """
+
+    def __init__(self):
+        self._lock, self._jobs = RLock(), 0
+        self._copies: dict[tuple[str, str], DataFrame] = {}
+        self._folders = ExitStack()
+
+    def __enter__(self) -> None:
+        with self._lock:
+            self._jobs += 1
+
+    def __exit__(self, *_) -> None:
+        with self._lock:
+            self._jobs -= 1
+            if not self._jobs:
+                self._copies.clear()
+                self._folders.close()
+
+    def read(self, spark: SparkSession, path: str, table: Table) -> DataFrame:
+        key = files.fingerprint(spark, path), table.name
+        with self._lock:
+            if key not in self._copies:
+                parsed = read_csv(spark, path, table.schema, report_as=UNREADABLE)
+                if not self._jobs:
+                    return parsed
+                self._copies[key] = self._folders.enter_context(staged(parsed))
+            return self._copies[key]
+
+
+parsing_csv_once = _ParsedCopies()
+
+
+def read_source(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     """Open a job's input. CSV is converted to the table's types; anything else keeps the types it has."""
     if isinstance(source, DataFrame):
         return source
@@ -21,7 +63,7 @@ def read_source(spark: SparkSession, source: Source, table: Table, *, multiline:
     if not files.exists(spark, source):
         raise files.MissingInputError(f"Table {table.name} is missing: there is no {source}.")
     if source.rstrip("/").endswith(".csv"):
-        return read_csv(spark, source, table.schema, multiline=multiline)
+        return parsing_csv_once.read(spark, source, table).drop(UNREADABLE)
     return spark.read.parquet(source)
 
 
@@ -35,16 +77,24 @@ def table_path(spark: SparkSession, folder: str, table: Table) -> str:
     raise files.MissingInputError(f"Table {table.name} is missing: {folder} has no Parquet or CSV for it.")
 
 
-def read_table(spark: SparkSession, folder: str, table: Table, *, multiline: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read one of the tables in ``folder`` to its declared schema, so that no job is spent on inferring it."""
     path = table_path(spark, folder, table)
     if path.endswith(".csv"):
-        return read_csv(spark, path, table.schema, multiline=multiline)
+        return parsing_csv_once.read(spark, path, table).drop(UNREADABLE)
     return spark.read.schema(table.schema).parquet(path)
 
 
-def read_tables(spark: SparkSession, folder: str, *tables: Table, multiline: bool = True) -> list[DataFrame]:
-    return [read_table(spark, folder, table, multiline=multiline) for table in tables]
+def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
+    return [read_table(spark, folder, table) for table in tables]
+
+
+def read_as_delivered(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """``read_table`` with the column ``UNREADABLE``, which is null for a row that lost no value."""
+    path = table_path(spark, folder, table)
+    if path.endswith(".csv"):
+        return parsing_csv_once.read(spark, path, table)
+    return read_table(spark, folder, table).selectExpr("*", f"CAST(NULL AS map<string, string>) AS {UNREADABLE}")
 
 
 def stream_table(

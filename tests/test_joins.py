@@ -1,7 +1,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from loyalens.operators.joins import hot_keys, join_lookup, orphan_rows, unknown_customers, with_registration
+from loyalens.operators.joins import (
+    batch_with_registration,
+    hot_keys,
+    join_lookup,
+    orphan_rows,
+    unknown_customers,
+    with_registration,
+)
 from loyalens.runtime import session_settings
 from tests.support import assert_rows, frame, physical_plan, tuples
 
@@ -59,3 +66,11 @@ def test_repeated_customers_do_not_multiply_rows_and_null_is_an_orphan(spark, li
         assert ("BroadcastHashJoin" in physical_plan(flagged)) == (limit != -1)
         assert_rows(flagged, [(1, 1, True), (2, -2, False), (3, None, False)])
         assert_rows(orphan_rows(rows, customers), [(2, -2), (3, None)])
+
+
+@pytest.mark.parametrize("max_broadcast_ids", [3, 2])
+def test_the_register_is_shuffled_only_for_a_batch_over_the_limit(spark, without_broadcasts, max_broadcast_ids):
+    batch = frame(spark, "id int, customer_id bigint", [(1, 1), (2, -2), (3, None), (4, 1)])
+    flagged = batch_with_registration(batch, spark.range(50_000).toDF("customer_id"), max_broadcast_ids)
+    assert ("SortMergeJoin" in physical_plan(flagged)) == (max_broadcast_ids == 2)
+    assert_rows(flagged, [(1, 1, True), (2, -2, False), (3, None, False), (4, 1, True)])
