@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loyalens.operators.cleaning import unique_customers
 from loyalens.operators.deliveries import good_rows, parse_feed, rejected_lines
-from loyalens.runtime import run_together
+from loyalens.runtime import run_together, staged
 from loyalens.schemas import CUSTOMERS, Table
 from loyalens.sources.stores import KeyedTable
 
@@ -40,36 +40,46 @@ def read_line_outcomes(spark: SparkSession, output_folder: str, table: Table) ->
 
 
 def customer_table(spark: SparkSession, output_folder: str) -> KeyedTable:
-    """One row per customer, with the ``line_id`` it came from and the last merge's ``change_type``."""
-    return KeyedTable(spark, f"{output_folder}/{CUSTOMER_TABLE}", CUSTOMERS.key)
+    """One row per customer. One that a merge has touched has its ``line_id``, ``merge_no`` and ``change_type``."""
+    return KeyedTable(spark, f"{output_folder}/{CUSTOMER_TABLE}", CUSTOMERS.key, bucketed=True)
+
+
+def last_merge(spark: SparkSession, output_folder: str) -> DataFrame:
+    """Every customer, with whether the last merge ``inserted``, ``updated`` or ``kept`` them."""
+    table = customer_table(spark, output_folder)
+    change = F.when(F.col("merge_no") == table.last_upsert_number(), F.col("change_type")).otherwise("kept")
+    return table.read().select(*CUSTOMERS.columns, change.alias("change_type"))
 
 
 def start_customer_table(customers: DataFrame, output_folder: str) -> None:
     """Fill the customer table from an export of the register, unless it has been started before."""
     table = customer_table(customers.sparkSession, output_folder)
     if not table.exists():
-        table.replace(unique_customers(customers).selectExpr("*", "bigint(NULL) AS line_id", "'kept' AS change_type"))
+        unmerged = "bigint(NULL) AS line_id", "bigint(NULL) AS merge_no", "string(NULL) AS change_type"
+        table.replace(unique_customers(customers).selectExpr("*", *unmerged))
 
 
 def merge_customers(lines: DataFrame, output_folder: str) -> None:
     """Insert new customers and replace known ones, whole rows at a time.
 
     The highest line id wins, also against the line that a stored row came from. Deliveries can therefore
-    be merged at once, in any batches or repeatedly, with the same values in the end.
+    be merged at once, in any batches or repeatedly, with the same values in the end. Only the buckets of the
+    delivered ids are read, and only those ids are written.
     """
-    spark, parsed = lines.sparkSession, parse_feed(lines, CUSTOMERS)
-    table = customer_table(spark, output_folder)
-    change_type = "CASE WHEN every(is_stored) THEN 'kept' WHEN any(is_stored) THEN 'updated' ELSE 'inserted' END"
-    merged = (
-        table.read()
-        .selectExpr("* EXCEPT (change_type)", "true AS is_stored")
-        .unionByName(good_rows(parsed, CUSTOMERS).selectExpr("*", "false AS is_stored"))
-        .groupBy("customer_id")
-        .agg(F.max(F.struct("line_id", *CUSTOMERS.columns)).alias("row"), F.expr(change_type).alias("change_type"))
-        .select("row.*", "change_type")
-    )
-    run_together(
-        spark,
-        lambda: table.replace(merged.select(*CUSTOMERS.columns, "line_id", "change_type")),
-        lambda: quarantined_lines(spark, output_folder, CUSTOMERS).upsert(rejected_lines(parsed)),
-    )
+    spark = lines.sparkSession
+    table, quarantine = customer_table(spark, output_folder), quarantined_lines(spark, output_folder, CUSTOMERS)
+
+    def merge(delivered: DataFrame) -> None:
+        ids = delivered.select("customer_id").distinct()
+        stored = table.read_around(ids).join(ids, "customer_id", "left_semi").select(delivered.columns)
+        versions = stored.withColumn("is_stored", F.lit(True)).union(delivered.withColumn("is_stored", F.lit(False)))
+        merged = versions.groupBy("customer_id").agg(
+            F.max(F.struct("line_id", *CUSTOMERS.columns)).alias("row"),
+            F.lit(table.next_number()).cast("long").alias("merge_no"),
+            F.expr("IF(any(is_stored), 'updated', 'inserted') AS change_type"),
+        )
+        table.upsert(merged.select("row.*", "merge_no", "change_type"))
+
+    with staged(parse_feed(lines, CUSTOMERS)) as parsed:
+        good, rejected = good_rows(parsed, CUSTOMERS), rejected_lines(parsed)
+        run_together(spark, lambda: merge(good), lambda: quarantine.upsert(rejected))

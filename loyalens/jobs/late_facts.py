@@ -1,33 +1,38 @@
 """The late-data job: take in events and transactions delivered after the export, and refresh the features.
 
 The exported facts are never rewritten. New ones are kept beside them in ``late_<feed>/``, and only the
-customers they belong to are computed again and upserted into ``published_features/``.
+customers they belong to are computed again and upserted into ``published_features/``. If the output
+folder has a merged customer table, that is the register, and its new customers get their features too.
 """
 
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loyalens.jobs.ingest import quarantined_lines
+from loyalens.functions.times import in_lookback
+from loyalens.jobs.ingest import customer_table, quarantined_lines
 from loyalens.operators.cleaning import dedupe_by_key
 from loyalens.operators.deliveries import good_rows, parse_feed, rejected_lines
-from loyalens.operators.features import customer_features
+from loyalens.operators.features import HISTORY_DAYS, customer_features
 from loyalens.operators.joins import join_lookup
 from loyalens.runtime import run_together, staged
 from loyalens.schemas import CUSTOMERS, DEFAULT_AS_OF, EVENTS, MONITORED_FEATURES, TRANSACTIONS, Table
 from loyalens.sources import files
 from loyalens.sources.stores import BatchTable, KeyedTable
-from loyalens.sources.tables import read_table, read_tables
+from loyalens.sources.tables import parsing_csv_once, read_table
 
 PUBLISHED_FEATURES = "published_features"
 FACTS = (EVENTS, TRANSACTIONS)
 # Left in a batch of late facts once the published features reflect it.
 _REFLECTED = "_REFLECTED"
+# Holds the reporting instant of all published rows, or nothing while they are being replaced.
+_AS_OF = "_as_of"
 
 
 def published_features(spark: SparkSession, output_folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_folder}/{PUBLISHED_FEATURES}", ["customer_id"])
+    return KeyedTable(spark, f"{output_folder}/{PUBLISHED_FEATURES}", ["customer_id"], bucketed=True)
 
 
 def late_facts(spark: SparkSession, output_folder: str, table: Table) -> BatchTable:
@@ -40,6 +45,16 @@ def stored_facts(spark: SparkSession, input_folder: str, output_folder: str, tab
     return exported.unionByName(late.read()) if late.names() else exported
 
 
+def _register(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+    merged = customer_table(spark, output_folder)
+    return merged.read().select(CUSTOMERS.columns) if merged.exists() else read_table(spark, input_folder, CUSTOMERS)
+
+
+def _is_published(spark: SparkSession, output_folder: str, as_of: datetime) -> bool:
+    path = f"{output_folder}/{PUBLISHED_FEATURES}/{_AS_OF}"
+    return files.exists(spark, path) and files.read_text(spark, path) == as_of.isoformat()
+
+
 def _features(customers: DataFrame, events: DataFrame, transactions: DataFrame, as_of: datetime) -> DataFrame:
     return customer_features(customers, events, transactions, as_of).select("customer_id", *MONITORED_FEATURES)
 
@@ -49,8 +64,11 @@ def publish_features(
 ) -> None:
     """Publish the behavioural features of all registered customers from all stored facts."""
     facts = [stored_facts(spark, input_folder, output_folder, table) for table in FACTS]
-    features = _features(read_table(spark, input_folder, CUSTOMERS), *facts, as_of)
+    features = _features(_register(spark, input_folder, output_folder), *facts, as_of)
+    marker = f"{output_folder}/{PUBLISHED_FEATURES}/{_AS_OF}"
+    files.write_text(spark, marker)
     published_features(spark, output_folder).replace(features)
+    files.write_text(spark, marker, as_of.isoformat())
 
 
 def insert_new_facts(lines: DataFrame, input_folder: str, output_folder: str, table: Table) -> None:
@@ -61,7 +79,8 @@ def insert_new_facts(lines: DataFrame, input_folder: str, output_folder: str, ta
 
     def insert(delivered: DataFrame) -> None:
         # Asking which stored ids were delivered, not the reverse, spares them a shuffle if the delivery is small.
-        known = join_lookup(stored_ids, delivered.select(key).distinct(), key, "left_semi").distinct()
+        in_range = stored_ids.where(F.col(key).between(*delivered.agg(F.min(key), F.max(key)).first()))
+        known = in_range.join(delivered.select(key).distinct(), key, "left_semi").distinct()
         with staged(dedupe_by_key(delivered, table.key).join(known, key, "left_anti").drop("line_id")) as new:
             if not new.isEmpty():
                 late.put(f"{len(late.names()):010d}", new)
@@ -70,30 +89,61 @@ def insert_new_facts(lines: DataFrame, input_folder: str, output_folder: str, ta
         run_together(spark, lambda: insert(good_rows(parsed, table)), lambda: quarantine.upsert(rejected_lines(parsed)))
 
 
+def features_of(touched: DataFrame, input_folder: str, output_folder: str, as_of: datetime) -> DataFrame:
+    """The features of the registered ones among some distinct customer ids, from their recent facts alone."""
+    spark = touched.sparkSession
+
+    def recent(table: Table) -> DataFrame:
+        # Filtered first, because no filter can be pushed through the salt of a large lookup.
+        facts = stored_facts(spark, input_folder, output_folder, table)
+        in_history = facts.where(in_lookback(table.time_column, as_of, HISTORY_DAYS))
+        return join_lookup(in_history, touched, "customer_id", "left_semi")
+
+    customers = _register(spark, input_folder, output_folder).join(touched, "customer_id", "left_semi")
+    return _features(customers, *map(recent, FACTS), as_of)
+
+
+def _newcomers(spark: SparkSession, output_folder: str) -> list[DataFrame]:
+    """The ids of delivered customers who have no published features, if there are any."""
+    merged = customer_table(spark, output_folder)
+    if not merged.exists():
+        return []
+    delivered = merged.read().where("line_id IS NOT NULL").select("customer_id")
+    published = published_features(spark, output_folder).read_around(delivered)
+    new = delivered.join(published.join(delivered, "customer_id", "left_semi"), "customer_id", "left_anti")
+    return [] if new.isEmpty() else [new]
+
+
 def refresh_features(
     spark: SparkSession, input_folder: str, output_folder: str, as_of: datetime = DEFAULT_AS_OF
 ) -> None:
-    """Compute again the customers with late facts that the published features do not reflect yet."""
+    """Compute again the customers who are new, or have late facts that the published features do not reflect."""
+    if not _is_published(spark, output_folder, as_of):
+        raise ValueError(f"No features are published as of {as_of}, and one table cannot mix reporting instants.")
     stores = [late_facts(spark, output_folder, table) for table in FACTS]
     batches = [store.path_of(name) for store in stores for name in store.names()]
     pending = [batch for batch in batches if not files.exists(spark, f"{batch}/{_REFLECTED}")]
-    if not pending:
+    sources = _newcomers(spark, output_folder)
+    if pending:
+        sources.append(spark.read.schema("customer_id bigint").parquet(*pending))
+    if not sources:
         return
-    touched = spark.read.schema("customer_id bigint").parquet(*pending).distinct()
-    tables = read_tables(spark, input_folder, CUSTOMERS)
-    tables += [stored_facts(spark, input_folder, output_folder, table) for table in FACTS]
-    theirs = [join_lookup(rows, touched, "customer_id", "left_semi") for rows in tables]
-    published_features(spark, output_folder).upsert(_features(*theirs, as_of))
+    with staged(reduce(DataFrame.union, sources).distinct()) as touched:
+        published_features(spark, output_folder).upsert(features_of(touched, input_folder, output_folder, as_of))
     for batch in pending:
         files.write_text(spark, f"{batch}/{_REFLECTED}")
 
 
+@parsing_csv_once
 def apply_deliveries(
     lines: DataFrame, input_folder: str, output_folder: str, as_of: datetime = DEFAULT_AS_OF
 ) -> None:
-    """Take in delivered lines and bring the features up to date. Repeating it, also after a stop, is safe."""
+    """Take in delivered lines and bring the features up to date. Repeating it, also after a stop, is safe.
+
+    Features that were published for another ``as_of`` are first rebuilt for all customers.
+    """
     spark = lines.sparkSession
-    if not published_features(spark, output_folder).exists():
+    if not _is_published(spark, output_folder, as_of):
         publish_features(spark, input_folder, output_folder, as_of)
     run_together(spark, *[partial(insert_new_facts, lines, input_folder, output_folder, t) for t in FACTS])
     refresh_features(spark, input_folder, output_folder, as_of)

@@ -41,7 +41,7 @@ def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     output_folder = new_workspace(spark, "customers")
     ingest.start_customer_table(read_table(spark, data_dir, CUSTOMERS), output_folder)
     ingest.merge_customers(read_table(spark, data_dir, LANDING_LINES), output_folder)
-    return ingest.customer_table(spark, output_folder).read().drop("line_id")
+    return ingest.last_merge(spark, output_folder)
 
 
 def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,19 @@ Every change is one Spark write into a subfolder of its own, and counts once its
 there. A table takes one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyalens.sources import files
 from loyalens.sources.tables import write_parquet
 
+# The session setting for the number of buckets in new tables with a row per customer.
+BUCKETS_SETTING = "spark.loyalens.table.buckets"
+DEFAULT_BUCKETS = 16
+
 
 class BatchTable:
     """A table that grows by named batches, stored as ``<folder>/<column>=<name>``.
@@ -62,53 +67,147 @@ class BatchTable:
 class KeyedTable:
     """A table with one row per key: a full version, and the changed rows written since.
 
-    An upsert writes only its own rows. Once there are more than ``max_changes`` of them they are folded
-    into a new full version, which bounds the work of a read.
+    An upsert writes only its own rows. Once more than ``max_changes`` of them have piled up they are folded
+    into the rows before them, which bounds the work of a read.
+
+    A ``bucketed`` table is divided by a hash of the first key column, and each bucket is read and folded on
+    its own. The number of buckets is taken from ``BUCKETS_SETTING`` when the table is first written.
+
+    A version is removed once neither the table nor its state before the last fold needs it, and only by the
+    process that wrote it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], max_changes: int = 20):
+    def __init__(
+        self, spark: SparkSession, folder: str, key: Sequence[str], max_changes: int = 20, bucketed: bool = False
+    ):
         self.key, self.max_changes = list(key), max_changes
+        self._spark, self._bucketed = spark, bucketed
         self._versions = BatchTable(spark, folder, "version")
         self._own_folders = files.OwnFolders(spark)
+        self._buckets_by_version: dict[str, set[int]] = {}
 
     def exists(self) -> bool:
-        return bool(self._live_versions())
+        return any(map(self._versions.has, self._versions.started_names()))
+
+    def next_number(self) -> int:
+        """The number that the next version will have."""
+        return max(map(_number, self._versions.names()), default=-1) + 1
+
+    def last_upsert_number(self) -> int | None:
+        return max((_number(name) for name in self._versions.names() if name.endswith("-changes")), default=None)
 
     def read(self) -> DataFrame:
-        live = self._live_versions()
-        full = self._versions.read(live[:1])
-        if len(live) == 1:
-            return full
-        newest = F.max_by(F.struct(*full.columns), "version").alias("row")
-        changed = self._versions.read_named(live[1:]).groupBy(self.key).agg(newest).select("row.*")
-        same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in self.key))
-        return full.alias("old").join(changed.alias("new"), same_key, "left_anti").unionByName(changed)
+        return self._read(range(self._bucket_count))
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """Only the buckets that these values of the first key column fall in."""
+        return self._read([bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()])
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. The state before it is kept for readers that are still on it."""
-        previous = self._live_versions()
-        superseded = [name for name in self._versions.started_names() if previous and name < previous[0]]
-        self._commit(previous, "full", rows)
-        for name in superseded:
-            self._own_folders.discard(self._versions.path_of(name))
+        """Make ``rows`` the whole table."""
+        self._supersede("full", rows)
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace rows. ``changes`` has at most one per key; applying it twice does no harm."""
-        live = self._live_versions()
-        self._commit(live, "changes" if live else "full", changes)
-        if len(live) > self.max_changes:
-            self.replace(self.read())
-
-    def _live_versions(self) -> list[str]:
-        live = []
+        if not self.exists():
+            return self.replace(changes)
+        empty = [name for name in self._versions.names() if name.endswith("-changes") and not self._buckets_of(name)]
+        self._commit("changes", changes)
+        self._discard(empty)
+        piled_up = [
+            bucket
+            for bucket, names in self._live_versions().items()
+            if sum(name.endswith("-changes") for name in names) > self.max_changes
+        ]
+        if piled_up:
+            self._supersede("full" if len(piled_up) == self._bucket_count else "folded", self._read(piled_up))
+
+    @cached_property
+    def _bucket_count(self) -> int:
+        if not self._bucketed:
+            return 1
+        if files.exists(self._spark, self._count_path):
+            return int(files.read_text(self._spark, self._count_path))
+        return int(self._spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
+    @property
+    def _count_path(self) -> str:
+        return f"{self._versions.folder}/_buckets"
+
+    @property
+    def _schema_path(self) -> str:
+        return f"{self._versions.folder}/_schema"
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), self._bucket_count).alias("bucket")
+
+    def _buckets_of(self, name: str) -> set[int]:
+        if name not in self._buckets_by_version:
+            entries = files.list_names(self._spark, self._versions.path_of(name)) if self._bucketed else ["bucket=0"]
+            numbers = (entry.removeprefix("bucket=") for entry in entries if entry.startswith("bucket="))
+            self._buckets_by_version[name] = set(map(int, numbers))
+        return self._buckets_by_version[name]
+
+    def _live_versions(self) -> dict[int, list[str]]:
+        """For each bucket with rows, the last version that holds all of it, if any, and the changes since."""
+        live = {}
         for name in filter(self._versions.has, reversed(self._versions.started_names())):
-            live.insert(0, name)
+            for bucket in self._buckets_of(name):
+                if bucket not in live or live[bucket][0].endswith("-changes"):
+                    live.setdefault(bucket, []).insert(0, name)
             if name.endswith("-full"):
                 break
         return live
 
-    def _commit(self, live: Sequence[str], kind: str, rows: DataFrame) -> None:
-        number = int(live[-1].partition("-")[0]) + 1 if live else 0
+    def _read(self, buckets: Collection[int]) -> DataFrame:
+        if not self.exists():
+            raise files.MissingInputError(f"Nothing has been stored in {self._versions.folder} yet.")
+        schema = files.read_text(self._spark, self._schema_path) if self._bucketed else None
+        live, wholes, changes = self._live_versions(), [], []
+        for bucket in buckets:
+            for name in live.get(bucket, []):
+                path = self._versions.path_of(name) + (f"/bucket={bucket}" if self._bucketed else "")
+                (changes if name.endswith("-changes") else wholes).append(path)
+
+        def load(paths: list[str]) -> DataFrame:
+            return self._spark.read.load(paths, "parquet", schema, basePath=self._versions.folder)
+
+        whole = load(wholes).drop("version", "bucket")
+        if not changes:
+            return whole
+        newest = F.max_by(F.struct(*whole.columns), "version").alias("row")
+        changed = load(changes).groupBy(self.key).agg(newest).select("row.*")
+        same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in self.key))
+        return whole.alias("old").join(changed.alias("new"), same_key, "left_anti").unionByName(changed)
+
+    def _supersede(self, kind: str, rows: DataFrame) -> None:
+        """Commit whole buckets. The state before them is kept for readers that are still on it."""
+        finished = self._versions.names()
+        # The last full version hides all before it and the last of all numbers the next, even if they have no rows.
+        in_use = {*finished[-1:], *[name for name in finished if name.endswith("-full")][-1:]}
+        unused = set(self._versions.started_names()).difference(in_use, *self._live_versions().values())
+        written = self._commit(kind, rows)
+        self._discard(unused - {written})
+
+    def _discard(self, names: Collection[str]) -> None:
+        for name in names:
+            self._own_folders.discard(self._versions.path_of(name))
+            self._buckets_by_version.pop(name, None)
+
+    def _commit(self, kind: str, rows: DataFrame) -> str:
+        number = self.next_number()
         name = f"{number:010d}-{kind}"
         self._own_folders.claim(self._versions.path_of(name))
-        self._versions.put(name, rows)
+        if not self._bucketed:
+            self._versions.put(name, rows)
+            return name
+        if number == 0:
+            # Partitioned files cannot tell either if there are none.
+            files.write_text(self._spark, self._count_path, str(self._bucket_count))
+            files.write_text(self._spark, self._schema_path, rows.schema.toNullable().toDDL())
+        self._versions.put(name, rows.select("*", self._bucket()).hint("rebalance", "bucket"), ["bucket"])
+        return name
+
+
+def _number(version: str) -> int:
+    return int(version.partition("-")[0])

@@ -16,13 +16,15 @@ from loyalens.functions.behaviour import engagement_score
 from loyalens.functions.times import in_lookback
 from loyalens.operators import features
 from loyalens.operators.gate import is_future
-from loyalens.operators.joins import join_lookup, with_registration
+from loyalens.operators.joins import batch_with_registration
 from loyalens.runtime import cached
 from loyalens.schemas import DEFAULT_AS_OF, EVENTS, MONITORED_FEATURES, TRANSACTIONS, Table
 from loyalens.sources.stores import BatchTable, KeyedTable
+from loyalens.sources.tables import write_parquet
 from loyalens.streaming.control import start
 
 INGESTED_EVENTS = "ingested_events"
+REGISTERED_IDS = "registered_ids"
 LIVE_FEATURES = "live_features"
 ACTIVITY_BY_TYPE = "live_activity_by_type"
 
@@ -58,18 +60,21 @@ def ingest_events(
 ) -> StreamingQuery:
     """Store each event id once, as accepted or quarantined.
 
-    The rows of a batch are stored under its number, so a batch that is replayed adds nothing.
+    The rows of a batch are stored under its number, so a batch that is replayed adds nothing. The
+    register's ids are stored once per start, and every batch is looked up in them.
     """
     spark = events.sparkSession
+    ids_folder = f"{output_folder}/{REGISTERED_IDS}"
+    write_parquet(customers.select("customer_id").distinct().sortWithinPartitions("customer_id"), ids_folder)
+    registered_ids = spark.read.parquet(ids_folder)
     table = ingested_events(spark, output_folder)
     status = F.when(~F.col("is_registered"), "orphan").when(is_future(EVENTS, as_of), "future").otherwise("accepted")
 
     def store(new_events: DataFrame, batch_id: int) -> None:
         with cached(new_events):
-            # Reading the batch commits its state, which a replay needs even if it has nothing left to write.
-            new_events.count()
-            judged = with_registration(new_events, customers).select(*EVENTS.columns, status.alias("status"))
-            table.add(f"{batch_id:010d}", judged, ["status"])
+            # This reads the batch and so commits its state, which a replay needs even if it has nothing to write.
+            judged = batch_with_registration(new_events, registered_ids)
+            table.add(f"{batch_id:010d}", judged.select(*EVENTS.columns, status.alias("status")), ["status"])
 
     writer = without_nearby_copies(events, EVENTS).dropDuplicates(list(EVENTS.key)).writeStream.foreachBatch(store)
     return start(spark, writer, output_folder, INGESTED_EVENTS, every, large_state=True)
@@ -83,7 +88,7 @@ def ingested_by_day(spark: SparkSession, output_folder: str) -> DataFrame:
 
 
 def live_features(spark: SparkSession, output_folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_folder}/{LIVE_FEATURES}", ["customer_id"])
+    return KeyedTable(spark, f"{output_folder}/{LIVE_FEATURES}", ["customer_id"], bucketed=True)
 
 
 def track_features(
@@ -96,10 +101,10 @@ def track_features(
     """Keep the behavioural features of every customer id with a counted fact in ``live_features``.
 
     The stream aggregates per customer and event type, so no row of its state can grow. Those rows are
-    upserted into a table of their own, from which the customers that changed are rolled up.
+    upserted into a table of their own, from whose touched buckets the customers that changed are rolled up.
     """
     spark = events.sparkSession
-    by_type = KeyedTable(spark, f"{output_folder}/{ACTIVITY_BY_TYPE}", ["customer_id", "recent_type"])
+    by_type = KeyedTable(spark, f"{output_folder}/{ACTIVITY_BY_TYPE}", ["customer_id", "recent_type"], bucketed=True)
     published = live_features(spark, output_folder)
 
     usage = events.where(in_lookback("event_ts", as_of, features.HISTORY_DAYS))
@@ -121,7 +126,8 @@ def track_features(
         with cached(changed):
             by_type.upsert(changed)
             touched = changed.select("customer_id").distinct()
-            rolled_up = features.roll_up_types(join_lookup(by_type.read(), touched, "customer_id", "left_semi"))
+            theirs = by_type.read_around(touched).join(touched, "customer_id", "left_semi")
+            rolled_up = features.roll_up_types(theirs)
             published.upsert(rolled_up.withColumns(derived).select("customer_id", *MONITORED_FEATURES))
 
     totals = features.events_by_type(facts, as_of, monetary_30d=spend)

@@ -90,9 +90,18 @@ def test_customer_merges_end_alike_in_any_batches(spark, tmp_path):
         ingest.start_customer_table(frame(spark, CUSTOMERS, CLEAN_CUSTOMERS * 2), str(tmp_path / name))
         for batch in batches:
             ingest.merge_customers(frame(spark, LANDING_LINES, batch), str(tmp_path / name))
-        return ingest.customer_table(spark, str(tmp_path / name)).read()
+        return ingest.last_merge(spark, str(tmp_path / name))
 
-    at_once = merged("at_once", [early + late]).drop("line_id")
+    at_once = merged("at_once", [early + late])
     assert_rows(at_once, [(*row, kind) for row, kind in zip(expected, ["updated", "kept", "kept", "inserted"])])
     assert_rows(merged("repeated", [early, late, early]).select(CUSTOMERS.columns), expected)
     assert ingest.quarantined_lines(spark, str(tmp_path / "repeated"), CUSTOMERS).read().count() == 1
+
+
+def test_a_merge_writes_only_the_delivered_customers(spark, folder):
+    ingest.start_customer_table(frame(spark, CUSTOMERS, CLEAN_CUSTOMERS), folder)
+    for line_id, line in ((0, "4,,new,,"), (10, "1,,changed,,")):
+        ingest.merge_customers(frame(spark, LANDING_LINES, landing_file("customers", [line], line_id)), folder)
+    assert spark.read.parquet(f"{folder}/{ingest.CUSTOMER_TABLE}").count() == len(CLEAN_CUSTOMERS) + 2
+    changes = ingest.last_merge(spark, folder).select("customer_id", "change_type")
+    assert_rows(changes, [(1, "updated"), (2, "kept"), (3, "kept"), (4, "kept")])

@@ -2,12 +2,13 @@ from pathlib import Path
 
 import pytest
 
+from loyalens.runtime import session_settings
 from loyalens.schemas import CUSTOMERS, EVENTS
 from loyalens.sources import reports
-from loyalens.sources.csv_files import read_csv, write_csv
-from loyalens.sources.files import MissingInputError, OwnFolders
-from loyalens.sources.stores import BatchTable, KeyedTable
-from loyalens.sources.tables import read_source, read_table
+from loyalens.sources.csv_files import SPLIT_SETTING, read_csv, write_csv
+from loyalens.sources.files import MissingInputError, OwnFolders, exists
+from loyalens.sources.stores import BUCKETS_SETTING, BatchTable, KeyedTable
+from loyalens.sources.tables import parsing_csv_once, read_source, read_table
 from tests.samples import CLEAN_CUSTOMERS, DIRTY_EVENTS
 from tests.support import assert_rows, frame
 
@@ -105,8 +106,48 @@ def test_a_stopped_merge_leaves_the_old_table(spark, folder):
     assert_rows(table.read(), [(1, "new")])
 
 
+def test_a_small_change_reads_and_folds_only_its_bucket_and_leaves_few_folders(spark, folder):
+    def table():
+        return KeyedTable(spark, folder, ["id"], max_changes=3, bucketed=True)
+
+    with session_settings(spark, {BUCKETS_SETTING: 8}):
+        table().replace(spark.range(400).selectExpr("id", "'old' AS value"))
+    table().upsert(pairs(spark, (None, "no id"), (1, "once")))
+    for step in range(30):
+        table().upsert(pairs(spark, *[(7, f"v{step}")] * (step < 20)))
+    expected = dict.fromkeys(range(400), "old") | {None: "no id", 1: "once", 7: "v19"}
+    assert_rows(table().read(), list(expected.items()))
+
+    around = table().read_around(pairs(spark, (7, None)))
+    assert len({Path(path).parent.name for path in around.inputFiles()}) == 1 and 30 < around.count() < 70
+    folds = list(Path(folder).glob("version=*-folded"))
+    assert folds and all(len(list(fold.glob("bucket=*"))) == 1 for fold in folds)
+    assert len(list(Path(folder).glob("version=*"))) <= 12
+
+
+def test_a_bucketed_table_can_be_empty(spark, folder):
+    table = KeyedTable(spark, folder, ["id"], bucketed=True)
+    table.upsert(pairs(spark))
+    assert table.read().columns == ["id", "value"] and table.read().isEmpty()
+    table.upsert(pairs(spark, (1, "first")))
+    assert_rows(table.read(), [(1, "first")])
+    table.replace(pairs(spark))
+    assert table.read().isEmpty()
+
+
+def test_a_job_parses_csv_once_and_can_split_it(spark, tmp_path):
+    (tmp_path / "events.csv").write_text("event_id,customer_id,event_ts,event_type\n" + "1,2,,login\n" * 1_000)
+    with parsing_csv_once:
+        copies = [read_table(spark, str(tmp_path), EVENTS).inputFiles() for _ in range(2)]
+    assert copies[0] == copies[1] and copies[0][0].endswith(".parquet") and not exists(spark, copies[0][0])
+    for split in ("true", "false"):
+        with session_settings(spark, {SPLIT_SETTING: split, "spark.sql.files.maxPartitionBytes": 2_000}):
+            events = read_table(spark, str(tmp_path), EVENTS)
+            assert (events.rdd.getNumPartitions() > 1) == (split == "true") and events.count() == 1_000
+
+
 def test_versions_of_an_earlier_run_are_never_removed(spark, folder):
-    KeyedTable(spark, folder, ["id"]).replace(pairs(spark, (1, "earlier run")))
+    BatchTable(spark, folder, "version").put("0000000000-full", pairs(spark, (1, "earlier run")))
     table = KeyedTable(spark, folder, ["id"])
     for _ in range(3):
         table.replace(pairs(spark, (1, "this run")))

@@ -10,6 +10,7 @@ import pytest
 
 from loyalens.cli import main
 from loyalens.plans import streams_sql
+from loyalens.runtime import shared_folder
 from loyalens.schemas import EVENTS, EXPERIMENTS, PREDICTIONS, REQUESTS, TRANSACTIONS
 from loyalens.sources.files import MissingInputError
 from loyalens.sources.stores import KeyedTable
@@ -57,6 +58,7 @@ def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(spark, small_data
     for fixed in ("customers", "modeling_table", "saved_models"):
         (inbox / f"{fixed}.parquet").symlink_to(f"{small_data_dir}/{fixed}.parquet")
 
+    scratch = set(Path(shared_folder(spark)).glob("loyalens/*"))
     for third in range(3):
         for table in arriving:
             rows = pq.read_table(f"{small_data_dir}/{table.name}.parquet")
@@ -65,6 +67,7 @@ def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(spark, small_data
         if third == 1:
             forget_last_commit(output)
     assert_matches_sql(read_result(spark, str(output)), small_data_dir, sql)
+    assert set(Path(shared_folder(spark)).glob("loyalens/*")) == scratch
 
     (settings,) = output.glob("_checkpoints/*/offsets/0")
     assert ("RocksDBStateStoreProvider" in settings.read_text()) == (name in ("events", "features", "predictions"))
@@ -95,6 +98,7 @@ def test_a_running_stream_answers_new_files_even_if_they_are_dated_long_ago(spar
     query = scoring.score_requests(stream_table(spark, folder, REQUESTS), sample_models, folder, "100 milliseconds")
     try:
         query.processAllAvailable()
+        assert "Exchange" not in query._jsq.explainInternal(False)
         # The second body is made up to be cut off.
         calls = [(2, "value", request_body(monetary_30d="11")), (3, "value", '{"plan": ')]
         deliver(f"{folder}/staging", REQUESTS, [(n, "2026-10-01", to, None, None, body) for n, to, body in calls])
