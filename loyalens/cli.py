@@ -28,6 +28,7 @@ from loyalens.ml.training import DEFAULT_SETTINGS, Settings
 from loyalens.operators.gate import QualityGateError
 from loyalens.plans import deployed_models
 from loyalens.plans.catalog import analyses
+from loyalens.runtime import session_settings
 from loyalens.schemas import (
     CUSTOMERS,
     DEFAULT_AS_OF,
@@ -39,12 +40,14 @@ from loyalens.schemas import (
     REQUESTS,
     TRANSACTIONS,
 )
+from loyalens.sources.csv_files import SPLIT_SETTING
 from loyalens.sources.files import MissingInputError
-from loyalens.sources.tables import read_table, stream_table, write_parquet
+from loyalens.sources.tables import parsing_csv_once, read_table, stream_table, write_parquet
 from loyalens.streaming import facts, results, scoring
 
 STREAMS = ("scores", "events", "features", "experiments", "predictions", "drift")
 
+_LEARNING_FLAGS = ("trees", "forest_depth", "forest_rows", "kmeans_starts", "max_categories")
 _FOLDER = "folder that holds the tables as Parquet or CSV"
 _TABLE = "Parquet path, path ending in .csv, or table:<catalog name>"
 
@@ -53,13 +56,11 @@ Handler = Callable[[SparkSession, Namespace], dict[str, Any] | None]
 
 def _etl(spark: SparkSession, args: Namespace) -> dict[str, Any]:
     """Clean and gate the raw tables, and publish the feature mart."""
-    return etl.run_etl(
-        spark, args.input, args.output, args.as_of, quarantine=not args.strict, multiline_csv=not args.split_csv
-    )
+    return etl.run_etl(spark, args.input, args.output, args.as_of, quarantine=not args.strict)
 
 
 def _settings(args: Namespace) -> Settings:
-    return Settings(trees=args.trees, forest_depth=args.forest_depth, kmeans_starts=args.kmeans_starts)
+    return Settings(**{setting: getattr(args, setting) for setting in _LEARNING_FLAGS})
 
 
 def _train(spark: SparkSession, args: Namespace) -> dict[str, Any]:
@@ -83,7 +84,7 @@ def _monitor(spark: SparkSession, args: Namespace) -> dict[str, Any]:
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
-    """Run etl, train, experiment, explain and monitor, skipping those that the output already has."""
+    """Run etl, train, experiment, explain and monitor, skipping those whose output is up to date."""
     chosen = stages.LIGHT_RUN if args.light else stages.FULL_RUN
     stages.run_stages(
         spark, args.input, args.output, chosen, as_of=args.as_of, settings=_settings(args), stop_after=args.stop_after
@@ -115,9 +116,17 @@ def _answer(spark: SparkSession, args: Namespace) -> None:
     answer.answer_requests(spark, args.input, args.run, args.output)
 
 
+def _segment(spark: SparkSession, args: Namespace) -> dict[str, Any]:
+    """Look up one customer's stored segment."""
+    segment = train.segment_of(spark, args.input, args.customer_id)
+    if segment is None:
+        raise MissingInputError(f"Customer {args.customer_id} has no segment in {args.input}.")
+    return {"customer_id": args.customer_id, "segment": segment}
+
+
 def _sql_layer(spark: SparkSession, args: Namespace) -> None:
-    """Load the typed and keyed tables into the catalog."""
-    sql_layer.load_sql_layer(spark, args.input, args.output, args.database)
+    """Load the typed and keyed tables into the catalog, with three views on them."""
+    sql_layer.load_sql_layer(spark, args.input, args.output, args.database, args.as_of)
     sql_layer.load_summary(spark, args.input, args.output, args.database).show()
 
 
@@ -168,7 +177,7 @@ def build_parser() -> ArgumentParser:
     as_of = ArgumentParser(add_help=False)
     as_of.add_argument("--as-of", type=_instant, default=DEFAULT_AS_OF, help="UTC date or time (%(default)s)")
     learning = ArgumentParser(add_help=False)
-    for setting in ("trees", "forest_depth", "kmeans_starts"):
+    for setting in _LEARNING_FLAGS:
         flag = f"--{setting.replace('_', '-')}"
         learning.add_argument(flag, type=int, default=getattr(DEFAULT_SETTINGS, setting), help="(%(default)s)")
     models = ArgumentParser(add_help=False)
@@ -177,13 +186,14 @@ def build_parser() -> ArgumentParser:
     def command(name: str, handler: Handler, takes: str, *options: ArgumentParser) -> ArgumentParser:
         sub = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__, parents=options)
         sub.add_argument("--input", required=True, help=takes)
-        sub.add_argument("--output", required=handler is not _query, help="folder to write into")
+        if handler is not _segment:
+            sub.add_argument("--output", required=handler is not _query, help="folder to write into")
+        sub.add_argument("--split-csv", action="store_true", help="split large CSV files; no value may span lines")
         sub.set_defaults(handler=handler)
         return sub
 
     sub = command("etl", _etl, _FOLDER, as_of)
     sub.add_argument("--strict", action="store_true", help="fail on any violation instead of quarantining it")
-    sub.add_argument("--split-csv", action="store_true", help="split large CSV files; no value may span lines")
 
     command("train", _train, _TABLE, learning)
     command("experiment", _experiment, _TABLE)
@@ -210,7 +220,10 @@ def build_parser() -> ArgumentParser:
     sub = command("answer", _answer, _TABLE)
     sub.add_argument("--run", required=True, help="output folder of the train and experiment jobs")
 
-    sub = command("sql-layer", _sql_layer, _FOLDER)
+    sub = command("segment", _segment, "output folder of the train job")
+    sub.add_argument("customer_id", type=int)
+
+    sub = command("sql-layer", _sql_layer, _FOLDER, as_of)
     sub.add_argument("--database", default=sql_layer.DATABASE)
 
     sub = command("stream", _stream, "folder that holds the tables as Parquet", as_of)
@@ -230,7 +243,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     spark = SparkSession.builder.appName("loyalens").getOrCreate()
     try:
-        report = args.handler(spark, args)
+        with session_settings(spark, {SPLIT_SETTING: "true"} if args.split_csv else {}), parsing_csv_once:
+            report = args.handler(spark, args)
     except (MissingInputError, QualityGateError) as error:
         sys.exit(f"loyalens: {error}")
     if report is not None:

@@ -13,11 +13,12 @@ from loyalens.ml.scoring import answer_scoring_requests
 from loyalens.operators.requests import answer_from, each_request_once, requests_to
 from loyalens.runtime import run_together
 from loyalens.schemas import REQUESTS
-from loyalens.sources.tables import Source, read_source, write_parquet
+from loyalens.sources.tables import Source, parsing_csv_once, read_source, write_parquet
 
 ANSWERS = "answers"
 
 
+@parsing_csv_once
 def answer_requests(spark: SparkSession, source: Source, run_folder: str, output_folder: str) -> None:
     """Answer from the models, segments and experiment results in ``run_folder``; all must be there."""
     requests = read_source(spark, source, REQUESTS)

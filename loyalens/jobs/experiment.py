@@ -74,7 +74,16 @@ def read_result_rows(spark: SparkSession, output_folder: str) -> DataFrame:
 
 
 def look_up_results(requests: DataFrame, output_folder: str) -> DataFrame:
-    """Answer requests for an ``experiment_id`` from the stored results."""
+    """Answer requests for an ``experiment_id`` with its whole stored result, segment effects included."""
+    # Answers are made distinct, which Spark cannot do with a map.
+    results = read_results(requests.sparkSession, output_folder)
+    listed = results.withColumn("segment_effects", F.map_entries("segment_effects"))
+    answers = answer_from(requests, listed, "experiment_id")
+    return answers.withColumn("segment_effects", F.map_from_entries("segment_effects"))
+
+
+def look_up_summaries(requests: DataFrame, output_folder: str) -> DataFrame:
+    """Answer requests for an ``experiment_id`` with only its lift, interval and decision."""
     summaries = read_results(requests.sparkSession, output_folder).selectExpr(
         "experiment_id",
         "absolute_lift",

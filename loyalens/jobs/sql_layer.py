@@ -3,8 +3,11 @@
 Parquet tables cannot enforce keys, so loading does. Each table is written in one pass, divided by
 ``broken_key``. The part ``none`` is the catalog table; ``primary_key`` and ``foreign_key`` hold the rows
 that were set aside, each distinct row once with its number of ``copies``.
+
+The views ``customer_features``, ``signup_cohorts`` and ``experiment_metrics`` offer those analyses to SQL users.
 """
 
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +15,13 @@ from pyspark.sql import functions as F
 
 from loyalens.functions.numeric import quoted
 from loyalens.operators.cleaning import dedupe_by_key
+from loyalens.operators.history import MONTH_DAYS_BACK, RECENCY_WITHOUT_EVENTS
 from loyalens.operators.joins import with_registration
 from loyalens.operators.reshaping import stacked
 from loyalens.runtime import run_together
-from loyalens.schemas import CUSTOMERS, EVENTS, EXPERIMENTS, PREDICTIONS, TRANSACTIONS, Table
+from loyalens.schemas import CUSTOMERS, DEFAULT_AS_OF, EVENTS, EXPERIMENTS, PREDICTIONS, TRANSACTIONS, Table
 from loyalens.sources import files
-from loyalens.sources.tables import read_table, write_parquet
+from loyalens.sources.tables import parsing_csv_once, read_table, write_parquet
 
 SQL_TABLES = (CUSTOMERS, EVENTS, TRANSACTIONS, EXPERIMENTS, PREDICTIONS)
 DATABASE = "loyalens"
@@ -52,7 +56,14 @@ def check_keys(rows: DataFrame, table: Table, customers: DataFrame) -> DataFrame
     return least.selectExpr(*table.columns, "1L AS copies", f"{verdict} AS broken_key").union(surplus)
 
 
-def load_sql_layer(spark: SparkSession, input_folder: str, output_folder: str, database: str = DATABASE) -> None:
+@parsing_csv_once
+def load_sql_layer(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    database: str = DATABASE,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> None:
     """Load the input as ``<database>.customers``, ``.events`` and so on, replacing the last load."""
     customers = read_table(spark, input_folder, CUSTOMERS)
     # The catalog would take a relative path to lie in the warehouse.
@@ -71,6 +82,36 @@ def load_sql_layer(spark: SparkSession, input_folder: str, output_folder: str, d
         spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", target)
 
     run_together(spark, *[partial(load, table) for table in SQL_TABLES])
+    for name, definition in _view_definitions(quoted(database), as_of).items():
+        spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{name} AS {definition}")
+
+
+def _view_definitions(database: str, as_of: datetime) -> dict[str, str]:
+    today, month_start = (f"TIMESTAMP_NTZ '{as_of.date() - timedelta(days)}'" for days in (0, MONTH_DAYS_BACK))
+    return {
+        "customer_features": f"""
+            SELECT customer_id, plan, region, tenure_days,
+                   nvl(extract(DAY FROM {today} - last_seen), {RECENCY_WITHOUT_EVENTS}) AS recency_days,
+                   nvl(uses, 0) AS frequency_30d, nvl(spend, 0) AS monetary_30d, nvl(depth, 0) AS engagement_score
+            FROM {database}.customers
+            LEFT JOIN (
+                SELECT customer_id, max(event_ts) AS last_seen, count_if(event_ts >= {month_start}) AS uses,
+                       count_if(event_type = 'feature_use') / count(*) AS depth
+                FROM {database}.events GROUP BY ALL
+            ) USING (customer_id)
+            LEFT JOIN (
+                SELECT customer_id, sum(amount) AS spend
+                FROM {database}.transactions WHERE transaction_ts >= {month_start} GROUP BY ALL
+            ) USING (customer_id)""",
+        "signup_cohorts": f"""
+            SELECT trunc(signup_date, 'month') AS signup_cohort, plan,
+                   count(*) AS customers, avg(tenure_days) AS avg_tenure_days
+            FROM {database}.customers GROUP BY ALL""",
+        "experiment_metrics": f"""
+            SELECT experiment_id, variant,
+                   count(*) AS n, sum(converted) AS conversions, avg(converted) AS conversion_rate
+            FROM {database}.experiments GROUP BY ALL""",
+    }
 
 
 def rejected_rows(spark: SparkSession, output_folder: str, table: Table) -> DataFrame:

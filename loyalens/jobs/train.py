@@ -3,7 +3,8 @@
 Its output folder holds:
 
 - ``models/churn``, ``models/value`` and ``models/segment``, each with its preprocessing
-- ``segments.csv/``: every customer's segment and place on the first two principal components
+- ``segments/``: every customer's segment and place on the first two principal components, sorted by id
+- ``segments.csv/``: the same as CSV
 - ``run_history/``: one row for every candidate ever fitted
 - ``metrics.json``: the held-out metrics and the segment profiles, written last
 """
@@ -26,9 +27,10 @@ from loyalens.schemas import MODELING_TABLE, NUMERIC_FEATURES, SEGMENTS
 from loyalens.sources.csv_files import write_csv
 from loyalens.sources.reports import read_report, write_report
 from loyalens.sources.stores import BatchTable
-from loyalens.sources.tables import Source, read_source
+from loyalens.sources.tables import Source, parsing_csv_once, read_source, write_parquet
 
 MODELS = "models"
+SEGMENT_TABLE = "segments"
 SEGMENT_EXPORT = "segments.csv"
 RUN_HISTORY = "run_history"
 METRICS_REPORT = "metrics.json"
@@ -43,6 +45,7 @@ _REPORT_SCHEMA = (
 log = logging.getLogger(__name__)
 
 
+@parsing_csv_once
 def run_training(
     spark: SparkSession, source: Source, output_folder: str, settings: Settings = DEFAULT_SETTINGS
 ) -> dict[str, Any]:
@@ -91,7 +94,13 @@ def leaderboard(runs: DataFrame, task: Task) -> DataFrame:
 
 
 def read_segments(spark: SparkSession, output_folder: str) -> DataFrame:
-    return read_source(spark, f"{output_folder}/{SEGMENT_EXPORT}", SEGMENTS, multiline=False)
+    return read_source(spark, f"{output_folder}/{SEGMENT_TABLE}", SEGMENTS)
+
+
+def segment_of(spark: SparkSession, output_folder: str, customer_id: int) -> int | None:
+    """One customer's stored segment, or None. The files' statistics rule out all but one page of them."""
+    found = read_segments(spark, output_folder).where(F.col("customer_id") == customer_id).select("segment").first()
+    return found and found.segment
 
 
 def read_metrics(spark: SparkSession, output_folder: str) -> DataFrame:
@@ -113,7 +122,9 @@ def _publish_segments(rows: DataFrame, output_folder: str, settings: Settings) -
     save_model(rows.sparkSession, model, f"{output_folder}/{MODELS}", "segment")
     segmented = segmentation.with_segments(rows, model)
     components = segmentation.principal_components(segmented, model.inputs)
-    write_csv(segmented.select("customer_id", "segment", *components), f"{output_folder}/{SEGMENT_EXPORT}")
+    placed = segmented.select("customer_id", "segment", *components)
+    write_parquet(placed.orderBy("customer_id"), f"{output_folder}/{SEGMENT_TABLE}")
+    write_csv(read_segments(rows.sparkSession, output_folder), f"{output_folder}/{SEGMENT_EXPORT}")
     profiles = sorted(segmentation.segment_profiles(segmented).collect())
     return {str(row.segment): {name: row[name] for name in NUMERIC_FEATURES} for row in profiles}
 

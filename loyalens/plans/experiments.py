@@ -29,7 +29,7 @@ def ab_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def experiment_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the requests for an experiment's result from the stored reports."""
     requests = requests_to(read_table(spark, data_dir, REQUESTS), "experiment")
-    return experiment.look_up_results(requests, _analysed(spark, data_dir))
+    return experiment.look_up_summaries(requests, _analysed(spark, data_dir))
 
 
 def experiment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,10 @@ def dedupe_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the SQL layer's five tables and account for every source row."""
-    output_folder = new_workspace(spark, "sql-layer")
-    sql_layer.load_sql_layer(spark, data_dir, output_folder)
-    return sql_layer.load_summary(spark, data_dir, output_folder)
+    """Load the SQL layer's five tables and account for every source row.
+
+    They go into the database ``loyalens_trial``, so that the one in service keeps pointing at its own files.
+    """
+    output_folder, database = new_workspace(spark, "sql-layer"), f"{sql_layer.DATABASE}_trial"
+    sql_layer.load_sql_layer(spark, data_dir, output_folder, database)
+    return sql_layer.load_summary(spark, data_dir, output_folder, database)

@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from loyalens.cli import main
@@ -91,6 +92,20 @@ def test_every_request_is_answered_from_what_the_run_published(spark, small_data
     looked_up = tuples(spark.read.parquet(f"{folder}/answers/segments"))
     assert all((found, segment) == (asked in stored, stored.get(asked)) for _, asked, found, segment in looked_up)
 
+    results = {row.experiment_id: row for row in experiment.read_results(spark, finished_run).collect()}
+    answered = spark.read.parquet(f"{folder}/answers/experiments").where("found").drop("request_id", "found").collect()
+    assert answered and all(row == results[row.experiment_id] for row in answered)
+
+
+def test_one_customers_segment_is_looked_up_in_sorted_parquet(spark, finished_run, capsys):
+    stored = pq.read_table(f"{finished_run}/{train.SEGMENT_TABLE}", columns=["customer_id", "segment"])
+    assert stored == stored.sort_by("customer_id")
+    for row in (stored.sort_by("segment").to_pylist()[end] for end in (0, -1)):
+        main(["segment", str(row["customer_id"]), "--input", finished_run])
+        assert json.loads(capsys.readouterr().out) == row
+    with pytest.raises(SystemExit, match="has no segment"):
+        main(["segment", "987654321012", "--input", finished_run])
+
 
 def test_the_published_mart_can_stand_in_for_the_modeling_table(spark, finished_run, folder):
     report = monitor.run_monitoring(spark, f"{finished_run}/{etl.MART}", folder)

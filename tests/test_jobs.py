@@ -1,13 +1,17 @@
 """What the batch jobs write, and what they do when they are run again or after a stop."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
-from loyalens.jobs import backfill, etl, ingest, late_facts, monitor, sql_layer
-from loyalens.operators import gate
+from loyalens.cli import main
+from loyalens.jobs import backfill, etl, ingest, late_facts, monitor, sql_layer, stages
+from loyalens.operators import experiments, gate, history, kpis
 from loyalens.operators.gate import QualityGateError
+from loyalens.plans.quality import typed_tables
+from loyalens.runtime import session_settings
 from loyalens.schemas import (
     CUSTOMERS,
     DEFAULT_AS_OF,
@@ -22,7 +26,7 @@ from loyalens.sources.csv_files import read_csv, write_csv
 from loyalens.sources.reports import load_report
 from loyalens.sources.tables import read_table, read_tables
 from tests.samples import EXPECTED_MART, deliver_raw_tables, landing_file, planted_customers
-from tests.support import assert_rows, deliver, frame, tuples
+from tests.support import assert_rows, deliver, frame, physical_plan, tuples
 
 NOW = datetime(2026, 10, 1, 3)
 
@@ -50,7 +54,7 @@ def test_etl_publishes_mart_export_quarantine_and_counts(spark, dirty_tables, ou
     assert_rows(mart, [(*row, NOW) for row in EXPECTED_MART])
     assert_rows(read_csv(spark, f"{output}/{etl.MART_EXPORT}", mart.drop("etl_run_ts").schema), EXPECTED_MART)
     assert "etl_run_ts" not in read_csv(spark, f"{output}/{etl.MART_EXPORT}").columns
-    assert list(counts.values()) == [3, 13, 7, 0, 2, 1, 2, 2, 1, False]
+    assert list(counts.values()) == [3, 13, 7, 0, 2, 1, 2, 2, 1, 0, 0, False]
     assert load_report(spark, f"{output}/{etl.GATE_REPORT}") == counts
 
     def quarantined(table):
@@ -69,6 +73,46 @@ def test_etl_reads_csv_and_recovers_from_a_stop(spark, folder, dirty_tables, out
     assert_rows(etl.read_mart(spark, output).drop("etl_run_ts"), EXPECTED_MART)
 
 
+def test_every_csv_row_is_counted_or_quarantined_with_what_could_not_be_read(spark, tmp_path, output):
+    # The faulty values are made up for the test.
+    events = ["E1,1,2026-09-29,a", "E2,1,2026-09-29,a", "3,1,29/09/2026,a", ",1,,a", ",1,,b", "6,1,2026-09-29,a"]
+    lines = {
+        CUSTOMERS: ["1,2026-01-01,pro,east,7", "2,soon,pro,east,7"],
+        EVENTS: events,
+        TRANSACTIONS: ['1,1,2026-09-29,"1,200.00"', "2,1,2026-09-29,-$5", "3,1,2026-09-29,4.50", '4,1,"",'],
+        MODELING_TABLE: ["1,unused,,,,,,,,0,9.5"],
+    }
+    for table, own in lines.items():
+        (tmp_path / f"{table.name}.csv").write_text("\n".join([",".join(table.columns), *own]))
+    with pytest.raises(QualityGateError, match="bad_value_rows=6, no_key_rows=2"):
+        etl.run_etl(spark, str(tmp_path), output, quarantine=False)
+    assert not Path(output).exists()
+
+    counts = etl.run_etl(spark, str(tmp_path), output)
+    quarantined = {table: spark.read.parquet(f"{output}/{etl.QUARANTINE}/{table.name}") for table in lines}
+    for table in (CUSTOMERS, EVENTS, TRANSACTIONS):
+        assert counts[table.short_name] + quarantined[table].count() == len(lines[table])
+    lost = [("event_id", "E1"), ("event_id", "E2"), ("event_ts", "29/09/2026")]
+    expected = [(["bad_value"], [value]) for value in lost] + [(["no_key"], None)] * 2
+    assert_rows(quarantined[EVENTS].select("reasons", "unreadable"), expected)
+    assert not counts["passed"]
+    assert_rows(etl.read_mart(spark, output).select("frequency_30d", "monetary_30d"), [(1, 4.5)])
+
+
+def test_clean_facts_are_not_scanned_for_a_quarantine(spark, folder, output, monkeypatch):
+    plans, write = {}, etl.write_parquet
+
+    def recording_write(rows, path):
+        plans[path] = physical_plan(rows)
+        write(rows, path)
+
+    monkeypatch.setattr(etl, "write_parquet", recording_write)
+    etl.run_etl(spark, deliver_raw_tables(f"{folder}/clean"), output)
+    quarantines = [path for path in plans if f"/{etl.QUARANTINE}/" in path]
+    assert len(quarantines) == 4 and not any("FileScan" in plans[path] for path in quarantines)
+    assert all(spark.read.parquet(path).isEmpty() for path in quarantines)
+
+
 def test_strict_etl_stops_before_it_touches_earlier_output(spark, folder, dirty_tables, output):
     assert etl.run_etl(spark, deliver_raw_tables(f"{folder}/clean"), output, quarantine=False)["passed"]
     published = file_names(output)
@@ -80,11 +124,11 @@ def test_strict_etl_stops_before_it_touches_earlier_output(spark, folder, dirty_
 
 
 def test_only_a_passing_gate_writes_its_counts(spark, dirty_tables, output):
-    stages = gate.gate_by_stage(*read_tables(spark, dirty_tables, CUSTOMERS, EVENTS, TRANSACTIONS), DEFAULT_AS_OF)
+    counts = gate.gate_by_stage(*read_tables(spark, dirty_tables, CUSTOMERS, EVENTS, TRANSACTIONS), DEFAULT_AS_OF)
     with pytest.raises(QualityGateError, match="duplicate_customer_ids=2"):
-        etl.publish_gate(stages, output, "raw")
+        etl.publish_gate(counts, output, "raw")
     assert not Path(output).exists()
-    etl.publish_gate(stages, output, "cleaned")
+    etl.publish_gate(counts, output, "cleaned")
     assert load_report(spark, f"{output}/{etl.GATE_REPORT}")["events"] == 10
 
 
@@ -103,8 +147,8 @@ def test_backfill_resumes_and_replaces_single_dates(spark, dirty_tables, output)
     deliver(dirty_tables, EVENTS, [(50, 2, "2026-07-30 00:00:00", "login")])
     backfill.run_backfill(spark, dirty_tables, output, [august], replace=True)
     assert file_names(stored(july)) == july_files
-    history = backfill.read_feature_history(spark, output).where("customer_id = 2")
-    assert_rows(history.select("as_of_date", "recency_days"), [(july, 90), (august, 32), (september, 90)])
+    stored_rows = backfill.read_feature_history(spark, output).where("customer_id = 2")
+    assert_rows(stored_rows.select("as_of_date", "recency_days"), [(july, 90), (august, 32), (september, 90)])
 
 
 def test_late_facts_count_once_even_across_a_stop(spark, dirty_tables, output):
@@ -130,6 +174,59 @@ def test_late_facts_count_once_even_across_a_stop(spark, dirty_tables, output):
     assert tuples(ingest.quarantined_lines(spark, output, EVENTS).read().select("line_text")) == [("x",)]
 
 
+def test_a_delivered_customer_gets_features_and_a_new_as_of_rebuilds_all(spark, dirty_tables, output):
+    lines = landing_file("customers", ["8,,pro,east,", "9,,,,"]) + landing_file("events", ["60,8,2026-09-29,login"], 10)
+    deliver(dirty_tables, LANDING_LINES, lines)
+    # Customer 1 has an event just after the first reporting instant, which counts at the second.
+    for as_of, known, delivered in (("2026-09-30", 2, 1), ("2026-10-31", 31, 32)):
+        main(["deliveries", "--input", dirty_tables, "--output", output, "--as-of", as_of])
+        recency = late_facts.published_features(spark, output).read().select("customer_id", "recency_days")
+        assert_rows(recency, [(1, known), (2, 90), (3, 90), (8, delivered), (9, 90)])
+    with pytest.raises(ValueError, match="cannot mix"):
+        late_facts.refresh_features(spark, dirty_tables, output, DEFAULT_AS_OF)
+
+    deliver(dirty_tables, LANDING_LINES, landing_file("customers", ["10,,,,"], 20, "b.csv"))
+    main(["deliveries", "--input", dirty_tables, "--output", output, "--as-of", "2026-10-31"])
+    assert late_facts.published_features(spark, output).read().where("customer_id = 10").count() == 1
+
+
+def test_a_large_refresh_still_pushes_the_lookback_into_the_scans(spark, dirty_tables, output):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999}
+    with session_settings(spark, settings):
+        touched = spark.range(3).toDF("customer_id")
+        plan = physical_plan(late_facts.features_of(touched, dirty_tables, output, DEFAULT_AS_OF))
+    pushed = " ".join(re.findall(r"PushedFilters: \[.*?\]", plan))
+    assert "_salt" in plan
+    for time in ("event_ts", "transaction_ts"):
+        assert f"GreaterThanOrEqual({time}" in pushed and f"LessThanOrEqual({time}" in pushed
+
+
+def test_a_stage_is_done_again_only_if_its_input_or_parameters_changed(spark, dirty_tables, output, monkeypatch):
+    done = []
+    monkeypatch.setattr(etl, "run_etl", lambda *arguments: done.append(arguments[-1]))
+    for as_of in (DEFAULT_AS_OF, DEFAULT_AS_OF, NOW, NOW):
+        stages.run_stages(spark, dirty_tables, output, ["etl"], as_of=as_of)
+    deliver(dirty_tables, EVENTS, [(50, 2, "2026-07-30 00:00:00", "login")])
+    stages.run_stages(spark, dirty_tables, output, ["etl"], as_of=NOW)
+    assert done == [DEFAULT_AS_OF, NOW, NOW] and stages.finished_stages(spark, output) == {"etl": 5}
+
+
+def test_the_views_equal_the_operators_and_a_trial_load_leaves_them_alone(spark, built_dir, output):
+    sql_layer.load_sql_layer(spark, built_dir, output)
+    typed_tables(spark, built_dir)
+    loaded = [spark.table(f"{sql_layer.DATABASE}.{table.short_name}") for table in sql_layer.SQL_TABLES]
+    customers, events, transactions, exposures, _ = loaded
+    assert all(output in path for path in customers.inputFiles())
+    operators = {
+        "customer_features": history.history_features(customers, events, transactions, DEFAULT_AS_OF),
+        "signup_cohorts": kpis.signup_cohorts(customers),
+        "experiment_metrics": experiments.arm_metrics(exposures),
+    }
+    for view, expected in operators.items():
+        assert spark.table(f"loyalens.{view}").dtypes == expected.dtypes
+        assert_rows(spark.table(f"loyalens.{view}"), expected)
+
+
 def test_sql_layer_enforces_keys_and_loads_repeatably(spark, dirty_tables, output):
     exposures = [("a", 1, "treatment", 0, None), ("a", 1, "control", 1, None), ("A", 1, None, None, None)]
     deliver(dirty_tables, EXPERIMENTS, exposures + [("a", 9, "control", 0, None)] * 3)
