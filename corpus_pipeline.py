@@ -3,6 +3,8 @@
 Every stage takes the session, the documents that the stage before it kept, and the folder of input tables.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loyalens.llm.corpus import read_corpus_table
@@ -12,7 +14,12 @@ from loyalens.llm.mixing import mix_sources, repeating_weights
 from loyalens.llm.near_duplicates import drop_near_duplicates
 from loyalens.llm.queries import SOURCE_WEIGHTS, export_tokens
 from loyalens.llm.shuffles import settled
-from loyalens.runtime import scratch_folder
+from loyalens.runtime import new_workspace, scratch_folder
+
+# The session setting that names a new folder for the token files. Without it they go to the shared folder.
+OUTPUT_SETTING = "spark.loyalens.tokens.folder"
+
+log = logging.getLogger(__name__)
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +44,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token files, and return their index: one row for each document and repeat."""
-    return export_tokens(docs)
+    folder = spark.conf.get(OUTPUT_SETTING, None) or new_workspace(spark, "token-files")
+    log.info("Writing the token files to %s.", folder)
+    return export_tokens(docs, folder)
 
 
 STAGES = [

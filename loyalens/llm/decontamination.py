@@ -104,9 +104,8 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], rule: LeakRule) -> Iterator
         cut = [(row, *passage) for row, item in enumerate(batch["text"].to_pylist()) for passage in rule.passages(item)]
         if cut:
             rows, starts, passages = map(list, zip(*cut))
-            yield pa.record_batch(
-                {"item_id": batch["item_id"].take(rows), "item_start": pa.array(starts, pa.int32()), "passage": passages}
-            )
+            columns = [batch["item_id"].take(rows), pa.array(starts, pa.int32()), pa.array(passages)]
+            yield pa.record_batch(columns, ["item_id", "item_start", "passage"])
 
 
 def _scan(batches: Iterator[pa.RecordBatch], index: PerWorker) -> Iterator[pa.RecordBatch]:

@@ -135,7 +135,8 @@ def _count_longest_grams(batches: Iterator[pa.RecordBatch], order: int) -> Itera
         for language in batch["lang"].unique():
             grams, _ = _longest_grams(batch["text"].filter(pc.equal(batch["lang"], language)), order)
             grams, counts = np.unique(grams, return_counts=True)
-            held.append(pa.table({"lang": pa.repeat(language, len(grams)), "gram": grams.astype(np.int64), "n": counts}))
+            columns = {"lang": pa.repeat(language, len(grams)), "gram": grams.astype(np.int64), "n": counts}
+            held.append(pa.table(columns))
         if sum(map(len, held)) > _COUNTS_HELD_PER_TASK:
             yield from summed(held)
             held = []

@@ -118,7 +118,7 @@ class Automaton:
         return set().union(*reached)
 
     def run(self, symbols: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Follow all ``starts`` at once, none past its limit. Gives start, end and coverage of the best match of each."""
+        """Follow all ``starts`` at once, none past its limit. Gives start, end and coverage of the best matches."""
         # A thread is a column: the number of its start, its position, and the fixed words that it has met.
         waiting = {0: [np.array([np.arange(len(starts)), starts, np.zeros_like(starts)])]}
         while (state := min(waiting, default=self._final)) != self._final:

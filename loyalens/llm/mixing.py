@@ -29,7 +29,7 @@ def fixed_weights(weights: Mapping[str | None, float], default: float = 0.0) ->
     """Weigh sources by name, and the null source by the key ``None``."""
     named = [F.lit(part) for name, weight in weights.items() if name is not None for part in (name, float(weight))]
     by_name = F.try_element_at(F.create_map(*named).cast("map<string, double>"), F.col("source"))
-    weight = F.when(F.isnull("source"), float(weights.get(None, default))).otherwise(F.coalesce(by_name, F.lit(default)))
+    weight = F.coalesce(F.when(F.isnull("source"), weights.get(None)), by_name, F.lit(default))
     return lambda sources: sources.withColumn("weight", weight)
 
 

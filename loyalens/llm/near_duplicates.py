@@ -227,4 +227,5 @@ class _Tile:
         hits = in_probe[np.concatenate([sets[other] for other in others])]
         common = np.add.reduceat(hits, offsets_of(self._sizes[others])[:-1], dtype=np.int64)
         threshold = Fraction(self._rule.threshold).limit_denominator(1_000_000)
-        return common * threshold.denominator >= (self._sizes[probe] + self._sizes[others] - common) * threshold.numerator
+        union = self._sizes[probe] + self._sizes[others] - common
+        return common * threshold.denominator >= union * threshold.numerator

@@ -54,8 +54,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of good quality, learned from all but a held-out quarter of the labels."""
     docs, held_out = read_corpus_table(spark, data_dir), in_fold(2, 4)
     model = train_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= GOOD_QUALITY_SCORE).cast("int")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= GOOD_QUALITY_SCORE).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,13 +109,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and list its documents as read back from them."""
-    return export_tokens(read_corpus_table(spark, data_dir)).drop("folder")
+    return export_tokens(read_corpus_table(spark, data_dir), new_workspace(spark, "token-files"))
 
 
-def export_tokens(docs: DataFrame) -> DataFrame:
-    """Write token files to the shared folder. Gives each document's stored place, size and checksum, and where."""
-    folder = new_workspace(docs.sparkSession, "token-files")
+def export_tokens(docs: DataFrame, folder: str) -> DataFrame:
+    """Write token files to a new folder, and return each document's place, size and checksum as stored there."""
     write_token_files(docs, folder, tokenizer_file(OUTPUT_TOKENIZER), END_OF_DOCUMENT_ID, by_word=True)
     stored = read_token_files(docs.sparkSession, folder)
-    checksum = ids_checksum(F.col("ids")).alias("ids_crc32")
-    return stored.select("doc_id", "start", "n_tokens", checksum, F.lit(folder).alias("folder"))
+    return stored.select("doc_id", "start", "n_tokens", ids_checksum(F.col("ids")).alias("ids_crc32"))

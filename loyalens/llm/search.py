@@ -73,7 +73,7 @@ def top_k_inner_products(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector"))
+    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     return typed.where("vec_id IS NOT NULL AND NOT exists(vector, x -> x IS NULL)")
 
 

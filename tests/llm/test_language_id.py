@@ -5,7 +5,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from loyalens.llm.language_id import ContextTree, LanguageScorer, identify_language, keep_languages, train_language_model
+from loyalens.llm.language_id import (
+    ContextTree,
+    LanguageScorer,
+    identify_language,
+    keep_languages,
+    train_language_model,
+)
 from tests.llm.texts import ODD_TEXTS, by_id, corpus, prose
 from tests.support import assert_rows, frame
 

@@ -2,7 +2,7 @@ import pytest
 
 from loyalens.llm.quality import score_quality, train_quality_model
 from tests.llm.texts import DOCUMENTS, ODD_TEXTS, by_id, corpus, prose
-from tests.support import frame, tuples
+from tests.support import frame
 
 LABELS = "doc_id long, quality int"
 
@@ -50,8 +50,7 @@ def test_odd_and_very_long_texts_are_scored_whole(spark, model):
 
 def test_no_labels_one_class_and_no_documents(spark, docs, model):
     def score_after(rows):
-        ((score,),) = tuples(score_quality(docs.limit(1), train_quality_model(docs, frame(spark, LABELS, rows))).select("score"))
-        return score
+        return score_quality(docs.limit(1), train_quality_model(docs, frame(spark, LABELS, rows))).first().score
 
     assert score_after([]) == 0.5
     assert score_after([(seed, 1) for seed in range(12)]) > 0.7

@@ -14,6 +14,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from loyalens.llm import queries, queries_sql
 from loyalens.llm.corpus import tokenizer_file
+from loyalens.llm.token_files import read_token_files
+from loyalens.runtime import session_settings
 from tests.llm.texts import by_id, prose, with_words_replaced
 from tests.support import arrow_table, assert_matches_sql, assert_rows, tuples
 
@@ -69,7 +71,8 @@ def test_held_out_languages_are_identified(spark, data_dir, documents):
 def test_held_out_quality_is_predicted_and_calibrated(spark, data_dir):
     found = {row["doc_id"]: row for row in by_id(queries.quality_scores(spark, data_dir))}
     assert all(row["held_out"] == (remainder(doc_id, 4) == 2) for doc_id, row in found.items())
-    labels = [row for row in pq.read_table(f"{data_dir}/labels.parquet").to_pylist() if found[row["doc_id"]]["held_out"]]
+    labels = pq.read_table(f"{data_dir}/labels.parquet").to_pylist()
+    labels = [row for row in labels if found[row["doc_id"]]["held_out"]]
     assert sum(found[row["doc_id"]]["predicted"] == row["quality"] for row in labels) >= 0.93 * len(labels)
     assert sum((found[row["doc_id"]]["score"] - row["quality"]) ** 2 for row in labels) <= 0.05 * len(labels)
 
@@ -84,7 +87,8 @@ def test_license_phrases_are_found_where_their_words_stand(spark, data_dir, docu
     phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
     for row, doc in zip(by_id(queries.license_labels(spark, data_dir)), documents, strict=True):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", doc["text"].encode().lower().decode())
-        places = {n: phrases[run] for n in range(len(words)) for k in (3, 4) if (run := " ".join(words[n : n + k])) in phrases}
+        runs = [(start, " ".join(words[start : start + length])) for start in range(len(words)) for length in (3, 4)]
+        places = {start: phrases[run] for start, run in runs if run in phrases}
         base = (len(words), len(places), min(places, default=None), max(places, default=None))
         assert (row["n_words"], row["n_base"], row["first_word"], row["last_word"]) == base
         assert row["base_labels"] == ",".join(sorted(set(places.values())))
@@ -106,7 +110,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, folder):
         (25, f"{prose(25, 100)} {item.upper()}", "aa", "rare", 0),
     ]
     write_tables(folder, clean + unwanted, [(1, item)])
-    index = sorted(tuples(corpus_pipeline.run(spark, folder).select("start", "doc_id", "n_tokens")))
+    with session_settings(spark, {corpus_pipeline.OUTPUT_SETTING: f"{folder}/out"}):
+        index = sorted(tuples(corpus_pipeline.run(spark, folder).select("start", "doc_id", "n_tokens")))
+    assert_rows(read_token_files(spark, f"{folder}/out").selectExpr("start", "doc_id", "size(ids)"), index)
     starts, ids, sizes = map(list, zip(*index))
     assert Counter(ids)[0] == 3 and 7 <= len(set(ids)) < 12 and max(ids) < 12
     assert ids == sorted(ids) and starts == list(accumulate(sizes[:-1], initial=0))
