@@ -6,8 +6,10 @@ would have almost nothing for each, so beyond ``fan_out`` groups the records tra
 settles some bits of the group's number.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +53,7 @@ class Routing:
     def _encode(self, records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
         """Bytes of equal significance are stored together, as most of those rows are constant."""
         records[self.hash_fields :, 1:] = np.diff(records[self.hash_fields :])
-        return compressor.compress(records.view(np.uint8).reshape(self.fields, -1, 8).transpose(0, 2, 1).tobytes())
+        return compressor.compress(records.view(np.uint8).reshape(self.fields, -1, 8).transpose(0, 2, 1).copy())
 
     def _decode(self, packet: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
         planes = np.frombuffer(decompressor.decompress(packet), np.uint8).reshape(self.fields, 8, -1)
@@ -61,15 +63,15 @@ class Routing:
 
 
 def apply_to_groups(
-    packets: DataFrame, routing: Routing, function: Callable[[np.ndarray], pa.Table], columns: str
+    packets: DataFrame, routing: Routing, function: Callable[[np.ndarray, int], pa.Table], columns: str
 ) -> DataFrame:
-    """Deliver the packets of ``routing.pack``, and call ``function`` on all records of each group."""
+    """Deliver the packets of ``routing.pack``, and call ``function`` with all records of each group and its number."""
     tasks = max(shuffle_partitions(packets.sparkSession), (1 << routing.bits) // 4)
 
-    def relay(hop: int) -> Callable[[pa.Table], pa.Table]:
-        return lambda arrived: routing.pack(routing.unpack(arrived), arrived["group"][0].as_py(), hop)
+    def deliver(sent: DataFrame, handle: Callable[[np.ndarray, int], pa.Table], result_columns: str) -> DataFrame:
+        groups = sent.repartition(tasks, "group").groupBy("group")
+        return groups.applyInArrow(lambda key, arrived: handle(routing.unpack(arrived), key[0].as_py()), result_columns)
 
-    for hop in range(1, -(-routing.bits // routing.fan_out_bits)):
-        packets = packets.repartition(tasks, "group").groupBy("group").applyInArrow(relay(hop), PACKET_COLUMNS)
-    delivered = packets.repartition(tasks, "group").groupBy("group")
-    return delivered.applyInArrow(lambda arrived: function(routing.unpack(arrived)), columns)
+    for hop in range(1, math.ceil(routing.bits / routing.fan_out_bits)):
+        packets = deliver(packets, partial(routing.pack, hop=hop), PACKET_COLUMNS)
+    return deliver(packets, function, columns)

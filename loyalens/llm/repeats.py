@@ -10,7 +10,8 @@ of a group are repeats. Overlapping ones join into maximal spans. Text without a
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -60,19 +61,26 @@ def remove_repeats(
     with scratch_folder(docs.sparkSession, "anchors") as folder:
         routing = Routing(fields=3, hash_fields=1, bits=bits, fan_out_bits=fan_out_bits)
         probes = on_all_cores(named).mapInArrow(partial(_probe, window=window, routing=routing), PACKET_COLUMNS)
-        anchors = settled(apply_to_groups(probes, routing, _anchors, _PLACE_COLUMNS), folder)
+        anchors = settled(_chosen_places(probes, routing, _is_anchor), folder)
 
         routing = Routing(fields=4, hash_fields=2, bits=bits, fan_out_bits=fan_out_bits)
         extend = partial(_extend, window=window, routing=routing)
-        windows = _with_starts(named, anchors, "inner").mapInArrow(extend, PACKET_COLUMNS)
-        repeats = settled(apply_to_groups(windows, routing, _later_windows, _PLACE_COLUMNS))
-    return _with_starts(docs, repeats, "left").mapInArrow(partial(_cut, window=window), _RESULT_COLUMNS)
+        windows = named.join(anchors.hint("merge"), "doc_id").mapInArrow(extend, PACKET_COLUMNS)
+        repeats = settled(_chosen_places(windows, routing, _is_later))
+    return docs.join(repeats.hint("merge"), "doc_id", "left").mapInArrow(partial(_cut, window=window), _RESULT_COLUMNS)
 
 
-def _with_starts(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
-    """Add each document's ``starts``, of which it has at most one per word."""
-    gathered = places.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
-    return docs.join(gathered.hint("merge"), "doc_id", how)
+def _chosen_places(packets: DataFrame, routing: Routing, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """One row per document with the ``starts`` of its records that were decided already or are chosen in a group."""
+    by_document = replace(routing, fields=3, hash_fields=0)
+
+    def send_back(records: np.ndarray, group: int) -> pa.Table:
+        is_chosen = records[-1] & _DECIDED != 0
+        is_chosen[~is_chosen] = choose(records.compress(~is_chosen, axis=1))
+        return by_document.pack(_decided(records[-3:].compress(is_chosen, axis=1), routing), group)
+
+    answers = apply_to_groups(packets, routing, send_back, PACKET_COLUMNS)
+    return apply_to_groups(answers, by_document, lambda records, _: _as_places(records), _PLACE_COLUMNS)
 
 
 def _records(keys: list[np.ndarray], positions: np.ndarray, words: Words, batch: pa.RecordBatch) -> np.ndarray:
@@ -81,10 +89,10 @@ def _records(keys: list[np.ndarray], positions: np.ndarray, words: Words, batch:
     return np.array([*(key.view(np.int64) for key in keys), batch["doc_id"].to_numpy()[rows], places])
 
 
-def _decided(records: np.ndarray) -> np.ndarray:
+def _decided(records: np.ndarray, routing: Routing) -> np.ndarray:
     """Flag records that their own batch has settled. They travel by document, so a hot key sends one per batch."""
     records[:-2] = 0
-    records[0] = scrambled(records[-2].view(np.uint64)) >> 32
+    records[0] = scrambled(records[-2].view(np.uint64)) % (1 << routing.bits)
     records[-1] |= _DECIDED
     return records
 
@@ -109,20 +117,19 @@ def _probe(batches: Iterator[pa.RecordBatch], window: int, routing: Routing) ->
         keys = span_hashes(words.hashes(), positions, block) >> max(64 - routing.bits - _PROBE_KEY_BITS, 0)
         records = _records([keys], positions, words, batch)
 
-        codes, distinct = pd.factorize(keys)
-        probes = records[:, run_starts(np.maximum.accumulate(codes))]
+        codes, _ = pd.factorize(keys)
+        probes = records.compress(run_starts(np.maximum.accumulate(codes)), axis=1)
         probes[-1, codes[(records[-1] >> _FLAG_BITS) % block == 0]] |= _HAS_BLOCK
-        shared = _decided(records[:, np.bincount(codes, minlength=len(distinct))[codes] > 1])
+        shared = _decided(records.compress(np.bincount(codes)[codes] > 1, axis=1), routing)
         yield from routing.pack(np.hstack([probes, shared]), _origin(batch)).to_batches()
 
 
-def _anchors(records: np.ndarray) -> pa.Table:
+def _is_anchor(records: np.ndarray) -> np.ndarray:
     """Probe a group's blocks with all its records. A block always hits itself, so a second hit makes anchors."""
     keys, _, places = records
     blocks = pd.Index(keys[places & _HAS_BLOCK != 0]).unique()
     hit = blocks.get_indexer(keys) + 1
-    is_anchor = (hit > 0) & (np.bincount(hit)[hit] > 1)
-    return _as_places(records[:, is_anchor | (places & _DECIDED != 0)])
+    return (hit > 0) & (np.bincount(hit)[hit] > 1)
 
 
 def _extend(batches: Iterator[pa.RecordBatch], window: int, routing: Routing) -> Iterator[pa.RecordBatch]:
@@ -137,14 +144,8 @@ def _extend(batches: Iterator[pa.RecordBatch], window: int, routing: Routing) ->
         fingerprints = [span_hashes(lane, positions, window) for lane in (hashes, scrambled(hashes))]
         records = _records(fingerprints, positions, words, batch)
         is_later = _is_later(records)
-        records = np.hstack([records[:, ~is_later], _decided(records[:, is_later])])
-        yield from routing.pack(records, _origin(batch)).to_batches()
-
-
-def _later_windows(records: np.ndarray) -> pa.Table:
-    is_repeat = records[-1] & _DECIDED != 0
-    is_repeat[~is_repeat] = _is_later(records[:, ~is_repeat])
-    return _as_places(records[:, is_repeat])
+        firsts, repeats = records.compress(~is_later, axis=1), _decided(records.compress(is_later, axis=1), routing)
+        yield from routing.pack(np.hstack([firsts, repeats]), _origin(batch)).to_batches()
 
 
 def _is_later(records: np.ndarray) -> np.ndarray:
