@@ -60,7 +60,9 @@ def remove_repeats(
 
     with scratch_folder(docs.sparkSession, "anchors") as folder:
         routing = Routing(fields=3, hash_fields=1, bits=bits, fan_out_bits=fan_out_bits)
-        probes = on_all_cores(named).mapInArrow(partial(_probe, window=window, routing=routing), PACKET_COLUMNS)
+        # What a record says depends on its batch, so a task that is run again must form the same batches.
+        in_order = on_all_cores(named).sortWithinPartitions("doc_id")
+        probes = in_order.mapInArrow(partial(_probe, window=window, routing=routing), PACKET_COLUMNS)
         anchors = settled(_chosen_places(probes, routing, _is_anchor), folder)
 
         routing = Routing(fields=4, hash_fields=2, bits=bits, fan_out_bits=fan_out_bits)
