@@ -4,6 +4,9 @@ Equal sets are collapsed before anything is compared. Every member of a band's b
 bucket's first document only, which joins most groups in linear time. Pairs that share a bucket but are still in
 different components are settled in a second pass. Both passes work in tiles of bounded size and return only
 links that join components, so no bucket is capped and no task lists the pairs of a group.
+
+A common passage can put a crowd of otherwise unrelated documents into one bucket. Before either pass, such a bucket
+loses the documents that have too many shingles of their own to be a near copy of any other in it.
 """
 
 from dataclasses import dataclass
@@ -18,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loyalens.llm.arrays import Words, offsets_of, ranges, run_starts, span_hashes, utf8_bytes
+from loyalens.llm.arrays import Words, lists, offsets_of, ranges, run_starts, span_hashes, utf8_bytes
 from loyalens.llm.components import connected_components
 from loyalens.llm.corpus import one_row_per_id, whole_text, with_text_results
 from loyalens.llm.setsketch import REGISTER_TYPE, REGISTERS, JointLikelihood, band_width, sketch_sets
@@ -36,13 +39,20 @@ class NearCopyRule:
 
     Words lie between ASCII white space, with A to Z lower-cased. A text of fewer than ``shingle_words`` words is
     one shingle. No link is false; one right at the threshold is missed with about ``miss_probability``, and closer
-    ones far less often. ``tile_shingles`` is the size of each side of a tile, and does not affect the result.
+    ones far less often. ``tile_shingles`` is the size of each side of a tile, and a bucket of more than ``crowd_size``
+    documents is a crowd; these two only divide the work.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     miss_probability: float = 1e-6
     tile_shingles: int = 400_000
+    crowd_size: int = 4_000
+
+    def is_reached(self, common, union):
+        """Whether ``common / union`` is at least the threshold, in exact integers. Takes arrays or columns."""
+        threshold = Fraction(self.threshold).limit_denominator(1_000_000)
+        return common * threshold.denominator >= union * threshold.numerator
 
 
 def near_duplicate_groups(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> DataFrame:
@@ -97,6 +107,10 @@ def _groups(docs: DataFrame, rule: NearCopyRule) -> DataFrame:
         texts = docs.join(wanted, "doc_id", "left_semi").hint("merge")
         candidates = sketches.drop("set_digest").join(wanted, "doc_id", "left_semi").join(texts, "doc_id")
         candidates = settled(candidates, f"{folder}/candidates")
+        crowds = members.where(F.col("size") > rule.crowd_size)
+        if not crowds.isEmpty():
+            thinned = settled(_thinned(crowds, candidates, rule), f"{folder}/crowds")
+            members = members.where(F.col("size") <= rule.crowd_size).unionByName(thinned)
 
         links = _confirmed_links(_against_first(members, candidates), candidates, rule)
         partly = connected_components(links, f"{folder}/first-pass")
@@ -127,6 +141,26 @@ def _sharing(rows: DataFrame, key: str) -> DataFrame:
     return with_group_totals(rows, key, "doc_id", size=F.count("*"), first_id=F.min("doc_id")).where("size > 1")
 
 
+def _thinned(crowds: DataFrame, candidates: DataFrame, rule: NearCopyRule) -> DataFrame:
+    """The members that share enough shingles with any others. The one with the fewest of its own becomes first."""
+
+    def list_shingles(texts: pa.Array) -> list[pa.Array]:
+        sets = shingle_sets(texts, rule.shingle_words)
+        return [lists(np.concatenate(sets).view(np.int64), offsets_of(np.array([len(own) for own in sets])))]
+
+    crowded = candidates.join(crowds.select("doc_id").distinct(), "doc_id", "left_semi")
+    listed = with_text_results(crowded, list_shingles, "shingles array<long>")
+    shingles = listed.select("doc_id", F.explode("shingles").alias("shingle"))
+    owners = shingles.groupBy("shingle").agg(F.count("*").alias("owners"), F.min("doc_id").alias("doc_id"))
+    own = owners.where("owners = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+    counted = crowded.select("doc_id", "n_shingles").join(own, "doc_id", "left").fillna({"own": 0})
+    hopeful = counted.where(rule.is_reached(F.col("n_shingles") - F.col("own"), F.col("n_shingles")))
+
+    staying = crowds.select("bucket", "doc_id").join(hopeful.hint("merge"), "doc_id")
+    plainest = F.min_by("doc_id", F.struct("own", "doc_id"))
+    return with_group_totals(staying, "bucket", "doc_id", size=F.count("*"), first_id=plainest).select(crowds.columns)
+
+
 def _weighed(members: DataFrame, candidates: DataFrame) -> DataFrame:
     weights = candidates.select("doc_id", F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight"))
     return members.join(weights.hint("merge"), "doc_id")
@@ -143,7 +177,7 @@ def _against_first(members: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def _across_components(members: DataFrame, components: DataFrame, candidates: DataFrame) -> DataFrame:
     """A meeting for each bucket of several components, where all but the heaviest component probe everyone."""
-    guests = _weighed(members.where("size > 2 AND doc_id > first_id"), candidates).join(components, "doc_id", "left")
+    guests = _weighed(members.where("size > 2 AND doc_id != first_id"), candidates).join(components, "doc_id", "left")
     guests = guests.select(
         F.col("bucket").alias("meeting"), "doc_id", "weight", F.coalesce("component_id", "doc_id").alias("component_id")
     )
@@ -226,6 +260,4 @@ class _Tile:
         in_probe[sets[probe]] = True
         hits = in_probe[np.concatenate([sets[other] for other in others])]
         common = np.add.reduceat(hits, offsets_of(self._sizes[others])[:-1], dtype=np.int64)
-        threshold = Fraction(self._rule.threshold).limit_denominator(1_000_000)
-        union = self._sizes[probe] + self._sizes[others] - common
-        return common * threshold.denominator >= union * threshold.numerator
+        return self._rule.is_reached(common, self._sizes[probe] + self._sizes[others] - common)

@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from loyalens.llm import near_duplicates
 from loyalens.llm.components import connected_components
 from loyalens.llm.near_duplicates import NearCopyRule, drop_near_duplicates, near_duplicate_groups
 from loyalens.llm.setsketch import REGISTERS, JointLikelihood, band_width, merge, sketch_sets
@@ -65,7 +66,7 @@ def test_components_of_a_long_path_and_a_large_star(spark, folder):
     assert_rows(components, [*((n, 0) for n in range(1, 40)), *((n, 100) for n in [*range(101, 400), 900])])
 
 
-def test_groups_equal_those_of_all_pairs_even_across_many_small_tiles(spark):
+def test_groups_equal_those_of_all_pairs_even_with_small_tiles_and_crowds(spark):
     base, passage, drifting = prose(1, 150), prose(2, 80), prose(3, 400).split()
     counted = [f"w{n}" for n in range(104)]
     texts = [
@@ -79,10 +80,18 @@ def test_groups_equal_those_of_all_pairs_even_across_many_small_tiles(spark):
         *ODD_TEXTS * 2,
     ]
     random.Random(0).shuffle(texts)
-    groups = near_duplicate_groups(corpus(spark, texts), NearCopyRule(0.85, tile_shingles=8_000))
+    groups = near_duplicate_groups(corpus(spark, texts), NearCopyRule(0.85, tile_shingles=8_000, crowd_size=15))
     assert_rows(groups, all_pairs_groups(texts, 85))
 
 
+def test_documents_that_share_only_a_passage_leave_a_crowd_uncompared(spark):
+    passage = prose(1, 100)
+    texts = [f"{passage} one more", passage, *(f"{passage} {prose(seed, 40)}" for seed in range(2, 60))]
+    candidates = near_duplicates.sketch_documents(corpus(spark, texts))
+    crowd = spark.range(60).selectExpr("7L AS bucket", "id AS doc_id", "60L AS size", "0L AS first_id")
+    assert_rows(near_duplicates._thinned(crowd, candidates, NearCopyRule()), [(7, 0, 2, 1), (7, 1, 2, 1)])
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     long_text = prose(4, 200_000)
     kept = [(1, long_text, "a"), (3, "first", "a"), (4, None, None), (5, None, None), *[(None, "first", "x")] * 2]
