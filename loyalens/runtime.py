@@ -1,7 +1,9 @@
 """Small helpers around the Spark session: shared scratch space, reuse of results and concurrent actions."""
 
+import atexit
 import math
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -20,8 +22,8 @@ MAX_CONCURRENT_ACTIONS = 10
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out. On a cluster a temporary folder would be private to
-    one machine and lost with it.
+    Only a local session may leave the setting out, and then gets a temporary folder until the process ends.
+    On a cluster such a folder would be private to one machine and lost with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -29,6 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="loyalens-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
