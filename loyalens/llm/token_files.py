@@ -6,6 +6,7 @@ reader of sizes or offsets never touches the ids. ``shards/`` says where in the
 """
 
 import math
+import os
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -24,10 +25,11 @@ from tokenizers import Tokenizer
 from loyalens.llm.arrays import Words, lists, offsets_of, ranges, text_slices
 from loyalens.llm.corpus import PerWorker, text_bytes, whole_text
 from loyalens.llm.shuffles import broadcast_if_short
+from loyalens.runtime import session_settings
 
 _TOKEN_COLUMNS = "shard_offset long, n_tokens long, ids array<int>"
 _OWN_NAMES = {"doc_id", "text", "shard", "shard_start", "shard_offset", "start", "n_tokens", "ids"}
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 _MIN_SHARD_BYTES = 1 << 20
 
 
@@ -92,7 +94,8 @@ def write_token_files(
     ordered = ordered.withColumn("shard", F.spark_partition_id())
     schema = StructType(ordered.drop("text").schema.fields + StructType.fromDDL(_TOKEN_COLUMNS).fields)
     encoded = ordered.mapInArrow(partial(_encode_shard, encoder=encoder, end_id=end_id), schema)
-    encoded.write.options(**layout.writer_options()).parquet(f"{folder}/tokens")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": _SLICE_BYTES}):
+        encoded.write.options(**layout.writer_options()).parquet(f"{folder}/tokens")
 
     # Written last, so its presence shows that the files are complete. The window sees one row per file.
     totals = spark.read.schema(schema).parquet(f"{folder}/tokens").groupBy("shard").agg(
@@ -132,27 +135,36 @@ def _encode_shard(batches: Iterator[pa.RecordBatch], encoder: PerWorker, end_id:
         added = {"shard_offset": written + offsets[:-1], "n_tokens": np.diff(offsets), "ids": lists(ids, offsets)}
         yield pa.record_batch(kept | added)
         written += len(ids)
+        pa.default_memory_pool().release_unused()
 
 
 class TextEncoder:
     """Hands whole texts to the library."""
 
+    TEXTS_PER_CALL = 256
+
     def __init__(self, tokenizer: bytes):
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._library = Tokenizer.from_buffer(tokenizer)
         self._library.no_truncation()
         self._library.no_padding()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and their offsets."""
-        encoded = [self._library.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return np.fromiter(chain.from_iterable(encoded), np.int32), offsets_of(np.array([len(ids) for ids in encoded]))
+        ids, sizes = [np.zeros(0, np.int32)], []
+        for first in range(0, len(texts), self.TEXTS_PER_CALL):
+            some = texts[first : first + self.TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            encoded = [encoding.ids for encoding in self._library.encode_batch_fast(some, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(encoded), np.int32))
+            sizes += map(len, encoded)
+        return np.concatenate(ids), offsets_of(np.array(sizes, np.int64))
 
 
 class WordEncoder(TextEncoder):
     """Hands the library only the words that it has not encoded lately."""
 
     MAX_REMEMBERED_BYTES = 48 << 20
-    WORDS_PER_CALL = 256
 
     def __init__(self, tokenizer: bytes):
         super().__init__(tokenizer)
@@ -185,15 +197,7 @@ class WordEncoder(TextEncoder):
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
-        self._learn(words.take(new))
+        ids, offsets = super().encode(words.take(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids, self._offsets = np.append(self._ids, ids), np.append(self._offsets, len(self._ids) + offsets[1:])
         return places
-
-    def _learn(self, words: pa.Array) -> None:
-        ids, sizes = [self._ids], [np.diff(self._offsets)]
-        for first in range(0, len(words), self.WORDS_PER_CALL):
-            some = words[first : first + self.WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoding = self._library.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        self._words = pa.concat_arrays([self._words, words])
-        self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(sizes))
