@@ -24,7 +24,7 @@ from loyalens.schemas import CUSTOMERS, DEFAULT_AS_OF, EVENTS, LABELS, MODELING_
 from loyalens.sources import files
 from loyalens.sources.csv_files import write_csv
 from loyalens.sources.reports import write_report
-from loyalens.sources.tables import UNREADABLE, parsing_csv_once, read_as_delivered, read_tables, write_parquet
+from loyalens.sources.tables import UNREADABLE, parsing_csv_once, read_as_delivered, write_parquet
 
 MART = "customer_features"
 MART_EXPORT = "customer_features.csv"
@@ -91,7 +91,7 @@ def read_mart(spark: SparkSession, output_folder: str) -> DataFrame:
 
 def mart_view(spark: SparkSession, input_folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The rows that ``run_etl`` would publish, for use in another job. It reads only the recent facts."""
-    *raw, labels = read_tables(spark, input_folder, CUSTOMERS, EVENTS, TRANSACTIONS, MODELING_TABLE)
+    *raw, labels = [_screen(read_as_delivered(spark, input_folder, table), table)[0] for table in INPUTS]
     return features.with_labels(features.customer_features(*raw, as_of), labels)
 
 

@@ -3,7 +3,6 @@
 from collections.abc import Iterable
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -81,8 +81,9 @@ class KeyedTable:
         self, spark: SparkSession, folder: str, key: Sequence[str], max_changes: int = 20, bucketed: bool = False
     ):
         self.key, self.max_changes = list(key), max_changes
-        self._spark, self._bucketed = spark, bucketed
-        self._versions = BatchTable(spark, folder, "version")
+        self._spark, self._versions = spark, BatchTable(spark, folder, "version")
+        # A table keeps the layout that it was first written with.
+        self._bucketed = files.exists(spark, self._count_path) if self.exists() else bucketed
         self._own_folders = files.OwnFolders(spark)
         self._buckets_by_version: dict[str, set[int]] = {}
 

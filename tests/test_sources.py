@@ -135,6 +135,14 @@ def test_a_bucketed_table_can_be_empty(spark, folder):
     assert table.read().isEmpty()
 
 
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_a_table_keeps_the_layout_of_its_first_write(spark, folder, bucketed):
+    KeyedTable(spark, folder, ["id"], bucketed=bucketed).replace(pairs(spark, (1, "old"), (2, "old")))
+    reopened = KeyedTable(spark, folder, ["id"], bucketed=not bucketed)
+    reopened.upsert(pairs(spark, (2, "new")))
+    assert_rows(reopened.read(), [(1, "old"), (2, "new")])
+
+
 def test_a_job_parses_csv_once_and_can_split_it(spark, tmp_path):
     (tmp_path / "events.csv").write_text("event_id,customer_id,event_ts,event_type\n" + "1,2,,login\n" * 1_000)
     with parsing_csv_once:
