@@ -113,7 +113,8 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 def _answer(spark: SparkSession, args: Namespace) -> None:
     """Answer a table of churn, value, segment and experiment requests."""
-    answer.answer_requests(spark, args.input, args.run, args.output)
+    models, segments = args.models or f"{args.run}/{train.MODELS}", args.segments or f"{args.run}/{train.SEGMENT_TABLE}"
+    answer.answer_requests(spark, args.input, models, segments, args.run, args.output)
 
 
 def _segment(spark: SparkSession, args: Namespace) -> dict[str, Any]:
@@ -219,6 +220,8 @@ def build_parser() -> ArgumentParser:
 
     sub = command("answer", _answer, _TABLE)
     sub.add_argument("--run", required=True, help="output folder of the train and experiment jobs")
+    sub.add_argument("--models", help="model store to use instead of the run's")
+    sub.add_argument("--segments", help="table of customer_id and segment to use instead of the run's")
 
     sub = command("segment", _segment, "output folder of the train job")
     sub.add_argument("customer_id", type=int)

@@ -1,33 +1,62 @@
-"""The answering job: a table of calls to the scoring service, answered from what a run has published.
+"""The answering job: a table of calls to the scoring service, answered from what has been published.
 
-It writes ``answers/scores``, ``answers/segments`` and ``answers/experiments``, with one row per request.
+It writes one JSON answer per request to ``answers/``. Its ``status`` is ``ok``, ``invalid`` for a body that is
+rejected for its ``bad_field``, or ``not_found`` for an unknown id or endpoint.
 """
 
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from loyalens.jobs import experiment, train
+from loyalens.jobs import experiment
 from loyalens.ml.model import load_models
 from loyalens.ml.scoring import answer_scoring_requests
-from loyalens.operators.requests import answer_from, each_request_once, requests_to
-from loyalens.runtime import run_together
-from loyalens.schemas import REQUESTS
-from loyalens.sources.tables import Source, parsing_csv_once, read_source, write_parquet
+from loyalens.operators.requests import SCORING_ENDPOINTS, answer_from, each_request_once, requests_to
+from loyalens.schemas import REQUESTS, SEGMENTS
+from loyalens.sources.reports import read_records, write_records
+from loyalens.sources.tables import Source, parsing_csv_once, read_source
 
 ANSWERS = "answers"
 
+_SCHEMA = (
+    "request_id bigint, endpoint string, status string, churn_probability double, high_risk boolean,"
+    " predicted_next_30d_revenue double, segment int, bad_field string,"
+    f" experiment struct<{experiment.RESULT_SCHEMA}>"
+)
+
 
 @parsing_csv_once
-def answer_requests(spark: SparkSession, source: Source, run_folder: str, output_folder: str) -> None:
-    """Answer from the models, segments and experiment results in ``run_folder``; all must be there."""
+def answer_requests(
+    spark: SparkSession, source: Source, model_store: str, segments: Source, results_folder: str, output_folder: str
+) -> None:
+    """Answer from stored models, a table of segments and the output of the experiment job; all must be there."""
     requests = read_source(spark, source, REQUESTS)
-    models = load_models(spark, f"{run_folder}/{train.MODELS}", "churn", "value")
-    segments = train.read_segments(spark, run_folder).select("customer_id", "segment")
-    answers = {
-        "scores": each_request_once(answer_scoring_requests(requests, *models)),
-        "segments": answer_from(requests_to(requests, "segment"), segments, "customer_id"),
-        "experiments": experiment.look_up_results(requests_to(requests, "experiment"), run_folder),
-    }
-    writes = [partial(write_parquet, rows, f"{output_folder}/{ANSWERS}/{kind}") for kind, rows in answers.items()]
-    run_together(spark, *writes)
+    scores = each_request_once(answer_scoring_requests(requests, *load_models(spark, model_store, "churn", "value")))
+    published = read_source(spark, segments, SEGMENTS).select("customer_id", "segment")
+    placed = answer_from(requests_to(requests, "segment"), published, "customer_id")
+    results = experiment.look_up_results(requests_to(requests, "experiment"), results_folder)
+    is_served = F.col("endpoint").isin(*SCORING_ENDPOINTS, "segment", "experiment").eqNullSafe(True)
+
+    if_found = F.expr("IF(found, 'ok', 'not_found') AS status")
+    whole_result = F.when(F.col("found"), F.struct(*results.drop("request_id", "found").columns))
+    parts = [
+        scores.withColumn("status", F.expr("IF(bad_field IS NULL, 'ok', 'invalid')")),
+        placed.select("request_id", F.lit("segment").alias("endpoint"), if_found, "segment"),
+        results.select("request_id", F.lit("experiment").alias("endpoint"), if_found, whole_result.alias("experiment")),
+        requests.where(~is_served).selectExpr("request_id", "endpoint", "'not_found' AS status").distinct(),
+    ]
+    answers = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    write_records(answers.select(StructType.fromDDL(_SCHEMA).names), f"{output_folder}/{ANSWERS}")
+
+
+def read_answers(spark: SparkSession, output_folder: str) -> DataFrame:
+    """The stored answers. That of an experiment holds its whole nested result."""
+    return read_records(spark, f"{output_folder}/{ANSWERS}", _SCHEMA)
+
+
+def read_answer_rows(spark: SparkSession, output_folder: str) -> DataFrame:
+    """The stored answers in flat form, with a further row for each segment of an experiment."""
+    answers = read_answers(spark, output_folder)
+    return experiment.flat_results(answers.select("*", "experiment.*"), answers.drop("experiment").columns)

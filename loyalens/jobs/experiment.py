@@ -1,5 +1,7 @@
 """The experiment job: one nested JSON result per A/B test, in ``experiment_results/``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,15 +59,19 @@ def read_results(spark: SparkSession, output_folder: str) -> DataFrame:
 
 def read_result_rows(spark: SparkSession, output_folder: str) -> DataFrame:
     """The stored results in the flat form of ``experiment_report``."""
+    return flat_results(read_results(spark, output_folder), ["experiment_id"])
+
+
+def flat_results(nested: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns with the overall effect, and again with that of each segment."""
     overall = f"struct(string(NULL) AS key, struct({', '.join(_STORED_EFFECT)}) AS value)"
-    entries = f"concat(array({overall}), map_entries(segment_effects))"
+    entries = f"concat(array({overall}), nvl(map_entries(segment_effects), array()))"
     return (
-        read_results(spark, output_folder)
-        .selectExpr("experiment_id", "recommendation", f"inline({entries}) AS (segment_hint, effect)")
+        nested.selectExpr(*keep, "recommendation", f"inline({entries}) AS (segment_hint, effect)")
         .selectExpr("* EXCEPT (effect)", "effect.*")
         .selectExpr("*", *_INTERVAL_BOUNDS)
         .selectExpr(
-            "experiment_id",
+            *keep,
             "segment_hint",
             *RESULT_COLUMNS,
             "IF(segment_hint IS NULL, recommendation, NULL) AS recommendation",

@@ -4,11 +4,12 @@ Parquet tables cannot enforce keys, so loading does. Each table is written in on
 ``broken_key``. The part ``none`` is the catalog table; ``primary_key`` and ``foreign_key`` hold the rows
 that were set aside, each distinct row once with its number of ``copies``.
 
-The views ``customer_features``, ``signup_cohorts`` and ``experiment_metrics`` offer those analyses to SQL users.
+The views ``sql_customer_features``, ``signup_cohorts`` and ``experiment_metrics`` offer those analyses to SQL users.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from loyalens.sources import files
 from loyalens.sources.tables import parsing_csv_once, read_table, write_parquet
 
 SQL_TABLES = (CUSTOMERS, EVENTS, TRANSACTIONS, EXPERIMENTS, PREDICTIONS)
+KEYED_TABLES = tuple(table for table in SQL_TABLES if table.key)
+VIEWS = ("sql_customer_features", "signup_cohorts", "experiment_metrics")
 DATABASE = "loyalens"
 TABLES_FOLDER = "sql_tables"
 
@@ -63,6 +66,7 @@ def load_sql_layer(
     output_folder: str,
     database: str = DATABASE,
     as_of: datetime = DEFAULT_AS_OF,
+    tables: Sequence[Table] = SQL_TABLES,
 ) -> None:
     """Load the input as ``<database>.customers``, ``.events`` and so on, replacing the last load."""
     customers = read_table(spark, input_folder, CUSTOMERS)
@@ -81,7 +85,7 @@ def load_sql_layer(
         spark.sql(f"{create} LOCATION :folder", target)
         spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", target)
 
-    run_together(spark, *[partial(load, table) for table in SQL_TABLES])
+    run_together(spark, *[partial(load, table) for table in tables])
     for name, definition in _view_definitions(quoted(database), as_of).items():
         spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{name} AS {definition}")
 
@@ -89,7 +93,7 @@ def load_sql_layer(
 def _view_definitions(database: str, as_of: datetime) -> dict[str, str]:
     today, month_start = (f"TIMESTAMP_NTZ '{as_of.date() - timedelta(days)}'" for days in (0, MONTH_DAYS_BACK))
     return {
-        "customer_features": f"""
+        "sql_customer_features": f"""
             SELECT customer_id, plan, region, tenure_days,
                    nvl(extract(DAY FROM {today} - last_seen), {RECENCY_WITHOUT_EVENTS}) AS recency_days,
                    nvl(uses, 0) AS frequency_30d, nvl(spend, 0) AS monetary_30d, nvl(depth, 0) AS engagement_score
@@ -114,6 +118,12 @@ def _view_definitions(database: str, as_of: datetime) -> dict[str, str]:
     }
 
 
+def view_rows(spark: SparkSession, database: str = DATABASE) -> DataFrame:
+    """The rows of all views in one table, each with its ``view_name`` and with nulls in the others' columns."""
+    views = [spark.sql(f"SELECT '{name}' AS view_name, * FROM {quoted(database)}.{name}") for name in VIEWS]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), views)
+
+
 def rejected_rows(spark: SparkSession, output_folder: str, table: Table) -> DataFrame:
     schema = f"{table.schema.toDDL()}, copies bigint, broken_key string"
     return spark.read.schema(schema).parquet(_folder(output_folder, table)).where("broken_key != 'none'")

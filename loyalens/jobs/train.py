@@ -93,6 +93,11 @@ def leaderboard(runs: DataFrame, task: Task) -> DataFrame:
     return own.select("model", "run_name", "train_rows", "test_rows", *scores, "selected")
 
 
+def write_segments(segmented: DataFrame, output_folder: str) -> None:
+    """Store customers with their segments in order of their ids, so that one can be read without the others."""
+    write_parquet(segmented.orderBy("customer_id"), f"{output_folder}/{SEGMENT_TABLE}")
+
+
 def read_segments(spark: SparkSession, output_folder: str) -> DataFrame:
     return read_source(spark, f"{output_folder}/{SEGMENT_TABLE}", SEGMENTS)
 
@@ -122,8 +127,7 @@ def _publish_segments(rows: DataFrame, output_folder: str, settings: Settings) -
     save_model(rows.sparkSession, model, f"{output_folder}/{MODELS}", "segment")
     segmented = segmentation.with_segments(rows, model)
     components = segmentation.principal_components(segmented, model.inputs)
-    placed = segmented.select("customer_id", "segment", *components)
-    write_parquet(placed.orderBy("customer_id"), f"{output_folder}/{SEGMENT_TABLE}")
+    write_segments(segmented.select("customer_id", "segment", *components), output_folder)
     write_csv(read_segments(rows.sparkSession, output_folder), f"{output_folder}/{SEGMENT_EXPORT}")
     profiles = sorted(segmentation.segment_profiles(segmented).collect())
     return {str(row.segment): {name: row[name] for name in NUMERIC_FEATURES} for row in profiles}

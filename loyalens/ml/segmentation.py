@@ -8,7 +8,7 @@ from functools import cmp_to_key
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loyalens.ml.blocks import Statistic, summing
@@ -17,7 +17,7 @@ from loyalens.ml.model import Model
 from loyalens.ml.scoring import nearest_segment
 from loyalens.ml.training import DEFAULT_SETTINGS, Settings
 from loyalens.operators.cleaning import measurable_rows
-from loyalens.schemas import NUMERIC_FEATURES
+from loyalens.schemas import CHURN_LABEL, NUMERIC_FEATURES
 
 # A start has converged once its centroids' squared moves, in standard deviations, add up to less than this.
 CENTROID_TOLERANCE = 1e-4
@@ -41,6 +41,30 @@ def segment_profiles(segmented: DataFrame, decimals: int = 2) -> DataFrame:
     return segmented.groupBy("segment").agg(F.count("*").alias("customers"), *means)
 
 
+def segment_moves(origins: DataFrame, snapshots: DataFrame, model: Model) -> DataFrame:
+    """How many customers went from each segment to each other by every snapshot, and how many of them churned.
+
+    A customer comes from the segment of their last earlier row that has one, which may be in ``origins``, and
+    otherwise from -1. ``share`` is relative to all who came from the same segment on that date.
+    """
+    later = with_segments(snapshots, model).select("customer_id", "snapshot_date", "segment", CHURN_LABEL)
+    first = with_segments(origins, model).select("customer_id", "segment")
+    history = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("snapshot_date"))
+    steps = later.unionByName(first, allowMissingColumns=True).withColumn(
+        "from_segment", F.lag("segment", default=-1).over(history)
+    )
+    moves = (
+        steps.where("snapshot_date IS NOT NULL")
+        .groupBy("snapshot_date", "from_segment", F.col("segment").alias("to_segment"))
+        .agg(
+            F.count("*").alias("customers"),
+            F.expr(f"avg({CHURN_LABEL}) FILTER (WHERE {CHURN_LABEL} IN (0, 1)) AS churn_rate"),
+        )
+    )
+    share = F.col("customers") / F.sum("customers").over(Window.partitionBy("snapshot_date", "from_segment"))
+    return moves.select(*moves.drop("churn_rate").columns, share.alias("share"), "churn_rate")
+
+
 def _draw_rows(total_of: Pass, centroid_sets: np.ndarray, salts: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """The cost of each set of centroids, and for each of its salts a row drawn by squared distance to the set.
 

@@ -61,12 +61,12 @@ def raw_outputs(rows: str, key: str, model: str) -> str:
     )"""
 
 
-def nearest_segments(rows: str) -> str:
-    """``customer_id`` and its ``segment`` under the saved clustering."""
+def nearest_segments(rows: str, key: str = "customer_id") -> str:
+    """``key`` and its ``segment`` under the saved clustering."""
     return f"""(
-        SELECT customer_id, first(segment ORDER BY distance, segment)::INT AS segment FROM (
-            SELECT customer_id, segment, sum((z - centroid[input_no + 1]) ^ 2) AS distance
-            FROM {model_inputs(rows, "customer_id", "segment")}, (
+        SELECT {key}, first(segment ORDER BY distance, segment)::INT AS segment FROM (
+            SELECT {key}, segment, sum((z - centroid[input_no + 1]) ^ 2) AS distance
+            FROM {model_inputs(rows, key, "segment")}, (
                 SELECT generate_subscripts(centroids, 1) - 1 AS segment, unnest(centroids) AS centroid
                 FROM saved_models WHERE model_name = 'segment'
             ) GROUP BY ALL

@@ -4,9 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loyalens.ml.model import load_models
 from loyalens.ml.selection import compare_churn_models
-from loyalens.operators import metrics, predictions
+from loyalens.operators import backtest, metrics, predictions
 from loyalens.plans import CHURN_MODELS, deployed_models
-from loyalens.schemas import CHURN_LABEL, MODELING_TABLE, PREDICTIONS, SNAPSHOTS, VALUE_LABEL
+from loyalens.schemas import (
+    CHURN_LABEL,
+    CUSTOMERS,
+    DEFAULT_AS_OF,
+    EVENTS,
+    MODELING_TABLE,
+    PREDICTIONS,
+    SNAPSHOTS,
+    TRANSACTIONS,
+    VALUE_LABEL,
+)
 from loyalens.sources.tables import read_table, read_tables
 
 
@@ -45,3 +55,8 @@ def saved_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_churn_models(read_table(spark, data_dir, SNAPSHOTS), models, "snapshot_date").selectExpr(
         "snapshot_date", "model_name", "n", "roc_auc", "brier", "flagged_share AS high_risk_share", "is_best"
     )
+
+
+def prediction_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether stored risks and revenue forecasts came true in the customers' next 30 days of events and payments."""
+    return backtest.backtest(*read_tables(spark, data_dir, PREDICTIONS, CUSTOMERS, EVENTS, TRANSACTIONS), DEFAULT_AS_OF)

@@ -1,6 +1,6 @@
 """The analyses in ``evaluation``, stated in DuckDB SQL."""
 
-from loyalens.plans.common_sql import COMPLETE, raw_outputs
+from loyalens.plans.common_sql import AS_OF, COMPLETE, UNIQUE_TRANSACTIONS, raw_outputs
 
 _CHURN_PAIRS = """(
     SELECT scored_at::DATE AS scored_on, plan, region, churn_probability AS score, churn_30d AS y
@@ -75,3 +75,22 @@ SELECT snapshot_date, model_name, n, roc_auc, brier, high_risk_share,
        row_number() OVER (PARTITION BY snapshot_date ORDER BY roc_auc DESC, model_name) = 1 AS is_best
 FROM {_classification(f"({_SNAPSHOT_SCORES})", "snapshot_date, model_name")}
 """
+
+PREDICTION_BACKTEST = f"""
+SELECT scored_at::DATE AS scored_on, least(9, floor(10 * churn_probability))::INT AS risk_band,
+       count(*) AS predictions, count(*) FILTER (due) AS due_predictions,
+       avg(churn_probability) FILTER (due) AS mean_probability, avg(lapse) FILTER (due) AS lapse_rate,
+       avg((churn_probability - lapse) ^ 2) FILTER (due) AS brier,
+       avg(predicted_value) FILTER (due) AS mean_predicted_value, avg(spend) FILTER (due) AS mean_spend,
+       avg(abs(predicted_value - spend)) FILTER (due) AS mae
+FROM (
+    SELECT *, horizon_end <= {AS_OF} AS due,
+           (NOT EXISTS (FROM customer_events e WHERE e.customer_id = p.customer_id
+                        AND event_ts > scored_at AND event_ts <= horizon_end))::INT AS lapse,
+           (SELECT coalesce(sum(amount), 0)::DOUBLE FROM {UNIQUE_TRANSACTIONS} t WHERE t.customer_id = p.customer_id
+            AND transaction_ts > scored_at AND transaction_ts <= horizon_end AND amount >= 0) AS spend
+    FROM (SELECT *, scored_at + INTERVAL 720 HOURS AS horizon_end FROM prediction_log) p
+    WHERE churn_probability BETWEEN 0 AND 1 AND isfinite(predicted_value)
+      AND customer_id IN (SELECT customer_id FROM customers)
+) GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loyalens.jobs import experiment
 from loyalens.ml.model import load_model
 from loyalens.ml.segmentation import with_segments
-from loyalens.operators import experiments, kpis, sampling
+from loyalens.operators import experiments, kpis, randomisation, sampling
 from loyalens.operators.requests import requests_to
 from loyalens.plans import deployed_models
 from loyalens.runtime import new_workspace
@@ -67,3 +67,8 @@ def experiment_arm_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's arm in each upcoming experiment."""
     return sampling.assign_variants(read_table(spark, data_dir, CUSTOMERS), UPCOMING_EXPERIMENTS)
+
+
+def experiment_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An audit of every experiment's randomisation: its split, overlapping arms, missing data and unlike groups."""
+    return randomisation.audit_randomisation(*read_tables(spark, data_dir, EXPERIMENTS, CUSTOMERS, MODELING_TABLE))

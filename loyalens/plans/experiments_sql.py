@@ -1,6 +1,6 @@
 """The analyses in ``experiments``, stated in DuckDB SQL."""
 
-from loyalens.plans.common_sql import MEASURABLE, nearest_segments
+from loyalens.plans.common_sql import MEASURABLE, NUMERIC, nearest_segments, stacked
 from loyalens.plans.features_sql import all_features
 
 EFFECT = "control_n, treatment_n, control_rate, treatment_rate, absolute_lift, ci95_low, ci95_high, p_value"
@@ -120,3 +120,27 @@ SELECT DISTINCT experiment_id, customer_id,
        if(md5(experiment_id || ':' || customer_id) < '8', 'treatment', 'control') AS variant
 FROM customers, (VALUES ('renewal_a'), ('renewal_b')) e(experiment_id)
 """
+
+EXPERIMENT_INTEGRITY = f"""
+WITH enrolment AS (
+    SELECT experiment_id, customer_id, count(*) FILTER (converted IN (0, 1)) AS outcomes,
+           bit_or(CASE variant WHEN 'control' THEN 1 WHEN 'treatment' THEN 2 ELSE 0 END) AS arms,
+           customer_id NOT IN (SELECT customer_id FROM customers) AS is_unknown
+    FROM experiments GROUP BY experiment_id, customer_id
+), gaps AS (
+    SELECT experiment_id, abs(avg(x) FILTER (arms = 2) - avg(x) FILTER (arms = 1))
+           / nullif(sqrt((var_pop(x) FILTER (arms = 2) + var_pop(x) FILTER (arms = 1)) / 2), 0) AS gap
+    FROM enrolment JOIN {stacked("modeling_table", NUMERIC, "customer_id")} ON grp = customer_id
+    WHERE isfinite(x) GROUP BY experiment_id, feature
+), counted AS (
+    SELECT experiment_id, count(*) AS enrolled, count(*) FILTER (arms = 1) AS control_only,
+           count(*) FILTER (arms = 2) AS treatment_only, count(*) FILTER (arms = 3) AS both_arms,
+           count(*) FILTER (arms = 0) AS neither_arm, count(*) FILTER (is_unknown) AS unregistered,
+           count(*) FILTER (outcomes = 0) AS without_outcome,
+           (treatment_only - control_only) / nullif(sqrt(treatment_only + control_only), 0) AS z
+    FROM enrolment GROUP BY experiment_id
+)
+SELECT * EXCLUDE (z), {_two_sided_tail("z")} AS split_p_value,
+       (SELECT max(gap) FROM gaps WHERE gaps.experiment_id = counted.experiment_id) AS max_imbalance
+FROM counted
+"""

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyalens.jobs import etl, monitor
+from loyalens.ml.model import load_model
+from loyalens.ml.segmentation import segment_moves
 from loyalens.operators import drift
 from loyalens.operators.predictions import with_scoring_day
 from loyalens.operators.quantiles import approximate_quantiles
+from loyalens.plans import deployed_models
 from loyalens.runtime import new_workspace
 from loyalens.schemas import MODELING_TABLE, MONITORED_FEATURES, NUMERIC_FEATURES, PREDICTIONS, SNAPSHOTS
-from loyalens.sources.tables import read_table
+from loyalens.sources.tables import read_table, read_tables
 
 MONITORED_SCORES = ("churn_probability", "predicted_value")
 
@@ -64,3 +67,9 @@ def approx_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     sketches = approximate_quantiles(read_table(spark, data_dir, SNAPSHOTS), NUMERIC_FEATURES, ["snapshot_date"])
     deciles = sketches.selectExpr("*", "posexplode(quantiles) AS (position, value)")
     return deciles.selectExpr("snapshot_date", "feature", "position + 1 AS decile", "n", "value")
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers move between the deployed segments from one snapshot to the next, and which moves end in churn."""
+    model = load_model(spark, deployed_models(spark, data_dir), "segment")
+    return segment_moves(*read_tables(spark, data_dir, MODELING_TABLE, SNAPSHOTS), model)

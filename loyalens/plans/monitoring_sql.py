@@ -1,6 +1,6 @@
 """The exact analyses in ``monitoring``, stated in DuckDB SQL."""
 
-from loyalens.plans.common_sql import MONITORED, stacked
+from loyalens.plans.common_sql import MEASURABLE, MONITORED, nearest_segments, stacked
 from loyalens.plans.features_sql import FEATURE_MART
 from loyalens.plans.preparation_sql import BASELINE_CURRENT_SPLIT
 
@@ -96,3 +96,17 @@ WITH scores AS {stacked("prediction_log", ("churn_probability", "predicted_value
 {drift_tables("(SELECT * FROM scores WHERE grp = (SELECT min(grp) FROM scores))", "(SELECT * FROM scores)")}
 SELECT grp AS scored_on, feature AS score_name, n, psi FROM drift
 """
+
+SEGMENT_MIGRATION = f"""
+WITH observed AS (
+    FROM (FROM feature_snapshots UNION ALL BY NAME SELECT *, DATE '-infinity' AS snapshot_date FROM modeling_table)
+    WHERE {MEASURABLE}
+), placed AS MATERIALIZED (FROM {nearest_segments("observed", "customer_id, snapshot_date")})
+SELECT now.snapshot_date, coalesce(earlier.segment, -1) AS from_segment, now.segment AS to_segment,
+       count(*) AS customers,
+       count(*) / sum(count(*)) OVER (PARTITION BY now.snapshot_date, earlier.segment) AS share,
+       avg(churn_30d) FILTER (churn_30d IN (0, 1)) AS churn_rate
+FROM (FROM placed JOIN feature_snapshots USING (customer_id, snapshot_date)) now
+ASOF LEFT JOIN placed earlier ON now.customer_id = earlier.customer_id AND now.snapshot_date > earlier.snapshot_date
+GROUP BY now.snapshot_date, earlier.segment, now.segment
+"""

@@ -94,3 +94,10 @@ def typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     output_folder, database = new_workspace(spark, "sql-layer"), f"{sql_layer.DATABASE}_trial"
     sql_layer.load_sql_layer(spark, data_dir, output_folder, database)
     return sql_layer.load_summary(spark, data_dir, output_folder, database)
+
+
+def sql_layer_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the keyed tables into the database ``loyalens_trial_views``, and read its three views by name."""
+    output_folder, database = new_workspace(spark, "sql-layer"), f"{sql_layer.DATABASE}_trial_views"
+    sql_layer.load_sql_layer(spark, data_dir, output_folder, database, tables=sql_layer.KEYED_TABLES)
+    return sql_layer.view_rows(spark, database)

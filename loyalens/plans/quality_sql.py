@@ -1,6 +1,9 @@
 """The analyses in ``quality``, stated in DuckDB SQL."""
 
 from loyalens.plans.common_sql import AS_OF, IS_ORPHAN, NUMERIC, UNIQUE_CUSTOMERS, UNIQUE_EVENTS, UNIQUE_TRANSACTIONS
+from loyalens.plans.experiments_sql import EXPERIMENT_METRICS
+from loyalens.plans.features_sql import SQL_CUSTOMER_FEATURES
+from loyalens.plans.kpis_sql import SIGNUP_COHORTS
 
 _RAW_KEYS = {"customers": "customer_id", "customer_events": "event_id", "customer_transactions": "transaction_id"}
 _KEYS = _RAW_KEYS | {"experiments": "experiment_id, customer_id"}
@@ -147,3 +150,16 @@ TYPED_TABLES = " UNION ALL ".join(
     ]
     + ["SELECT 'prediction_log', count(*), count(*), 0, 0 FROM prediction_log"]
 )
+
+_LOADED_EXPERIMENTS = f"""(
+    FROM experiments WHERE NOT ({_IS_UNKNOWN})
+    QUALIFY row_number() OVER (PARTITION BY experiment_id, customer_id ORDER BY variant, converted, segment_hint) = 1
+)"""
+
+# The first two analyses already leave out what loading does.
+SQL_LAYER_VIEWS = f"""
+SELECT 'sql_customer_features' AS view_name, * FROM ({SQL_CUSTOMER_FEATURES})
+UNION ALL BY NAME SELECT 'signup_cohorts' AS view_name, * FROM ({SIGNUP_COHORTS})
+UNION ALL BY NAME SELECT 'experiment_metrics' AS view_name, *
+FROM ({EXPERIMENT_METRICS.replace("FROM experiments", f"FROM {_LOADED_EXPERIMENTS}")})
+"""

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loyalens.jobs import score
+from loyalens.jobs import answer, experiment, score, train
 from loyalens.ml import scoring, segmentation
 from loyalens.ml.model import load_model
 from loyalens.operators import predictions
 from loyalens.operators.requests import answer_from, each_request_once, requests_to, validate_bodies
 from loyalens.plans import deployed_models
 from loyalens.runtime import new_workspace, run_together
-from loyalens.schemas import CUSTOMERS, DEFAULT_AS_OF, FEATURES, MODELING_TABLE, PREDICTIONS, REQUESTS
+from loyalens.schemas import CUSTOMERS, DEFAULT_AS_OF, EXPERIMENTS, FEATURES, MODELING_TABLE, PREDICTIONS, REQUESTS
 from loyalens.sources.tables import read_table, read_tables
 
 RUN_ID = f"as-of-{DEFAULT_AS_OF.date()}"
@@ -76,3 +76,21 @@ def mart_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 high-risk customers of each region with the most revenue at stake."""
     return predictions.retention_targets(*read_tables(spark, data_dir, PREDICTIONS, CUSTOMERS))
+
+
+def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish segments and experiment results, then answer the requests to all four endpoints from what is stored."""
+    requests, features, exposures = read_tables(spark, data_dir, REQUESTS, MODELING_TABLE, EXPERIMENTS)
+    folder, models = new_workspace(spark, "serving"), deployed_models(spark, data_dir)
+    segmented = segmentation.with_segments(features, load_model(spark, models, "segment"))
+    run_together(
+        spark,
+        lambda: train.write_segments(segmented.select("customer_id", "segment"), folder),
+        lambda: experiment.run_experiments(spark, exposures, folder),
+    )
+    answer.answer_requests(spark, requests, models, train.read_segments(spark, folder), folder, folder)
+    return answer.read_answer_rows(spark, folder).select(
+        *("request_id", "endpoint", "status", "churn_probability", "high_risk", "predicted_next_30d_revenue"),
+        *("segment", "segment_hint", "control_rate", "treatment_rate", "absolute_lift", "relative_lift"),
+        *("ci95_low", "ci95_high", "p_value", "significant", "sample_size_per_arm_for_3pp_lift", "recommendation"),
+    )

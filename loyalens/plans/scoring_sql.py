@@ -1,6 +1,7 @@
 """The analyses in ``scoring``, stated in DuckDB SQL."""
 
 from loyalens.plans.common_sql import COMPLETE, MEASURABLE, NUMERIC, UNIQUE_CUSTOMERS, nearest_segments, raw_outputs
+from loyalens.plans.experiments_sql import AB_TEST_REPORT
 from loyalens.plans.features_sql import all_features
 
 _FIELDS = (*NUMERIC, "plan", "region")
@@ -86,3 +87,21 @@ FROM (
 ) JOIN {UNIQUE_CUSTOMERS} USING (customer_id)
 WHERE churn_probability >= 0.5 QUALIFY target_rank <= 100
 """
+
+ANSWER_REQUESTS = f"""
+SELECT request_id, endpoint,
+       CASE WHEN coalesce(churn_probability, predicted_next_30d_revenue, segment, control_n) IS NOT NULL THEN 'ok'
+            WHEN endpoint IN ('churn', 'value') THEN 'invalid' ELSE 'not_found' END AS status,
+       churn_probability, high_risk, predicted_next_30d_revenue, segment, segment_hint, control_rate, treatment_rate,
+       absolute_lift, relative_lift, ci95_low, ci95_high, p_value, significant, sample_size_per_arm_for_3pp_lift,
+       recommendation
+FROM (
+    SELECT DISTINCT request_id, endpoint, if(endpoint = 'segment', customer_id, NULL) AS customer_id,
+           if(endpoint = 'experiment', experiment_id, NULL) AS experiment_id
+    FROM api_requests
+)
+LEFT JOIN ({SCORE_CHURN}) USING (request_id)
+LEFT JOIN ({SCORE_VALUE}) USING (request_id)
+LEFT JOIN {nearest_segments(f"(FROM modeling_table WHERE {MEASURABLE})")} USING (customer_id)
+LEFT JOIN ({AB_TEST_REPORT}) USING (experiment_id)
+"""

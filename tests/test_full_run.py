@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from loyalens.cli import main
-from loyalens.jobs import etl, experiment, monitor, stages, train
+from loyalens.jobs import answer, etl, experiment, monitor, stages, train
 from loyalens.ml.model import load_models
 from loyalens.ml.selection import VALUE
 from loyalens.ml.training import Settings
@@ -86,15 +86,17 @@ def test_every_request_is_answered_from_what_the_run_published(spark, small_data
         main(["answer", "--input", requests, "--run", folder, "--output", folder])
     main(["answer", "--input", requests, "--run", finished_run, "--output", folder])
 
-    answers = spark.read.schema("request_id bigint").parquet(f"{folder}/answers/*")
-    assert_rows(answers, run_sql(small_data_dir, "SELECT DISTINCT request_id FROM api_requests"))
-    stored = dict(tuples(train.read_segments(spark, finished_run).select("customer_id", "segment")))
-    looked_up = tuples(spark.read.parquet(f"{folder}/answers/segments"))
-    assert all((found, segment) == (asked in stored, stored.get(asked)) for _, asked, found, segment in looked_up)
+    answers = answer.read_answers(spark, folder).collect()
+    calls = tuples(run_sql(small_data_dir, "SELECT request_id, customer_id, experiment_id FROM api_requests"))
+    asked = {request_id: ids for request_id, *ids in calls}
+    assert sorted(row.request_id for row in answers) == sorted(asked)
 
+    segments = dict(tuples(train.read_segments(spark, finished_run).select("customer_id", "segment")))
     results = {row.experiment_id: row for row in experiment.read_results(spark, finished_run).collect()}
-    answered = spark.read.parquet(f"{folder}/answers/experiments").where("found").drop("request_id", "found").collect()
-    assert answered and all(row == results[row.experiment_id] for row in answered)
+    for place, (endpoint, stored) in enumerate([("segment", segments), ("experiment", results)]):
+        for row in (row for row in answers if row.endpoint == endpoint):
+            key = asked[row.request_id][place]
+            assert (row.status, row[endpoint]) == ("ok" if key in stored else "not_found", stored.get(key))
 
 
 def test_one_customers_segment_is_looked_up_in_sorted_parquet(spark, finished_run, capsys):

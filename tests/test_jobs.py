@@ -218,7 +218,7 @@ def test_the_views_equal_the_operators_and_a_trial_load_leaves_them_alone(spark,
     customers, events, transactions, exposures, _ = loaded
     assert all(output in path for path in customers.inputFiles())
     operators = {
-        "customer_features": history.history_features(customers, events, transactions, DEFAULT_AS_OF),
+        "sql_customer_features": history.history_features(customers, events, transactions, DEFAULT_AS_OF),
         "signup_cohorts": kpis.signup_cohorts(customers),
         "experiment_metrics": experiments.arm_metrics(exposures),
     }
@@ -249,6 +249,11 @@ def test_sql_layer_enforces_keys_and_loads_repeatably(spark, dirty_tables, outpu
         [(1, "treatment", 1, "primary_key"), (9, "control", 2, "primary_key"), (9, "control", 1, "foreign_key")],
     )
 
+    assert spark.table("layer_test.experiment_metrics").count() == 2
+    deliver(dirty_tables, EXPERIMENTS, [("b", 2, "control", 1, None)])
+    sql_layer.load_sql_layer(spark, dirty_tables, output, "layer_test")
+    assert spark.table("layer_test.experiment_metrics").count() == 3
+
 
 def test_monitoring_flags_only_the_feature_that_moved(spark, output):
     baseline = frame(spark, MODELING_TABLE, planted_customers(1500))
