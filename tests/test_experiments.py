@@ -96,6 +96,6 @@ def test_lookups_need_stored_results(spark, folder):
         experiment.look_up_results(requests, folder)
     experiment.run_experiments(spark, frame(spark, EXPERIMENTS, WINNER), folder)
     assert_rows(
-        experiment.look_up_results(requests, folder).select("request_id", "found", "segment_count", "recommendation"),
+        experiment.look_up_summaries(requests, folder).select("request_id", "found", "segment_count", "recommendation"),
         [(1, True, 0, ROLL_OUT), (2, False, None, None), (3, False, None, None)],
     )
