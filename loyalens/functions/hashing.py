@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 DIGEST_LENGTH = 32
 
 
-def seeded_digest(key: str, seed: int | str | Column) -> Column:
+def seeded_digest(key: str | Column, seed: int | str | Column) -> Column:
     """The MD5 hex digest of ``<seed>:<key>``. Sorting by it shuffles the rows."""
-    return F.md5(F.concat_ws(":", F.lit(seed).cast("string"), F.col(key).cast("string")))
+    key = F.col(key) if isinstance(key, str) else key
+    return F.md5(F.concat_ws(":", F.lit(seed).cast("string"), key.cast("string")))
 
 
-def seeded_uniform(key: str, seed: int | str | Column) -> Column:
+def seeded_uniform(key: str | Column, seed: int | str | Column) -> Column:
     """A number in [0, 1) from the first 32 bits of the digest."""
     return F.conv(F.substring(seeded_digest(key, seed), 1, 8), 16, 10).cast("double") / 2**32
