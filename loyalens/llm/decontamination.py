@@ -24,8 +24,11 @@ from loyalens.runtime import new_workspace, staged
 
 _MATCH_COLUMNS = "doc_id long, text_hash long, item_id long, item_start int, n_chars int, edits int, text_end long"
 
+SHARD_CHARS = 4_000_000
+
 _SLICE_BYTES = 1 << 19
-_SLOT_BITS = 22
+# An index has at least this many slots, and four or more for each of its q-grams, which keeps chance hits rare.
+_MIN_SLOT_BITS = 22
 _HITS_AT_ONCE = 1 << 20
 _CHARS_AT_ONCE = 1 << 17
 _REGIONS_AT_ONCE = 1 << 12
@@ -36,14 +39,15 @@ class LeakRule:
     """A text leaks an item if some part of it is within ``edit_rate`` edits per character of a passage of the item.
 
     Both are compared case-folded, with white space reduced to single spaces. An item of up to ``passage_chars``
-    characters is one passage, and a longer one is cut into passages of that length that overlap by half. Items
-    under ``min_chars`` would match by chance and are ignored. A passage is allowed fewer edits than it has
-    q-grams end to end, or the lemma would promise nothing, so a higher rate needs a smaller ``q``.
+    characters is one passage, and a longer one is cut into passages of that length that overlap by half. So any
+    excerpt of one and a half times that length is found, wherever in the item it begins. Items under ``min_chars``
+    would match by chance and are ignored. A passage is allowed fewer edits than it has q-grams end to end, or the
+    lemma would promise nothing, so a higher rate needs a smaller ``q``.
     """
 
     edit_rate: float = 0.1
     q: int = 8
-    passage_chars: int = 200
+    passage_chars: int = 100
     min_chars: int = 30
 
     def __post_init__(self):
@@ -68,7 +72,7 @@ def normalised(text: str) -> str:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), shard_chars: int = 2_000_000
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), shard_chars: int = SHARD_CHARS
 ) -> DataFrame:
     """A row for each row of ``docs`` and each passage of ``benchmark`` (``item_id``, ``text``) that it holds.
 
@@ -76,7 +80,8 @@ def find_leaks(
     is the least edit distance, and ``text_end`` is where the first such match ends in the normalised text.
     Null and empty texts match nothing, null ids are carried along, and repeated items count once.
 
-    A benchmark is broadcast in shards of about ``shard_chars`` characters, which does not affect the result.
+    A benchmark is broadcast in shards of about ``shard_chars`` characters of passages, which does not affect the
+    result. Each shard costs a scan of the corpus, and each of its characters up to 60 bytes in every Python worker.
     """
     spark = docs.sparkSession
     texts = on_all_cores(docs).select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), whole_text())
@@ -92,9 +97,11 @@ def find_leaks(
     return spark.read.schema(_MATCH_COLUMNS).parquet(*(f"{folder}/{number}" for number in range(shards)))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), shard_chars: int = SHARD_CHARS
+) -> DataFrame:
     """The rows, unchanged, in which ``find_leaks`` finds nothing. Each is judged by its own text, whatever its id."""
-    leaky = settled(find_leaks(docs, benchmark, rule).select("doc_id", "text_hash").distinct())
+    leaky = settled(find_leaks(docs, benchmark, rule, shard_chars).select("doc_id", "text_hash").distinct())
     same_row = docs["doc_id"].eqNullSafe(leaky["doc_id"]) & (F.xxhash64(docs["text"]) == leaky["text_hash"])
     return docs.join(broadcast_if_short(leaky), same_row, "left_anti")
 
@@ -119,13 +126,13 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.int32)
 
 
-def _gram_slots(characters: np.ndarray, q: int) -> np.ndarray:
+def _gram_slots(characters: np.ndarray, q: int, slot_bits: int) -> np.ndarray:
     """A hash of the q-gram at each position. Collisions only add hits, which the alignment sorts out."""
     folded = np.zeros(len(characters) + 8, np.uint8)
     folded[:-8] = characters ^ (characters >> 8)
     eight_at_a_time = np.ndarray(max(len(characters) - q + 1, 0), "<u8", folded, strides=1)
     slots = eight_at_a_time * np.uint64((0x9E3779B97F4A7C15 << 8 * (8 - q)) % 2**64)
-    slots >>= 64 - _SLOT_BITS
+    slots >>= 64 - slot_bits
     return slots.view(np.int64)
 
 
@@ -147,10 +154,14 @@ class PassageIndex:
         self._characters = padded.reshape(-1, rule.passage_chars)
 
         places = ranges(np.arange(len(passages)) * rule.passage_chars, self._lengths - rule.q + 1)
-        slots = _gram_slots(padded, rule.q)[places]
+        self._slot_bits = max(len(places).bit_length() + 2, _MIN_SLOT_BITS)
+        slots = _gram_slots(padded, rule.q, self._slot_bits)[places]
         self._passage_of, self._place_of = np.divmod(places[np.argsort(slots)].astype(np.int32), rule.passage_chars)
-        self._slot_offsets = offsets_of(np.bincount(slots, minlength=1 << _SLOT_BITS)).astype(np.int32)
-        self._is_used = np.diff(self._slot_offsets) > 0
+        used, entries = np.unique(slots, return_counts=True)
+        sizes = np.zeros((1 << self._slot_bits) + 1, np.int32)
+        sizes[used + 1] = entries
+        self._is_used = sizes[1:] > 0
+        self._slot_offsets = np.cumsum(sizes, dtype=np.int32, out=sizes)
 
     def find(self, texts: list[str]) -> tuple[np.ndarray, dict[str, pa.Array]]:
         """The best match of each passage in each text: the numbers of the texts, and the matches' columns."""
@@ -188,7 +199,7 @@ class PassageIndex:
     def _filter(self, characters: np.ndarray, start: int, stop: int) -> Iterator[np.ndarray]:
         """Regions for all matches that begin in a stretch. A stretch with too many hits is taken in halves."""
         longest_match = self._rule.passage_chars + (1 << self._bin_bits)
-        slots = _gram_slots(characters[start : stop + longest_match], self._rule.q)
+        slots = _gram_slots(characters[start : stop + longest_match], self._rule.q, self._slot_bits)
         positions = np.flatnonzero(self._is_used.take(slots))
         slots = slots[positions]
         firsts = self._slot_offsets.take(slots)

@@ -52,7 +52,10 @@ def texts_around_the_budget(count, rate):
     return texts
 
 
-@pytest.mark.parametrize("rule, shard_chars", [(LeakRule(), 10**6), (LeakRule(0.2, q=4, passage_chars=80), 500)])
+@pytest.mark.parametrize(
+    "rule, shard_chars",
+    [(LeakRule(), 10**6), (LeakRule(passage_chars=200), 10**6), (LeakRule(0.2, q=4, passage_chars=80), 500)],
+)
 def test_the_filter_loses_no_match_of_a_full_alignment(spark, rule, shard_chars):
     halves = [ITEMS[3][:80], ITEMS[3][80:]]
     texts = [*texts_around_the_budget(80, rule.edit_rate), *halves, ITEMS[2].upper().replace(" ", "\n "), *ODD_TEXTS]
@@ -63,7 +66,7 @@ def test_the_filter_loses_no_match_of_a_full_alignment(spark, rule, shard_chars)
 
 
 def test_matches_survive_being_cut_into_small_stretches_of_work(monkeypatch):
-    for limit, size in (("_CHARS_AT_ONCE", 700), ("_HITS_AT_ONCE", 50), ("_REGIONS_AT_ONCE", 7)):
+    for limit, size in (("_CHARS_AT_ONCE", 700), ("_HITS_AT_ONCE", 50), ("_REGIONS_AT_ONCE", 7), ("_MIN_SLOT_BITS", 1)):
         monkeypatch.setattr(decontamination, limit, size)
     rule, texts = LeakRule(), texts_around_the_budget(40, 0.1)
     passages = [(n, *passage) for n, item in enumerate(ITEMS) for passage in rule.passages(item)]
@@ -72,6 +75,15 @@ def test_matches_survive_being_cut_into_small_stretches_of_work(monkeypatch):
     assert_rows(list(found), leaks_without_filter(texts, rule))
 
 
+def test_an_edited_excerpt_is_found_wherever_in_the_item_it_begins(spark):
+    item = ITEMS[4]
+    excerpts = [edited(item[start : start + 150], start, 8) for start in range(len(item) - 149)]
+    phrases = [item[start : start + 50] for start in range(0, len(item), 10)]
+    texts = [f"{prose(1_000 + n, 30)} {quote} {prose(2_000 + n, 30)}" for n, quote in enumerate(excerpts + phrases)]
+    found = find_leaks(corpus(spark, texts), frame(spark, BENCHMARK, [(1, item)]))
+    assert_rows(found.select("doc_id").distinct(), [(n,) for n in range(len(excerpts))])
+
+
 def test_only_leaking_rows_go_and_the_others_stay_unchanged(spark):
     long_text = prose(9, 150_000)
     clean = [(1, long_text, 5), (2, None, None), (3, "yes", 5), (3, "yes", 5), (None, "", 5)]
