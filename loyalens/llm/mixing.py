@@ -25,6 +25,11 @@ def word_count() -> Column:
     return F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
 
+def draw_key() -> Column:
+    """What a document's draw is hashed from: its ``doc_id``, or a digest of its text if it has none."""
+    return F.coalesce(F.col("doc_id").cast("string"), F.md5(whole_text()))
+
+
 def fixed_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weighing:
     """Weigh sources by name, and the null source by the key ``None``."""
     named = [F.lit(part) for name, weight in weights.items() if name is not None for part in (name, float(weight))]
@@ -86,14 +91,16 @@ def with_plan(docs: DataFrame, plan: DataFrame, name: str, max_broadcast_bytes:
     return joined.select("row.*", F.col("plan").alias(spare)).withColumn(name, F.col(spare)).drop(spare)
 
 
-def repeat_documents(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+def repeat_documents(docs: DataFrame, plan: DataFrame, seed: int = 0, key: Column | None = None) -> DataFrame:
     """Every row, unchanged, as many times as the ``plan_mix`` of these documents asks, which may be not at all.
 
-    Repeated rows each count and are each emitted. Rows with the same id, or without one, share their draw.
+    Repeated rows each count and are each emitted. Rows with the same ``key``, by default ``draw_key``, share their
+    draw, so rows without an id are drawn apart unless their texts are equal.
     """
     planned, copy = spare_name(), spare_name()
     rate = F.col(planned)["rate"]
-    copies = F.floor(rate) + (seeded_uniform("doc_id", seed) < rate - F.floor(rate)).cast("int")
+    draw = seeded_uniform(draw_key() if key is None else key, seed)
+    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")
     emitted = with_plan(docs, plan, planned).withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
     return emitted.drop(planned, copy)
 

@@ -8,7 +8,7 @@ from loyalens.llm.decontamination import find_leaks
 from loyalens.llm.language_id import identify_language, train_language_model
 from loyalens.llm.license_templates import BASE_PHRASES
 from loyalens.llm.licenses import labels_of, scan_licenses
-from loyalens.llm.mixing import plan_mix, repeat_documents, repeating_weights, with_plan, word_count
+from loyalens.llm.mixing import draw_key, plan_mix, repeat_documents, repeating_weights, with_plan, word_count
 from loyalens.llm.near_duplicates import NearCopyRule, near_duplicate_groups
 from loyalens.llm.quality import score_quality, train_quality_model
 from loyalens.llm.repeats import remove_repeats
@@ -93,10 +93,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, beside its source's size and target."""
     docs = on_all_cores(read_corpus_table(spark, data_dir))
     # The mix is made of stand-ins that carry a text's size, so that the words are counted only once.
-    row_number = F.monotonically_increasing_id().alias("row_number")
-    sizes = materialize(docs.select(row_number, "doc_id", "source", word_count().alias("size")))
+    measures = {"row_number": F.monotonically_increasing_id(), "size": word_count(), "key": draw_key()}
+    sizes = materialize(docs.withColumns(measures).select("doc_id", "source", *measures))
     plan = plan_mix(sizes, repeating_weights(SOURCE_WEIGHTS), size=F.col("size"))
-    taken = repeat_documents(sizes, plan).groupBy("row_number").agg(F.sum("size").alias("taken"))
+    taken = repeat_documents(sizes, plan, key=F.col("key")).groupBy("row_number").agg(F.sum("size").alias("taken"))
     joined = with_plan(sizes, plan, "plan").join(taken.hint("merge"), "row_number", "left")
     return joined.select("doc_id", "size", "plan.source_size", "plan.target", "taken").fillna({"taken": 0})
 

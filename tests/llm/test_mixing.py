@@ -36,6 +36,14 @@ def test_copies_follow_the_rate_in_any_layout_and_without_python(docs, plan):
     assert "Python" not in physical_plan(mixed)
 
 
+def test_rows_without_ids_are_drawn_apart(spark):
+    unnamed = frame(spark, SOURCED, [(None, f"word{n}", "small" if n < 1_000 else "large") for n in range(3_000)])
+    mixed = mix_sources(unnamed, fixed_weights({}, default=1))
+    taken = dict(tuples(mixed.groupBy("source").count()))
+    assert taken == pytest.approx({"small": 1_500, "large": 1_500}, rel=0.05)
+    assert_rows(mix_sources(unnamed.repartition(7), fixed_weights({}, default=1)), mixed)
+
+
 def test_a_plan_too_large_to_broadcast_is_joined_with_salt(docs, plan):
     salted = with_plan(docs, plan, "plan", max_broadcast_bytes=0)
     assert "Broadcast" not in physical_plan(salted)
