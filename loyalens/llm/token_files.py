@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from loyalens.llm.arrays import Words, lists, offsets_of, ranges, text_slices
-from loyalens.llm.corpus import PerWorker, text_bytes, whole_text
+from loyalens.llm.corpus import PerWorker, spare_name, text_bytes, whole_text
 from loyalens.llm.shuffles import broadcast_if_short
 from loyalens.runtime import session_settings
 
@@ -76,7 +76,8 @@ def write_token_files(
     it. The ``metadata`` columns are stored beside the ids, and all others are ignored.
 
     A null or empty text is just ``end_id``. Repeated rows are all written. Rows that share an id are ordered by a
-    hash of their text, and rows without an id come last. An empty corpus gives files without rows.
+    hash of their text, and rows without an id come last. Equal rows from different input partitions may go to
+    different files, so a flood of them does not fill one. An empty corpus gives files without rows.
     """
     if _OWN_NAMES & {name.lower() for name in metadata}:
         raise ValueError(f"Metadata columns cannot be named {sorted(_OWN_NAMES)}.")
@@ -88,9 +89,9 @@ def write_token_files(
     one_per_core = min(spark.sparkContext.defaultParallelism, size // _MIN_SHARD_BYTES)
     shards = max(math.ceil(size / layout.shard_text_bytes), one_per_core, 1)
 
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    texts = docs.select(F.col("doc_id").cast("long"), *metadata, whole_text())
-    ordered = texts.repartitionByRange(shards, *order).sortWithinPartitions(*order)
+    order, origin = [F.asc_nulls_last("doc_id"), F.xxhash64("text")], spare_name()
+    texts = docs.select(F.col("doc_id").cast("long"), *metadata, whole_text(), F.spark_partition_id().alias(origin))
+    ordered = texts.repartitionByRange(shards, *order, origin).drop(origin).sortWithinPartitions(*order)
     ordered = ordered.withColumn("shard", F.spark_partition_id())
     schema = StructType(ordered.drop("text").schema.fields + StructType.fromDDL(_TOKEN_COLUMNS).fields)
     encoded = ordered.mapInArrow(partial(_encode_shard, encoder=encoder, end_id=end_id), schema)

@@ -65,6 +65,16 @@ def test_ids_come_back_in_order_from_files_of_the_asked_layout(spark, folder, na
     assert "EqualTo(doc_id,7)" in plan and "ids#" not in plan
 
 
+def test_a_flood_of_equal_rows_is_divided_among_the_files(spark, folder):
+    text = prose(0, 20)
+    flood = spark.range(0, 4_000, numPartitions=16).select(F.lit(7).alias("doc_id"), F.lit(text).alias("text"))
+    layout = FileLayout(shard_text_bytes=500 * len(text))
+    write_token_files(flood, folder, tokenizer_file(WORD_TOKENIZER), 2, by_word=True, layout=layout)
+    assert max(pq.read_table(f"{folder}/shards")["n_docs"].to_pylist()) <= 1_000
+    size = len(library_ids(WORD_TOKENIZER, text)) + 1
+    assert sorted(tuples(read_token_files(spark, folder).select("start"))) == [(n * size,) for n in range(4_000)]
+
+
 def test_an_empty_corpus(spark, folder):
     write_token_files(corpus(spark, []), folder, tokenizer_file(WORD_TOKENIZER), 2)
     assert read_token_files(spark, folder).collect() == []
