@@ -209,14 +209,35 @@ class PassageIndex:
             yield from self._filter(characters, (start + stop) // 2, stop)
             return
 
-        entries = ranges(firsts, sizes)
-        diagonals = np.repeat(positions + start, sizes) - self._place_of.take(entries)
-        # Passage before bin, so that the two bins of a band are neighbours once sorted.
-        keys = (self._passage_of.take(entries).astype(np.int64) << 32) + (diagonals >> self._bin_bits) + (1 << 31)
-        keys, hits = np.unique(keys, return_counts=True)
-        hits[:-1] += hits[1:] * (np.diff(keys) == 1)
-        keys = keys[hits >= self._least_hits.take(keys >> 32)]
-        yield ((keys & 0xFFFFFFFF) - (1 << 31)) * self._size + (keys >> 32)
+        for hit_positions, entries in self._hits(positions + start, firsts, sizes):
+            diagonals = hit_positions - self._place_of.take(entries)
+            # Passage before bin, so that the two bins of a band are neighbours once sorted.
+            keys = (self._passage_of.take(entries).astype(np.int64) << 32) + (diagonals >> self._bin_bits) + (1 << 31)
+            keys, hits = np.unique(keys, return_counts=True)
+            hits[:-1] += hits[1:] * (np.diff(keys) == 1)
+            keys = keys[hits >= self._least_hits.take(keys >> 32)]
+            yield ((keys & 0xFFFFFFFF) - (1 << 31)) * self._size + (keys >> 32)
+
+    def _hits(
+        self, positions: np.ndarray, firsts: np.ndarray, sizes: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each position beside each index entry of its q-gram.
+
+        A q-gram that fills many passages, as that of a ruled line does, has too many hits even in a short
+        stretch. They are then listed for a share of the passages at a time.
+        """
+        shares = math.ceil(sizes.sum() / _HITS_AT_ONCE)
+        if shares <= 1:
+            yield np.repeat(positions, sizes), ranges(firsts, sizes)
+            return
+        firsts, examples, grams = np.unique(firsts, return_index=True, return_inverse=True)
+        entries, bounds = ranges(firsts, sizes[examples]), offsets_of(sizes[examples])
+        share_of = self._passage_of.take(entries) % shares
+        for share in np.unique(share_of):
+            is_own = share_of == share
+            own_bounds = offsets_of(is_own)[bounds]
+            own_sizes = np.diff(own_bounds)[grams]
+            yield np.repeat(positions, own_sizes), entries[is_own][ranges(own_bounds[grams], own_sizes)]
 
     def _align(self, characters: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Banded edit distance of all regions at once. Gives passage, edits and end of those within budget."""

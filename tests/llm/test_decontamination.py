@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,11 @@ def leaks_without_filter(texts, rule):
     return [row for row in aligned if row[4] <= rule.edit_budget(row[3])]
 
 
+def index_of(items, rule):
+    passages = [(n, *passage) for n, item in enumerate(items) for passage in rule.passages(item)]
+    return PassageIndex(pa.table(list(zip(*passages)), ["item_id", "item_start", "passage"]), rule)
+
+
 def texts_around_the_budget(count, rate):
     texts = []
     for seed in range(count):
@@ -69,12 +75,23 @@ def test_matches_survive_being_cut_into_small_stretches_of_work(monkeypatch):
     for limit, size in (("_CHARS_AT_ONCE", 700), ("_HITS_AT_ONCE", 50), ("_REGIONS_AT_ONCE", 7), ("_MIN_SLOT_BITS", 1)):
         monkeypatch.setattr(decontamination, limit, size)
     rule, texts = LeakRule(), texts_around_the_budget(40, 0.1)
-    passages = [(n, *passage) for n, item in enumerate(ITEMS) for passage in rule.passages(item)]
-    rows, matches = PassageIndex(pa.table(list(zip(*passages)), ["item_id", "item_start", "passage"]), rule).find(texts)
+    rows, matches = index_of(ITEMS, rule).find(texts)
     found = zip(rows.tolist(), *(column.to_pylist() for column in matches.values()))
     assert_rows(list(found), leaks_without_filter(texts, rule))
 
 
+def test_a_ruled_line_in_thousands_of_items_takes_little_memory():
+    items = [f"{'-' * 60} {prose(n, 20)}"[:100] for n in range(2_000)]
+    index = index_of(items, LeakRule())
+    tracemalloc.start()
+    try:
+        rows, matches = index.find(["-" * 200, items[7]])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (rows.tolist(), matches["item_id"].to_pylist()) == ([1], [7]) and peak < 100 << 20
+
+
 def test_an_edited_excerpt_is_found_wherever_in_the_item_it_begins(spark):
     item = ITEMS[4]
     excerpts = [edited(item[start : start + 150], start, 8) for start in range(len(item) - 149)]
