@@ -1,9 +1,14 @@
 """From raw documents to token files for training: filter, deduplicate, decontaminate, mix and encode.
 
-Every stage takes the session, the documents that the stage before it kept, and the folder of input tables.
+Every stage takes the session, the documents that the stage before it kept, and the folder of input tables. It
+reads whole texts, however long, and gives no rows for none. All but the last pass every column on unchanged.
+
+    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py --input hdfs:///raw --output hdfs:///v1
 """
 
+import argparse
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +19,8 @@ from loyalens.llm.mixing import mix_sources, repeating_weights
 from loyalens.llm.near_duplicates import drop_near_duplicates
 from loyalens.llm.queries import SOURCE_WEIGHTS, export_tokens
 from loyalens.llm.shuffles import settled
-from loyalens.runtime import new_workspace, scratch_folder
+from loyalens.runtime import new_workspace, scratch_folder, session_settings
+from loyalens.sources.files import list_names
 
 # The session setting that names a new folder for the token files. Without it they go to the shared folder.
 OUTPUT_SETTING = "spark.loyalens.tokens.folder"
@@ -23,27 +29,43 @@ log = logging.getLogger(__name__)
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own tags, and drop the texts that are clearly in none of them."""
+    """Learn the languages from the documents' own tags, and drop the texts that are clearly in none of them.
+
+    A text that is null, has no letter or ties between languages goes. A row without a tag teaches nothing, but is
+    judged like the others. If no row has a tag, none stays.
+    """
     return keep_languages(docs, train_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group that shares 80% of its five-word shingles."""
+    """Keep the document with the least id of each group that shares 80% of its five-word shingles.
+
+    Rows that share an id are one document. A row without an id or without words is compared with nothing, and stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the ``benchmark`` table, even with a tenth of the characters edited."""
+    """Drop the documents that quote the ``benchmark`` table, even in part or with a tenth of the characters edited.
+
+    Each row is judged by its own text, whatever its id. A null or empty text stays.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out the documents until the sources have their weights. A repeat keeps its ``doc_id``."""
+    """Repeat or thin out the documents until the sources have their weights. A repeat keeps its ``doc_id``.
+
+    Null is a source like any other, a null text has size 0, and repeated rows each count.
+    """
     return mix_sources(docs, repeating_weights(SOURCE_WEIGHTS))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and return their index: one row for each document and repeat."""
+    """Write the token files, and return their index: one row for each document and repeat.
+
+    A null or empty text is just the end id, and rows without an id come last.
+    """
     folder = spark.conf.get(OUTPUT_SETTING, None) or new_workspace(spark, "token-files")
     log.info("Writing the token files to %s.", folder)
     return export_tokens(docs, folder)
@@ -59,10 +81,30 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored in the shared folder and read again by the next."""
+    """Apply the stages to ``documents``. Each result is stored in the shared folder and read again by the next.
+
+    An output folder that is not empty is refused before any stage runs.
+    """
+    if (output := spark.conf.get(OUTPUT_SETTING, None)) and list_names(spark, output):
+        raise FileExistsError(f"The token files need a new folder, but {output} is not empty.")
     docs = read_corpus_table(spark, sf_dir)
     *earlier, (_, last) = STAGES
     with scratch_folder(spark, "corpus") as folder:
         for name, stage in earlier:
             docs = settled(stage(spark, docs, sf_dir), f"{folder}/{name}")
         return settled(last(spark, docs, sf_dir))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token files for training.")
+    parser.add_argument("--input", required=True, help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the token files")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.getOrCreate()
+    with session_settings(spark, {OUTPUT_SETTING: options.output}):
+        documents, tokens = run(spark, options.input).selectExpr("count(*)", "nvl(sum(n_tokens), 0)").first()
+    print(f"Wrote {tokens:,} tokens of {documents:,} documents to {options.output}.")
+
+
+if __name__ == "__main__":
+    main()

@@ -8,12 +8,13 @@ from itertools import accumulate
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from loyalens.llm import queries, queries_sql
-from loyalens.llm.corpus import tokenizer_file
+from loyalens.llm.corpus import read_corpus_table, tokenizer_file
 from loyalens.llm.token_files import read_token_files
 from loyalens.runtime import session_settings
 from tests.llm.texts import by_id, prose, with_words_replaced
@@ -118,6 +119,38 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, folder):
     assert ids == sorted(ids) and starts == list(accumulate(sizes[:-1], initial=0))
 
 
+@pytest.mark.parametrize(
+    "stage, staying",
+    [
+        (corpus_pipeline.filter_languages, [0, 1, 2, 3, 4, 7]),
+        (corpus_pipeline.remove_near_duplicates, [0, 3, 4, 5, 6, 7]),
+        (corpus_pipeline.remove_benchmark_leaks, [0, 1, 2, 3, 4, 5, 6]),
+        (corpus_pipeline.mix, range(8)),
+    ],
+)
+def test_a_stage_passes_odd_rows_and_clashing_columns_on_unchanged(spark, folder, stage, staying):
+    item = prose(99, 25)
+    texts = [*[(1, prose(1, 50))] * 2, (2, prose(1, 50)), (3, prose(3, 100_000)), (None, prose(4, 50))]
+    texts += [(5, None), (6, ""), (7, item)]
+    rows = [(doc_id, text, None if doc_id == 2 else "aa", None, doc_id) for doc_id, text in texts]
+    write_tables(folder, rows, [(1, item), (None, None)])
+    clashing = ["row", "key", "count", "salt", "Lang_Pred", "text_hash", "kept", "rate", "row.text"]
+    docs = read_corpus_table(spark, folder).withColumns({name: F.lit(name) for name in clashing})
+    result = stage(spark, docs, folder)
+    assert result.dtypes == docs.dtypes
+    assert_rows(result, [(*rows[number], *clashing) for number in staying])
+
+
 def test_the_pipeline_on_empty_tables(spark, folder):
     write_tables(folder, [], [])
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_the_command_writes_token_files_and_never_over_earlier_ones(spark, folder, capsys):
+    write_tables(folder, [(n, prose(n, 50), "aa", "web", n) for n in range(3)], [])
+    arguments = ["--input", folder, "--output", f"{folder}/out"]
+    corpus_pipeline.main(arguments)
+    assert "of 3 documents" in capsys.readouterr().out
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main(arguments)
+    assert read_token_files(spark, f"{folder}/out").count() == 3
