@@ -1,5 +1,7 @@
 """NumPy and Arrow helpers for the batches of text that tasks work on."""
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,6 +19,13 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would otherwise idle at its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim_heap := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim_heap(ctypes.c_size_t(0))
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs of these sizes begins, and then where the last one ends."""
     offsets = np.zeros(len(sizes) + 1, np.int64)
@@ -67,7 +76,9 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in slices(batch["text"], slice_bytes))
+    for batch in batches:
+        yield from (batch[rows] for rows in slices(batch["text"], slice_bytes))
+    release_memory()
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:

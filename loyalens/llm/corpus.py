@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loyalens.llm.arrays import SLICE_BYTES, slices
+from loyalens.llm.arrays import SLICE_BYTES, release_memory, slices
 from loyalens.runtime import spread
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# Arrow's buffers grow by doubling, and a batch ends just past this size, so it lies well below a power of two.
+_BATCH_BYTES = 6 << 20
 _MIN_FILE_BYTES_PER_CORE = 4 << 20
 
 
@@ -47,6 +51,18 @@ def on_all_cores(docs: DataFrame) -> DataFrame:
     return spread(docs, _MIN_FILE_BYTES_PER_CORE)
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``on_all_cores``, for texts that go to Python. Sets ``BATCH_SETTING`` unless the session has done so.
+
+    An executor holds each task's batch several times outside its heap, which at Spark's default size takes hundreds
+    of megabytes per core. The setting stays, because the result may be computed at any later time.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, _BATCH_BYTES)
+    return on_all_cores(docs)
+
+
 def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
 
@@ -93,10 +109,11 @@ def with_text_results(
         for rows in slices(texts, slice_bytes):
             results = [pa.array(values, field.type) for values, field in zip(kernel(texts[rows]), fields, strict=True)]
             parts.append(pa.StructArray.from_arrays(results, fields=fields))
+        release_memory()
         return pa.concat_arrays(parts)
 
     # The optimizer would run a deterministic function a second time for any filter on its result.
     compute = F.arrow_udf(text_results, schema).asNondeterministic()
     result = spare_name()
-    computed = on_all_cores(docs).withColumn(result, compute(whole_text()))
+    computed = in_small_batches(docs).withColumn(result, compute(whole_text()))
     return computed.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loyalens.llm.arrays import offsets_of, ranges, run_starts, text_slices
-from loyalens.llm.corpus import PerWorker, on_all_cores, whole_text
+from loyalens.llm.corpus import PerWorker, in_small_batches, whole_text
 from loyalens.llm.shuffles import broadcast_if_short, settled
 from loyalens.runtime import new_workspace, staged
 
@@ -84,7 +84,8 @@ def find_leaks(
     result. Each shard costs a scan of the corpus, and each of its characters up to 60 bytes in every Python worker.
     """
     spark = docs.sparkSession
-    texts = on_all_cores(docs).select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), whole_text())
+    text_hash = F.xxhash64("text").alias("text_hash")
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), text_hash, whole_text())
     items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
     cut = items.mapInArrow(partial(_cut_passages, rule=rule), "item_id long, item_start int, passage string")
     folder = new_workspace(spark, "leaks")

@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loyalens.llm.arrays import prefixed, ranges, text_slices, utf8_bytes
-from loyalens.llm.corpus import PerWorker, on_all_cores, spare_name, whole_text, with_text_results
+from loyalens.llm.corpus import PerWorker, in_small_batches, spare_name, whole_text, with_text_results
 from loyalens.runtime import collect_bounded, staged
 
 UNDETERMINED = "und"
 
 _MAX_ORDER = 6
-_COUNTING_SLICE_BYTES = 4 << 20
+_COUNTING_SLICE_BYTES = 3 << 20
 _SCORING_SLICE_BYTES = 2 << 20
 _COUNTS_HELD_PER_TASK = 1 << 20
 
@@ -44,7 +44,7 @@ def count_grams(labelled: DataFrame, order: int = 3) -> DataFrame:
     """``lang``, ``gram`` and its count ``n``, over all texts whose ``lang`` is not null. Repeated rows count again."""
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"The order must be between 0 and {_MAX_ORDER}.")
-    texts = on_all_cores(labelled).where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text())
+    texts = in_small_batches(labelled).where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text())
     counted = texts.mapInArrow(partial(_count_longest_grams, order=order), "lang string, gram long, n long")
     longest = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     suffixes = [F.col("gram") % 256**length + 256**length for length in range(1, order + 2)]

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loyalens.llm.arrays import Words, lists, offsets_of, ranges, run_starts, scrambled, span_hashes, text_slices
-from loyalens.llm.corpus import on_all_cores, one_row_per_id, text_bytes, whole_text
+from loyalens.llm.corpus import in_small_batches, one_row_per_id, text_bytes, whole_text
 from loyalens.llm.packed import PACKET_COLUMNS, Routing, apply_to_groups
 from loyalens.llm.shuffles import settled
 from loyalens.runtime import scratch_folder
@@ -61,7 +61,7 @@ def remove_repeats(
     with scratch_folder(docs.sparkSession, "anchors") as folder:
         routing = Routing(fields=3, hash_fields=1, bits=bits, fan_out_bits=fan_out_bits)
         # What a record says depends on its batch, so a task that is run again must form the same batches.
-        in_order = on_all_cores(named).sortWithinPartitions("doc_id")
+        in_order = in_small_batches(named).sortWithinPartitions("doc_id")
         probes = in_order.mapInArrow(partial(_probe, window=window, routing=routing), PACKET_COLUMNS)
         anchors = settled(_chosen_places(probes, routing, _is_anchor), folder)
 
