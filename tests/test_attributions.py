@@ -10,6 +10,7 @@ from loyalens.ml import attributions, trees
 from loyalens.ml.model import Model, load_model, load_models, save_model
 from loyalens.plans import deployed_models, explanation
 from loyalens.plans.common_sql import COMPLETE
+from loyalens.runtime import session_settings
 from loyalens.schemas import MODELING_TABLE
 from loyalens.sources.reports import load_report
 from tests import brute_force
@@ -42,6 +43,36 @@ def test_long_paths_and_small_chunks_give_the_same_values(monkeypatch):
     assert_matches_brute_force([random_tree(random, 6, 6, leaf_chance=0.05) for _ in range(2)], rows, background)
 
 
+@settings(max_examples=40, deadline=None, database=None, derandomize=True)
+@given(seed=st.integers(0, 2**32), width=st.integers(1, 5), depth=st.integers(0, 7))
+def test_merged_rows_get_the_values_of_the_definition(seed, width, depth):
+    random = np.random.default_rng(seed)
+    rows, background = (random.integers(-2, 3, (count, width)).astype(float) for count in (8, 5))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(trees, "MIN_MERGED_ROWS", 1)
+        assert_matches_brute_force([random_tree(random, width, depth) for _ in range(3)], rows, background)
+
+
+@pytest.mark.parametrize("width", [6, 70])
+def test_many_distinct_rows_are_not_each_taken_to_every_leaf(monkeypatch, width):
+    random = np.random.default_rng(7)
+    rows, background = random.normal(size=(6000, width)), random.normal(size=(9, width))
+    explain_rows = trees.TreeShapley([random_tree(random, width, 8, leaf_chance=0.02) for _ in range(2)], background)
+    expected = np.vstack([explain_rows(few) for few in np.split(rows, 3)])
+    monkeypatch.setattr(trees, "_failed_tests", lambda *_: pytest.fail("Every row met every test."))
+    assert np.abs(explain_rows(rows) - expected).max() < 1e-12
+
+
+def test_rows_keep_their_own_values_when_batches_are_explained_together(spark):
+    rows = frame(spark, MODELING_TABLE, planted_customers(30)).coalesce(1)
+    inputs = brute_force.encode(VALUE_MODEL.inputs, rows.toPandas())
+    backgrounds = inputs[:5], inputs[5:10]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        found = np.array(rows.select([attributions.attributions(VALUE_MODEL, each) for each in backgrounds]).collect())
+    for n, background in enumerate(backgrounds):
+        assert found[:, n] == pytest.approx(trees.TreeShapley(VALUE_MODEL.trees, background)(inputs))
+
+
 def test_weights_and_trees_of_one_model_are_explained_together(spark):
     model = Model(CHURN_MODEL.inputs, 0.5, CHURN_MODEL.weights, VALUE_MODEL.trees)
     rows = frame(spark, MODELING_TABLE, planted_customers(30))
