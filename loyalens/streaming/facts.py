@@ -17,7 +17,7 @@ from loyalens.functions.times import in_lookback
 from loyalens.operators import features
 from loyalens.operators.gate import is_future
 from loyalens.operators.joins import batch_with_registration
-from loyalens.runtime import cached
+from loyalens.runtime import cached, staged
 from loyalens.schemas import DEFAULT_AS_OF, EVENTS, MONITORED_FEATURES, TRANSACTIONS, Table
 from loyalens.sources.stores import BatchTable, KeyedTable
 from loyalens.sources.tables import write_parquet
@@ -71,9 +71,10 @@ def ingest_events(
     status = F.when(~F.col("is_registered"), "orphan").when(is_future(EVENTS, as_of), "future").otherwise("accepted")
 
     def store(new_events: DataFrame, batch_id: int) -> None:
-        with cached(new_events):
-            # This reads the batch and so commits its state, which a replay needs even if it has nothing to write.
-            judged = batch_with_registration(new_events, registered_ids)
+        # This reads the batch and so commits its state, which a replay needs even if it has nothing to write.
+        # A cache would not do: Spark misses it where a batch is joined to itself, and runs the state store again.
+        with staged(new_events) as batch:
+            judged = batch_with_registration(batch, registered_ids)
             table.add(f"{batch_id:010d}", judged.select(*EVENTS.columns, status.alias("status")), ["status"])
 
     writer = without_nearby_copies(events, EVENTS).dropDuplicates(list(EVENTS.key)).writeStream.foreachBatch(store)

@@ -74,3 +74,11 @@ def test_the_register_is_shuffled_only_for_a_batch_over_the_limit(spark, without
     flagged = batch_with_registration(batch, spark.range(50_000).toDF("customer_id"), max_broadcast_ids)
     assert ("SortMergeJoin" in physical_plan(flagged)) == (max_broadcast_ids == 2)
     assert_rows(flagged, [(1, 1, True), (2, -2, False), (3, None, False), (4, 1, True)])
+
+
+@pytest.mark.parametrize("max_broadcast_ids", [2, 1])
+def test_a_large_batch_is_shuffled_only_if_many_of_its_ids_are_unknown(spark, without_broadcasts, max_broadcast_ids):
+    batch = frame(spark, "id int, customer_id bigint", [(1, 1), (2, -2), (3, None), (4, 7), (5, -3)])
+    flagged = batch_with_registration(batch, spark.range(50_000).toDF("customer_id"), max_broadcast_ids)
+    assert ("_salt" in physical_plan(flagged)) == (max_broadcast_ids == 1)
+    assert_rows(flagged, [(1, 1, True), (2, -2, False), (3, None, False), (4, 7, True), (5, -3, False)])

@@ -93,6 +93,14 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
     assert_rows(thinned.distinct(), events.distinct())
 
 
+def test_every_event_passes_the_state_store_once(spark, folder):
+    deliver(folder, EVENTS, [(n, n % 5, "2026-09-01", "login") for n in range(40)])
+    query = facts.ingest_events(stream_table(spark, folder, EVENTS), spark.range(4).toDF("customer_id"), folder)
+    query.awaitTermination()
+    assert sum(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress) == 40
+    assert_rows(facts.ingested_by_day(spark, folder).drop("event_date"), [("accepted", 32, 4), ("orphan", 8, 1)])
+
+
 def test_a_running_stream_answers_new_files_even_if_they_are_dated_long_ago(spark, folder, sample_models):
     deliver(folder, REQUESTS, [(1, "2026-10-01", "churn", None, None, request_body())])
     query = scoring.score_requests(stream_table(spark, folder, REQUESTS), sample_models, folder, "100 milliseconds")
