@@ -166,11 +166,15 @@ class WordEncoder(TextEncoder):
     """Hands the library only the words that it has not encoded lately."""
 
     MAX_REMEMBERED_BYTES = 48 << 20
+    WORDS_PER_TEXT = 32
+    # A control character, which is rare in text and a single token in a byte-level vocabulary.
+    DIVIDER = "\x01"
 
     def __init__(self, tokenizer: bytes):
         super().__init__(tokenizer)
         self._words = pa.array([], pa.string())
         self._ids, self._offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self._divider_ids, _ = super().encode(pa.array([self.DIVIDER]))
 
     def check_tokenizer(self) -> None:
         probe = pa.array([" It's one,  two\tand\r\n3 4 ́cafés ... \vnow\f"])
@@ -198,7 +202,21 @@ class WordEncoder(TextEncoder):
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
-        ids, offsets = super().encode(words.take(new))
+        ids, offsets = self._encode_words(words.take(new))
         self._words = pa.concat_arrays([self._words, words.take(new)])
         self._ids, self._offsets = np.append(self._ids, ids), np.append(self._offsets, len(self._ids) + offsets[1:])
         return places
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The library spends as much on starting a text as on a word, so words share texts, with a divider after each.
+
+        If the divider's id does not turn up exactly once per word, the words are encoded one by one after all.
+        """
+        if len(words) and len(self._divider_ids) == 1:
+            divided = pc.binary_join_element_wise(words, self.DIVIDER, " ")
+            bounds = np.append(np.arange(0, len(words), self.WORDS_PER_TEXT), len(words))
+            ids, _ = super().encode(pc.binary_join(lists(divided, bounds), " "))
+            ends = np.flatnonzero(ids == self._divider_ids[0])
+            if len(ends) == len(words):
+                return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+        return super().encode(words)

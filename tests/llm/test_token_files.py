@@ -2,6 +2,7 @@ import struct
 import zlib
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -34,6 +35,15 @@ def test_encoding_by_word_equals_encoding_whole_texts(texts):
     assert found == [library_ids(WORD_TOKENIZER, text) for text in texts]
 
 
+@pytest.mark.parametrize("last, shares_texts", [("end", True), ("a\x01", False), ("\x01", False)])
+def test_new_words_share_texts_unless_one_holds_the_divider(last, shares_texts):
+    # The words with a control character are made up for the test.
+    text, encoder = " ".join([*(f"Word{n}," for n in range(639)), last]), WordEncoder(tokenizer_file(WORD_TOKENIZER))
+    encoder._library = library = Mock(wraps=encoder._library)
+    assert encoder.encode(pa.array([text]))[0].tolist() == library_ids(WORD_TOKENIZER, text)
+    assert (sum(len(call.args[0]) for call in library.encode_batch_fast.call_args_list) == 20) == shares_texts
+
+
 @pytest.mark.parametrize(
     "name, encoding, stored_as",
     [(WORD_TOKENIZER, "dictionary", "RLE_DICTIONARY"), (BYTE_TOKENIZER, "delta", "DELTA_BINARY_PACKED")],
