@@ -6,7 +6,7 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from loyalens.ml import boosting, training
-from loyalens.ml.selection import CHURN, VALUE
+from loyalens.ml.selection import CHURN, VALUE, compare_candidates
 from loyalens.ml.training import Settings
 from loyalens.schemas import MODELING_TABLE, NUMERIC_FEATURES
 from tests import brute_force
@@ -79,3 +79,16 @@ def test_each_tree_draws_its_own_share_even_of_equal_rows_without_an_id(spark):
         rules = boosting.Rules(4, 4, 64, 0.05, 0.85, False)
         boosting.grow_trees(prepared.source_rows(), prepared.size, prepared.inputs, rules, 42)
     assert counts == pytest.approx([8500] * 4, abs=150) and len(set(counts)) > 1
+
+
+def large_comparison(spark, monkeypatch, task):
+    monkeypatch.setattr(training.TrainingSet, "pinned_vectors", lambda *_: pytest.fail("Trees were fitted to vectors."))
+    comparison = compare_candidates(customers(spark, 140_000), task, Settings(trees=4, learning_rate=0.5))
+    assert (comparison.train_rows, comparison.test_rows, len(comparison.models)) == (105_000, 35_000, 3)
+    return comparison
+
+
+def test_revenue_candidates_of_a_large_table_all_find_the_signal(spark, monkeypatch):
+    comparison = large_comparison(spark, monkeypatch, VALUE)
+    assert all(scores["r2"] > 0.75 for scores in comparison.scores.values())
+    assert comparison.winner == "elastic_net"
