@@ -92,3 +92,9 @@ def test_revenue_candidates_of_a_large_table_all_find_the_signal(spark, monkeypa
     comparison = large_comparison(spark, monkeypatch, VALUE)
     assert all(scores["r2"] > 0.75 for scores in comparison.scores.values())
     assert comparison.winner == "elastic_net"
+
+
+def test_churn_candidates_of_a_large_table_all_find_the_signal(spark, monkeypatch):
+    comparison = large_comparison(spark, monkeypatch, CHURN)
+    assert all(scores["roc_auc"] > 0.9 and scores["brier"] < 0.12 for scores in comparison.scores.values())
+    assert comparison.winner == "logistic"
