feature_mart_backfill: aggregate all dates side by side

Symptom: Tasks that aggregate events run out of memory and spill once the tables are large.
Evidence: Every fact and customer was repeated per date before it was grouped. On 0.08 GB, 6.0 million events became 8.1 million partial groups, and the largest task held 151 MB.
Fix: The summaries take several instants and give each its own columns. Rows are repeated per date only after the last join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 766 -> 659 s, shuffle 3.81 -> 3.21 GB, spill 0.06 -> 0.00 GB, read 1.08 -> 1.24 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 1007 -> 214 MB; at 6 GB of input CPU 3172 -> 2632 s, shuffle 25.36 -> 20.83 GB, spill 0.24 -> 0.00 GB, read 6.74 -> 7.68 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 973 -> 419 MB; with hot keys, at 1 GB of input CPU 732 -> 622 s, shuffle 3.49 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.22 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 839 -> 214 MB.

@@ -43,7 +43,8 @@ def run_backfill(
 
     for first in range(0, len(pending), dates_per_pass):
         days = pending[first : first + dates_per_pass]
-        with staged(features_over_time(*tables, days)) as features:
+        # In this order, the write of each date can skip the pages of the others.
+        with staged(features_over_time(*tables, days).sortWithinPartitions("as_of_date", "customer_id")) as features:
             run_together(spark, *[partial(store, features, day) for day in days])
     return pending
 

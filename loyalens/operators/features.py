@@ -4,15 +4,17 @@ Facts are reduced to one row per customer before anything is joined to them. Eve
 aggregate with a fixed-size state, so an account that holds much of a table costs no more than any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date, datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loyalens.functions.behaviour import engagement_score, usage_trend
 from loyalens.functions.numeric import ratio_or_zero, sum_or_zero
-from loyalens.functions.times import Instant, days_since, end_of_day, in_lookback, instant, midnight
+from loyalens.functions.times import Instant, days_since, end_of_day, in_lookback, instant
 from loyalens.operators.cleaning import unique_customers, unique_facts
 from loyalens.operators.joins import join_per_customer
 from loyalens.schemas import CUSTOMERS, EVENTS, LABELS, NUMERIC_FEATURES, TRANSACTIONS, Table
@@ -37,7 +39,9 @@ INACTIVE_DEFAULTS = dict.fromkeys(EVENT_FEATURES + TRANSACTION_FEATURES, 0) | {"
 
 # Everything but refunds. A transaction of unknown amount still counts as a payment.
 IS_PAYMENT = "(amount IS NULL OR amount >= 0)"
-_IN_HISTORY = f"age <= {HISTORY_DAYS}"
+
+# One reporting instant, or several side by side, each under the suffix that its columns get.
+Instants = Instant | Mapping[str, Instant]
 
 
 def recent_facts(facts: DataFrame, table: Table, as_of: datetime, days: int = HISTORY_DAYS) -> DataFrame:
@@ -49,61 +53,79 @@ def recent_facts(facts: DataFrame, table: Table, as_of: datetime, days: int = HI
     return unique_facts(facts.where(in_lookback(table.time_column, as_of, days)).where(named), table)
 
 
-def _with_age(facts: DataFrame, table: Table, as_of: Instant) -> DataFrame:
+def _by_suffix(as_of: Instants) -> Mapping[str, Instant]:
+    return as_of if isinstance(as_of, Mapping) else {"": as_of}
+
+
+def _with_age(facts: DataFrame, table: Table, as_of: Instants) -> DataFrame:
     """Add ``age``: the calendar days from the fact to ``as_of``, and null if it is later or has no time."""
     moment = F.col(table.time_column)
-    return facts.withColumn("age", F.when(moment <= instant(as_of), days_since(moment, as_of)))
+    for suffix, end in _by_suffix(as_of).items():
+        facts = facts.withColumn(f"age{suffix}", F.when(moment <= instant(end), days_since(moment, end)))
+    return facts
+
+
+def _in_history(suffix: str) -> str:
+    return f"age{suffix} <= {HISTORY_DAYS}"
 
 
 def events_by_type(
-    events: DataFrame, /, as_of: Instant, by: Sequence[str] = ("customer_id",), **totals: Column
+    events: DataFrame, /, as_of: Instants, by: Sequence[str] = ("customer_id",), **totals: Column
 ) -> DataFrame:
     """Recency and lookback counts of deduplicated events, per group and ``recent_type``.
 
     Grouping by type first lets ``roll_up_types`` count a customer's types without holding the set of
     them. Events outside the history count in nothing but ``totals``, which are further additive aggregates.
     """
-    conditions = {
-        "frequency_30d": "age <= 30",
-        "events_7d": "age <= 7",
-        "events_prev_7d": "age > 7 AND age <= 14",
-        "support_events_90d": f"{_IN_HISTORY} AND event_type = 'support'",
-    }
+    suffixes, measures = list(_by_suffix(as_of)), []
+    for suffix in suffixes:
+        age, in_history = f"age{suffix}", _in_history(suffix)
+        conditions = {
+            "frequency_30d": f"{age} <= 30",
+            "events_7d": f"{age} <= 7",
+            "events_prev_7d": f"{age} > 7 AND {age} <= 14",
+            "support_events_90d": f"{in_history} AND event_type = 'support'",
+        }
+        measures.append(f"min(IF({in_history}, {age}, NULL)) AS recency_days{suffix}")
+        measures += [f"count(IF({condition}, 1, NULL)) AS {name}{suffix}" for name, condition in conditions.items()]
+    in_any_history = " OR ".join(map(_in_history, suffixes))
     return (
         _with_age(events, EVENTS, as_of)
-        .groupBy(*by, F.expr(f"IF({_IN_HISTORY}, event_type, NULL) AS recent_type"))
-        .agg(
-            F.expr(f"min(IF({_IN_HISTORY}, age, NULL)) AS recency_days"),
-            *[F.expr(f"count(IF({condition}, 1, NULL)) AS {name}") for name, condition in conditions.items()],
-            *[total.alias(name) for name, total in totals.items()],
-        )
+        .groupBy(*by, F.expr(f"IF({in_any_history}, event_type, NULL) AS recent_type"))
+        .agg(*map(F.expr, measures), *[total.alias(name) for name, total in totals.items()])
     )
 
 
-def roll_up_types(per_type: DataFrame, by: Sequence[str] = ("customer_id",)) -> DataFrame:
+def roll_up_types(
+    per_type: DataFrame, by: Sequence[str] = ("customer_id",), suffixes: Collection[str] = ("",)
+) -> DataFrame:
     """``EVENT_FEATURES`` and the other totals per group, from the result of ``events_by_type``."""
-    additive = [name for name in per_type.columns if name not in (*by, "recent_type", "recency_days")]
-    summary = per_type.groupBy(*by).agg(
-        F.min("recency_days").alias("recency_days"),
-        F.count("recent_type").alias("event_type_breadth"),
-        *[F.sum(name).alias(name) for name in additive],
-    )
-    trend = usage_trend(F.col("events_7d"), F.col("events_prev_7d"))
-    totals = [name for name in additive if name not in EVENT_FEATURES]
-    return summary.withColumn("usage_trend", trend).select(*by, *EVENT_FEATURES, *totals)
+    measures, trends = {}, {}
+    for suffix in suffixes:
+        recency = f"recency_days{suffix}"
+        measures[recency] = F.min(recency)
+        # A type without a recency was used only in the history of another instant.
+        measures[f"event_type_breadth{suffix}"] = F.count(F.when(F.isnotnull(recency), F.col("recent_type")))
+        trends[f"usage_trend{suffix}"] = usage_trend(F.col(f"events_7d{suffix}"), F.col(f"events_prev_7d{suffix}"))
+    additive = [name for name in per_type.columns if name not in (*by, "recent_type", *measures)]
+    measures |= {name: F.sum(name) for name in additive}
+    summary = per_type.groupBy(*by).agg(*[measure.alias(name) for name, measure in measures.items()])
+    features = [name + suffix for suffix in suffixes for name in EVENT_FEATURES]
+    totals = [name for name in additive if name not in features]
+    return summary.withColumns(trends).select(*by, *features, *totals)
 
 
 def summarise_events(
-    events: DataFrame, /, as_of: Instant, by: Sequence[str] = ("customer_id",), **totals: Column
+    events: DataFrame, /, as_of: Instants, by: Sequence[str] = ("customer_id",), **totals: Column
 ) -> DataFrame:
     """``EVENT_FEATURES`` and the additive aggregates in ``totals`` per group of deduplicated events."""
-    return roll_up_types(events_by_type(events, as_of, by, **totals), by)
+    return roll_up_types(events_by_type(events, as_of, by, **totals), by, list(_by_suffix(as_of)))
 
 
 def summarise_transactions(
     transactions: DataFrame,
     /,
-    as_of: Instant,
+    as_of: Instants,
     by: Sequence[str] = ("customer_id",),
     *,
     with_refunds: bool = False,
@@ -113,19 +135,21 @@ def summarise_transactions(
 
     Amounts are summed as decimals, so the result does not depend on the order of the rows.
     """
-    counted = _IN_HISTORY if with_refunds else f"{_IN_HISTORY} AND {IS_PAYMENT}"
-    amount = F.expr(f"IF({counted}, amount, NULL)")
-    spend = sum_or_zero(amount).cast("double")
+    measures = []
+    for suffix in _by_suffix(as_of):
+        counted = _in_history(suffix) if with_refunds else f"{_in_history(suffix)} AND {IS_PAYMENT}"
+        amount = F.expr(f"IF({counted}, amount, NULL)")
+        spend = sum_or_zero(amount).cast("double")
+        measures += [
+            sum_or_zero(F.when(F.col(f"age{suffix}") <= 30, amount)).cast("double").alias(f"monetary_30d{suffix}"),
+            spend.alias(f"monetary_90d{suffix}"),
+            F.expr(f"count(IF({counted}, 1, NULL)) AS transactions_90d{suffix}"),
+            ratio_or_zero(spend, F.count(amount)).alias(f"avg_order_value_90d{suffix}"),
+        ]
     return (
         _with_age(transactions, TRANSACTIONS, as_of)
         .groupBy(*by)
-        .agg(
-            sum_or_zero(F.when(F.col("age") <= 30, amount)).cast("double").alias("monetary_30d"),
-            spend.alias("monetary_90d"),
-            F.expr(f"count(IF({counted}, 1, NULL)) AS transactions_90d"),
-            ratio_or_zero(spend, F.count(amount)).alias("avg_order_value_90d"),
-            *[total.alias(name) for name, total in totals.items()],
-        )
+        .agg(*measures, *[total.alias(name) for name, total in totals.items()])
     )
 
 
@@ -145,7 +169,8 @@ def finish_features(joined: DataFrame, as_of: Instant) -> DataFrame:
 
     The register's stored tenure is as old as its export, so it is replaced.
     """
-    return joined.fillna(INACTIVE_DEFAULTS).withColumns(
+    defaults = {name: value for name, value in INACTIVE_DEFAULTS.items() if name in joined.columns}
+    return joined.fillna(defaults).withColumns(
         {
             "tenure_days": days_since(F.col("signup_date"), as_of),
             "engagement_score": engagement_score(F.col("frequency_30d"), F.col("event_type_breadth")),
@@ -171,29 +196,30 @@ def features_over_time(
 ) -> DataFrame:
     """The numeric features as they stood at the end of each date, for the customers signed up by then.
 
-    The facts are scanned and deduplicated once for all dates.
+    The facts are scanned, deduplicated and aggregated once for all dates. Each date is a set of columns until
+    the summaries have been joined, so no fact or customer is repeated in a shuffle.
     """
+    instants = {f"_{number}": end_of_day(day) for number, day in enumerate(sorted(set(dates)))}
     first, last = end_of_day(min(dates)), end_of_day(max(dates))
-    as_of, by = F.col("as_of"), ["as_of", "customer_id"]
-    histories = [
-        F.struct(midnight(moment, HISTORY_DAYS).alias("history_start"), instant(moment).alias("as_of"))
-        for moment in map(end_of_day, sorted(set(dates)))
-    ]
-    each_history = F.inline(F.array(*histories))
 
-    def per_instant(facts: DataFrame, table: Table) -> DataFrame:
+    def in_any_history(facts: DataFrame, table: Table) -> DataFrame:
         span = recent_facts(facts, table, last, HISTORY_DAYS + (last - first).days)
-        return span.select("*", each_history).where(F.col(table.time_column).between(F.col("history_start"), as_of))
-
-    # A customer's least row is the one with the earliest signup, so the minimum stands in for it.
+        return span.where(reduce(or_, [in_lookback(table.time_column, end, HISTORY_DAYS) for end in instants.values()]))
+
+    signups = unique_customers(customers.select("customer_id", "signup_date"))
+    usage = summarise_events(in_any_history(events, EVENTS), instants)
+    spend = summarise_transactions(in_any_history(transactions, TRANSACTIONS), instants)
+    needed = ("recency_days", "frequency_30d", "event_type_breadth", "usage_trend", "monetary_30d")
+    each_date = [
+        F.struct(instant(end).alias("as_of"), *[F.col(name + suffix).alias(name) for name in needed])
+        for suffix, end in instants.items()
+    ]
     signed_up = (
-        customers.select("*", each_history)
-        .groupBy(*by)
-        .agg(F.min("signup_date").alias("signup_date"))
+        join_per_customer(signups, usage, spend)
+        .select("customer_id", "signup_date", F.inline(F.array(*each_date)))
         .where("signup_date IS NULL OR signup_date <= date(as_of)")
     )
-    usage = summarise_events(per_instant(events, EVENTS), as_of, by)
-    spend = summarise_transactions(per_instant(transactions, TRANSACTIONS), as_of, by)
-    return finish_features(join_per_customer(signed_up, usage, spend, on=by), as_of).select(
+    as_of = F.col("as_of")
+    return finish_features(signed_up, as_of).select(
         as_of.cast("date").alias("as_of_date"), "customer_id", *NUMERIC_FEATURES
     )

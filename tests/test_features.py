@@ -69,6 +69,49 @@ def test_features_over_time_equal_one_build_per_date(spark, folder):
     assert_rows(features.features_over_time(*tables, days), expected)
 
 
+def test_rows_are_repeated_per_date_only_after_the_last_shuffle(spark, folder):
+    tables = read_tables(spark, deliver_raw_tables(folder), CUSTOMERS, EVENTS, TRANSACTIONS)
+    plan = physical_plan(features.features_over_time(*tables, [date(2026, 8, 31), date(2026, 9, 30)]))
+    assert plan.count("Generate") == 1 and plan.index("Generate") < plan.index("Join") < plan.index("Exchange")
+    assert "support" not in plan
+
+
+def test_features_over_time_keep_each_date_apart_on_odd_rows(spark):
+    march, august, september = days = [date(2026, 3, 31), date(2026, 8, 31), date(2026, 9, 30)]
+    signups = [(1, "2026-03-31"), (1, None), (1, "2026-09-01"), (2, "2026-09-01"), (3, None), (None, "2026-09-30")]
+    customers = frame(spark, CUSTOMERS, [(*signup, None, None, None) for signup in signups])
+    # Ids 1 and 7 come with different values. The least row of 7 lies between two histories, so it counts in none.
+    events = [
+        (1, 1, "2026-08-31 23:59:59", "login"),
+        (1, 1, "2026-08-31 23:59:59", "login"),
+        (1, 3, "2026-09-30", "search"),
+        (2, 1, "2026-08-31 23:59:59.5", "invite"),
+        (3, 1, "2026-06-02 00:00:00", "export"),
+        (4, 2, "2026-09-20", None),
+        (5, 3, None, "login"),
+        (6, None, "2026-09-30", "login"),
+        (7, 3, "2026-05-01", "login"),
+        (7, 3, "2026-09-30", "login"),
+        (None, 3, "2026-09-30", "login"),
+    ]
+    amounts = [(1, "5.00"), (1, "5.00"), (2, "-1.00"), (3, None), (None, "9.00")]
+    payments = [(number, 1, "2026-08-31", amount) for number, amount in amounts]
+    facts = frame(spark, EVENTS, events), frame(spark, TRANSACTIONS, payments)
+    inactive = (90, 0, 0.0, 0.0, 0.0)
+    expected = [
+        (march, 1, *inactive, 0),
+        (august, 1, 0, 1, 5.0, 0.65 / 15 + 0.175, 1.0, 153),
+        (september, 1, 30, 2, 5.0, 1.3 / 15 + 0.175, 0.0, 183),
+        (september, 2, 10, 1, 0.0, 0.65 / 15, -1.0, 29),
+        (september, None, *inactive, 0),
+        *[(day, 3, *inactive, None) for day in days],
+    ]
+    assert_rows(features.features_over_time(customers, *facts, days), expected)
+    without_facts = features.features_over_time(customers, *[rows.limit(0) for rows in facts], days)
+    assert_rows(without_facts, [(*row[:2], *inactive, row[-1]) for row in expected])
+    assert_rows(features.features_over_time(customers.limit(0), *facts, days), [])
+
+
 def test_engagement_caps_only_the_total(spark):
     rows = frame(spark, "f bigint, b bigint", [(30, 0), (0, 8), (15, 4), (None, 1)])
     assert_rows(rows.select(engagement_score(F.col("f"), F.col("b"))), [(1.0,), (0.7,), (1.0,), (None,)])
