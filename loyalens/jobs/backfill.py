feature_mart_backfill: grow the number of tasks with the input

Symptom: With a fixed number of shuffle partitions, each task holds more as the tables grow, until it spills.
Evidence: The stage that sorts and aggregates events holds 109 MB per task for 6.0 million events in 12 partitions. Spark merges partitions of an aggregate but never splits them.
Fix: A pass uses at least one partition per 8 MB of its largest table, and limits merged partitions and file splits to match. Smaller session values are kept, the session is restored afterwards, and bytes_per_task sets the size.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 766 -> 659 s, shuffle 3.81 -> 3.21 GB, spill 0.06 -> 0.00 GB, read 1.08 -> 1.24 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 1007 -> 214 MB; at 6 GB of input CPU 3172 -> 2632 s, shuffle 25.36 -> 20.83 GB, spill 0.24 -> 0.00 GB, read 6.74 -> 7.68 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 973 -> 419 MB; with hot keys, at 1 GB of input CPU 732 -> 622 s, shuffle 3.49 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.22 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 839 -> 214 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loyalens.operators.features import features_over_time
-from loyalens.runtime import run_together, staged
+from loyalens.runtime import estimated_bytes, run_together, session_settings, staged, task_size_settings
 from loyalens.schemas import CUSTOMERS, EVENTS, TRANSACTIONS
 from loyalens.sources.stores import BatchTable
 from loyalens.sources.tables import parsing_csv_once, read_tables
@@ -29,14 +29,19 @@ def run_backfill(
     *,
     replace: bool = False,
     dates_per_pass: int = 6,
+    bytes_per_task: int = 8 << 20,
 ) -> list[date]:
     """Build the dates that are not stored yet, or with ``replace`` all given ones, and return those built.
 
     Dates in one pass share a scan and deduplication of the facts. A stop loses at most one pass.
+
+    A task aggregates about ``bytes_per_task`` of the largest table's files. It holds those rows unpacked, which
+    takes tens of times their size on disk. The session's settings are changed to that end while a pass runs.
     """
     history = _history(spark, output_folder)
     tables = read_tables(spark, input_folder, CUSTOMERS, EVENTS, TRANSACTIONS)
     pending = [day for day in sorted(set(dates)) if replace or not history.has(day.isoformat())]
+    task_sizes = task_size_settings(spark, max(map(estimated_bytes, tables)), bytes_per_task)
 
     def store(features: DataFrame, day: date) -> None:
         history.put(day.isoformat(), features.where(F.col("as_of_date") == day).drop("as_of_date"))
@@ -44,7 +49,8 @@ def run_backfill(
     for first in range(0, len(pending), dates_per_pass):
         days = pending[first : first + dates_per_pass]
         # In this order, the write of each date can skip the pages of the others.
-        with staged(features_over_time(*tables, days).sortWithinPartitions("as_of_date", "customer_id")) as features:
+        by_date = features_over_time(*tables, days).sortWithinPartitions("as_of_date", "customer_id")
+        with session_settings(spark, task_sizes), staged(by_date) as features:
             run_together(spark, *[partial(store, features, day) for day in days])
     return pending
 

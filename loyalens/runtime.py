@@ -132,6 +132,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_size_settings(spark: SparkSession, input_bytes: int, bytes_per_task: int) -> dict[str, int]:
+    """Settings that deal an input out to shuffle tasks of about ``bytes_per_task``, or the session's if smaller.
+
+    Spark merges small shuffle partitions but does not split those of an aggregate, so their number has to grow
+    with the input. A scan task reads up to four times as much, because each writes a block for every partition.
+    """
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    limits = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": bytes_per_task,
+        "spark.sql.files.maxPartitionBytes": 4 * bytes_per_task,
+    }
+    sizes = {key: min(limit, in_bytes(spark.conf.get(key))) for key, limit in limits.items()}
+    partitions = max(shuffle_partitions(spark), math.ceil(input_bytes / bytes_per_task))
+    return sizes | {"spark.sql.shuffle.partitions": partitions}
+
+
 def task_count(size: int, min_per_task: int, max_per_task: int, preferred: int) -> int:
     """Tasks for a fit that passes over its input many times: ``preferred``, if that is within the limits."""
     return max(1, min(preferred, size // min_per_task), math.ceil(size / max_per_task))

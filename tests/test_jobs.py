@@ -11,7 +11,7 @@ from loyalens.jobs import backfill, etl, ingest, late_facts, monitor, sql_layer,
 from loyalens.operators import experiments, gate, history, kpis
 from loyalens.operators.gate import QualityGateError
 from loyalens.plans.quality import typed_tables
-from loyalens.runtime import session_settings
+from loyalens.runtime import session_settings, staged
 from loyalens.schemas import (
     CUSTOMERS,
     DEFAULT_AS_OF,
@@ -151,6 +151,23 @@ def test_backfill_resumes_and_replaces_single_dates(spark, dirty_tables, output)
     assert_rows(stored_rows.select("as_of_date", "recency_days"), [(july, 90), (august, 32), (september, 90)])
 
 
+def test_backfill_deals_more_facts_to_more_tasks_and_restores_the_session(spark, dirty_tables, output, monkeypatch):
+    partitions = []
+
+    def recording(rows):
+        partitions.append(int(re.search(r"hashpartitioning\(event_id#\w+, (\d+)\)", physical_plan(rows))[1]))
+        return staged(rows)
+
+    monkeypatch.setattr(backfill, "staged", recording)
+    settings = spark.conf.getAll
+    for first in (1000, 2000):
+        deliver(dirty_tables, EVENTS, [(n, 2, "2026-09-29", "login") for n in range(first, first + 1000)])
+        backfill.run_backfill(spark, dirty_tables, output, [date(2026, 9, 30)], replace=True, bytes_per_task=800)
+    assert partitions[0] < partitions[1] and spark.conf.getAll == settings
+    stored_rows = backfill.read_feature_history(spark, output).where("customer_id = 2")
+    assert_rows(stored_rows.select("frequency_30d"), [(2000,)])
+
+
 def test_late_facts_count_once_even_across_a_stop(spark, dirty_tables, output):
     # Event 1 is stored already, and event 60 comes twice with different values.
     events = landing_file("events", ["1,3,2026-09-30,login", "60,2,2026-09-29,login", "60,3,2026-09-30,login", "x"])

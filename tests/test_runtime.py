@@ -40,6 +40,14 @@ def test_a_result_over_its_bound_is_an_error_and_not_cut_off(spark):
         runtime.collect_bounded(spark.range(4), 3, "ids")
 
 
+def test_tasks_grow_in_number_with_the_input_and_never_beyond_the_sessions_size(spark):
+    advisory, split = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes"
+    partitions = "spark.sql.shuffle.partitions"
+    assert runtime.task_size_settings(spark, 500_001, 5000) == {advisory: 5000, split: 20_000, partitions: 101}
+    with runtime.session_settings(spark, {advisory: "1k", split: "2k", partitions: 300}):
+        assert runtime.task_size_settings(spark, 500_001, 5000) == {advisory: 1024, split: 2048, partitions: 300}
+
+
 def test_concurrent_actions_finish_before_a_failure_is_raised(spark):
     done = []
     with pytest.raises(ZeroDivisionError):
