@@ -8,7 +8,7 @@ from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,8 +16,8 @@ from loyalens.functions.behaviour import engagement_score
 from loyalens.functions.times import in_lookback
 from loyalens.operators import features
 from loyalens.operators.gate import is_future
-from loyalens.operators.joins import batch_with_registration
-from loyalens.runtime import cached, staged
+from loyalens.operators.joins import batch_with_registration, id_summary
+from loyalens.runtime import cached, scratch_folder, staged
 from loyalens.schemas import DEFAULT_AS_OF, EVENTS, MONITORED_FEATURES, TRANSACTIONS, Table
 from loyalens.sources.stores import BatchTable, KeyedTable
 from loyalens.sources.tables import write_parquet
@@ -71,10 +71,12 @@ def ingest_events(
     status = F.when(~F.col("is_registered"), "orphan").when(is_future(EVENTS, as_of), "future").otherwise("accepted")
 
     def store(new_events: DataFrame, batch_id: int) -> None:
+        summary = Observation()
+        observed = new_events.observe(summary, *id_summary())
         # This reads the batch and so commits its state, which a replay needs even if it has nothing to write.
         # A cache would not do: Spark misses it where a batch is joined to itself, and runs the state store again.
-        with staged(new_events) as batch:
-            judged = batch_with_registration(batch, registered_ids)
+        with staged(observed) as batch, scratch_folder(spark, "unknown-ids") as scratch:
+            judged = batch_with_registration(batch, registered_ids, summary=summary.get, scratch=scratch)
             table.add(f"{batch_id:010d}", judged.select(*EVENTS.columns, status.alias("status")), ["status"])
 
     writer = without_nearby_copies(events, EVENTS).dropDuplicates(list(EVENTS.key)).writeStream.foreachBatch(store)

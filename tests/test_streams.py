@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from loyalens.cli import main
+from loyalens.operators.joins import batch_with_registration
 from loyalens.plans import streams_sql
 from loyalens.runtime import shared_folder
 from loyalens.schemas import EVENTS, EXPERIMENTS, PREDICTIONS, REQUESTS, TRANSACTIONS
@@ -101,6 +102,40 @@ def test_every_event_passes_the_state_store_once(spark, folder):
     assert_rows(facts.ingested_by_day(spark, folder).drop("event_date"), [("accepted", 32, 4), ("orphan", 8, 1)])
 
 
+@pytest.mark.parametrize("max_broadcast_ids", [5, 1], ids=["all ids fit", "unknown ids fit"])
+def test_a_batch_is_read_once_for_its_ids_and_once_to_be_stored(spark, folder, monkeypatch, max_broadcast_ids):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counting(batch, registered_ids, **options):
+        rows = batch.mapInArrow(counted, batch.schema)
+        return batch_with_registration(rows, registered_ids, max_broadcast_ids, **options)
+
+    monkeypatch.setattr(facts, "batch_with_registration", counting)
+    scratch = set(Path(shared_folder(spark)).glob("loyalens/*"))
+    deliver(folder, EVENTS, [(n, n % 5, "2026-09-01", "login") for n in range(40)])
+    customers = spark.range(4).toDF("customer_id")
+    facts.ingest_events(stream_table(spark, folder, EVENTS), customers, folder).awaitTermination()
+    assert_rows(facts.ingested_by_day(spark, folder).drop("event_date"), [("accepted", 32, 4), ("orphan", 8, 1)])
+    assert rows_read.value == 2 * 40
+    assert set(Path(shared_folder(spark)).glob("loyalens/*")) == scratch
+
+
+def test_batches_without_rows_new_events_or_customers_are_ingested(spark, folder):
+    nameless = [(1, None, "2026-09-01", "login")] * 2
+    odd = [(2, 1, None, None), (3, 1, "2026-10-01", ""), (4, 9, "2026-10-01", "login"), (None, 1, None, "login")]
+    customers = frame(spark, "customer_id bigint", [(1,), (1,), (None,)])
+    for rows in ([], nameless, nameless, odd):
+        deliver(folder, EVENTS, rows)
+        facts.ingest_events(stream_table(spark, folder, EVENTS), customers, folder).awaitTermination()
+    stored = facts.ingested_events(spark, folder).read().select("event_id", "status")
+    assert_rows(stored, [(1, "orphan"), (2, "accepted"), (3, "future"), (4, "orphan"), (None, "accepted")])
+
+
 def test_a_running_stream_answers_new_files_even_if_they_are_dated_long_ago(spark, folder, sample_models):
     deliver(folder, REQUESTS, [(1, "2026-10-01", "churn", None, None, request_body())])
     query = scoring.score_requests(stream_table(spark, folder, REQUESTS), sample_models, folder, "100 milliseconds")
