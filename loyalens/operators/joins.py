experiment_integrity: shuffle each table once, by customer

Symptom: The audit shuffled 75 MB for 15 MB of input.
Evidence: The six features crossed three shuffles: the join to the register, the salted join (11 MB), and the grouping of enrolments, where they were part of the key (36 MB). The salt was applied even without a hot customer, so no partitioning could be reused.
Fix: Features are joined last, and one shuffle by customer serves the grouping and both joins. hot_keys now counts its sample, so it can tell that no key is hot. If one is, exposures still take the salted lookup first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 201 -> 240 s, shuffle 0.81 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 260 -> 202 MB; at 6 GB of input CPU 606 -> 475 s, shuffle 4.94 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.01 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 671 -> 420 MB; with hot keys, at 1 GB of input CPU 289 -> 221 s, shuffle 0.80 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 260 -> 202 MB.

@@ -11,6 +11,8 @@ from loyalens.runtime import fits_broadcast, in_one_wave, materialize, shuffle_p
 # A key with at least this share of the rows is split, so there are at most 1 / share of them.
 HOT_KEY_SHARE = 0.002
 _PROBE_FRACTION = 0.01
+# A key that the probe meets less often has a few hundred rows, whatever its share of a small table.
+_MIN_PROBE_HITS = 5
 MAX_BROADCAST_IDS = 2_000_000
 _ID_COUNT_ERROR = 0.05
 
@@ -27,19 +29,24 @@ def join_per_customer(
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """Keys that may be hot, estimated from a sample. A wrong guess costs balance, never rows."""
-    probe = rows.select(key).dropna().sample(_PROBE_FRACTION, seed=0)
-    return in_one_wave(probe).freqItems([key], HOT_KEY_SHARE).first()[0]
+    """The keys that are hot in a sample, which may include null. A wrong guess costs balance, never rows."""
+    probe = in_one_wave(rows.select(key).sample(_PROBE_FRACTION, seed=0))
+    counts = probe.rollup(key).agg(F.count("*").alias("hits"), F.grouping(key).alias("is_total"))
+    ranked = counts.orderBy(F.desc("is_total"), F.desc("hits")).take(1 + round(1 / HOT_KEY_SHARE))
+    if not ranked:
+        return []
+    total, *commonest = ranked
+    return [row[key] for row in commonest if row.hits >= max(HOT_KEY_SHARE * total.hits, _MIN_PROBE_HITS)]
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: list | None = None) -> DataFrame:
     """Shuffle join that scatters the rows of hot and null keys, and repeats their lookup rows to match.
 
     The salt hashes the row with the number of its input partition, so that exact copies are scattered too.
     Unlike a random number, it is the same when a lost task runs again.
     """
     fanout = 4 * shuffle_partitions(rows.sparkSession)
-    is_hot = F.col(key).isin(hot_keys(rows, key))
+    is_hot = F.col(key).isin(hot_keys(rows, key) if hot is None else hot)
     scattered = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), fanout)
     row_salt = F.when(is_hot | F.isnull(key), scattered).otherwise(0)
     lookup_salts = F.sequence(F.lit(0), F.when(is_hot, fanout - 1).otherwise(0))
@@ -50,15 +57,18 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     )
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: list | None = None) -> DataFrame:
     """Inner, left, semi or anti join of ``rows`` to a ``lookup`` that has at most one row per key.
 
     A lookup within the session's broadcast limit is left to Spark. Beyond it the hot keys are salted,
     because adaptive skew handling does not apply when one side of the join is an aggregate.
+
+    ``hot`` takes the ``hot_keys`` if the caller has them already. With an empty list nothing is salted, so rows
+    that are partitioned by the key stay where they are.
     """
-    if fits_broadcast(lookup):
+    if hot == [] or fits_broadcast(lookup):
         return rows.join(lookup, key, how)
-    return salted_join(rows, lookup, key, how)
+    return salted_join(rows, lookup, key, how, hot)
 
 
 def unknown_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:

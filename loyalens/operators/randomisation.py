@@ -1,19 +1,20 @@
 """Whether each experiment's customers were really assigned at random, before its result is trusted."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loyalens.functions.normal import two_sided_tail
 from loyalens.functions.numeric import finite_or_null
-from loyalens.operators.joins import join_lookup, join_per_customer
-from loyalens.schemas import NUMERIC_FEATURES
+from loyalens.operators.cleaning import unique_facts
+from loyalens.operators.joins import hot_keys, join_lookup, join_per_customer
+from loyalens.schemas import CUSTOMERS, NUMERIC_FEATURES
 
 _GROUPS = {
     "control_only": "in_control AND NOT in_treatment",
     "treatment_only": "in_treatment AND NOT in_control",
     "both_arms": "in_control AND in_treatment",
     "neither_arm": "NOT (in_control OR in_treatment)",
-    "unregistered": "NOT is_registered",
+    "unregistered": "is_registered IS NULL",
     "without_outcome": "NOT has_outcome",
 }
 
@@ -27,26 +28,45 @@ def _imbalance(feature: str) -> Column:
     return F.when(varies, F.try_divide(F.abs(F.avg(treatment) - F.avg(control)), deviation))
 
 
+def _enrolments(exposures: DataFrame, *carried: str) -> DataFrame:
+    """One row per customer and experiment: which arms it was in, and whether it has an outcome.
+
+    Spark finds the least and greatest text by sorting, so a task holds the rows once, ready for a merge join.
+    """
+    arm = F.expr("IF(variant IN ('control', 'treatment'), variant, NULL)")
+    return exposures.groupBy("customer_id", "experiment_id", *carried).agg(
+        F.min(arm).eqNullSafe("control").alias("in_control"),
+        F.max(arm).eqNullSafe("treatment").alias("in_treatment"),
+        F.expr("count_if(converted IN (0, 1)) > 0 AS has_outcome"),
+    )
+
+
+def _distinct_features(features: DataFrame) -> DataFrame:
+    """The numeric features without copies of a row. Unlike ``distinct``, this shares the shuffle of a join."""
+    by_value = Window.partitionBy("customer_id").orderBy(*NUMERIC_FEATURES)
+    marked = features.withColumn("_is_copy", F.row_number().over(by_value) > F.rank().over(by_value))
+    return marked.where("NOT _is_copy").select("customer_id", *NUMERIC_FEATURES)
+
+
 def audit_randomisation(exposures: DataFrame, customers: DataFrame, features: DataFrame) -> DataFrame:
     """Per experiment: its distinct customers by arm and by fault, ``split_p_value`` and ``max_imbalance``.
 
     The p-value tests an even split of the customers in exactly one arm, and the imbalance is the largest
     standardised difference between those two groups in any numeric feature.
     """
-    registered = customers.select("customer_id").distinct().withColumn("is_registered", F.lit(True))
-    known = join_per_customer(registered, features.select("customer_id", *NUMERIC_FEATURES), how="full")
-    flags = {
-        "in_control": "variant = 'control'",
-        "in_treatment": "variant = 'treatment'",
-        "has_outcome": "converted IN (0, 1)",
-        "is_registered": "is_registered",
-    }
-    enrolled = (
-        join_lookup(exposures, known, "customer_id", "left")
-        .groupBy("experiment_id", "customer_id", *NUMERIC_FEATURES)
-        .agg(*[F.expr(f"count_if({condition}) > 0 AS {name}") for name, condition in flags.items()])
-    )
-    totals = enrolled.groupBy("experiment_id").agg(
+    # Ranking shares the sort of a merge join, where ``distinct`` would hold the ids a second time.
+    registered = unique_facts(customers.select("customer_id", F.lit(True).alias("is_registered")), CUSTOMERS)
+    hot = hot_keys(exposures, "customer_id")
+    if hot:
+        # A hot customer's rows are scattered for the lookup, and shrink to one per experiment before they meet.
+        enrolled = _enrolments(join_lookup(exposures, registered, "customer_id", "left", hot), "is_registered")
+    else:
+        # One shuffle by customer serves the grouping and both joins.
+        by_customer = exposures.repartition("customer_id")
+        enrolled = join_lookup(_enrolments(by_customer), registered, "customer_id", "left", hot)
+    # The features come last, so that they are shuffled once per customer and not again with each enrolment.
+    described = join_per_customer(enrolled, _distinct_features(features))
+    totals = described.groupBy("experiment_id").agg(
         F.count("*").alias("enrolled"),
         *[F.expr(f"count_if({condition}) AS {name}") for name, condition in _GROUPS.items()],
         F.greatest(*map(_imbalance, NUMERIC_FEATURES)).alias("max_imbalance"),

@@ -45,6 +45,12 @@ def test_salting_keeps_a_hot_key_off_any_one_task(spark, without_broadcasts, ske
     assert max(sizes) < 0.2 * sum(sizes)
 
 
+def test_only_keys_with_a_large_share_are_hot(spark, skewed):
+    assert hot_keys(skewed, "customer_id") == [7, None]
+    assert hot_keys(spark.range(30_000).selectExpr("7 AS id"), "id") == [7]
+    assert [hot_keys(spark.range(size), "id") for size in (0, 3000, 1_000_000)] == [[], [], []]
+
+
 def test_unknown_customers_are_counted_before_they_are_joined(spark, skewed):
     unknown = unknown_customers(skewed, spark.range(8, 30_000).toDF("customer_id"))
     plan = physical_plan(unknown)
